@@ -1,0 +1,338 @@
+"""The command line: one command per job, with all paths and settings as arguments."""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanflow import schemas
+from loanflow.catalog import all_queries
+from loanflow.errors import ConfigurationError, LoanflowError
+from loanflow.plans.applications.batch import run_batch
+from loanflow.plans.applications.corrections import DailyLayer
+from loanflow.plans.applications.incremental import RegionMartHistory
+from loanflow.plans.applications.quality import run_quality_gate
+from loanflow.plans.calls import table as calls
+from loanflow.plans.calls.dashboard import run_dashboard
+from loanflow.plans.messages import jobs as messages
+from loanflow.session import build_session
+from loanflow.sources.deliveries import stream_deliveries
+from loanflow.sources.files import overwrite_parquet, read_csv, read_parquet, stream_parquet
+from loanflow.sources.filesystem import require_apart
+from loanflow.sources.topics import FolderTopic, KafkaTopic, ScramLogin, Topic
+from loanflow.streaming.calls import CallDashboard, TagLastCall
+from loanflow.streaming.deliveries import IngestDeliveries
+from loanflow.streaming.job import StreamJob
+from loanflow.streaming.messages import CurrentDecisions, FlattenMessages, MessageMart
+from loanflow.streaming.monitoring import HourlySubmissions, TopicHealth
+from loanflow.streaming.resends import DropResends
+from loanflow.streaming.reviews import ReviewTimeouts
+
+# The password is never an argument, because those show in process lists and scheduler logs.
+PASSWORD_VARIABLE = "LOANFLOW_KAFKA_PASSWORD"
+
+_LOG = logging.getLogger("loanflow")
+_TOPIC_STREAMS = {
+    "flatten": FlattenMessages,
+    "mart": MessageMart,
+    "current-decisions": CurrentDecisions,
+    "drop-resends": DropResends,
+    "hourly-submissions": HourlySubmissions,
+    "topic-health": TopicHealth,
+    "review-timeouts": ReviewTimeouts,
+}
+
+_Handler = Callable[[SparkSession, Namespace], object]
+_Option = Callable[[ArgumentParser], object]
+_COMMANDS: dict[str, tuple[_Handler, Sequence[_Option]]] = {}
+
+
+def _command(name: str, *options: _Option) -> Callable[[_Handler], _Handler]:
+    def register(handler: _Handler) -> _Handler:
+        _COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+def _option(name: str, about: str, **details) -> _Option:
+    return lambda parser: parser.add_argument(name, help=about, **details)
+
+
+def _input(name: str, about: str) -> _Option:
+    def add_to(parser: ArgumentParser) -> None:
+        argument = parser.add_argument(name, help=about, metavar="PATH", required=True)
+        parser.get_default("reads").append(argument.dest)
+
+    return add_to
+
+
+def _output(name: str, about: str, required: bool = True) -> _Option:
+    def add_to(parser: ArgumentParser) -> None:
+        argument = parser.add_argument(name, help=about, metavar="PATH", required=required)
+        parser.get_default("writes").append(argument.dest)
+
+    return add_to
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--topic", help="Kafka topic")
+    where.add_argument("--topic-folder", metavar="PATH", help="Parquet standing in for a topic")
+    parser.get_default("reads").append("topic_folder")
+    parser.add_argument("--servers", help="Kafka bootstrap servers")
+    parser.add_argument("--username", help=f"SCRAM user; the password is ${PASSWORD_VARIABLE}")
+    parser.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="further setting of the Kafka connector; may be repeated",
+    )
+
+
+def _topic(args: Namespace) -> Topic:
+    if args.topic_folder:
+        return FolderTopic(args.topic_folder)
+    if not args.servers:
+        raise ConfigurationError("--topic needs --servers")
+    if args.username and PASSWORD_VARIABLE not in os.environ:
+        raise ConfigurationError(f"--username needs the password in {PASSWORD_VARIABLE}")
+    login = ScramLogin(args.username, os.environ[PASSWORD_VARIABLE]) if args.username else None
+    return KafkaTopic(args.servers, args.topic, login, dict(args.kafka_option))
+
+
+_FEED = (
+    _input("--input", "application CSV file or folder"),
+    _option("--multiline", "quoted fields may hold line breaks", action="store_true"),
+)
+_CLEANED = _input("--cleaned", "cleaned layer written by applications-batch")
+_UPDATES = _input("--updates", "Parquet table of application updates")
+_LAYER = _output("--layer", "cleaned layer stored by day")
+_OUTBOX = _input("--outbox", "Parquet table of applications waiting to be published")
+_CALL_IMPORT = (
+    _input("--input", "call lines"),
+    _option("--format", "Parquet lines carry import_seq", choices=("csv", "parquet"), default="csv"),
+    _output("--table", "call table"),
+    _output("--rejects", "folder to replace with the invalid lines"),
+)
+_STREAM = (
+    _output("--output", "the job's folder for tables, state and checkpoints"),
+    _option("--interval", "keep running, with a batch this often, such as '1 minute'"),
+    _option(
+        "--max-disorder",
+        "seconds by which input may be out of time order",
+        type=int,
+        default=StreamJob.max_disorder,
+    ),
+)
+
+
+def _cleaned(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.cleaned, schemas.CLEANED_APPLICATION.names)
+
+
+def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.updates, schemas.APPLICATION_UPDATE.names)
+
+
+def _outbox(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.outbox, schemas.OUTBOX.names)
+
+
+def _call_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "csv":
+        return calls.read_call_csv(spark, args.input)
+    return read_parquet(spark, args.input, schemas.CALL_IMPORT.names)
+
+
+def _stream_job(job: type[StreamJob], spark: SparkSession, args: Namespace) -> StreamJob:
+    return job(spark, args.output, args.interval, args.max_disorder)
+
+
+@_command("applications-batch", *_FEED, _output("--output", "folder for the five outputs"))
+def _applications_batch(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the cleaned layer, three marts and the quality report from the application CSV."""
+    run_batch(spark, args.input, args.output, multiline=args.multiline).show(truncate=False)
+
+
+@_command(
+    "applications-gate",
+    _CLEANED,
+    _output("--published", "folder for the rows of passing slices"),
+    _output("--held-back", "folder for the rows of failing slices"),
+)
+def _applications_gate(spark: SparkSession, args: Namespace) -> None:
+    """Publish each day and channel with few bad rows, and hold back the rest."""
+    verdicts = run_quality_gate(_cleaned(spark, args), args.published, args.held_back)
+    _LOG.info("Held back %d of %d slices", verdicts.where("NOT passed").count(), verdicts.count())
+
+
+@_command("applications-store", *_FEED, _LAYER)
+def _applications_store(spark: SparkSession, args: Namespace) -> None:
+    """Store the application CSV as a cleaned layer by day, ready to take corrections."""
+    raw = read_csv(spark, args.input, schemas.APPLICATION_COLUMNS, multiline=args.multiline)
+    DailyLayer(spark, args.layer).load(raw)
+
+
+@_command(
+    "applications-merge", _UPDATES, _LAYER, _output("--rejects", "folder for updates without an id")
+)
+def _applications_merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge corrections and late applications into the layer stored by day."""
+    days = DailyLayer(spark, args.layer).merge(_updates(spark, args), args.rejects)
+    _LOG.info("Rewrote %d days", len(days))
+
+
+@_command(
+    "region-mart-refresh",
+    _CLEANED,
+    _UPDATES,
+    _output("--output", "the mart's history"),
+    _option("--through", "last complete delivery day", type=date.fromisoformat),
+)
+def _region_mart_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add the region mart of each delivery day that is not stored yet."""
+    history = RegionMartHistory(spark, args.output)
+    history.refresh(_cleaned(spark, args), _updates(spark, args), args.through)
+
+
+@_command("messages-publish", _OUTBOX, _topic_options)
+def _messages_publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the outbox to the topic as nested JSON."""
+    messages.run_publish(_outbox(spark, args), _topic(args))
+
+
+@_command("messages-flatten", _topic_options, _output("--output", "flat table"))
+def _messages_flatten(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the flat table from the whole topic."""
+    messages.run_flatten(spark, _topic(args), args.output)
+
+
+@_command(
+    "messages-analytics",
+    _input("--flat", "flat table"),
+    _output("--mart", "mart folder"),
+    _output("--report", "quality report folder"),
+)
+def _messages_analytics(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the message mart and quality report from the flat table."""
+    messages.run_analytics(spark, args.flat, args.mart, args.report)
+
+
+@_command("messages-flow", _OUTBOX, _topic_options, _output("--output", "folder for the outputs"))
+def _messages_flow(spark: SparkSession, args: Namespace) -> None:
+    """Publish, flatten and analyse in one run."""
+    messages.run_flow(_outbox(spark, args), _topic(args), args.output)
+
+
+@_command("calls-load", *_CALL_IMPORT)
+def _calls_load(spark: SparkSession, args: Namespace) -> None:
+    """Make the call lines the whole call table."""
+    calls.run_load(_call_lines(spark, args), args.table, args.rejects)
+
+
+@_command("calls-upsert", *_CALL_IMPORT)
+def _calls_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge call lines into the call table."""
+    calls.run_upsert(_call_lines(spark, args), args.table, args.rejects)
+
+
+@_command("calls-copy", _input("--source", "call table"), _output("--target", "folder to replace"))
+def _calls_copy(spark: SparkSession, args: Namespace) -> None:
+    """Copy the call table to plain Parquet and verify the copy."""
+    calls.run_copy(spark, args.source, args.target)
+
+
+@_command("calls-dashboard", _input("--table", "call table"), _output("--output", "charts folder"))
+def _calls_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the data of the five dashboard charts."""
+    run_dashboard(calls.read_calls(spark, args.table), args.output)
+
+
+@_command(
+    "stream-messages",
+    _option("job", "what to keep current", choices=_TOPIC_STREAMS),
+    _topic_options,
+    *_STREAM,
+)
+def _stream_messages(spark: SparkSession, args: Namespace) -> None:
+    """Keep one of the message tables current from the topic."""
+    _stream_job(_TOPIC_STREAMS[args.job], spark, args).run(_topic(args).stream(spark))
+
+
+@_command("stream-last-call", _topic_options, _input("--calls", "Parquet folder of calls"), *_STREAM)
+def _stream_last_call(spark: SparkSession, args: Namespace) -> None:
+    """Tag arriving messages with the answered call that preceded them."""
+    call_stream = stream_parquet(spark, args.calls, schemas.CALL)
+    _stream_job(TagLastCall, spark, args).run(_topic(args).stream(spark), call_stream)
+
+
+@_command("stream-deliveries", _input("--input", "folder that CSV files arrive in"), *_STREAM)
+def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Load arriving application files into the cleaned layer, each once."""
+    _stream_job(IngestDeliveries, spark, args).run(stream_deliveries(spark, args.input))
+
+
+@_command("stream-dashboard", _input("--input", "Parquet folder of import lines"), *_STREAM)
+def _stream_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the five dashboard charts current from arriving call lines."""
+    lines = stream_parquet(spark, args.input, schemas.CALL_IMPORT)
+    _stream_job(CallDashboard, spark, args).run(lines)
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),
+    _input("--data", "folder of the input tables, each as <name>.parquet"),
+    _output("--output", "Parquet folder for the result; without it, a preview", required=False),
+)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named report or job over a data folder."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        overwrite_parquet(result, args.output)
+    else:
+        result.show()
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """Read a command line; exits with a usage message if it is wrong."""
+    parser = ArgumentParser(prog="loanflow", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, (handler, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(reads=[], writes=[])
+        for add_to in options:
+            add_to(command)
+    return parser.parse_args(argv)
+
+
+def run_command(spark: SparkSession, args: Namespace) -> None:
+    """Run a parsed command, unless one of its outputs would overwrite another of its paths."""
+    paths = {name: path for name in args.reads + args.writes if (path := getattr(args, name))}
+    for other, target in combinations(paths, 2):
+        if target in args.writes:
+            require_apart(spark, paths[other], paths[target])
+    handler, _ = _COMMANDS[args.command]
+    handler(spark, args)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own and return the exit code."""
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    _LOG.setLevel(logging.INFO)
+    with build_session(f"loanflow {args.command}", args.master) as spark:
+        try:
+            run_command(spark, args)
+        except LoanflowError as error:
+            _LOG.error("%s", error)
+            return 1
+    return 0

@@ -13,24 +13,25 @@ from loanflow.functions.parsing import empty_to_null
 from loanflow.functions.times import format_event_time, utc_date
 from loanflow.operators.keyed import lookup
 from loanflow.operators.projection import metric_rows
-from loanflow.operators.rules import Rule, breaks_any, failing_rows
+from loanflow.operators.rules import Rule, breaks_any, failing_rows, list_failures
 from loanflow.plans.applications.cleaning import FIELD_READERS
 from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.workspace import materialize
 
 MAX_BAD_PERCENT = 5
 
+_IDS = ("application_id", "customer_id")
+_AMOUNTS = ("requested_amount", "approved_amount")
+
 
 def value_rules(typed: Callable[[str], Column] = F.col) -> list[Rule]:
     """The rules on ids, amounts and the score. Null amounts and scores break none of them.
 
     ``typed`` gives a field's typed value; the default suits the cleaned layer.
     """
-    ids = ("application_id", "customer_id")
-    amounts = ("requested_amount", "approved_amount")
     return [
-        *(Rule(f"null_{name}", typed(name).isNull()) for name in ids),
-        *(Rule(f"negative_{name}", typed(name) < 0, F.col(name)) for name in amounts),
+        *(Rule(f"null_{name}", typed(name).isNull()) for name in _IDS),
+        *(Rule(f"negative_{name}", typed(name) < 0, F.col(name)) for name in _AMOUNTS),
         Rule("invalid_credit_score", ~is_valid_score(typed("credit_score")), F.col("credit_score")),
     ]
 
@@ -60,6 +61,12 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     return failing_rows(raw, [*value_rules(typed), *unreadable])
 
 
+def rule_failures(quarantined: DataFrame) -> DataFrame:
+    """One row per quarantined application and rule that it breaks, with the offending text."""
+    ids = {name: empty_to_null(F.col(name)) for name in _IDS}
+    return list_failures(quarantined.withColumns(ids), *ids)
+
+
 def inconsistent_applications(cleaned: DataFrame) -> DataFrame:
     """Rows whose risk level contradicts their score, or approved amount their decision."""
 

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.comparison import repeated_keys
-from loanflow.operators.rules import list_failures
 from loanflow.plans.applications import distributions, marts, profiling, quality, trends
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
 from loanflow.plans.applications.corrections import DailyLayer
@@ -57,8 +56,7 @@ def applications_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 def application_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the applications that break a rule, and list each failure."""
     failing = quality.quarantine_rows(read_table(spark, data_dir, "loan_applications"))
-    quarantined = overwrite_parquet(failing, new_folder(spark, "quarantine"))
-    return list_failures(quarantined, "application_id", "customer_id")
+    return quality.rule_failures(overwrite_parquet(failing, new_folder(spark, "quarantine")))
 
 
 def application_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ _IDENTITY = ("application_id", "customer_id", "event_ts")
 def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     """Every application with its ``anomaly_score``, its rank by that, and the ``main_reason``.
 
-    An aspect's surprise is how many bits rarer its value is than is usual among the peers. The
-    score adds these up, so it is about 0 for an ordinary application. A mortgage of a usual amount
-    over a term that only small loans have stands out, though it breaks no rule.
+    An aspect's surprise is how many bits rarer its value is than is usual among the peers, and
+    the score adds these up. A mortgage of a usual amount over a term that only small loans have
+    stands out, though it breaks no rule. Missing values are left to the rules and add nothing.
     """
     classes = {
         "amount": amount_class(1),
@@ -44,12 +44,13 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     for aspect in _PEERS:
         own = surprises.where(F.col("aspect") == aspect).select("cell", "surprise")
         rows = lookup(rows.withColumn("cell", _cell(aspect)), own, ["cell"], _IDENTITY)
-        rows = rows.withColumnRenamed("surprise", f"{aspect}_surprise")
+        rows = rows.withColumn(f"{aspect}_surprise", F.zeroifnull("surprise")).drop("surprise")
 
     reasons = [F.struct(F.col(f"{a}_surprise").alias("bits"), F.lit(a).alias("name")) for a in _PEERS]
-    total = F.round(sum(reason["bits"] for reason in reasons), 3).alias("anomaly_score")
-    main_reason = F.greatest(*reasons)["name"].alias("main_reason")
-    scored = materialize(rows.select(*_IDENTITY, total, main_reason), "anomaly-scores")
+    total = F.round(sum(reason["bits"] for reason in reasons), 3)
+    main_reason = F.when(total > 0, F.greatest(*reasons)["name"])
+    scored = rows.select(*_IDENTITY, total.alias("anomaly_score"), main_reason.alias("main_reason"))
+    scored = materialize(scored, "anomaly-scores")
     ranks = materialize(_ranks(scored), "anomaly-ranks")
     return lookup(scored, ranks, ["anomaly_score"], _IDENTITY).select(
         *_IDENTITY, "anomaly_score", "anomaly_rank", "main_reason"
@@ -62,7 +63,7 @@ def _cell(aspect: str) -> Column:
 
 
 def _surprises(rows: DataFrame) -> DataFrame:
-    """The surprise of every value that occurs in a peer group, for all aspects from one pass."""
+    """The values that are rarer than usual in a peer group, for all aspects from one pass."""
     cells = F.array(*(F.struct(F.lit(a).alias("aspect"), _cell(a).alias("cell")) for a in _PEERS))
     count, bits = F.col("count"), F.col("bits")
     peers = Window.partitionBy("aspect", F.slice("cell", 2, F.size("cell")))
@@ -74,8 +75,10 @@ def _surprises(rows: DataFrame) -> DataFrame:
         rows.select(F.inline(cells))
         .groupBy("aspect", "cell")
         .count()
+        .where(F.col("cell")[0].isNotNull())
         .withColumn("bits", -F.log2(share))
         .select("aspect", "cell", (bits - usual_bits).alias("surprise"))
+        .where(F.col("surprise") > 0)
     )
 
 

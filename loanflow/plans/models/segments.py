@@ -73,12 +73,9 @@ def _centres(rows: DataFrame, point: Sequence[Column], count: int) -> list[list[
             break
     if not cell_count:
         return [[0.0] * len(point)]
-    fits = {
-        f"seed {seed}": partial(
-            KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=0.005).fit, cells
-        )
-        for seed in range(_STARTS)
-    }
+    # The block solver fails on fewer distinct points than centres; the row solver does not.
+    k_means = partial(KMeans, k=count, weightCol="weight", solver="row", maxIter=100, tol=0.005)
+    fits = {f"seed {seed}": partial(k_means(seed=seed).fit, cells) for seed in range(_STARTS)}
     models = run_together(rows.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

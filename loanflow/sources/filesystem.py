@@ -39,4 +39,4 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: replacing it would harm the input."""
     first, second = (f"{_locate(spark, path)[1].toString().rstrip('/')}/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
-        raise ConfigurationError(f"the output {target} overlaps the input {source}")
+        raise ConfigurationError(f"the output {target} overlaps {source}")
