@@ -38,29 +38,33 @@ def asof_join(
 
     rows = rows.withColumn("_second", F.unix_seconds(row_time))
     probes = rows.select(*keys, "_second").dropna().distinct().withColumn("_period", period(0))
+    timed_events = events.dropna(subset=[*keys, event_time])
     marks = (
-        first_per_key(events.dropna(subset=[*keys, event_time]), [*keys, event_time], [prefer])
-        .select(*keys, F.unix_seconds(event_time).alias("_second"), F.struct(*payload).alias("_own"))
+        first_per_key(timed_events, [*keys, event_time], [prefer])
+        .withColumns({"_second": F.unix_seconds(event_time), "_own": F.struct(*payload)})
         .withColumn("_period", F.explode(F.sequence(period(-look_ahead), period(look_back))))
+        .select(*probes.columns, "_own")
     )
-    points = probes.unionByName(marks, allowMissingColumns=True)
 
     def last_met(direction: Column) -> Column:
         sweep = key_window(*keys, "_period").orderBy(direction)
         met = sweep.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return F.last("_own", ignorenulls=True).over(met)
 
-    points = points.withColumn("_past", last_met(second.asc()))
+    sweeps = {"_past": last_met(second.asc())}
     since = second - F.unix_seconds(F.col("_past")[event_time])
     match = F.when(since <= look_back, F.col("_past"))
     if look_ahead:
-        points = points.withColumn("_coming", last_met(second.desc()))
+        sweeps["_coming"] = last_met(second.desc())
         until = F.unix_seconds(F.col("_coming")[event_time]) - second
         is_nearer = (until <= look_ahead) & (match.isNull() | (until < since))
         match = F.when(is_nearer, F.col("_coming")).otherwise(match)
 
-    matches = points.where(F.col("_own").isNull() & match.isNotNull()).select(
-        "_second", *keys, match.alias("_match")
+    matches = (
+        probes.unionByName(marks, allowMissingColumns=True)
+        .withColumns(sweeps)
+        .where(F.col("_own").isNull() & match.isNotNull())
+        .select("_second", *keys, match.alias("_match"))
     )
     own_columns = [name for name in rows.columns if name != "_second"]
     return rows.join(matches, ["_second", *keys], "left").select(*own_columns, "_match.*")

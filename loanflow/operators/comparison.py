@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.measures import varies
-from loanflow.operators.keyed import with_group_total
+from loanflow.operators.keyed import Lookup
+from loanflow.sources.workspace import materialize
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row per key that occurs more than once, null being a key.
 
     ``version_count`` counts the key's distinct rows and ``differing_columns`` names the columns
-    in which they disagree. Only the rows of repeated keys are compared.
+    in which they disagree. The keys are counted alone first, so that only the rows of repeated
+    ones are compared.
     """
     others = [name for name in rows.columns if name != key]
-    counted = with_group_total(rows, [key], "_key_rows", F.sum, F.lit(1), salt_by=others)
-    versions = counted.where(F.col("_key_rows") > 1).groupBy(*rows.columns).count()
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    lookup = Lookup(materialize(repeated, "repeated-keys"), [key])
+    versions = lookup.join(rows, salt_by=others, how="left_semi").groupBy(*rows.columns).count()
     return versions.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         (F.sum("count") - 1).alias("surplus_rows"),
@@ -26,6 +29,17 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def have_same_keys(source: DataFrame, copy: DataFrame, key: str) -> bool:
+    """Whether a table and its copy agree in their row counts and the sums of their keys' hashes.
+
+    No key is shuffled, and other keys go unnoticed only with a chance of about one in 2**64.
+    """
+    sign = F.when(F.col("_is_copy"), -1).otherwise(1)
+    key_hash = F.xxhash64(key).cast("decimal(20, 0)")
+    both = _both_sides(source.select(key), copy.select(key))
+    return not any(both.agg(F.sum(sign), F.sum(sign * key_hash)).first())
+
+
 def reconcile_keys(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """One row: the row counts of a table and its copy, and how far their keys disagree.
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 4096
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row costs in the hash table of a broadcast, apart from its values.
+_BROADCAST_BYTES_PER_ROW = 64
 
 
 def salt(*columns: Column | str) -> Column:
@@ -18,7 +20,8 @@ def key_window(*keys: Column | str) -> WindowSpec:
     """A window per key that sorts quickly.
 
     Spark sorts on the first eight bytes of the first column and compares whole rows on ties.
-    Ids like ``call_2026...`` all tie, so a hash of the key goes first.
+    Ids like ``call_2026...`` all tie, so a hash of the key goes first. Use the window within one
+    ``select``: Spark does not recognise the hash in a second one and would shuffle again.
     """
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
@@ -35,35 +38,42 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equal keys in which null matches null."""
+    """An inner, left, semi or anti join on equal keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "left"
 ) -> DataFrame:
-    """Left-join a stored table that has one row per key; null matches null.
+    """Join a table with one row per key, splitting each key's rows by the column ``spread``.
 
-    The table is measured first. It is broadcast if it is small, and otherwise each key's rows
-    are split among tasks by the columns ``salt_by``.
+    A table row is copied only to the values of ``spread`` that its key has, so rare keys cost
+    nothing extra. Null matches null.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(table), keys, "left")
-    salted = rows.withColumn("_salt", salt(*salt_by))
-    return spread_lookup(salted, table, keys, "_salt").drop("_salt")
+    copies = join_null_safe(rows.select(*keys, spread).distinct(), table, keys)
+    return join_null_safe(rows, copies, [spread, *keys], how)
 
 
-def spread_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
-    """Left-join a table with one row per key, splitting each key's rows by the column ``spread``.
+class Lookup:
+    """A stored table with one row per key, to be joined to rows among which a key may be hot.
 
-    A table row is copied only to the values of ``spread`` that its key has, so rare keys cost
-    nothing extra. Null matches null.
+    The table is measured once. If it is small it is broadcast, and the rows are not shuffled at
+    all. Otherwise each key's rows are salted, so that they are split among many tasks.
     """
-    copies = join_null_safe(rows.select(*keys, spread).distinct(), table, keys)
-    return join_null_safe(rows, copies, [spread, *keys], "left")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table, self._keys = table, list(keys)
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BROADCAST_BYTES_PER_ROW
+        self.is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, salt_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join the rows to the table; ``salt_by`` names columns that vary within a key."""
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self._table), self._keys, how)
+        salted = rows.withColumn("_salt", salt(*salt_by))
+        return spread_join(salted, self._table, self._keys, "_salt", how).drop("_salt")
 
 
 def with_group_total(

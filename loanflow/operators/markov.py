@@ -72,9 +72,13 @@ def _sum_powers(steps: DataFrame, journeys: int) -> DataFrame:
         (F.sum("starts") / journeys).alias("start"),
         (F.sum("conversions") / F.sum("steps")).alias("conversion"),
     )
-    moves = steps.dropna(subset="next_state").select("state", "next_state", F.col("steps").alias("n"))
-    power = moves.join(states, "state").select("state", "next_state", F.col("n") / F.col("steps"))
-    power = power.toDF("origin", "target", "weight")
+    power = (
+        steps.dropna(subset="next_state")
+        .select("state", "next_state", F.col("steps").alias("moves"))
+        .join(states, "state")
+        .select("state", "next_state", F.col("moves") / F.col("steps"))
+        .toDF("origin", "target", "weight")
+    )
     visits = states.select("state", "state", F.lit(1.0)).toDF("origin", "target", "weight")
     while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
         visits = materialize(_added(visits.unionByName(_product(power, visits))), "visits")

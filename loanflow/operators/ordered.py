@@ -13,7 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanflow.operators.keyed import join_null_safe, key_window
+from loanflow.operators.keyed import join_null_safe
+
+_VALUES_PER_BLOCK = 2**16
 
 
 def with_neighbours(
@@ -21,41 +23,66 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``before`` and ``after``: the ``carry`` columns of the key's previous and next row."""
     own = F.struct(*carry)
-    in_block = key_window(*keys, "_block").orderBy(*order)
-    across_blocks = key_window(*keys, "_inner_block").orderBy(*order)
+    in_block = _window(keys, "_block").orderBy(*order)
+    across_blocks = _window(keys, "_inner_block").orderBy(*order)
     return (
-        rows.withColumn("_block", block)
+        _in_blocks(rows, keys, block)
         .withColumns({"before": F.lag(own).over(in_block), "after": F.lead(own).over(in_block)})
         .withColumn("_inner_block", _inner_block())
         .withColumns(_fill_neighbours(own, own, across_blocks))
-        .drop("_block", "_inner_block")
+        .drop("_key_hash", "_block", "_inner_block")
     )
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, counts: Sequence[str]
 ) -> DataFrame:
-    """For each non-null column in ``counts``, add its sum up to and including the row as
-    ``<name>_so_far`` and its sum over the whole key as ``<name>_overall``."""
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = key_window(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add the running and the whole sum per key of each non-null column in ``counts``.
+
+    ``<name>_so_far`` includes the row itself, and ``<name>_overall`` all rows of the key.
+    """
+    blocked, block_key = _in_blocks(rows, keys, block), ["_key_hash", *keys, "_block"]
+    by_block = _window(keys).orderBy("_block")
+    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy(*block_key)
         .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
-            *keys,
-            "_block",
+            *block_key,
             *(F.sum(name).over(earlier_blocks).alias(f"{name}_so_far") for name in counts),
             *(F.sum(name).over(all_blocks).alias(f"{name}_overall") for name in counts),
         )
     )
-    in_block = _up_to_row(key_window(*keys, "_block").orderBy(*order))
+    in_block = _up_to_row(_window(keys, "_block").orderBy(*order))
     totals = {
-        f"{name}_so_far": F.coalesce(f"{name}_so_far", F.lit(0)) + F.sum(name).over(in_block)
+        f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.sum(name).over(in_block)
         for name in counts
     }
-    return join_null_safe(blocked, openings, [*keys, "_block"]).withColumns(totals).drop("_block")
+    joined = join_null_safe(blocked, openings, block_key)
+    return joined.withColumns(totals).drop("_key_hash", "_block")
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int], unit: str
+) -> DataFrame:
+    """Per key: ``value_count``, nearest-rank ``p<level>_<unit>`` and ``max_<unit>`` of an integer.
+
+    They are read off the running counts of the distinct values, so no group is ever sorted.
+    """
+    histogram = rows.dropna(subset=value).groupBy(*keys, value).count()
+    block = F.floor(F.col(value) / _VALUES_PER_BLOCK)
+    ranked = with_running_totals(histogram, keys, [value], block, ["count"])
+
+    def percentile(level: int) -> Column:
+        reached = F.col("count_so_far") * 100 >= F.col("count_overall") * level
+        return F.min(F.when(reached, F.col(value))).alias(f"p{level}_{unit}")
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"),
+        *map(percentile, levels),
+        F.max(value).alias(f"max_{unit}"),
+    )
 
 
 def find_runs(
@@ -71,12 +98,14 @@ def find_runs(
     ``breaks(earlier, later)`` gets two neighbours as structs of the ``carry`` columns and says,
     never null, whether a new run starts between them. Besides the keys, a run has ``run_no``
     (from 1), ``size``, its ``first`` and ``last`` row, and the rows ``before`` and ``after`` it.
+
+    Every row starts as a piece of a run. Pieces are fused within their blocks, and then the first
+    and last pieces of the blocks, the only ones that can be unfinished, are fused per key.
     """
     own = F.struct(*carry)
     nothing = F.when(F.lit(False), own)
-    singles = rows.withColumns(
+    singles = _in_blocks(rows, keys, block).withColumns(
         {
-            "_block": block,
             "_piece_no": F.lit(0),
             "size": F.lit(1),
             "first": own,
@@ -85,16 +114,15 @@ def find_runs(
             "after": nothing,
         }
     )
-    pieces = _fuse(singles, key_window(*keys, "_block").orderBy(*order), breaks).withColumns(
+    pieces = _fuse(singles, _window(keys, "_block").orderBy(*order), breaks).withColumns(
         {"_piece_no": F.col("run_no"), "_inner_block": _inner_block()}
     )
-    across_blocks = key_window(*keys, "_inner_block").orderBy("_block", "_piece_no")
-    runs = _fuse(pieces, across_blocks, breaks)
+    runs = _fuse(pieces, _window(keys, "_inner_block").orderBy("_block", "_piece_no"), breaks)
 
     # A block's inner runs are numbered back from the run that its last piece opens.
     is_inner = F.col("_inner_block").isNotNull()
     runs_before_block = F.max(F.when(~is_inner, F.col("run_no") - F.col("_piece_no")))
-    run_no = F.col("_piece_no") + runs_before_block.over(key_window(*keys, "_block"))
+    run_no = F.col("_piece_no") + runs_before_block.over(_window(keys, "_block"))
     return runs.select(*keys, run_no.alias("run_no"), "size", "first", "last", "before", "after")
 
 
@@ -111,7 +139,8 @@ def _fuse(
     so_far = _up_to_row(window)
     # The pieces between a block's first and last are counted here but fused elsewhere.
     skipped_runs = F.greatest(F.col("_piece_no") - 2, F.lit(0))
-    opening = F.struct("_block", "_piece_no", "_rows_before", "first", "before")
+    inherited = ("_block", "_piece_no", "first", "before")
+    opening = F.struct(*inherited, "_rows_before")
     return (
         pieces.withColumns(
             {
@@ -129,12 +158,21 @@ def _fuse(
         .withColumns(
             {
                 "size": F.col("_rows_before") + F.col("size") - F.col("_opening._rows_before"),
-                **{n: F.col("_opening")[n] for n in ("_block", "_piece_no", "first", "before")},
+                **{name: F.col(f"_opening.{name}") for name in inherited},
             }
         )
     )
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """Add the block, and a hash of the key, on which windows sort faster than on long ids."""
+    return rows.withColumns({"_key_hash": F.xxhash64(*keys), "_block": block})
+
+
+def _window(keys: Sequence[str], *within_key: str) -> WindowSpec:
+    return Window.partitionBy("_key_hash", *keys, *within_key)
+
+
 def _inner_block() -> Column:
     """The block of a row that has both neighbours in it. Null gathers the edge rows of a key."""
     return F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.col("_block"))

@@ -12,7 +12,7 @@ from loanflow.functions.parsing import (
     parse_whole_number,
 )
 from loanflow.operators.projection import select_once
-from loanflow.schemas import APPLICATION_COLUMNS
+from loanflow.schemas import APPLICATION_COLUMNS, CLEANED_APPLICATION
 from loanflow.sources.tables import read_table
 
 NUMBER_READERS = {
@@ -28,6 +28,22 @@ FIELD_READERS = {
     **NUMBER_READERS,
     "employee_review_flag": parse_flag,
 }
+_DECISION_FLAGS = {
+    "is_approved": APPROVED,
+    "is_manual_review": MANUAL_REVIEW,
+    "is_rejected": REJECTED,
+}
+
+
+def cleaned_column(name: str) -> Column:
+    """One column of the cleaned layer, as an expression over the raw text fields."""
+    if name == "event_ts":
+        return parse_event_time(F.col("event_time"))
+    if name in _DECISION_FLAGS:
+        return status_flag(F.col("decision_status"), _DECISION_FLAGS[name])
+    if name in FIELD_READERS and name != "event_time":
+        return FIELD_READERS[name](F.col(name))
+    return empty_to_null(F.col(name))
 
 
 def clean_applications(raw: DataFrame) -> DataFrame:
@@ -36,14 +52,7 @@ def clean_applications(raw: DataFrame) -> DataFrame:
     Empty and unreadable values become null. ``event_time`` keeps its text, and other columns
     of ``raw`` pass through.
     """
-    readers = {**FIELD_READERS, "event_time": empty_to_null}
-    columns: dict[str, Column] = {
-        name: readers.get(name, empty_to_null)(F.col(name)) for name in APPLICATION_COLUMNS
-    }
-    columns["event_ts"] = parse_event_time(F.col("event_time"))
-    for status in (APPROVED, MANUAL_REVIEW, REJECTED):
-        columns[f"is_{status}"] = status_flag(F.col("decision_status"), status)
-    return raw.withColumns(columns)
+    return raw.withColumns({name: cleaned_column(name) for name in CLEANED_APPLICATION.names})
 
 
 def raw_texts(raw: DataFrame) -> DataFrame:
@@ -56,5 +65,7 @@ def read_cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
     Name the ``columns`` if the rows will be filtered on them, so that each is parsed only once.
     """
-    cleaned = clean_applications(read_table(spark, data_dir, "loan_applications"))
-    return select_once(cleaned, *columns) if columns else cleaned
+    raw = read_table(spark, data_dir, "loan_applications")
+    if not columns:
+        return clean_applications(raw)
+    return select_once(raw, *(cleaned_column(name).alias(name) for name in columns))

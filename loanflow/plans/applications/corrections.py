@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.parsing import empty_to_null
 from loanflow.functions.times import utc_date
-from loanflow.operators.keyed import first_per_key
+from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.schemas import CLEANED_APPLICATION
-from loanflow.sources.files import overwrite_parquet
+from loanflow.sources.files import write_parquet
 from loanflow.sources.versioned import PartitionedTable
 from loanflow.sources.workspace import materialize
 
 NO_DAY = "undated"
 
+_KEY = ["application_id"]
+_VARYING_WITHIN_ID = ["event_time", "customer_id"]
+
 
 class DailyLayer:
     """The cleaned applications by ``event_day``, each with the ``update_seq`` it came from."""
@@ -37,20 +40,17 @@ class DailyLayer:
         All touched days change in one step. Updates without an id replace ``rejects_path``.
         """
         has_id = empty_to_null(F.col("application_id")).isNotNull()
-        overwrite_parquet(updates.where(~has_id), rejects_path)
-        newest = first_per_key(updates.where(has_id), ["application_id"], [F.desc("update_seq")])
-        candidates = materialize(_layer_rows(newest), "newest-updates")
+        write_parquet(updates.where(~has_id), rejects_path)
 
         stored = self.table.read()
-        moves = materialize(_moves(candidates, stored), "moved-applications")
-        touched = moves.select(F.explode(F.array("old_day", "new_day"))).dropna().distinct()
+        arriving = materialize(_layer_rows(_winning(updates.where(has_id), stored)), "updates")
+        updated_ids = Lookup(arriving.select(*_KEY), _KEY)
+        leaving = updated_ids.join(stored, _VARYING_WITHIN_ID, "left_semi")
+        touched = leaving.unionByName(arriving).select("event_day").distinct()
         days = sorted(day for (day,) in touched.collect())
         if days:
-            replaced = moves.select("application_id", F.col("old_day").alias("event_day"))
-            staying = stored.where(F.col("event_day").isin(days)).join(
-                replaced, ["application_id", "event_day"], "left_anti"
-            )
-            arriving = candidates.join(moves, "application_id", "left_semi")
+            in_touched_days = stored.where(F.col("event_day").isin(days))
+            staying = updated_ids.join(in_touched_days, _VARYING_WITHIN_ID, "left_anti")
             self.table.replace(arriving.unionByName(staying), days)
         return days
 
@@ -60,15 +60,13 @@ def _layer_rows(raw: DataFrame) -> DataFrame:
     return clean_applications(raw).select(*CLEANED_APPLICATION.names, "update_seq", day)
 
 
-def _moves(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each update that wins, the day it goes to and every day that holds its id now."""
-    places = (
-        stored.dropna(subset="application_id")
-        .groupBy("application_id", F.col("event_day").alias("old_day"))
-        .agg(F.max("update_seq").alias("stored_seq"))
+def _winning(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's newest update, unless the layer already holds one that is at least as new."""
+    applied = stored.dropna(subset="update_seq").select(
+        F.col("application_id").alias("applied_id"), F.col("update_seq").alias("applied_seq")
     )
-    return (
-        candidates.join(places, "application_id", "left")
-        .where(F.col("stored_seq").isNull() | (F.col("update_seq") > F.col("stored_seq")))
-        .select("application_id", "old_day", F.col("event_day").alias("new_day"))
+    is_outdated = (F.col("applied_id") == F.col("application_id")) & (
+        F.col("applied_seq") >= F.col("update_seq")
     )
+    newest = first_per_key(updates, _KEY, [F.desc("update_seq")])
+    return newest.join(applied, is_outdated, "left_anti")

@@ -2,40 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import is_valid_score
 from loanflow.functions.measures import percent
-from loanflow.operators.ordered import with_running_totals
+from loanflow.operators.ordered import exact_percentiles
 
+TIME_LEVELS = (50, 90, 99)
 AMOUNT_LEVELS = (5, 25, 50, 75, 95, 99)
-# A 32-bit range falls into at most this many blocks of this many values.
-_VALUES_PER_BLOCK = 2**16
 
 
 def processing_time_percentiles(
-    cleaned: DataFrame, levels: Sequence[int] = (50, 90, 99)
+    cleaned: DataFrame, levels: Sequence[int] = TIME_LEVELS
 ) -> DataFrame:
-    """Exact nearest-rank percentiles of the processing time per channel and decision.
-
-    They are read off the running counts of the distinct times, so no group is ever sorted.
-    """
-    group, seconds = ("channel", "decision_status"), F.col("processing_time_sec")
-    histogram = cleaned.where(seconds.isNotNull()).groupBy(*group, seconds).count()
-    ranked = with_running_totals(
-        histogram, group, ["processing_time_sec"], F.floor(seconds / _VALUES_PER_BLOCK), ["count"]
-    )
-
-    def percentile(level: int) -> Column:
-        reached = F.col("count_so_far") * 100 >= F.col("count_overall") * level
-        return F.min(F.when(reached, seconds)).alias(f"p{level}_sec")
-
-    return ranked.groupBy(*group).agg(
-        F.sum("count").alias("value_count"),
-        *map(percentile, levels),
-        F.max(seconds).alias("max_sec"),
-    )
+    """Exact nearest-rank percentiles of the processing time per channel and decision."""
+    group = ("channel", "decision_status")
+    return exact_percentiles(cleaned, group, "processing_time_sec", levels, unit="sec")
 
 
 def amount_quantiles(

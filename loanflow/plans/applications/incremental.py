@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.measures import DECIMALS
 from loanflow.functions.times import utc_date
-from loanflow.operators.keyed import first_per_key, key_window, lookup
+from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.sources.versioned import VersionedFolder
 from loanflow.sources.workspace import materialize
@@ -119,12 +119,13 @@ def _changes(cleaned: DataFrame, updates: DataFrame, since: date) -> DataFrame:
     """The entries for all rows that enter or leave the layer from a day on."""
     day, key = F.col("as_of_date"), ["application_id"]
     corrected = updates.groupBy(*key).agg(F.min(day).alias("first_day"), F.max(day).alias("latest"))
-    corrected = materialize(corrected.where(F.col("latest") >= since).drop("latest"), "corrected")
-    originals = lookup(cleaned, corrected, key, ["event_time"]).where(F.col("first_day") >= since)
-    theirs = lookup(updates, corrected, key, ["update_seq"]).dropna(subset="first_day")
+    corrected = corrected.where(F.col("latest") >= since).drop("latest")
+    first_days = Lookup(materialize(corrected, "corrected"), key)
+    originals = first_days.join(cleaned, ["event_time"], "inner").where(F.col("first_day") >= since)
+    theirs = first_days.join(updates, ["update_seq"], "left_semi")
 
     # With one update per day left, an id's window is no longer than the calendar.
-    by_day = key_window(*key).orderBy(day)
+    by_day = Window.partitionBy(*key).orderBy(day)
     steps = F.array(
         F.struct(day.alias("day"), F.lit(1).alias("sign")),
         F.struct(F.col("replaced_on").alias("day"), F.lit(-1).alias("sign")),

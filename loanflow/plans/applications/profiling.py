@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.operators.keyed import join_null_safe, key_window
+from loanflow.operators.keyed import Lookup, key_window
 from loanflow.plans.applications.cleaning import FIELD_READERS, NUMBER_READERS, raw_texts
 from loanflow.schemas import APPLICATION_COLUMNS
+from loanflow.sources.workspace import materialize
 
 APPLICATION_CODES = ("region_code", "product_type", "risk_level", "decision_status", "channel")
 CALL_CODES = ("region_code", "campaign_type", "call_status", "client_response")
@@ -36,7 +37,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.explode(F.lit(list(APPLICATION_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
     )
     number = F.coalesce(
-        *(F.when(name == field, read(text).cast("double")) for field, read in NUMBER_READERS.items())
+        *(F.when(name == field, read(text)) for field, read in NUMBER_READERS.items())
     )
     types_to_null = F.coalesce(
         *(F.when(name == field, read(text).isNull()) for field, read in FIELD_READERS.items())
@@ -96,30 +97,25 @@ def audit_sample(applications: DataFrame, one_in: int = 100) -> DataFrame:
     An auditor can redraw the sample from the ids alone. No stratum is sorted as a whole: its
     digests are counted by range, and only the ranges that reach into the sample are ranked.
     """
-    members = (
-        applications.select(*_STRATUM, "application_id")
-        .dropna(subset="application_id")
-        .distinct()
-        .withColumn("digest", F.sha2("application_id", 256))
-        .withColumn("digest_range", F.substring("digest", 1, _DIGEST_RANGE_DIGITS))
-    )
-    stratum = key_window(*_STRATUM)
+    ids = applications.select(*_STRATUM, "application_id").dropna(subset="application_id")
+    digest = F.sha2("application_id", 256)
+    digest_range = F.substring(digest, 1, _DIGEST_RANGE_DIGITS).alias("digest_range")
+    range_key, stratum = ["digest_range", *_STRATUM], key_window(*_STRATUM)
+    ids_ahead = F.sum("count").over(stratum.orderBy("digest_range")) - F.col("count")
     quota = F.ceil(F.col("stratum_size") / one_in)
     drawn_ranges = (
-        members.groupBy(*_STRATUM, "digest_range")
+        ids.distinct()
+        .groupBy(digest_range, *_STRATUM)
         .count()
-        .select(
-            *_STRATUM,
-            "digest_range",
-            F.sum("count").over(stratum).alias("stratum_size"),
-            (F.sum("count").over(stratum.orderBy("digest_range")) - F.col("count")).alias("ahead"),
-        )
+        .withColumns({"stratum_size": F.sum("count").over(stratum), "ahead": ids_ahead})
         .where(F.col("ahead") < quota)
     )
-    place = F.row_number().over(key_window(*_STRATUM, "digest_range").orderBy("digest"))
+    place_in_range = F.row_number().over(key_window(*range_key).orderBy(digest))
     return (
-        join_null_safe(members, drawn_ranges, ["digest_range", *_STRATUM])
-        .withColumn("draw_no", F.col("ahead") + place)
+        Lookup(materialize(drawn_ranges, "drawn-ranges"), range_key)
+        .join(ids.select("*", digest_range), salt_by=["application_id"], how="inner")
+        .distinct()
+        .withColumn("draw_no", F.col("ahead") + place_in_range)
         .where(F.col("draw_no") <= quota)
         .select(*_STRATUM, F.col("draw_no").cast("int"), "application_id", "stratum_size")
     )

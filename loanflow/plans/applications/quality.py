@@ -11,11 +11,11 @@ from loanflow.functions.lending import expected_approved_amount, is_valid_score,
 from loanflow.functions.measures import distinct_count, percent
 from loanflow.functions.parsing import empty_to_null
 from loanflow.functions.times import format_event_time, utc_date
-from loanflow.operators.keyed import lookup
+from loanflow.operators.keyed import Lookup
 from loanflow.operators.projection import metric_rows
 from loanflow.operators.rules import Rule, breaks_any, failing_rows, list_failures
 from loanflow.plans.applications.cleaning import FIELD_READERS
-from loanflow.sources.files import overwrite_parquet
+from loanflow.sources.files import write_parquet
 from loanflow.sources.workspace import materialize
 
 MAX_BAD_PERCENT = 5
@@ -114,21 +114,16 @@ def run_quality_gate(
 ) -> DataFrame:
     """Write all rows of passing slices to one folder and the rest to another; return verdicts."""
     verdicts = materialize(slice_verdicts(cleaned, max_bad_percent), "slice-verdicts")
-    judged = lookup(
-        cleaned.withColumn("event_date", utc_date("event_ts")),
-        verdicts.select("event_date", "channel", "passed"),
-        keys=["event_date", "channel"],
-        salt_by=["application_id", "event_time"],
-    )
+    slice_key = ["event_date", "channel"]
+    failing = Lookup(verdicts.where(~F.col("passed")).select(*slice_key), slice_key)
+    dated = cleaned.withColumn("event_date", utc_date("event_ts"))
 
-    def write(passed: bool, path: str) -> None:
-        overwrite_parquet(judged.where(F.col("passed") == passed).select(*cleaned.columns), path)
+    def write(how: str, path: str) -> None:
+        write_parquet(failing.join(dated, _IDS, how).select(*cleaned.columns), path)
 
-    run_together(
-        cleaned.sparkSession,
-        {
-            "published": partial(write, True, published_path),
-            "held_back": partial(write, False, held_back_path),
-        },
-    )
+    writes = {
+        "published": partial(write, "left_anti", published_path),
+        "held_back": partial(write, "left_semi", held_back_path),
+    }
+    run_together(cleaned.sparkSession, writes)
     return verdicts

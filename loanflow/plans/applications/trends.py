@@ -52,16 +52,12 @@ def score_drift(cleaned: DataFrame, baseline_start: date) -> DataFrame:
     ]
     baseline = F.max(F.when(F.col("week_start") == start, F.col("shares")))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return (
         cleaned.where(is_valid_score(score) & (F.col("event_ts") >= midnight(baseline_start)))
         .withColumn("score_bin", score_bin)
         .groupBy("product_type", F.date_add(start, week_no * 7).alias("week_start"))
         .agg(F.count("*").alias("applications_count"), F.array(*shares).alias("shares"))
         .withColumn("baseline", baseline.over(Window.partitionBy("product_type")))
-        .select(
-            "product_type",
-            "week_start",
-            "applications_count",
-            F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
-        )
+        .select("product_type", "week_start", "applications_count", index.alias("stability_index"))
     )

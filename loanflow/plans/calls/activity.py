@@ -1,13 +1,13 @@
 """Patterns of calls in time: redials, follow-ups and the load on the lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import ANSWERED, client_person
 from loanflow.functions.parsing import parse_flag, parse_iso_time
 from loanflow.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between, utc_date
 from loanflow.operators.keyed import first_per_key
-from loanflow.operators.ordered import find_runs, with_neighbours, with_running_totals
+from loanflow.operators.ordered import find_runs, with_neighbours
 from loanflow.operators.projection import select_once
 
 # A call this long outlasts every readable time, so cutting longer ones changes no count.
@@ -21,7 +21,7 @@ def timed_calls(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def personal_calls(calls: DataFrame, *columns: str) -> DataFrame:
-    """The calls to a known person at a readable time: ``call_ts``, ``person_no`` and the columns."""
+    """The ``timed_calls`` that went to a known person, with that ``person_no``."""
     with_person = calls.withColumn("person_no", client_person(F.col("client_id")))
     return timed_calls(with_person, "person_no", *columns).dropna(subset="person_no")
 
@@ -32,7 +32,7 @@ def answered_calls(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def attempt_sequences(calls: DataFrame, max_pause: int = HOUR) -> DataFrame:
-    """A campaign's redials of one client, grouped into attempts that end in an answer or a pause."""
+    """A campaign's redials of a client, grouped into attempts that end in an answer or a pause."""
 
     def is_answered(call: Column) -> Column:
         return call["call_status"].eqNullSafe(ANSWERED)
@@ -97,24 +97,34 @@ def follow_ups(calls: DataFrame, due_after: int = 72 * HOUR) -> DataFrame:
 def daily_peaks(calls: DataFrame) -> DataFrame:
     """Per region and day, the most calls that were active at once, and when that first happened.
 
-    A call counts +1 at its start and -1 at its end, so its length adds no work.
+    A call counts +1 at its start and -1 at its end, so its length adds no work. Each day is swept
+    on its own, over at most a row per second, and then raised by the calls that it inherits.
     """
     start, second = F.unix_seconds("call_ts"), F.col("second")
     end = start + F.least("duration_sec", F.lit(_ENDLESS))
-    changes = (
+    in_day = Window.partitionBy("region_code", "call_date").orderBy(second)
+    rise_at_start = F.when(F.col("starts") > 0, F.sum("change").over(in_day))
+    days = (
         timed_calls(calls.where(F.col("duration_sec") > 0), "region_code", "duration_sec")
         .select("region_code", F.posexplode(F.array(end, start)).alias("is_start", "second"))
         .groupBy("region_code", "second")
         .agg(F.sum("is_start").alias("starts"), F.sum(2 * F.col("is_start") - 1).alias("change"))
-    )
-    active = F.col("change_so_far")
-    return (
-        with_running_totals(changes, ["region_code"], ["second"], F.floor(second / DAY), ["change"])
-        .where(F.col("starts") > 0)
-        .groupBy("region_code", utc_date(F.timestamp_seconds(second)).alias("call_date"))
+        .withColumn("call_date", utc_date(F.timestamp_seconds(second)))
+        .withColumn("rise", rise_at_start)
+        .groupBy("region_code", "call_date")
         .agg(
             F.sum("starts").alias("calls_started"),
-            F.max(active).alias("peak_calls"),
-            F.timestamp_seconds(F.max_by(second, F.struct(active, -second))).alias("peak_at"),
+            F.sum("change").alias("change"),
+            F.max("rise").alias("highest_rise"),
+            F.max_by(second, F.struct("rise", -second)).alias("peak_second"),
         )
     )
+    by_day = Window.partitionBy("region_code").orderBy("call_date")
+    inherited = F.sum("change").over(by_day) - F.col("change")
+    return days.select(
+        "region_code",
+        "call_date",
+        "calls_started",
+        (inherited + F.col("highest_rise")).alias("peak_calls"),
+        F.timestamp_seconds("peak_second").alias("peak_at"),
+    ).where(F.col("calls_started") > 0)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from loanflow.concurrency import run_together
 from loanflow.errors import ReconciliationError
 from loanflow.functions.parsing import empty_to_null, parse_uint32
-from loanflow.operators.comparison import reconcile_keys
+from loanflow.operators.comparison import have_same_keys, reconcile_keys
 from loanflow.operators.keyed import first_per_key
 from loanflow.operators.rules import Rule, breaks_any, first_broken
 from loanflow.schemas import CALL, CALL_COLUMNS
-from loanflow.sources.files import overwrite_parquet, read_csv, read_parquet
+from loanflow.sources.files import overwrite_parquet, read_csv, read_parquet, write_parquet
 from loanflow.sources.filesystem import require_apart
 from loanflow.sources.versioned import KeyedTable
+from loanflow.sources.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a key and, if any, an unsigned 32-bit duration, as calls with ``import_seq``."""
+    """The lines that the table can take, as typed calls with their ``import_seq``."""
     readers = {**dict.fromkeys(CALL_COLUMNS, empty_to_null), "duration_sec": parse_uint32}
     return lines.where(~breaks_any(_line_rules())).select(
         *(read(F.col(name)).alias(name) for name, read in readers.items()), "import_seq"
@@ -97,37 +98,43 @@ def run_load(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
 def run_upsert(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Insert new calls and replace revised ones; return the table with each ``merge_action``.
 
-    Only calls that differ from the stored ones are written, so a rerun changes nothing.
+    Only the stored calls that the lines name are compared, and only calls that differ are
+    written. So a small import neither shuffles nor rewrites the table, and a rerun changes nothing.
     """
     spark = lines.sparkSession
+    steps = {
+        "newest": partial(materialize, newest_calls(lines), "newest-calls"),
+        "rejects": partial(write_parquet, invalid_lines(lines), rejects_path),
+    }
+    newest = run_together(spark, steps)["newest"]
+
     table, call = call_table(spark, table_path), F.struct(*CALL_COLUMNS)
     before = table.read()
+    stored = before.join(newest, "call_id", "left_semi").select("call_id", call.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = (
-        newest_calls(lines)
-        .join(before.select("call_id", call.alias("stored")), "call_id", "left")
+    changed = table.upsert(
+        newest.join(stored, "call_id", "left")
         .where(~call.eqNullSafe(F.col("stored")))
         .select(*CALL_COLUMNS, action.alias("merge_action"))
     )
-    writes = {
-        "changes": partial(table.upsert, changes),
-        "rejects": partial(overwrite_parquet, invalid_lines(lines), rejects_path),
-    }
-    changed = run_together(spark, writes)["changes"]
     unchanged = before.join(changed, "call_id", "left_anti")
     return unchanged.withColumn("merge_action", F.lit("unchanged")).unionByName(changed)
 
 
 def run_copy(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Replace the target with a plain Parquet copy of the calls and return it as stored.
+    """Replace the target with a verified plain Parquet copy of the call table at a path."""
+    require_apart(spark, source_path, target_path)
+    return copy_calls(read_calls(spark, source_path), target_path)
 
-    Fails unless the copy has the source's row count and exactly its keys.
+
+def copy_calls(calls: DataFrame, target_path: str) -> DataFrame:
+    """Replace the target with the calls, from any source, and return them as stored.
+
+    Fails, saying how many keys are off, unless the copy has the source's row count and keys.
     """
-    require_apart(spark, source_path, target_path)
-    source = read_calls(spark, source_path)
-    copy = overwrite_parquet(source, target_path)
-    check = reconcile_keys(source, copy, "call_id").first()
-    if check.missing_rows or check.surplus_rows:
-        raise ReconciliationError(f"{target_path} is not a full copy: {check.asDict()}")
-    _LOG.info("Copied %d calls to %s", check.copy_rows, target_path)
+    copy = overwrite_parquet(calls, target_path)
+    if not have_same_keys(calls, copy, "call_id"):
+        counts = reconcile_keys(calls, copy, "call_id").first().asDict()
+        raise ReconciliationError(f"{target_path} is not a full copy: {counts}")
+    _LOG.info("Copied the calls to %s and verified their keys", target_path)
     return copy

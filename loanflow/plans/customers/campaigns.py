@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanflow.functions.lending import ANSWERED, INTERESTED, customer_person
 from loanflow.functions.times import MINUTE, WEEK, period_number, seconds_between
 from loanflow.operators.asof import asof_join
-from loanflow.operators.keyed import spread_lookup
+from loanflow.operators.keyed import spread_join
 from loanflow.operators.markov import removal_probabilities
 from loanflow.operators.ordered import with_neighbours
 from loanflow.plans.calls.activity import answered_calls, personal_calls
@@ -61,15 +61,16 @@ def funnel(calls: DataFrame, cleaned: DataFrame, reach: int = WEEK) -> DataFrame
     outcomes = {"applied": F.lit(True), "approved": F.col("is_approved") == 1}
     applied_at, own_period = F.unix_seconds("event_ts"), period_number("event_ts", reach)
     is_own = F.col("period") == own_period
+    moments = []
+    for name, fits in outcomes.items():
+        moments.append(F.max(F.when(fits & is_own, applied_at)).alias(f"last_{name}"))
+        moments.append(F.min(F.when(fits & ~is_own, applied_at)).alias(f"next_{name}"))
     application_periods = (
         _with_person(cleaned)
         .dropna(subset=["person_no", "event_ts"])
         .withColumn("period", F.explode(F.array(own_period, own_period - 1)))
         .groupBy("person_no", "period")
-        .agg(
-            *(F.max(F.when(fits & is_own, applied_at)).alias(f"last_{name}") for name, fits in outcomes.items()),
-            *(F.min(F.when(fits & ~is_own, applied_at)).alias(f"next_{name}") for name, fits in outcomes.items()),
-        )
+        .agg(*moments)
     )
 
     def followed_by(outcome: str) -> Column:
@@ -103,7 +104,7 @@ def journey_steps(calls: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
     answered = answered_calls(calls.dropna(subset="campaign_type"), "call_id", "campaign_type")
     answered = answered.withColumn("period", period_number("call_ts", 10 * MINUTE))
-    touches = spread_lookup(answered, first_applications, ["person_no"], "period").where(
+    touches = spread_join(answered, first_applications, ["person_no"], "period").where(
         F.isnull("applied_at") | (F.col("call_ts") < F.col("applied_at"))
     )
     journeys = with_neighbours(

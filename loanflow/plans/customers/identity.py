@@ -14,7 +14,7 @@ from loanflow.functions.parsing import parse_iso_time
 from loanflow.functions.times import MINUTE, seconds_between
 from loanflow.operators.asof import asof_join
 from loanflow.operators.components import connected_components
-from loanflow.operators.keyed import first_per_key, with_group_total
+from loanflow.operators.keyed import Lookup, first_per_key, with_group_total
 from loanflow.plans.messages.codec import identified_messages, readable_messages
 from loanflow.schemas import LOG_ORDER
 from loanflow.sources.workspace import materialize
@@ -40,7 +40,9 @@ def customer_profiles(cleaned: DataFrame, log: DataFrame, calls: DataFrame) -> D
         .agg(F.count_distinct("application_id").alias("message_applications_count"))
     )
     answered_at = F.when(F.col("call_status") == ANSWERED, parse_iso_time(F.col("call_time")))
-    answer = F.when(F.isnotnull("answered_at"), F.struct("answered_at", "call_id", "client_response"))
+    answer = F.when(
+        F.isnotnull("answered_at"), F.struct("answered_at", "call_id", "client_response")
+    )
     from_calls = (
         calls.withColumn("answered_at", answered_at)
         .select(client_person(F.col("client_id")).alias("person_no"), answer.alias("answer"))
@@ -97,13 +99,16 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     ``holdings`` has ``application_id`` and ``customer_id``. An application links each of its
     holders to the smallest of them only, so links grow with the holders, not with their pairs.
     """
-    held = holdings.select("application_id", "customer_id").dropna().distinct()
-    # Most applications have one holder; counting finds the others without comparing any ids.
-    holders = with_group_total(held, ["application_id"], "holders", F.sum, F.lit(1), ["customer_id"])
-    shared = materialize(holders.where(F.col("holders") > 1), "shared-applications")
-    links = with_group_total(
-        shared, ["application_id"], "first_holder", F.min, F.col("customer_id"), ["customer_id"]
+    held = holdings.select("application_id", "customer_id").dropna()
+    # The hash leads the grouping because it sorts faster than ids with a common prefix.
+    shared = (
+        held.groupBy(F.xxhash64("application_id"), "application_id")
+        .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
+        .where(F.col("first_holder") != F.col("last_holder"))
+        .select("application_id", "first_holder")
     )
+    first_holders = Lookup(materialize(shared, "shared-applications"), ["application_id"])
+    links = first_holders.join(held, salt_by=["customer_id"], how="inner")
     linked = connected_components(links.select("customer_id", "first_holder"))
     groups = with_group_total(linked, ["component"], "members", F.sum, F.lit(1), ["node"])
     customers = holdings.select("customer_id").dropna().distinct()

@@ -12,8 +12,9 @@ from loanflow.functions.parsing import (
     parse_number,
 )
 from loanflow.operators.keyed import with_group_total
-from loanflow.plans.deliveries.reading import split_files
+from loanflow.plans.deliveries.reading import file_pieces, split_files
 from loanflow.schemas import APPLICATION_COLUMNS
+from loanflow.sources.workspace import materialize
 
 # In order of preference. An int also fits bigint, and both fit double.
 _TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
@@ -38,6 +39,7 @@ def delivery_audit(files: DataFrame) -> DataFrame:
             F.array_join(extra, ",").alias("extra_columns"),
         )
     )
+    measured = materialize(measured, "measured-files")
     arrival, original = F.struct("delivered_at", "file_name"), F.col("original.file_name")
     return (
         with_group_total(measured, ["digest"], "original", F.min, arrival, ["file_name"])
@@ -51,7 +53,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     narrowest, widest = F.min("type_no"), F.max("type_no")
     common_type = F.when((narrowest == widest) | (widest <= _DOUBLE), widest).otherwise(_STRING)
     return (
-        split_files(files)
+        file_pieces(files)
         .select("file_name", "header", F.explode_outer("data_lines").alias("line"))
         .withColumn("fields", csv_fields(F.col("line")))
         .select("file_name", "fields", F.posexplode("header").alias("place", "column_name"))

@@ -1,7 +1,7 @@
 """Reading delivered files by their own headers.
 
 Spark's CSV reader binds all files by the positions in one header. These files each order their
-columns as they like, so the header is resolved per file, in the same shuffle-free pass.
+columns as they like, so the header is resolved per file, in the pass that reads it.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,16 @@ from loanflow.functions.parsing import empty_to_null
 from loanflow.operators.projection import with_column_once
 from loanflow.schemas import APPLICATION_COLUMNS
 
+LARGE_FILE_BYTES = 16 * 2**20
+LINES_PER_PIECE = 10_000
+
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` as written, its lower-case ``names``, the application columns
-    that it is ``missing`` and its ``data_lines``."""
+    """Add each file's ``data_lines`` and what its first line says.
+
+    That is its ``header`` as written, its lower-case ``names``, and the application columns that
+    it is ``missing``.
+    """
     first_line = F.get("lines", 0)
     header = F.when(first_line.isNotNull(), csv_fields(first_line)).otherwise(F.array())
     with_lines = with_column_once(files, "lines", csv_lines(F.col("content")))
@@ -28,20 +34,40 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def file_pieces(files: DataFrame) -> DataFrame:
+    """Like ``split_files``, but a large file's lines are dealt out over several rows and tasks.
+
+    Only the large files are shuffled. The others are parsed by the task that reads them.
+    """
+    split, is_large = split_files(files), F.octet_length("content") > LARGE_FILE_BYTES
+    starts = F.sequence(F.lit(1), F.size("data_lines") + 1, F.lit(LINES_PER_PIECE))
+    pieces = F.transform(starts, lambda start: F.slice("data_lines", start, LINES_PER_PIECE))
+    about_file = ("file_name", "header", "names", "missing")
+    large = (
+        split.where(is_large)
+        .select(*about_file, F.posexplode_outer(pieces).alias("piece_no", "data_lines"))
+        .repartition("file_name", "piece_no")
+        .drop("piece_no")
+    )
+    return split.where(~is_large).select(*about_file, "data_lines").unionByName(large)
+
+
 def accepted_rows(files: DataFrame) -> DataFrame:
     """The lines of the files that have all 14 columns, as text fields with their ``file_name``.
 
     A line with too few or too many fields is kept and marked ``is_malformed``.
     """
-    places = (F.array_position("names", name).cast("int").alias(name) for name in APPLICATION_COLUMNS)
+    places = F.transform(
+        F.lit(list(APPLICATION_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
+    )
     values = (
-        empty_to_null(F.try_element_at("fields", F.col("places")[name])).alias(name)
-        for name in APPLICATION_COLUMNS
+        empty_to_null(F.try_element_at("fields", F.get("places", number))).alias(name)
+        for number, name in enumerate(APPLICATION_COLUMNS)
     )
     return (
-        split_files(files)
+        file_pieces(files)
         .where(F.size("missing") == 0)
-        .withColumns({"width": F.size("names"), "places": F.struct(*places)})
+        .withColumns({"width": F.size("names"), "places": places})
         .withColumn("line", F.explode("data_lines"))
         .withColumn("fields", csv_fields(F.col("line")))
         .select("file_name", *values, (F.size("fields") != F.col("width")).alias("is_malformed"))

@@ -47,6 +47,6 @@ def estimated_quality_report(flat: DataFrame) -> DataFrame:
     return _report(flat, lambda value: F.hll_sketch_estimate(distinct_sketch(value)), "long")
 
 
-def _report(flat: DataFrame, count_values: Callable[[Column], Column], value_type: str) -> DataFrame:
-    counts = {metric: count_values(F.col(name)) for metric, name in _DISTINCT_METRICS.items()}
+def _report(flat: DataFrame, distinct: Callable[[Column], Column], value_type: str) -> DataFrame:
+    counts = {metric: distinct(F.col(name)) for metric, name in _DISTINCT_METRICS.items()}
     return metric_rows(flat, {"flat_rows_count": F.count("*"), **counts}, value_type)

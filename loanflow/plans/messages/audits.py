@@ -16,7 +16,7 @@ from loanflow.plans.messages.codec import (
     readable_messages,
 )
 
-_OFFSETS_PER_BLOCK = 2**16
+_MASKS_PER_BLOCK = 2**14
 
 
 def value_bytes() -> Column:
@@ -84,39 +84,50 @@ def risk_band_matrix(log: DataFrame) -> DataFrame:
     )
 
 
-def offset_audit(log: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOCK) -> DataFrame:
+def offset_audit(log: DataFrame) -> DataFrame:
     """Per partition: the offsets covered, the gaps among them, the volume and the time span.
 
-    Messages are merged into ranges block by block, then the blocks' ranges into one, so no task
-    sorts a whole partition.
+    Messages shrink to one bit mask per 64 offsets before the shuffle. The masks' ranges are then
+    merged block by block, and the blocks' into one, so no task sorts a whole partition.
     """
-    offset, nothing = F.col("log_offset"), F.lit(0).cast("long")
-    singles = log.select(
-        "topic_partition",
-        F.floor(offset / offsets_per_block).alias("block"),
-        offset.alias("first_offset"),
-        offset.alias("last_offset"),
-        F.lit(1).alias("message_count"),
-        *(nothing.alias(name) for name in ("gap_count", "missing_offsets", "largest_gap")),
-        value_bytes().alias("value_bytes"),
-        F.col("broker_ts").alias("first_broker_ts"),
-        F.col("broker_ts").alias("last_broker_ts"),
+    offset = F.col("log_offset")
+    own_bit = F.expr("shiftleft(1L, int(log_offset & 63))")
+    inner_gaps = F.regexp_extract_all(F.bin("mask"), F.lit("(?<=1)(0++)(?=1)"))
+    masks = (
+        log.groupBy("topic_partition", F.shiftright(offset, 6).alias("mask_no"))
+        .agg(
+            F.bit_or(own_bit).alias("mask"),
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.count("*").alias("message_count"),
+            F.sum(value_bytes()).alias("value_bytes"),
+            F.min("broker_ts").alias("first_broker_ts"),
+            F.max("broker_ts").alias("last_broker_ts"),
+        )
+        .withColumns(
+            {
+                "block": F.floor(F.col("mask_no") / _MASKS_PER_BLOCK),
+                "gap_count": F.size(inner_gaps),
+                "largest_gap": F.length(F.array_max(inner_gaps)),
+            }
+        )
     )
-    return _merge_ranges(_merge_ranges(singles, "topic_partition", "block"), "topic_partition")
+    return _merge_ranges(_merge_ranges(masks, "topic_partition", "block"), "topic_partition")
 
 
 def _merge_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
     previous_end = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
     gap = F.col("gap_before")
+    first, last, messages = F.min("first_offset"), F.max("last_offset"), F.sum("message_count")
     return (
         ranges.withColumn("gap_before", F.zeroifnull(F.col("first_offset") - previous_end - 1))
         .groupBy(*keys)
         .agg(
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            F.sum("message_count").alias("message_count"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            messages.alias("message_count"),
             (F.sum("gap_count") + F.count_if(gap > 0)).alias("gap_count"),
-            F.sum(F.col("missing_offsets") + gap).alias("missing_offsets"),
+            (last - first - messages + 1).alias("missing_offsets"),
             F.max(F.greatest("largest_gap", gap)).alias("largest_gap"),
             F.sum("value_bytes").alias("value_bytes"),
             F.min("first_broker_ts").alias("first_broker_ts"),

@@ -15,7 +15,7 @@ DOCUMENT_POSITION = (*LOG_POSITION, "document_no")
 def flatten_messages(log: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """One row per entry of each message's documents; a message without entries gives none.
 
-    ``columns`` may also name ``document_no`` and the log's own columns. Naming fewer saves parsing.
+    ``columns`` may also name ``document_no`` and the log's own. Naming fewer saves parsing.
     """
     return _document_rows(log, columns, F.posexplode)
 

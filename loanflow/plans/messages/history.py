@@ -51,8 +51,8 @@ def document_states(log: DataFrame) -> DataFrame:
         return F.struct(document_type.alias("document_type"), counter.alias("counter"))
 
     def by_status(entry: Column) -> Column:
-        status = entry["status"]
-        return tally(entry["type"], F.when(status.isin(*DOCUMENT_STATUSES), status).otherwise("other"))
+        known_status = F.when(entry["status"].isin(*DOCUMENT_STATUSES), entry["status"])
+        return tally(entry["type"], known_status.otherwise("other"))
 
     # An application is one row here, so its distinct types need no shuffle to be counted.
     types = F.array_distinct("documents.type")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.lending import MAX_SCORE, MIN_SCORE
 from loanflow.functions.times import WEEK, period_number, utc_hour
-from loanflow.operators.keyed import lookup
+from loanflow.operators.keyed import Lookup
 from loanflow.operators.ordered import with_running_totals
 from loanflow.plans.models.scorecards import amount_class, term_class
 from loanflow.sources.workspace import materialize
@@ -32,52 +32,55 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     the score adds these up. A mortgage of a usual amount over a term that only small loans have
     stands out, though it breaks no rule. Missing values are left to the rules and add nothing.
     """
+    lowest, beyond_highest = F.lit(MIN_SCORE), F.lit(MAX_SCORE + 1)
     classes = {
         "amount": amount_class(1),
         "term": term_class(),
-        "score": F.width_bucket("credit_score", F.lit(MIN_SCORE), F.lit(MAX_SCORE + 1), _SCORE_CLASSES),
+        "score": F.width_bucket("credit_score", lowest, beyond_highest, _SCORE_CLASSES),
         "hour": utc_hour("event_ts"),
         "week": period_number("event_ts", WEEK),
     }
     rows = cleaned.withColumns(classes).select(*_IDENTITY, "product_type", *_PEERS)
-    surprises = materialize(_surprises(rows), "surprises")
+    surprises = Lookup(materialize(_surprises(rows), "surprises"), ["cell"])
+    reasons = []
     for aspect in _PEERS:
-        own = surprises.where(F.col("aspect") == aspect).select("cell", "surprise")
-        rows = lookup(rows.withColumn("cell", _cell(aspect)), own, ["cell"], _IDENTITY)
-        rows = rows.withColumn(f"{aspect}_surprise", F.zeroifnull("surprise")).drop("surprise")
+        rows = surprises.join(rows.withColumn("cell", _cell(aspect)), salt_by=_IDENTITY)
+        rows = rows.withColumnRenamed("surprise", f"{aspect}_surprise")
+        bits = F.zeroifnull(f"{aspect}_surprise")
+        reasons.append(F.struct(bits.alias("bits"), F.lit(aspect).alias("aspect")))
 
-    reasons = [F.struct(F.col(f"{a}_surprise").alias("bits"), F.lit(a).alias("name")) for a in _PEERS]
     total = F.round(sum(reason["bits"] for reason in reasons), 3)
-    main_reason = F.when(total > 0, F.greatest(*reasons)["name"])
+    main_reason = F.when(total > 0, F.greatest(*reasons)["aspect"])
     scored = rows.select(*_IDENTITY, total.alias("anomaly_score"), main_reason.alias("main_reason"))
     scored = materialize(scored, "anomaly-scores")
-    ranks = materialize(_ranks(scored), "anomaly-ranks")
-    return lookup(scored, ranks, ["anomaly_score"], _IDENTITY).select(
+    ranks = Lookup(materialize(_ranks(scored), "anomaly-ranks"), ["anomaly_score"])
+    return ranks.join(scored, salt_by=_IDENTITY).select(
         *_IDENTITY, "anomaly_score", "anomaly_rank", "main_reason"
     )
 
 
 def _cell(aspect: str) -> Column:
-    """A row's peer group and value, in one form for all aspects."""
-    return F.array(*(F.col(name).cast("string") for name in (aspect, *_PEERS[aspect])))
+    """An aspect's name, the row's value of it and its peer group, as one list of texts."""
+    values = (F.col(name).cast("string") for name in (aspect, *_PEERS[aspect]))
+    return F.array(F.lit(aspect), *values)
 
 
 def _surprises(rows: DataFrame) -> DataFrame:
     """The values that are rarer than usual in a peer group, for all aspects from one pass."""
-    cells = F.array(*(F.struct(F.lit(a).alias("aspect"), _cell(a).alias("cell")) for a in _PEERS))
-    count, bits = F.col("count"), F.col("bits")
-    peers = Window.partitionBy("aspect", F.slice("cell", 2, F.size("cell")))
-    same_value = Window.partitionBy("aspect", F.col("cell")[0])
-    overall_share = F.sum(count).over(same_value) / F.sum(count).over(Window.partitionBy("aspect"))
+    cell, count, bits = F.col("cell"), F.col("count"), F.col("bits")
+    aspect, value, peer_group = cell[0], cell[1], F.slice(cell, 3, F.size(cell))
+    peers = Window.partitionBy(aspect, peer_group)
+    with_value = F.sum(count).over(Window.partitionBy(aspect, value))
+    overall_share = with_value / F.sum(count).over(Window.partitionBy(aspect))
     share = (count + _PRIOR_ROWS * overall_share) / (F.sum(count).over(peers) + _PRIOR_ROWS)
     usual_bits = F.sum(count * bits).over(peers) / F.sum(count).over(peers)
     return (
-        rows.select(F.inline(cells))
-        .groupBy("aspect", "cell")
+        rows.select(F.explode(F.array(*map(_cell, _PEERS))).alias("cell"))
+        .groupBy("cell")
         .count()
-        .where(F.col("cell")[0].isNotNull())
+        .where(value.isNotNull())
         .withColumn("bits", -F.log2(share))
-        .select("aspect", "cell", (bits - usual_bits).alias("surprise"))
+        .select("cell", (bits - usual_bits).alias("surprise"))
         .where(F.col("surprise") > 0)
     )
 

@@ -57,12 +57,13 @@ def forecast_volume(cleaned: DataFrame, first_day: date, last_day: date) -> Data
         return (F.col(name) + _CREDIBLE_ROWS * pooled[name]) / (F.col("volume") + _CREDIBLE_ROWS)
 
     week_total = F.col("volume") * (1 / weeks + next_week * per_application("slope"))
-    forecasts = (
-        F.struct(
-            F.lit(start + timedelta(days=n)).alias("forecast_date"),
-            F.col("actual")[n].alias("actual_count"),
-            F.greatest(week_total * per_application(f"weekday_{n}"), F.lit(0.0)).alias("forecast_count"),
+
+    def forecast_for(weekday: int) -> Column:
+        expected = week_total * per_application(f"weekday_{weekday}")
+        return F.struct(
+            F.lit(start + timedelta(days=weekday)).alias("forecast_date"),
+            F.col("actual")[weekday].alias("actual_count"),
+            F.greatest(expected, F.lit(0.0)).alias("forecast_count"),
         )
-        for n in _WEEKDAYS
-    )
-    return regions.select("region_code", F.inline(F.array(*forecasts)))
+
+    return regions.select("region_code", F.inline(F.array(*map(forecast_for, _WEEKDAYS))))

@@ -63,10 +63,15 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def overwrite_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with the rows and return them as stored."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet folder, all of it, with the rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+
+
+def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet folder with the rows and return them as stored."""
+    write_parquet(rows, path)
     return _as_stored(rows, path)
 
 

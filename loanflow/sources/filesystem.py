@@ -11,6 +11,11 @@ def _locate(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def _as_folder(spark: SparkSession, path: str) -> str:
+    _, location = _locate(spark, path)
+    return location.toString().rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -37,6 +42,6 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: replacing it would harm the input."""
-    first, second = (f"{_locate(spark, path)[1].toString().rstrip('/')}/" for path in (source, target))
+    first, second = _as_folder(spark, source), _as_folder(spark, target)
     if first.startswith(second) or second.startswith(first):
         raise ConfigurationError(f"the output {target} overlaps {source}")

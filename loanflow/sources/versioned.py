@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from loanflow.operators.keyed import first_per_key, join_null_safe
 from loanflow.sources import filesystem
-from loanflow.sources.files import no_rows, overwrite_parquet
+from loanflow.sources.files import no_rows, overwrite_parquet, write_parquet
 
 _COMPLETE = "_COMPLETE"
 
@@ -140,7 +140,7 @@ class PartitionedTable:
         version = max(self._folder.versions(), default=-1) + 1
         path = self._folder.path(version)
         # Rebalancing gives each partition few files and still splits a huge one among tasks.
-        overwrite_parquet(rows.hint("rebalance", self._column), path, [self._column])
+        write_parquet(rows.hint("rebalance", self._column), path, [self._column])
         written = {value for _, value, _ in self._entries(str(version))}
         for value in set(partitions) - written:
             filesystem.touch(self._folder.spark, f"{path}/_EMPTIED-{value}")

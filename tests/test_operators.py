@@ -154,7 +154,7 @@ def test_lookup_broadcasts_only_a_table_that_fits(spark, monkeypatch, limit, is_
     names = {"hot": "H", None: "N", "unused": "U"}
     table = frame(spark, key=list(names), name=list(names.values()))
 
-    result = keyed.lookup(frame(spark, key=keys, number=range(52)), table, ["key"], ["number"])
+    result = keyed.Lookup(table, ["key"]).join(frame(spark, key=keys, number=range(52)), ["number"])
 
     assert Counter(rows(result)) == Counter((key, n, names.get(key)) for n, key in enumerate(keys))
     assert ("broadcast" in result._jdf.queryExecution().analyzed().toString()) == is_broadcast
