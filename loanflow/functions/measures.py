@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 DECIMALS = 2
 # 2**14 registers: a sketch takes at most 16 KB and its standard error is 0.8%.
 _SKETCH_LOG2_REGISTERS = 14
+# The standard normal quantile of a two-sided 95% interval.
+_Z_95 = 1.96
 
 
 def rounded_mean(value: Column | str) -> Column:
@@ -23,6 +25,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def assured_percent(part: Column, whole: Column) -> Column:
+    """The lower end of the percentage's 95% Wilson interval, which few rows cannot make high."""
+    margin = _Z_95 * F.sqrt(part / whole * (whole - part) + _Z_95**2 / 4)
+    return percent(part + _Z_95**2 / 2 - margin, whole + _Z_95**2)
+
+
 def distinct_count(value: Column) -> Column:
     """The exact number of distinct values, null counting as one of them."""
     return F.count_distinct(value) + (F.count_if(value.isNull()) > 0).cast("long")

@@ -85,6 +85,22 @@ def copy_differences(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     ).where(F.col("difference").isNotNull())
 
 
+def changes_for_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """The fewest steps that make a copy faithful again: one ``action`` per differing key.
+
+    To ``insert`` or ``replace`` a key means to leave exactly the given source row under it. To
+    ``delete`` it, the other columns are null.
+    """
+    difference = F.col("difference")
+    action = (
+        F.when(difference == "missing_in_copy", "insert")
+        .when(difference == "missing_in_source", "delete")
+        .otherwise("replace")
+    )
+    actions = copy_differences(source, copy, key).select(key, action.alias("action"))
+    return actions.join(source, key, "left")
+
+
 def _both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
     return source.withColumn("_is_copy", F.lit(False)).unionByName(
         copy.withColumn("_is_copy", F.lit(True))

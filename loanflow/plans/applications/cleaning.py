@@ -55,9 +55,10 @@ def clean_applications(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: cleaned_column(name) for name in CLEANED_APPLICATION.names})
 
 
-def raw_texts(raw: DataFrame) -> DataFrame:
+def raw_texts(raw: DataFrame, *other_columns: str) -> DataFrame:
     """The 14 fields as they were delivered, except that empty text is null."""
-    return raw.select(*(empty_to_null(F.col(name)).alias(name) for name in APPLICATION_COLUMNS))
+    texts = (empty_to_null(F.col(name)).alias(name) for name in APPLICATION_COLUMNS)
+    return raw.select(*texts, *other_columns)
 
 
 def read_cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.comparison import repeated_keys
-from loanflow.plans.applications import distributions, marts, profiling, quality, trends
+from loanflow.plans.applications import distributions, marts, profiling, quality, revisions, trends
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
@@ -80,6 +80,12 @@ def duplicate_application_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(raw_texts(raw), "application_id")
 
 
+def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that repeat the same loan under another id within ten minutes."""
+    cleaned = read_cleaned(spark, data_dir, "application_id", "event_ts", *revisions.SAME_LOAN)
+    return revisions.double_submissions(cleaned)
+
+
 def application_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, unreadable and distinct values, longest text and range of every field."""
     return profiling.column_profile(read_table(spark, data_dir, "loan_applications"))
@@ -140,6 +146,12 @@ def applications_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.read()
 
 
+def application_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of corrections: every field that an update changed, from what to what."""
+    updates = read_table(spark, data_dir, "application_updates")
+    return revisions.change_log(read_table(spark, data_dir, "loan_applications"), updates)
+
+
 def region_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region mart as of every day on which corrections were delivered."""
     history = RegionMartHistory(spark, new_folder(spark, "region_mart_history"))

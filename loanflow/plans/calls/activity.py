@@ -1,11 +1,20 @@
-"""Patterns of calls in time: redials, follow-ups and the load on the lines."""
+"""Patterns of calls in time: redials, follow-ups, the load on the lines and the best hours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import ANSWERED, client_person
+from loanflow.functions.measures import DECIMALS, assured_percent, percent
 from loanflow.functions.parsing import parse_flag, parse_iso_time
-from loanflow.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between, utc_date
+from loanflow.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_number,
+    seconds_between,
+    utc_date,
+    utc_hour,
+)
 from loanflow.operators.keyed import first_per_key
 from loanflow.operators.ordered import find_runs, with_neighbours
 from loanflow.operators.projection import select_once
@@ -128,3 +137,24 @@ def daily_peaks(calls: DataFrame) -> DataFrame:
         (inherited + F.col("highest_rise")).alias("peak_calls"),
         F.timestamp_seconds("peak_second").alias("peak_at"),
     ).where(F.col("calls_started") > 0)
+
+
+def calling_hours(calls: DataFrame) -> DataFrame:
+    """Per campaign and UTC hour: the calls, how many were answered, and the hour's rank.
+
+    Hours are ranked by the answer rate that they surely reach, so that one with three lucky calls
+    does not come first.
+    """
+    made, answered = F.col("calls_count"), F.col("answered_count")
+    ranking = Window.partitionBy("campaign_type").orderBy(F.desc("assured_rate_percent"))
+    return (
+        timed_calls(calls, "campaign_type", "call_status")
+        .groupBy("campaign_type", utc_hour("call_ts").alias("call_hour"))
+        .agg(
+            F.count("*").alias("calls_count"),
+            F.count_if(F.col("call_status") == ANSWERED).alias("answered_count"),
+        )
+        .withColumn("answer_rate_percent", percent(answered, made))
+        .withColumn("assured_rate_percent", F.round(assured_percent(answered, made), DECIMALS))
+        .withColumn("hour_rank", F.rank().over(ranking))
+    )

@@ -5,8 +5,9 @@ Those that store something do so in a fresh working folder and return what they
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.comparison import copy_differences
+from loanflow.operators.comparison import changes_for_copy, copy_differences
 from loanflow.plans.calls import activity, audits, dashboard, table
+from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.tables import read_table, table_path
 from loanflow.sources.workspace import new_folder
 
@@ -42,6 +43,13 @@ def call_copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_differences(_calls(spark, data_dir), export, "call_id")
 
 
+def call_copy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inserts, replacements and deletes that repair the export without a full copy."""
+    export = read_table(spark, data_dir, "calls_export")
+    changes = changes_for_copy(_calls(spark, data_dir), export, "call_id")
+    return overwrite_parquet(changes, new_folder(spark, "call_copy_changes"))
+
+
 def call_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data of all five charts from one state of the call table."""
     return dashboard.run_dashboard(_calls(spark, data_dir), new_folder(spark, "call_dashboard"))
@@ -96,3 +104,8 @@ def overdue_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily peak of simultaneous calls."""
     return activity.daily_peaks(_calls(spark, data_dir))
+
+
+def best_calling_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the day, ranked per campaign by how surely a call is answered in them."""
+    return activity.calling_hours(_calls(spark, data_dir))

@@ -118,6 +118,24 @@ def application_velocity(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def return_cohorts(cleaned: DataFrame) -> DataFrame:
+    """Of the customers who first applied in a week, how many applied again each week after it.
+
+    Weeks start on Monday. A customer shrinks to one row per week before anything else is done.
+    """
+    week, returned = F.col("week"), F.col("customers_count")
+    cohort_size = F.max(returned).over(Window.partitionBy("cohort_week"))
+    return (
+        cleaned.dropna(subset=["customer_id", "event_ts"])
+        .select("customer_id", F.trunc(utc_date("event_ts"), "week").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min(week).over(key_window("customer_id")))
+        .groupBy("cohort_week", (F.datediff(week, "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count("*").alias("customers_count"))
+        .withColumn("share_of_cohort_percent", percent(returned, cohort_size))
+    )
+
+
 def store_daily_sketches(cleaned: DataFrame, path: str) -> DataFrame:
     """Store a count and a 16 KB sketch of the customers per region and day; return all stored.
 

@@ -25,6 +25,11 @@ def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.application_velocity(read_cleaned(spark, data_dir, *columns))
 
 
+def customer_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new customers apply again in the weeks that follow."""
+    return activity.return_cohorts(read_cleaned(spark, data_dir, "customer_id", "event_ts"))
+
+
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches and estimate daily, weekly and to-date customers per region."""
     cleaned = read_cleaned(spark, data_dir, "region_code", "customer_id", "event_ts")

@@ -1 +1 @@
-"""Many small CSV files of applications, each with its own header and its own faults."""
+"""How data arrives: small CSV files with their own headers and faults, and the feeds' delays."""

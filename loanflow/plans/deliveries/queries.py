@@ -1,9 +1,9 @@
-"""The jobs on delivered files, over a data folder."""
+"""The jobs on deliveries, over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.plans.deliveries import audits, reading
-from loanflow.sources.files import overwrite_parquet
+from loanflow.plans.deliveries import audits, delays, reading
+from loanflow.sources.files import write_parquet
 from loanflow.sources.tables import read_table
 from loanflow.sources.workspace import new_folder
 
@@ -11,7 +11,7 @@ from loanflow.sources.workspace import new_folder
 def csv_files_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list of refused files, and give the lines of all others as one table."""
     files = read_table(spark, data_dir, "application_files")
-    overwrite_parquet(reading.refused_files(files), new_folder(spark, "refused_files"))
+    write_parquet(reading.refused_files(files), new_folder(spark, "refused_files"))
     return reading.accepted_rows(files)
 
 
@@ -23,3 +23,15 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, inferred from all its values, to reveal schema drift."""
     return audits.inferred_types(read_table(spark, data_dir, "application_files"))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late messages, corrections and call lines arrive, per feed and day."""
+    measures = {
+        "loan_messages": delays.message_delays,
+        "application_updates": delays.update_delays,
+        "call_imports": delays.call_delays,
+    }
+    return delays.delay_profile(
+        {name: measure(read_table(spark, data_dir, name)) for name, measure in measures.items()}
+    )

@@ -5,7 +5,7 @@ Those that store something do so in a fresh working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.plans.messages import analytics, audits, history, jobs
+from loanflow.plans.messages import analytics, audits, history, jobs, reviews
 from loanflow.plans.messages.flatten import flatten_lossless, flatten_messages
 from loanflow.schemas import LOG_POSITION
 from loanflow.sources.files import overwrite_parquet, overwrite_report
@@ -69,6 +69,12 @@ def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_parquet(periods, new_folder(spark, "decision_history"))
 
 
+def review_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each region's manual reviews that is decided after so many hours."""
+    waits = reviews.review_waits(read_table(spark, data_dir, "loan_messages"))
+    return reviews.resolution_curve(waits)
+
+
 def document_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verification state of each document type, by decision."""
     return history.document_states(read_table(spark, data_dir, "loan_messages"))

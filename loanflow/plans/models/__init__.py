@@ -1 +1 @@
-"""Models over applications and calls: scorecards, segments, a forecast and anomaly scores."""
+"""Models over applications and calls: scorecards and their checks, segments, forecast, anomalies."""

@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanflow.functions.lending import risk_band
 from loanflow.plans.applications.cleaning import read_cleaned
-from loanflow.plans.models import anomalies, forecast, scorecards, segments
+from loanflow.plans.models import anomalies, diagnostics, forecast, scorecards, segments
 from loanflow.sources.tables import read_table
 
 HISTORY_FROM = date(2026, 5, 1)
@@ -21,6 +23,24 @@ def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.predict_approval(cleaned, SCORE_FROM)
 
 
+def approval_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether later applications are approved as often as the approval model says they will be."""
+    scored = approval_model(spark, data_dir)
+    return diagnostics.calibration(scored, "approval_probability", "is_approved")
+
+
+def approval_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each thing known about an application says about its approval."""
+    codes = ("risk_level", "product_type", "channel", "region_code")
+    factors = {
+        **{name: F.col(name) for name in codes},
+        "score_band": risk_band(F.col("credit_score")),
+        "term": scorecards.term_class(),
+    }
+    cleaned = read_cleaned(spark, data_dir, *codes, "credit_score", "term_months", "is_approved")
+    return diagnostics.factor_strength(cleaned, factors)
+
+
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each later application's processing is expected to take."""
     cleaned = read_cleaned(spark, data_dir, *_ON_ARRIVAL, "processing_time_sec")

@@ -16,6 +16,8 @@ from loanflow.sources.workspace import materialize
 _CELL_WIDTHS = (0.1, 1e-9)
 _ENOUGH_CELLS = 200
 _STARTS = 3
+# A fit ends once no centre moves by this many standard deviations, a fifth of a cell.
+_SETTLED = 0.02
 
 
 def segment_customers(cleaned: DataFrame, segments: int = 5) -> DataFrame:
@@ -37,14 +39,15 @@ def segment_customers(cleaned: DataFrame, segments: int = 5) -> DataFrame:
     )
     traits = [F.log("applications_count"), F.col("avg_credit_score"), F.log("avg_requested_amount")]
     point = _standardized(customers, traits)
-    distances = [
-        F.struct(
-            sum((own - other) * (own - other) for own, other in zip(point, centre)).alias("distance"),
-            F.lit(number).alias("segment_no"),
-        )
+    candidates = [
+        F.struct(_squared_distance(point, centre), F.lit(number).alias("segment_no"))
         for number, centre in enumerate(_centres(customers, point, segments))
     ]
-    return customers.withColumn("segment_no", F.array_min(F.array(*distances))["segment_no"])
+    return customers.withColumn("segment_no", F.array_min(F.array(*candidates))["segment_no"])
+
+
+def _squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
+    return sum((own - other) ** 2 for own, other in zip(point, centre))
 
 
 def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
@@ -74,7 +77,7 @@ def _centres(rows: DataFrame, point: Sequence[Column], count: int) -> list[list[
     if not cell_count:
         return [[0.0] * len(point)]
     # The block solver fails on fewer distinct points than centres; the row solver does not.
-    k_means = partial(KMeans, k=count, weightCol="weight", solver="row", maxIter=100, tol=0.005)
+    k_means = partial(KMeans, k=count, weightCol="weight", solver="row", maxIter=100, tol=_SETTLED)
     fits = {f"seed {seed}": partial(k_means(seed=seed).fit, cells) for seed in range(_STARTS)}
     models = run_together(rows.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -1,7 +1,4 @@
 -- The calls with their time and person, where these are readable.
-SELECT *,
-       CASE WHEN regexp_full_match(call_time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ')
-             AND call_time >= '0001'
-            THEN try_cast(call_time AS TIMESTAMP) END AS call_ts,
+SELECT *, {{call_ts}} AS call_ts,
        nullif(regexp_extract(client_id, '^client_(\d+)$', 1), '') AS person_no
 FROM campaign_calls
