@@ -117,7 +117,7 @@ _LAYER = _output("--layer", "cleaned layer stored by day")
 _OUTBOX = _input("--outbox", "Parquet table of applications waiting to be published")
 _CALL_IMPORT = (
     _input("--input", "call lines"),
-    _option("--format", "Parquet lines carry import_seq", choices=("csv", "parquet"), default="csv"),
+    _option("--format", "Parquet lines have import_seq", choices=("csv", "parquet"), default="csv"),
     _output("--table", "call table"),
     _output("--rejects", "folder to replace with the invalid lines"),
 )
@@ -266,7 +266,7 @@ def _stream_messages(spark: SparkSession, args: Namespace) -> None:
     _stream_job(_TOPIC_STREAMS[args.job], spark, args).run(_topic(args).stream(spark))
 
 
-@_command("stream-last-call", _topic_options, _input("--calls", "Parquet folder of calls"), *_STREAM)
+@_command("stream-last-call", _topic_options, _input("--calls", "Parquet of calls"), *_STREAM)
 def _stream_last_call(spark: SparkSession, args: Namespace) -> None:
     """Tag arriving messages with the answered call that preceded them."""
     call_stream = stream_parquet(spark, args.calls, schemas.CALL)

@@ -1,5 +1,6 @@
 """Scorecards: additive models that give each level of each factor a number of points."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.sources.workspace import cached
+
 # The model's size. Rarer levels than these get no points, like levels that were never seen.
 MAX_LEVELS = 1000
 # Each level's points are pulled toward 0 as if it had this many more, average, rows.
@@ -49,17 +52,18 @@ def fit_scorecard(
         rows.groupBy(*(_level(value).alias(name) for name, value in factors.items()))
         .agg(F.count("*").cast("double").alias("weight"), F.avg(target).alias("label"))
         .select(F.array(*tokens).alias("levels"), "weight", "label")
-        .persist()
     )
-    try:
-        row_count = cells.agg(F.sum("weight")).first()[0]
-        if not row_count:
-            return Scorecard(0.0, {})
-        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS)
-        encoding = encoder.fit(cells)
+    with cached(cells):
+        cell_count, row_count, label = cells.agg(
+            F.count("*"), F.sum("weight"), F.max("label")
+        ).first()
+        if cell_count <= 1:
+            return Scorecard(_base_score(label, row_count, logistic) if cell_count else 0.0, {})
+        # A level that all cells share repeats the base score, which the solver cannot untangle.
+        encoding = CountVectorizer(
+            inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS, maxDF=cell_count - 1
+        ).fit(cells)
         model = _regression(logistic, _PRIOR_ROWS / row_count).fit(encoding.transform(cells))
-    finally:
-        cells.unpersist()
 
     points: dict[str, dict[str, float]] = {}
     for token, coefficient in zip(encoding.vocabulary, model.coefficients.toArray().tolist()):
@@ -68,6 +72,13 @@ def fit_scorecard(
     return Scorecard(model.intercept, points)
 
 
+def _base_score(mean: float, row_count: float, logistic: bool) -> float:
+    """The score of rows that no factor tells apart. Half a row on each side keeps it finite."""
+    if not logistic:
+        return mean
+    return math.log((mean * row_count + 0.5) / ((1 - mean) * row_count + 0.5))
+
+
 def _regression(logistic: bool, penalty: float) -> GeneralizedLinearRegression | LinearRegression:
     """A solver on the normal equations, which needs a handful of passes where L-BFGS needs many."""
     shared = {"weightCol": "weight", "regParam": penalty}

@@ -47,12 +47,12 @@ class RegionMartHistory:
     """The region mart as it stood at the end of each day on which corrections were delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = VersionedFolder(spark, f"{path}/totals", _TOTALS_SCHEMA)
+        self._totals = VersionedFolder(spark, f"{path}/totals", _TOTALS_SCHEMA, keep=2)
         self._marts = VersionedFolder(spark, f"{path}/marts", _MART_SCHEMA)
 
     def read(self) -> DataFrame:
         """Every stored day's mart, told apart by ``as_of_date``."""
-        return self._marts.read().drop("version")
+        return self._marts.read()
 
     def refresh(self, cleaned: DataFrame, updates: DataFrame, through: date | None = None) -> None:
         """Apply the delivery days that are not stored yet, all in one pass.

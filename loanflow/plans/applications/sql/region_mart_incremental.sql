@@ -1,4 +1,6 @@
-WITH updates AS (SELECT *, timezone('UTC', delivered_at)::DATE AS delivered FROM ({{cleaned_updates}})),
+WITH updates AS (
+    SELECT *, timezone('UTC', delivered_at)::DATE AS delivered FROM ({{cleaned_updates}})
+),
 days AS (SELECT DISTINCT delivered AS as_of_date FROM updates),
 winners AS (
     SELECT *

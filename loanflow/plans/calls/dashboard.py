@@ -87,11 +87,16 @@ CHARTS = {
 }
 
 
+def compute_charts(rows: DataFrame) -> dict[str, DataFrame]:
+    """The five charts of some tallies, by name."""
+    return {name: chart.compute(rows) for name, chart in CHARTS.items()}
+
+
 def write_charts(rows: DataFrame, output_path: str) -> dict[str, DataFrame]:
     """Replace one Parquet folder per chart from stored tallies; return the charts as stored."""
     writes = {
-        name: partial(overwrite_parquet, chart.compute(rows), f"{output_path}/{name}")
-        for name, chart in CHARTS.items()
+        name: partial(overwrite_parquet, chart, f"{output_path}/{name}")
+        for name, chart in compute_charts(rows).items()
     }
     return run_together(rows.sparkSession, writes)
 

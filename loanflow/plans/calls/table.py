@@ -23,7 +23,7 @@ _LOG = logging.getLogger(__name__)
 
 def call_table(spark: SparkSession, path: str) -> KeyedTable:
     """The call table at a path, which need not exist yet."""
-    return KeyedTable(spark, path, CALL, ["call_id"])
+    return KeyedTable(spark, path, CALL.toDDL(), ["call_id"])
 
 
 def read_calls(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ WITH from_feed AS (
     GROUP BY 1
 ),
 from_topic AS (
-    SELECT customer_id[6:] AS person_no, count(DISTINCT application_id) AS message_applications_count
+    SELECT customer_id[6:] AS person_no,
+           count(DISTINCT application_id) AS message_applications_count
     FROM ({{messages}})
     WHERE regexp_full_match(customer_id, 'cust_\d+')
     GROUP BY 1

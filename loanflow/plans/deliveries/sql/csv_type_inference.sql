@@ -3,7 +3,8 @@ WITH headings AS (
     FROM ({{split_files}})
 ),
 cells AS (
-    SELECT file_name, nullif(unnest(fields), '') AS cell, generate_subscripts(fields, 1) AS column_no
+    SELECT file_name, nullif(unnest(fields), '') AS cell,
+           generate_subscripts(fields, 1) AS column_no
     FROM (SELECT file_name, unnest(records) AS fields FROM ({{split_files}}))
 )
 SELECT file_name, column_no::INTEGER AS column_no, column_name, count(cell) AS value_count,

@@ -1 +1 @@
-"""Models over applications and calls: scorecards and their checks, segments, forecast, anomalies."""
+"""Models: scorecards and their checks, customer segments, a forecast and anomaly scores."""

@@ -1,7 +1,8 @@
 """Parquet folders that change in numbered steps, so that a stopped job can simply run again.
 
-A step writes a new ``version=N`` folder and then marks it complete. Readers see only complete
-versions, and no step touches an earlier one, so nothing is lost or doubled by a stop midway.
+Plain Parquet has no upsert and no atomic replace, and Spark ships no table format that does.
+So a step writes a folder of its own and then marks it complete. Readers see only complete
+versions, and no step touches one that is in use, so a stop midway loses and doubles nothing.
 Each table takes one writer at a time.
 """
 
@@ -12,71 +13,87 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanflow.operators.keyed import first_per_key, join_null_safe
 from loanflow.sources import filesystem
 from loanflow.sources.files import no_rows, overwrite_parquet, write_parquet
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE = "_COMPLETE-"
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """Numbered sets of rows under one root."""
+    """Numbered sets of rows under one root.
+
+    With ``keep``, only that many folders are used, a new version taking over the oldest one's.
+    """
 
     spark: SparkSession
     root: str
-    schema: StructType | str
+    schema: str
+    keep: int | None = None
 
-    def path(self, version: int) -> str:
-        """The folder of one version."""
-        return f"{self.root}/version={version}"
+    def folders(self) -> dict[int, str]:
+        """The folder of each complete version."""
+        markers = filesystem.find(self.spark, f"{self.root}/*/{_COMPLETE}*")
+        found = (marker.rpartition(f"/{_COMPLETE}") for marker in markers)
+        return {int(version): folder for folder, _, version in found}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in ascending order, optionally only those before a given one."""
-        markers = filesystem.find(self.spark, f"{self.root}/version=*/{_COMPLETE}")
-        numbers = sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for number in self.folders() if before is None or number < before)
+
+    def folder_for(self, version: int) -> str:
+        """Where a version is to be written."""
+        if self.keep is None:
+            return f"{self.root}/version={version}"
+        slots = {number: folder.rpartition("/")[2] for number, folder in self.folders().items()}
+        unused = [name for n in range(self.keep) if (name := f"slot={n}") not in slots.values()]
+        slot = slots.get(version) or (unused[0] if unused else slots[min(slots)])
+        return f"{self.root}/{slot}"
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a version, replacing an earlier attempt at it, and return it as stored."""
-        stored = overwrite_parquet(rows, self.path(version))
-        self.mark_complete(version)
+        folder = self.folder_for(version)
+        stored = overwrite_parquet(rows, folder)
+        self.mark_complete(folder, version)
         return stored
 
-    def mark_complete(self, version: int) -> None:
+    def mark_complete(self, folder: str, version: int) -> None:
         """Make a fully written version visible."""
-        filesystem.touch(self.spark, f"{self.path(version)}/{_COMPLETE}")
+        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}{version}")
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, or of all, with their ``version``."""
-        versions = self.versions() if versions is None else versions
-        if not versions:
-            return no_rows(self.spark, self.schema).withColumn("version", F.lit(0))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(self.path, versions))
+        """The rows of the given versions, or of all."""
+        folders = self.folders()
+        chosen = [folders[version] for version in (folders if versions is None else versions)]
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*chosen)
 
 
 class KeyedTable:
     """One row per key, kept as a snapshot and the sets of rows upserted since.
 
     An upsert writes only its own rows, whatever the size of the table. After ``compact_after``
-    upserts they are folded into a new snapshot, which keeps reads short.
+    upserts they are folded into a new snapshot, which keeps reads short. Folders are reused in
+    turn, so the table never holds more than two snapshots and the upserts that follow them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType | str,
+        schema: str,
         keys: Sequence[str],
-        compact_after: int = 50,
+        compact_after: int = 25,
     ):
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._snapshots = VersionedFolder(spark, f"{root}/snapshots", schema)
-        self._upserts = VersionedFolder(spark, f"{root}/upserts", schema)
+        self._snapshots = VersionedFolder(spark, f"{root}/snapshots", schema, keep=2)
+        self._upserts = VersionedFolder(
+            spark, f"{root}/upserts", f"{schema}, _version BIGINT", keep=2 * compact_after
+        )
 
     def exists(self) -> bool:
         """Whether anything was ever stored in the table."""
@@ -92,25 +109,26 @@ class KeyedTable:
         A stream passes its batch number as ``version``, so a replayed batch replaces itself.
         """
         version = self._next_version() if version is None else version
-        stored = self._upserts.write(rows, version)
-        if len(self._live_versions()[1]) >= self._compact_after:
-            self._snapshots.write(self.read(), version)
-        return stored
+        _, unfolded = self._live_versions(version)
+        if len(unfolded) >= self._compact_after:
+            self._snapshots.write(self.read(before=version), unfolded[-1])
+        numbered = rows.withColumn("_version", F.lit(version).cast("long"))
+        return self._upserts.write(numbered, version).drop("_version")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now or before a version; with ``only``, just the rows with those keys."""
         snapshot_versions, upsert_versions = self._live_versions(before)
-        snapshot = self._snapshots.read(snapshot_versions).drop("version")
+        snapshot = self._snapshots.read(snapshot_versions)
         upserts = self._upserts.read(upsert_versions)
         if only is not None:
             snapshot = join_null_safe(snapshot, only, self._keys, "left_semi")
             upserts = join_null_safe(upserts, only, self._keys, "left_semi")
         untouched = join_null_safe(snapshot, upserts, self._keys, "left_anti")
         if len(upsert_versions) > 1:
-            upserts = first_per_key(upserts, self._keys, [F.desc("version")])
-        return untouched.unionByName(upserts.drop("version"))
+            upserts = first_per_key(upserts, self._keys, [F.desc("_version")])
+        return untouched.unionByName(upserts.drop("_version"))
 
-    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
+    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the upserts that came after it."""
         snapshot = self._snapshots.versions(before)[-1:]
         folded = max(snapshot, default=-1)
@@ -127,7 +145,7 @@ class PartitionedTable:
     left without rows is replaced too. Partition values may hold letters, digits and hyphens.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, column: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, column: str):
         self._column = column
         self._folder = VersionedFolder(spark, root, schema)
 
@@ -138,13 +156,13 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace the named partitions, and any other that the rows fall into, with the rows."""
         version = max(self._folder.versions(), default=-1) + 1
-        path = self._folder.path(version)
+        path = self._folder.folder_for(version)
         # Rebalancing gives each partition few files and still splits a huge one among tasks.
         write_parquet(rows.hint("rebalance", self._column), path, [self._column])
         written = {value for _, value, _ in self._entries(str(version))}
         for value in set(partitions) - written:
             filesystem.touch(self._folder.spark, f"{path}/_EMPTIED-{value}")
-        self._folder.mark_complete(version)
+        self._folder.mark_complete(path, version)
 
     def locations(self) -> dict[str, int]:
         """For each partition with rows, the version that holds them."""
@@ -161,7 +179,7 @@ class PartitionedTable:
         spark, schema = self._folder.spark, self._folder.schema
         by_base: dict[str, list[str]] = {}
         for value, version in self.locations().items():
-            base = self._folder.path(version)
+            base = self._folder.folder_for(version)
             by_base.setdefault(base, []).append(f"{base}/{self._column}={value}")
         parts = (
             spark.read.schema(schema).option("basePath", base).parquet(*folders)

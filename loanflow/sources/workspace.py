@@ -1,7 +1,9 @@
-"""Working folders on storage that every executor shares and that outlives any one of them."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. Only local mode may leave that unset."""
-    return f"{_shared_folder(spark)}/loanflow/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``. Only local mode may leave that unset.
+
+    All folders of one Spark application lie together, so that they can be expired together.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/loanflow/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a working folder and return them, free of their lineage."""
     return overwrite_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few uses. They keep their lineage, to be recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

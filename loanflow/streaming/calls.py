@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanflow.functions.lending import customer_person
-from loanflow.functions.times import DAY, MICROS_PER_SECOND, add_seconds
+from loanflow.functions.times import DAY, add_seconds
 from loanflow.operators.asof import asof_join
 from loanflow.plans.calls import dashboard
 from loanflow.plans.calls.activity import answered_calls
 from loanflow.plans.calls.table import newest_calls
 from loanflow.plans.messages.codec import readable_messages
 from loanflow.schemas import LOG_POSITION
+from loanflow.sources import filesystem
+from loanflow.sources.files import no_rows
 from loanflow.sources.versioned import KeyedTable
-from loanflow.streaming.job import CarriedRows, StreamJob, each_batch
+from loanflow.sources.workspace import cached
+from loanflow.streaming.job import StreamJob, each_batch
 
 CALL_REACH = DAY
 
-_DIMENSIONS_SCHEMA = ", ".join(f"{name} STRING" for name in dashboard.DIMENSIONS)
+_DIMENSIONS = ", ".join(f"{name} STRING" for name in dashboard.DIMENSIONS)
+_CALL_SCHEMA = f"call_id STRING, import_seq BIGINT, duration_sec BIGINT, {_DIMENSIONS}"
+_TALLY_SCHEMA = f"{_DIMENSIONS}, calls BIGINT, durations BIGINT, duration_sum DECIMAL(38, 0)"
+_TAGGED_SCHEMA = """
+    topic_partition INT, log_offset BIGINT, application_id STRING, call_id STRING,
+    campaign_type STRING
+"""
 
 
 class CallDashboard(StreamJob):
@@ -33,12 +42,14 @@ class CallDashboard(StreamJob):
         return {"charts": each_batch(lines, self._step)}
 
     def read(self) -> DataFrame:
-        charts = dashboard.read_charts(self.spark, self.folder("charts"))
+        if filesystem.exists(self.spark, self.folder("charts")):
+            charts = dashboard.read_charts(self.spark, self.folder("charts"))
+        else:
+            charts = dashboard.compute_charts(no_rows(self.spark, _TALLY_SCHEMA))
         return dashboard.as_one_table(charts).where(F.col("calls_count") > 0)
 
     def _step(self, lines: DataFrame, batch_id: int) -> None:
-        counters = "calls BIGINT, durations BIGINT, duration_sum DECIMAL(38, 0)"
-        running = CarriedRows(self.spark, self.folder("tallies"), f"{_DIMENSIONS_SCHEMA}, {counters}")
+        running = self._carried("tallies", _TALLY_SCHEMA)
         revised = self._revise_calls(lines, batch_id)
         replaced = revised.dropna(subset="replaces").select("replaces.*")
         summed = dashboard.add_up(
@@ -52,15 +63,12 @@ class CallDashboard(StreamJob):
     def _revise_calls(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the calls that are new or newer, with the version each ``replaces``."""
         columns = ("call_id", "import_seq", "duration_sec", *dashboard.DIMENSIONS)
-        schema = f"call_id STRING, import_seq BIGINT, duration_sec BIGINT, {_DIMENSIONS_SCHEMA}"
-        calls = KeyedTable(self.spark, self.folder("calls"), schema, ["call_id"])
-        newest = newest_calls(lines).select(*columns)
-        stored = calls.read(before=batch_id, only=newest)
+        calls = self._keyed("calls", _CALL_SCHEMA, "call_id")
         is_newer = F.isnull("replaces") | (F.col("import_seq") > F.col("replaces.import_seq"))
-        revised = newest.join(
-            stored.select("call_id", F.struct(*columns).alias("replaces")), "call_id", "left"
-        )
-        return calls.upsert(revised.where(is_newer), batch_id)
+        with cached(newest_calls(lines).select(*columns)) as newest:
+            stored = calls.read(before=batch_id, only=newest)
+            stored = stored.select("call_id", F.struct(*columns).alias("replaces"))
+            return calls.upsert(newest.join(stored, "call_id", "left").where(is_newer), batch_id)
 
 
 class TagLastCall(StreamJob):
@@ -86,26 +94,23 @@ class TagLastCall(StreamJob):
         return self._tagged().read()
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        carried = CarriedRows(self.spark, self.folder("open_events"), batch.schema)
+        carried = self._carried("open_events", batch.schema)
         earlier = self._still_open(carried.left_for(batch_id))
-        self._tagged().upsert(_tag(carried.save(batch.unionByName(earlier), batch_id)), batch_id)
+        events = carried.save(batch.unionByName(earlier), batch_id)
+        self._tagged().upsert(_tag(events), batch_id)
 
     def _still_open(self, events: DataFrame) -> DataFrame:
         """Drop the messages that both streams have passed and the calls no message can reach."""
-        clocks = events.agg(*(F.unix_micros(F.max(name)) for name in ("broker_ts", "call_ts"))).first()
+        message_at, call_at = F.col("broker_ts"), F.col("call_ts")
+        clocks = events.agg(F.unix_micros(F.max(message_at)), F.unix_micros(F.max(call_at))).first()
         if None in tuple(clocks):
             return events
-        settled = F.timestamp_micros(F.lit(min(clocks) - self.max_disorder * MICROS_PER_SECOND))
-        return events.where(
-            (F.col("broker_ts") >= settled) | (F.col("call_ts") >= add_seconds(settled, -CALL_REACH))
-        )
+        settled = add_seconds(F.timestamp_micros(F.lit(min(clocks))), -self.max_disorder)
+        earliest_call = add_seconds(settled, -CALL_REACH)
+        return events.where((message_at >= settled) | (call_at >= earliest_call))
 
     def _tagged(self) -> KeyedTable:
-        schema = (
-            "topic_partition INT, log_offset BIGINT, application_id STRING, "
-            "call_id STRING, campaign_type STRING"
-        )
-        return KeyedTable(self.spark, self.folder("tagged"), schema, LOG_POSITION)
+        return self._keyed("tagged", _TAGGED_SCHEMA, *LOG_POSITION)
 
 
 def _tag(events: DataFrame) -> DataFrame:

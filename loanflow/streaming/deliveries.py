@@ -22,9 +22,9 @@ class IngestDeliveries(StreamJob):
         }
 
     def read(self) -> DataFrame:
-        return self._stored("cleaned", f"file_name STRING, {CLEANED_APPLICATION.toDDL()}")
+        return self._appended("cleaned", f"file_name STRING, {CLEANED_APPLICATION.toDDL()}")
 
     def read_refused(self) -> DataFrame:
         """The files that were not loaded, with the columns that their header lacks."""
         schema = "file_name STRING, delivered_at TIMESTAMP, missing_columns STRING"
-        return self._stored("refused", schema)
+        return self._appended("refused", schema)

@@ -13,6 +13,33 @@ from pyspark.sql.types import StructType
 from loanflow.errors import ReconciliationError
 from loanflow.functions.times import HOUR
 from loanflow.sources.files import no_rows, overwrite_parquet
+from loanflow.sources.versioned import KeyedTable, VersionedFolder
+
+
+@dataclass(frozen=True)
+class CarriedRows:
+    """Rows that each batch leaves for the next, for state that spans keys or follows log order.
+
+    Batches take turns writing two folders, so one that is repeated after a stop still finds what
+    its predecessor left. Every batch must save, even if nothing changed.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+
+    def left_for(self, batch_id: int) -> DataFrame:
+        """What the previous batch saved."""
+        if batch_id == 0:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
+
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave rows for the next batch and return them as stored."""
+        return overwrite_parquet(rows, self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
 
 
 @dataclass
@@ -45,18 +72,19 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries in the background."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        checkpoints = self.folder("checkpoints")
         with _default_settings(self.spark, self.settings):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=self.folder(f"checkpoints/{name}"))
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(*streams).items()
             ]
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Run until all queries end and return the main table. If one fails, all are stopped."""
-        queries = self.start(*streams)
+        queries = running = self.start(*streams)
         try:
-            while not all([_has_ended(query) for query in queries]):
-                continue
+            while running:
+                running = [query for query in running if not _has_ended(query)]
         finally:
             for query in queries:
                 query.stop()
@@ -70,9 +98,18 @@ class StreamJob(ABC):
         """Spark's Parquet sink, whose own log makes each row visible exactly once."""
         return rows.writeStream.format("parquet").option("path", self.folder(name))
 
-    def _stored(self, name: str, schema: StructType | str) -> DataFrame:
+    def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder(name))
 
+    def _keyed(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.folder(name), schema, keys)
+
+    def _by_batch(self, name: str, schema: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.folder(name), schema)
+
+    def _carried(self, name: str, schema: StructType | str) -> CarriedRows:
+        return CarriedRows(self.spark, self.folder(name), schema)
+
 
 def each_batch(
     rows: DataFrame, step: Callable[[DataFrame, int], object], mode: str = "append"
@@ -81,32 +118,6 @@ def each_batch(
     return rows.writeStream.outputMode(mode).foreachBatch(step)
 
 
-@dataclass(frozen=True)
-class CarriedRows:
-    """Rows that each batch leaves for the next, for state that spans keys or follows log order.
-
-    Batches take turns writing two folders, so one that is repeated after a stop still finds what
-    its predecessor left. Every batch must save, even if nothing changed.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-
-    def left_for(self, batch_id: int) -> DataFrame:
-        """What the previous batch saved."""
-        if batch_id == 0:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
-
-    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Leave rows for the next batch and return them as stored."""
-        return overwrite_parquet(rows, self._folder(batch_id))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{('even', 'odd')[batch_id % 2]}"
-
-
 def _has_ended(query: StreamingQuery) -> bool:
     """Wait a moment for a query. Raises its failure, and fails rather than lose rows unnoticed."""
     ended = query.awaitTermination(1)

@@ -14,6 +14,15 @@ from loanflow.sources.versioned import KeyedTable
 from loanflow.streaming.job import StreamJob, each_batch
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POSITION_SCHEMA = "topic_partition INT, log_offset BIGINT, document_no INT"
+_MART_SCHEMA = """
+    region_code STRING, risk_level STRING, decision_status STRING, applications_count BIGINT,
+    avg_amount DOUBLE, total_amount BIGINT, avg_score DOUBLE, avg_term_months DOUBLE
+"""
+_APPLICATION_SCHEMA = """
+    application_id STRING, customer_id STRING, amount INT, score INT, decision_status STRING,
+    document_count INT, updated_at TIMESTAMP, first_seen_at TIMESTAMP, message_count BIGINT
+"""
 
 
 class FlattenMessages(StreamJob):
@@ -24,8 +33,7 @@ class FlattenMessages(StreamJob):
         return {"flat": self._append_to("flat", flat)}
 
     def read(self) -> DataFrame:
-        position = "topic_partition INT, log_offset BIGINT, document_no INT"
-        return self._stored("flat", f"{position}, {FLAT_MESSAGE.toDDL()}")
+        return self._appended("flat", f"{_POSITION_SCHEMA}, {FLAT_MESSAGE.toDDL()}")
 
 
 class MessageMart(StreamJob):
@@ -39,12 +47,7 @@ class MessageMart(StreamJob):
         return self._table().read()
 
     def _table(self) -> KeyedTable:
-        schema = (
-            "region_code STRING, risk_level STRING, decision_status STRING, "
-            "applications_count BIGINT, avg_amount DOUBLE, total_amount BIGINT, "
-            "avg_score DOUBLE, avg_term_months DOUBLE"
-        )
-        return KeyedTable(self.spark, self.folder("mart"), schema, MART_KEYS)
+        return self._keyed("mart", _MART_SCHEMA, *MART_KEYS)
 
 
 class CurrentDecisions(StreamJob):
@@ -85,9 +88,4 @@ class CurrentDecisions(StreamJob):
         return self._table().read()
 
     def _table(self) -> KeyedTable:
-        schema = (
-            "application_id STRING, customer_id STRING, amount INT, score INT, "
-            "decision_status STRING, document_count INT, updated_at TIMESTAMP, "
-            "first_seen_at TIMESTAMP, message_count BIGINT"
-        )
-        return KeyedTable(self.spark, self.folder("applications"), schema, ["application_id"])
+        return self._keyed("applications", _APPLICATION_SCHEMA, "application_id")

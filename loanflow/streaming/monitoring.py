@@ -23,6 +23,15 @@ from loanflow.streaming.job import StreamJob, each_batch
 MAX_DELAY = 2 * HOUR
 ALERT_ABOVE_PERCENT = 10
 
+_HOUR_SCHEMA = """
+    window_start TIMESTAMP, region_code STRING, message_count BIGINT, approved_count BIGINT,
+    total_amount BIGINT
+"""
+_HEALTH_SCHEMA = """
+    window_start TIMESTAMP, message_count BIGINT, unreadable_count BIGINT,
+    no_documents_count BIGINT, is_alert BOOLEAN
+"""
+
 
 class HourlySubmissions(StreamJob):
     """Count on-time messages per region and hour of submission, and set the others aside."""
@@ -39,10 +48,10 @@ class HourlySubmissions(StreamJob):
                 F.sum("amount").alias("total_amount"),
             )
         )
-        untimely = _with_timeliness(log).dropna(subset="reason").select(*MESSAGE_LOG.names, "reason")
+        untimely = _with_timeliness(log).dropna(subset="reason")
         return {
             "hours": each_batch(_by_window_start(hours), self._table().upsert, "update"),
-            "set_aside": self._append_to("set_aside", untimely),
+            "set_aside": self._append_to("set_aside", untimely.select(*log.columns, "reason")),
         }
 
     def read(self) -> DataFrame:
@@ -50,14 +59,10 @@ class HourlySubmissions(StreamJob):
 
     def read_set_aside(self) -> DataFrame:
         """The undated, future-dated and late messages, with their bytes and that ``reason``."""
-        return self._stored("set_aside", f"{MESSAGE_LOG.toDDL()}, reason STRING")
+        return self._appended("set_aside", f"{MESSAGE_LOG.toDDL()}, reason STRING")
 
     def _table(self) -> KeyedTable:
-        schema = (
-            "window_start TIMESTAMP, region_code STRING, message_count BIGINT, "
-            "approved_count BIGINT, total_amount BIGINT"
-        )
-        return KeyedTable(self.spark, self.folder("hours"), schema, ["window_start", "region_code"])
+        return self._keyed("hours", _HOUR_SCHEMA, "window_start", "region_code")
 
 
 class TopicHealth(StreamJob):
@@ -84,11 +89,7 @@ class TopicHealth(StreamJob):
         return self._table().read()
 
     def _table(self) -> KeyedTable:
-        schema = (
-            "window_start TIMESTAMP, message_count BIGINT, unreadable_count BIGINT, "
-            "no_documents_count BIGINT, is_alert BOOLEAN"
-        )
-        return KeyedTable(self.spark, self.folder("windows"), schema, ["window_start"])
+        return self._keyed("windows", _HEALTH_SCHEMA, "window_start")
 
 
 def _with_timeliness(log: DataFrame, *fields: str) -> DataFrame:

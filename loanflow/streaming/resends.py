@@ -10,11 +10,16 @@ from loanflow.functions.times import MINUTE, add_seconds, period_number
 from loanflow.operators.keyed import key_window
 from loanflow.plans.messages.codec import readable_messages
 from loanflow.schemas import LOG_ORDER, LOG_POSITION
-from loanflow.sources.versioned import VersionedFolder
-from loanflow.streaming.job import CarriedRows, StreamJob, each_batch
+from loanflow.sources.workspace import cached
+from loanflow.streaming.job import StreamJob, each_batch
 
 RESEND_WITHIN = 10 * MINUTE
 
+_KEPT_SCHEMA = """
+    topic_partition INT, log_offset BIGINT, broker_ts TIMESTAMP, application_id STRING,
+    decision_status STRING, value BINARY
+"""
+
 
 class DropResends(StreamJob):
     """Keep the readable messages whose bytes were not also sent in the ten minutes before.
@@ -28,32 +33,22 @@ class DropResends(StreamJob):
         return {"kept": each_batch(log, self._step)}
 
     def read(self) -> DataFrame:
-        return self._kept().read().drop("version")
+        return self._by_batch("kept", _KEPT_SCHEMA).read()
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        recent = CarriedRows(self.spark, self.folder("recent"), "digest BINARY, broker_ts TIMESTAMP")
+        recent = self._carried("recent", "digest BINARY, broker_ts TIMESTAMP")
         arrivals = batch.select(
             F.unhex(F.sha2("value", 256)).alias("digest"),
             "broker_ts",
             F.struct(*LOG_ORDER, "value").alias("message"),
         )
         sightings = arrivals.unionByName(recent.left_for(batch_id), allowMissingColumns=True)
-        bursts = _bursts(sightings).persist()
-        try:
-            self._kept().write(_originals(bursts), batch_id)
+        with cached(_bursts(sightings)) as bursts:
+            self._by_batch("kept", _KEPT_SCHEMA).write(_originals(bursts), batch_id)
             now = bursts.agg(F.max("last_seen")).scalar()
             horizon = add_seconds(now, -RESEND_WITHIN - self.max_disorder)
-            still_recent = bursts.where(F.col("last_seen") >= horizon)
-            recent.save(still_recent.select("digest", F.col("last_seen").alias("broker_ts")), batch_id)
-        finally:
-            bursts.unpersist()
-
-    def _kept(self) -> VersionedFolder:
-        schema = (
-            "topic_partition INT, log_offset BIGINT, broker_ts TIMESTAMP, application_id STRING, "
-            "decision_status STRING, value BINARY"
-        )
-        return VersionedFolder(self.spark, self.folder("kept"), schema)
+            last_sightings = bursts.select("digest", F.col("last_seen").alias("broker_ts"))
+            recent.save(last_sightings.where(F.col("broker_ts") >= horizon), batch_id)
 
 
 def _bursts(sightings: DataFrame) -> DataFrame:
@@ -62,7 +57,8 @@ def _bursts(sightings: DataFrame) -> DataFrame:
     A flood of copies thus shrinks before the shuffle. A sighting from an earlier batch has no
     ``message``, which sorts first, so its burst yields none.
     """
-    return sightings.groupBy("digest", period_number("broker_ts", RESEND_WITHIN).alias("period")).agg(
+    period = period_number("broker_ts", RESEND_WITHIN).alias("period")
+    return sightings.groupBy("digest", period).agg(
         F.min(F.struct("message"))["message"].alias("first"), F.max("broker_ts").alias("last_seen")
     )
 
@@ -77,4 +73,5 @@ def _originals(bursts: DataFrame) -> DataFrame:
         .select("first.*")
     )
     fields = ("application_id", "decision_status")
-    return readable_messages(originals, *fields).select(*LOG_POSITION, "broker_ts", *fields, "value")
+    readable = readable_messages(originals, *fields)
+    return readable.select(*LOG_POSITION, "broker_ts", *fields, "value")

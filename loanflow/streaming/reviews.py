@@ -11,23 +11,27 @@ from loanflow.functions.times import HOUR, add_seconds, period_number
 from loanflow.operators.keyed import first_per_key
 from loanflow.plans.messages.codec import parse_messages
 from loanflow.schemas import LOG_ORDER
-from loanflow.sources.versioned import KeyedTable, VersionedFolder
-from loanflow.streaming.job import CarriedRows, StreamJob, each_batch
+from loanflow.sources.workspace import cached
+from loanflow.streaming.job import StreamJob, each_batch
 
 REVIEW_TIME = 48 * HOUR
 
-_REVIEW_SCHEMA = (
-    "application_id STRING, region_code STRING, "
-    "broker_ts TIMESTAMP, topic_partition INT, log_offset BIGINT"
-)
+_REVIEW_SCHEMA = """
+    application_id STRING, region_code STRING, broker_ts TIMESTAMP, topic_partition INT,
+    log_offset BIGINT
+"""
+_ALERT_SCHEMA = """
+    application_id STRING, region_code STRING, review_started_at TIMESTAMP, deadline_at TIMESTAMP
+"""
 
 
 class ReviewTimeouts(StreamJob):
     """Alert once on each application whose first manual review is undecided after 48 hours.
 
     The clock is the topic's own, its latest ``broker_ts``, so a replay raises the same alerts.
-    Only undecided reviews pass from batch to batch. A table of all reviews ever opened keeps a
-    later review message from starting the wait again.
+    An alert is never withdrawn, so batches must come in log order. Only undecided reviews pass
+    from batch to batch. A table of all reviews ever opened keeps a later review message from
+    starting the wait again.
     """
 
     def writers(self, log: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -36,46 +40,36 @@ class ReviewTimeouts(StreamJob):
         return {"alerts": each_batch(messages, self._step)}
 
     def read(self) -> DataFrame:
-        return self._alerts().read().drop("version")
+        return self._by_batch("alerts", _ALERT_SCHEMA).read()
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        pending = CarriedRows(self.spark, self.folder("pending"), f"{_REVIEW_SCHEMA}, is_due BOOLEAN")
+        pending = self._carried("pending", f"{_REVIEW_SCHEMA}, is_due BOOLEAN")
+        waiting = pending.left_for(batch_id).where(~F.col("is_due")).drop("is_due")
         deadline = add_seconds("broker_ts", REVIEW_TIME)
-        batch.persist()
-        try:
+        with cached(batch):
             now = batch.agg(F.unix_micros(F.max("broker_ts"))).first()[0]
+            is_due = F.lit(False) if now is None else F.unix_micros(deadline) < now
             messages = batch.dropna(subset="application_id")
-            waiting = pending.left_for(batch_id).where(~F.col("is_due")).drop("is_due")
             reviews = self._open_reviews(messages, batch_id).unionByName(waiting)
-            is_due = F.lit(False) if now is None else F.unix_micros(deadline) < now
             undecided = _undecided(reviews, messages).withColumn("is_due", is_due)
             undecided = pending.save(undecided, batch_id)
-        finally:
-            batch.unpersist()
         alerts = undecided.where("is_due").select(
             "application_id",
             "region_code",
             F.col("broker_ts").alias("review_started_at"),
             deadline.alias("deadline_at"),
         )
-        self._alerts().write(alerts, batch_id)
+        self._by_batch("alerts", _ALERT_SCHEMA).write(alerts, batch_id)
 
     def _open_reviews(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the first review message of each application that never had one."""
         key = ["application_id"]
-        opened = KeyedTable(self.spark, self.folder("reviews"), _REVIEW_SCHEMA, key)
+        opened = self._keyed("reviews", _REVIEW_SCHEMA, *key)
         requests = messages.where(F.col("decision_status") == MANUAL_REVIEW).drop("decision_status")
         firsts = first_per_key(requests, key, LOG_ORDER)
         known = opened.read(before=batch_id, only=firsts)
         return opened.upsert(firsts.join(known, key, "left_anti"), batch_id)
 
-    def _alerts(self) -> VersionedFolder:
-        schema = (
-            "application_id STRING, region_code STRING, "
-            "review_started_at TIMESTAMP, deadline_at TIMESTAMP"
-        )
-        return VersionedFolder(self.spark, self.folder("alerts"), schema)
-
 
 def _undecided(reviews: DataFrame, messages: DataFrame) -> DataFrame:
     """The reviews that none of the messages decides, later in the log and by the deadline.
@@ -83,10 +77,10 @@ def _undecided(reviews: DataFrame, messages: DataFrame) -> DataFrame:
     In periods as long as the review time, only an application's first and last decision can be
     the one that does, so the others are dropped before the join.
     """
-    place = F.struct(*LOG_ORDER)
+    place, period = F.struct(*LOG_ORDER), period_number("broker_ts", REVIEW_TIME)
     decisions = (
         messages.where(F.col("decision_status").isin(APPROVED, REJECTED))
-        .groupBy(period_number("broker_ts", REVIEW_TIME), F.col("application_id").alias("decided_id"))
+        .groupBy(period, F.col("application_id").alias("decided_id"))
         .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
         .select("decided_id", F.explode("places").alias("decision"))
     )

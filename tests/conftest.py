@@ -7,14 +7,15 @@ import pytest
 
 from loanflow.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import write_tables
+from tests.support import SHORT_RUN_JVM, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving and an odd offset exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -7,7 +7,7 @@ boundary hits common. One customer and one application each hold about a third o
 import json
 import random
 
-from loanflow.schemas import APPLICATION_COLUMNS
+from loanflow.schemas import APPLICATION_COLUMNS, CALL_COLUMNS
 from tests.support import at, event_time, iso_time, message
 
 _LIMITS = (0, 0, 300, 600, 3600, 7200, 24 * 3600, 48 * 3600, 72 * 3600, 168 * 3600)
@@ -21,6 +21,10 @@ _ODD_TIMES = (
     *("1969-12-31 23:59:59", "1970-01-01 00:00:00", "2026-03-08 02:30:00", "2026-11-01 03:45:00"),
 )
 _ODD_TEXTS = (None, "", " ", "é😀", "Ａ", 'say "no", twice', "back\\slash", "two\nlines")
+_DURATIONS = (None, -1, 0, 1, 4, 5, 300, 300, 900, 901, 86400, 2**32 - 1)
+_ODD_INTEGERS = (None, "500", "", 1.5, 2.0, 2**31, -5, [1], True)
+_ODD_LISTS = ("passport", {"type": "passport"}, [{}])
+_NO_OBJECTS = (None, b"", b" ", b"null", b"5", b"\x80\x81")
 _DECISIONS = ("approved", "rejected", "manual_review")
 _CODES = {
     "region_code": ("north", "south"),
@@ -81,9 +85,8 @@ class _Draws(random.Random):
             "call_id": call_id,
             "call_time": self.iso_time(self.instant()),
             "client_id": self.key("client_", self.choice((12, 400))),
-            "region_code": self.code("region_code"),
-            **{name: self.code(name) for name in ("campaign_type", "call_status", "client_response")},
-            "duration_sec": self.choice((None, -1, 0, 1, 4, 5, 300, 300, 900, 901, 86400, 2**32 - 1)),
+            **{name: self.code(name) for name in CALL_COLUMNS if name in _CODES},
+            "duration_sec": self.choice(_DURATIONS),
             "follow_up_required": self.flag(),
         }
 
@@ -102,7 +105,7 @@ class _Draws(random.Random):
 
     def message_value(self, received):
         def integer(*usual):
-            return self.mostly(self.choice(usual), (None, "500", "", 1.5, 2.0, 2**31, -5, [1], True))
+            return self.mostly(self.choice(usual), _ODD_INTEGERS)
 
         def inner(**fields):
             return self.mostly(fields, (None, "text", "", 7, [fields], {}), 0.08)
@@ -113,7 +116,7 @@ class _Draws(random.Random):
             "customer": inner(customer_id=self.key("cust_", 12), region=self.code("region_code")),
             "loan": inner(amount=integer(1000, 2**31 - 1), term_months=integer(12, 12, 24)),
             "scoring": inner(score=integer(579, 580, 719, 720), risk_level=self.code("risk_level")),
-            "documents": self.mostly(self.documents(), ("passport", {"type": "passport"}, [{}]), 0.05),
+            "documents": self.mostly(self.documents(), _ODD_LISTS, 0.05),
             "decision_status": self.code("decision_status"),
             "submitted_at": self.iso_time(submitted),
         }
@@ -121,10 +124,10 @@ class _Draws(random.Random):
         fields |= self.mostly({}, extras)
         kept = [item for item in fields.items() if self.random() > 0.03]
         self.shuffle(kept)
-        value = json.dumps(dict(kept), ensure_ascii=self.random() < 0.5, indent=self.choice((None, 1)))
-        value = value.encode()
+        style = {"ensure_ascii": self.random() < 0.5, "indent": self.choice((None, 1))}
+        value = json.dumps(dict(kept), **style).encode()
         cut_off = value[: self.randrange(len(value))]
-        broken = (None, b"", b" ", b"null", b"5", b"\x80\x81", b"[" + value + b"]", cut_off, cut_off)
+        broken = (*_NO_OBJECTS, b"[" + value + b"]", cut_off, cut_off)
         return self.mostly(value, broken)
 
     def messages(self, count):
@@ -150,19 +153,23 @@ class _Draws(random.Random):
 
         lines = self.mostly([], ([""],)) + [line(self.mostly(n, (n.upper(),)) for n in names)]
         for _ in range(self.choice((0, 1, 2, 8))):
-            record = self.application()
-            fields = [record.get(name, self.choice(("x", "3000000000", "9" * 20))) for name in names]
+            record, extras = self.application(), ("x", "3000000000", "9" * 20)
+            fields = [record.get(name, self.choice(extras)) for name in names]
             ragged = (fields[:5], [*fields, "surplus"], [], [""] * len(names))
             lines.append(line(self.mostly(fields, ragged)))
         ending = self.choice(("\n", "\r\n"))
         return self.mostly(ending.join(lines) + self.choice(("", ending)), ("", "\r\n\n"), 0.08)
 
+    def outdated(self, call):
+        return {**call, **dict(self.sample(list(self.call(call["call_id"]).items()), 2))}
+
     def outbox_row(self, loan_no):
+        numbers = (None, -1, 700, 2**31 - 1)
         return {
             "loan_no": loan_no,
             "customer_id": self.key("cust_", 12),
             **{name: self.code(name) for name in ("region_code", "risk_level", "decision_status")},
-            **{n: self.choice((None, -1, 700, 2**31 - 1)) for n in ("amount", "term_months", "score")},
+            **{name: self.choice(numbers) for name in ("amount", "term_months", "score")},
             "documents": self.documents(),
             "submit_offset_sec": self.choice((None, 0, 61, -4_656_600, -2 * 10**9, 10**11)),
         }
@@ -174,9 +181,10 @@ def odd_tables(seed=1):
     applications = [draw.application() for _ in range(500)]
     calls = [draw.call(f"call_{number}") for number in range(500)]
     contents = [draw.file_content() for _ in range(50)]
-    changed = [{**old, **dict(draw.sample(list(draw.call(old["call_id"]).items()), 2))} for old in calls]
+    changed = [draw.outdated(call) for call in calls]
+    blank = dict.fromkeys(APPLICATION_COLUMNS)
     return {
-        "loan_applications": [*applications, *applications[:20], dict.fromkeys(APPLICATION_COLUMNS)],
+        "loan_applications": [*applications, *applications[:20], blank],
         "application_updates": [
             {"update_seq": seq, "delivered_at": draw.instant(), **draw.application()}
             for seq in draw.sample(range(1000), 250)

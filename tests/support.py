@@ -19,6 +19,8 @@ from loanflow.sources.tables import TABLE_SCHEMAS
 from loanflow.sql import sql_for
 
 START = datetime(2026, 5, 1, tzinfo=timezone.utc)
+# Queries on small tables end before the JVM's optimizing compiler would pay off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def at(seconds=0, **more):
@@ -221,5 +223,6 @@ def conversion_chance(journeys, removed=None):
             for following, times in steps[state].items():
                 arrived[following] += mass * times / steps[state].total()
         chance += arrived[True]
-        walking = {state: mass for state, mass in arrived.items() if state not in (True, False, removed)}
+        ended = (True, False, removed)
+        walking = {state: mass for state, mass in arrived.items() if state not in ended}
     return chance

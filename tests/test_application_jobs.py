@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.errors import ConfigurationError, MissingColumnsError
-from loanflow.plans.applications import batch, quality, queries
+from loanflow.plans.applications import batch, quality, queries, revisions
 from loanflow.plans.applications.cleaning import clean_applications, read_cleaned
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
-from loanflow.plans.deliveries.reading import refused_files
 from loanflow.schemas import APPLICATION_COLUMNS, CLEANED_APPLICATION
 from loanflow.sources.tables import read_table
 from loanflow.sources.versioned import VersionedFolder
@@ -20,7 +19,6 @@ from tests.odd_rows import odd_tables
 from tests.support import (
     application,
     assert_matches_sql,
-    at,
     rows,
     stopping_at,
     table,
@@ -87,7 +85,8 @@ def test_the_batch_job_does_not_overwrite_its_input(spark, tmp_path):
 
 def test_quarantine_keeps_the_raw_row_with_all_its_failures(spark):
     bad = application("", credit_score=" 851.5", term_months="12m")
-    (row,) = quality.quarantine_rows(table(spark, "loan_applications", [application(), bad])).collect()
+    raw = table(spark, "loan_applications", [application(), bad])
+    (row,) = quality.quarantine_rows(raw).collect()
     assert {name: row[name] for name in APPLICATION_COLUMNS} == bad
     assert dict(row.failures) == {
         "null_application_id": None,
@@ -109,17 +108,6 @@ def test_the_gate_publishes_and_holds_back_whole_slices(spark, tmp_path):
     assert rows(spark.read.parquet(held_back)) == rows(cleaned(spark, one_in_nineteen + undated))
 
 
-def test_refused_files_are_listed_with_their_missing_columns(spark):
-    header = ",".join(APPLICATION_COLUMNS)
-    contents = {"whole": header.upper(), "short": header.replace("channel,", ""), "empty": ""}
-    files = [{"file_name": n, "delivered_at": at(), "content": text} for n, text in contents.items()]
-    refused = refused_files(table(spark, "application_files", files))
-    assert dict(rows(refused, "file_name", "missing_columns")) == {
-        "short": "channel",
-        "empty": ",".join(sorted(APPLICATION_COLUMNS)),
-    }
-
-
 def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path, monkeypatch):
     def on(day):
         return {"event_time": f"2026-05-0{day} 10:00:00"}
@@ -138,7 +126,8 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path, monkeypatch)
 
     assert layer.merge(updates, rejects) == ["2026-05-02", "2026-05-03", "2026-05-04", "undated"]
     assert layer.merge(updates, rejects) == []
-    assert layer.table.locations() == {"2026-05-01": 0, "2026-05-03": 1, "2026-05-04": 1, "undated": 1}
+    rewritten = dict.fromkeys(("2026-05-03", "2026-05-04", "undated"), 1)
+    assert layer.table.locations() == {"2026-05-01": 0, **rewritten}
     merged = rows(layer.read(), "application_id", "update_seq")
     assert merged == [("late", 2), ("moves", 1), ("stays", None), (None, None)]
     assert rows(spark.read.parquet(rejects), "update_seq") == [(3,)]
@@ -153,7 +142,7 @@ def test_updates_may_be_merged_in_batches_in_any_order(spark, tmp_path, odd_dir)
     assert_matches_sql(layer.read(), queries.applications_update_merge, odd_dir)
 
 
-def test_the_mart_history_resumes_without_applying_a_day_twice(spark, tmp_path, odd_dir, monkeypatch):
+def test_a_resumed_mart_history_applies_no_day_twice(spark, tmp_path, odd_dir, monkeypatch):
     history = RegionMartHistory(spark, str(tmp_path))
     inputs = read_cleaned(spark, odd_dir), read_table(spark, odd_dir, "application_updates")
     history.refresh(*inputs, through=date(2026, 5, 3))
@@ -166,10 +155,41 @@ def test_the_mart_history_resumes_without_applying_a_day_twice(spark, tmp_path,
 
 
 def test_correcting_an_absurd_amount_leaves_no_trace_in_the_mart(spark, tmp_path):
-    stored = [application("plain", requested_amount="10.5"), application("moves", region_code="east")]
-    stored.append(application("absurd", requested_amount="1e300"))
-    corrections = [update(1, "absurd", requested_amount="2"), update(2, "moves", requested_amount="")]
+    stored = [
+        application("plain", requested_amount="10.5"),
+        application("moves", region_code="east"),
+        application("absurd", requested_amount="1e300"),
+    ]
+    corrections = [
+        update(1, "absurd", requested_amount="2"),
+        update(2, "moves", requested_amount=""),
+    ]
     history = RegionMartHistory(spark, str(tmp_path))
     history.refresh(cleaned(spark, stored), table(spark, "application_updates", corrections))
     mart = rows(history.read(), "region_code", "applications_count", "total_requested_amount")
     assert mart == [("north", 3, 12.5)]
+
+
+def test_the_change_log_follows_each_id_from_its_row_in_the_feed(spark):
+    feed = table(spark, "loan_applications", [application("known"), application("untouched")])
+    corrections = [
+        update(9, "known", channel="branch"),
+        update(-5, "known", channel="branch", credit_score=""),
+        update(2, "late"),
+        update(3, "late"),
+        update(4, None, channel="kiosk"),
+    ]
+    log = revisions.change_log(feed, table(spark, "application_updates", corrections))
+    assert rows(log, "update_seq", "column_name", "old_value", "new_value") == [
+        (-5, "channel", "web", "branch"),
+        (-5, "credit_score", "700", None),
+        (9, "credit_score", None, "700"),
+    ]
+
+
+def test_a_double_submission_is_the_same_loan_under_another_id_within_ten_minutes(spark):
+    times = {"first": "09:55:00", "again": "10:05:00", "much_later": "10:15:01"}
+    records = [application(name, event_time=f"2026-05-01 {time}") for name, time in times.items()]
+    records += [records[0], application("other_loan", requested_amount="2000")]
+    found = revisions.double_submissions(cleaned(spark, records))
+    assert rows(found, "application_id", "previous_application_id") == [("again", "first")]

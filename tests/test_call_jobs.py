@@ -3,7 +3,7 @@
 import pytest
 
 from loanflow.errors import ConfigurationError, ReconciliationError
-from loanflow.plans.calls import dashboard, queries
+from loanflow.plans.calls import activity, dashboard, queries
 from loanflow.plans.calls import table as call_table
 from loanflow.sources.tables import read_table
 from loanflow.sources.versioned import VersionedFolder
@@ -52,7 +52,8 @@ def test_a_load_that_loses_a_call_fails(spark, paths, monkeypatch):
 
 
 def test_later_csv_lines_and_files_win_however_the_files_are_split(spark, tmp_path, paths):
-    write_csv(tmp_path / "in" / "1.csv", [call(f"call_{n % 2}", duration_sec=n) for n in range(200)])
+    revisions = [call(f"call_{number % 2}", duration_sec=number) for number in range(200)]
+    write_csv(tmp_path / "in" / "1.csv", revisions)
     write_csv(tmp_path / "in" / "2.csv", [call("call_0", duration_sec=7)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         loaded = call_table.run_load(call_table.read_call_csv(spark, str(tmp_path / "in")), *paths)
@@ -77,7 +78,8 @@ def test_an_upsert_survives_a_stop_and_changes_nothing_when_repeated(spark, path
 def test_a_copy_replaces_whatever_the_target_held(spark, tmp_path):
     source = write_table(tmp_path / "calls.parquet", "campaign_calls", [call("a"), call("b")])
     write_table(tmp_path / "copy" / "leftover.parquet", "campaign_calls", [call("a"), call("old")])
-    assert rows(call_table.run_copy(spark, source, str(tmp_path / "copy")), "call_id") == [("a",), ("b",)]
+    copy = call_table.run_copy(spark, source, str(tmp_path / "copy"))
+    assert rows(copy, "call_id") == [("a",), ("b",)]
     with pytest.raises(ConfigurationError):
         call_table.run_copy(spark, source, str(tmp_path))
 
@@ -90,8 +92,25 @@ def test_a_copy_with_other_keys_fails(spark, tmp_path, monkeypatch):
         call_table.run_copy(spark, source, str(tmp_path / "copy"))
 
 
+def test_applying_the_changes_makes_a_faulty_copy_equal_its_source(spark, odd_dir):
+    export = read_table(spark, odd_dir, "calls_export")
+    changes = queries.call_copy_changes(spark, odd_dir)
+    written = changes.where("action != 'delete'").drop("action")
+    repaired = export.join(changes, "call_id", "left_anti").unionByName(written)
+    assert rows(repaired) == rows(read_table(spark, odd_dir, "campaign_calls"))
+
+
+def test_an_hour_with_a_few_lucky_calls_does_not_rank_first(spark):
+    lucky = [call(call_time="2026-05-01T03:00:00Z")] * 2
+    proven = [call()] * 80 + [call(call_status="missed")] * 20
+    hours = activity.calling_hours(table(spark, "campaign_calls", lucky + proven))
+    ranked = rows(hours, "hour_rank", "call_hour", "answer_rate_percent", "assured_rate_percent")
+    assert ranked == [(1, 9, 80.0, 71.12), (2, 3, 100.0, 34.24)]
+
+
 def test_the_dashboard_job_replaces_five_datasets(spark, tmp_path, odd_dir):
-    dashboard.run_dashboard(table(spark, "campaign_calls", [call(region_code="old")]), str(tmp_path))
+    outdated = table(spark, "campaign_calls", [call(region_code="old")])
+    dashboard.run_dashboard(outdated, str(tmp_path))
     dashboard.run_dashboard(read_table(spark, odd_dir, "campaign_calls"), str(tmp_path))
     stored = dashboard.read_charts(spark, str(tmp_path))
     charts = {

@@ -43,10 +43,12 @@ def test_the_application_commands(spark, tmp_path, run, stored):
     run("region-mart-refresh --cleaned @out/cleaned --updates @updates --output @history")
     run("stream-deliveries --input @feed --output @ingest")
 
-    assert stored("good", "application_id") == stored("ingest/cleaned", "application_id") == [("a",), ("b",)]
-    regions = [("north",), ("south",)]
-    assert rows(DailyLayer(spark, str(tmp_path / "layer")).read(), "region_code") == regions
-    assert rows(RegionMartHistory(spark, str(tmp_path / "history")).read(), "region_code") == regions
+    for folder in ("good", "ingest/cleaned"):
+        assert stored(folder, "application_id") == [("a",), ("b",)]
+    layer = DailyLayer(spark, str(tmp_path / "layer"))
+    history = RegionMartHistory(spark, str(tmp_path / "history"))
+    for corrected in (layer, history):
+        assert rows(corrected.read(), "region_code") == [("north",), ("south",)]
 
 
 def test_the_message_commands(spark, tmp_path, run, stored):

@@ -48,8 +48,9 @@ def test_frequent_customers_are_found(spark, any_dir):
 
 @pytest.mark.parametrize("place", ["id", "199999 - id"])
 def test_frequent_customers_survive_a_flood_of_rare_ones(spark, place):
-    customer = f"CASE WHEN {place} < 1000 THEN 'in' WHEN {place} < 1799 THEN 'out' ELSE string(id) END"
-    applications = spark.range(200_000, numPartitions=3).select(F.expr(customer).alias("customer_id"))
+    customer = F.when(F.expr(place) < 1000, "in").when(F.expr(place) < 1799, "out")
+    customer_id = customer.otherwise(F.col("id").cast("string")).alias("customer_id")
+    applications = spark.range(200_000, numPartitions=3).select(customer_id)
     counts = Counter({"in": 1000, "out": 799, **dict.fromkeys(range(198_201), 1)})
     assert_frequent(dict(rows(activity.frequent_customers(applications))), counts)
 
@@ -81,7 +82,9 @@ def test_rolling_customers_are_close_to_exact_counts(spark, any_dir):
 
 def test_daily_sketches_are_added_day_by_day_and_merge_over_any_range(spark, tmp_path):
     for day, customers in ((1, "ab"), (2, "xyz"), (2, "bc"), (3, "d")):
-        records = [application(customer_id=c, event_time=f"2026-05-0{day} 00:00:00") for c in customers]
+        midnight = f"2026-05-0{day} 00:00:00"
+        records = [application(customer_id=name, event_time=midnight) for name in customers]
         cleaned = clean_applications(table(spark, "loan_applications", records))
         sketches = activity.store_daily_sketches(cleaned, str(tmp_path))
-    assert rows(activity.customers_between(sketches, date(2026, 5, 1), date(2026, 5, 2))) == [("north", 3)]
+    two_days = activity.customers_between(sketches, date(2026, 5, 1), date(2026, 5, 2))
+    assert rows(two_days) == [("north", 3)]

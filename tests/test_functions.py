@@ -14,7 +14,8 @@ from tests.support import at, frame, settings
 
 
 def evaluate(spark, function, values):
-    return dict(frame(spark, value=list(values)).select("value", function(F.col("value"))).collect())
+    inputs = frame(spark, value=list(values))
+    return dict(inputs.select("value", function(F.col("value"))).collect())
 
 
 def unreadable(*texts):
@@ -68,7 +69,8 @@ READINGS = {
         as_seconds(parsing.parse_iso_time),
         {
             "2026-05-01T00:01:01Z": at(61).timestamp(),
-            **unreadable("2026-05-01 00:01:01", "2026-05-01T00:01:01+00:00", "2025-02-29T00:00:00Z"),
+            **unreadable("2026-05-01 00:01:01", "2026-05-01T00:01:01+00:00"),
+            **unreadable("2025-02-29T00:00:00Z"),
         },
     ),
 }
@@ -95,7 +97,8 @@ def test_offsets_are_written_as_utc_even_inside_a_daylight_saving_gap(spark):
     def written(seconds):
         return times.format_iso_time(times.instant_after(date(2026, 3, 8), seconds))
 
-    expected = {9000: "2026-03-08T02:30:00Z", -1: "2026-03-07T23:59:59Z", 2**63 - 1: None, None: None}
+    expected = {9000: "2026-03-08T02:30:00Z", -1: "2026-03-07T23:59:59Z"}
+    expected |= {2**63 - 1: None, None: None}
     assert evaluate(spark, written, expected) == expected
 
 
@@ -110,7 +113,7 @@ def test_ids_are_padded_but_never_cut(spark):
 
 
 def test_only_exact_ids_name_a_person(spark):
-    expected = {"cust_007": "007", **unreadable("cust_", "CUST_1", "cust_1\n", "client_1", "cust_٣")}
+    expected = unreadable("cust_", "CUST_1", "cust_1\n", "client_1", "cust_٣") | {"cust_007": "007"}
     assert evaluate(spark, lending.customer_person, expected) == expected
 
 

@@ -3,10 +3,12 @@
 import json
 from unittest.mock import MagicMock
 
-from loanflow.plans.messages import audits, jobs, queries
+import pytest
+
+from loanflow.plans.messages import audits, jobs, queries, reviews
 from loanflow.plans.messages.codec import encode_outbox, parse_messages
 from loanflow.plans.messages.flatten import flatten_messages
-from loanflow.schemas import FLAT_MESSAGE
+from loanflow.schemas import FLAT_MESSAGE, LOG_ORDER
 from loanflow.sources.tables import read_table
 from loanflow.sources.topics import FolderTopic, KafkaTopic, ScramLogin
 from tests.support import assert_matches_sql, at, body, frame, message, rows, table, write_tables
@@ -61,13 +63,39 @@ def test_dead_letters_keep_their_bytes_and_position(spark):
     assert letters == [(5, 2, at(9), b"\x80\xff", "unreadable")]
 
 
+def test_gaps_are_found_inside_and_between_the_bit_masks(spark):
+    offsets = (-2, 0, 3, 63, 64, 127, 2**20 - 1, 2**20, 2**40)
+    log = table(spark, "loan_messages", [message(offset, None) for offset in offsets])
+    audit = rows(audits.offset_audit(log), "gap_count", "missing_offsets", "largest_gap")
+    assert audit == [(6, 2**40 + 3 - len(offsets), 2**40 - 2**20 - 1)]
+
+
+def test_an_open_review_counts_as_waiting_only_while_it_was_seen(spark):
+    events = [
+        *((name, "manual_review", 0) for name in ("quick", "slow", "stuck")),
+        ("quick", "approved", 1),
+        ("recent", "manual_review", 7),
+        ("slow", "rejected", 10),
+    ]
+    log = [
+        message(offset, body(name, decision_status=status), at(hours=hour))
+        for offset, (name, status, hour) in enumerate(events)
+    ]
+    curve = reviews.resolution_curve(reviews.review_waits(table(spark, "loan_messages", log)))
+    assert rows(curve, "waited_hours", "waiting_count", "decided_percent") == [
+        (1, 4, pytest.approx(25)),
+        (10, 2, pytest.approx(62.5)),
+    ]
+
+
 def test_the_flow_stores_the_flat_table_mart_and_report_of_its_topic(spark, tmp_path, odd_dir):
     topic, output = FolderTopic(str(tmp_path / "topic")), tmp_path / "out"
     jobs.run_flow(read_table(spark, odd_dir, "message_outbox"), topic, str(output))
     flat = jobs.run_flatten(spark, topic, str(output / "flat"))
 
     assert_matches_sql(flat, queries.message_flow_end_to_end, odd_dir)
-    published = write_tables(tmp_path / "sent", loan_messages=topic.read(spark).toArrow().to_pylist())
+    sent = topic.read(spark).toArrow().to_pylist()
+    published = write_tables(tmp_path / "sent", loan_messages=sent)
     mart = spark.read.parquet(str(output / "mart"))
     assert_matches_sql(mart, queries.message_analytics_job, published)
     (report_file,) = (output / "quality_report").glob("*.csv")
@@ -91,7 +119,7 @@ def test_kafka_is_read_from_earliest_to_latest_with_the_callers_login(spark):
     subscription = {**CONNECTION, "subscribe": "applications", "startingOffsets": "earliest"}
 
     for log in (KAFKA.read(session), KAFKA.stream(session)):
-        assert rows(log, "topic_partition", "log_offset", "broker_ts", "value") == [(2, 5, at(), b"{}")]
+        assert rows(log, *LOG_ORDER, "value") == [(at(), 2, 5, b"{}")]
     session.read.load.assert_called_once_with(**subscription, endingOffsets="latest")
     session.readStream.load.assert_called_once_with(**subscription)
 

@@ -40,16 +40,19 @@ def baseline(records, summarize):
 
 def test_approval_beats_the_rate_of_the_score_band(spark, sample_dir):
     dated = read_cleaned(spark, sample_dir).dropna(subset="event_ts")
-    simple = baseline(rows(dated, "event_ts", risk_band(F.col("credit_score")), "is_approved"), mean)
+    band = risk_band(F.col("credit_score"))
+    simple = baseline(rows(dated, "event_ts", band, "is_approved"), mean)
     scored = rows(queries.approval_model(spark, sample_dir), "is_approved", "approval_probability")
     assert len(scored) == len(simple)
     assert log_loss(scored) <= 0.98 * log_loss(simple)
 
 
 def test_processing_time_beats_the_median_of_the_channel(spark, sample_dir):
-    timed = read_cleaned(spark, sample_dir).where("event_ts IS NOT NULL AND processing_time_sec > 0")
+    dated = read_cleaned(spark, sample_dir).dropna(subset="event_ts")
+    timed = dated.where("processing_time_sec > 0")
     simple = baseline(rows(timed, "event_ts", "channel", "processing_time_sec"), median)
-    scored = rows(queries.processing_time_model(spark, sample_dir), "processing_time_sec", "predicted_sec")
+    result = queries.processing_time_model(spark, sample_dir)
+    scored = rows(result, "processing_time_sec", "predicted_sec")
     assert len(scored) == len(simple)
     assert absolute_error(scored) <= 0.95 * absolute_error(simple)
 
@@ -60,14 +63,31 @@ def test_interest_beats_the_rate_of_the_campaign(spark, data_root):
     label = F.col("client_response").eqNullSafe("interested").cast("int")
     calls = timed_calls(answered, "campaign_type", "client_response")
     simple = baseline(rows(calls, "call_ts", "campaign_type", label), mean)
-    scored = rows(queries.call_interest_model(spark, data_dir), "is_interested", "interest_probability")
+    result = queries.call_interest_model(spark, data_dir)
+    scored = rows(result, "is_interested", "interest_probability")
     assert len(scored) == len(simple)
     assert log_loss(scored) < log_loss(simple)
 
 
+def test_calibration_equals_counting_each_band_by_hand(spark, any_dir):
+    bands = defaultdict(list)
+    for pair in rows(queries.approval_model(spark, any_dir), "is_approved", "approval_probability"):
+        bands[math.floor(pair[1] * 10) / 10].append(pair)
+
+    result = rows(queries.approval_model_calibration(spark, any_dir))
+
+    assert {start for start, *_ in result} == bands.keys()
+    for start, *measures in result:
+        labels, chances = zip(*bands[start])
+        error = math.sqrt(sum(chance * (1 - chance) for chance in chances))
+        gap = (sum(labels) - sum(chances)) / error
+        expected = [len(labels), 100 * mean(chances), 100 * mean(labels), gap]
+        assert measures == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    ("query", "column", "lowest", "highest"),
+    ("query", "column", "low", "high"),
     [
         (queries.approval_model, "approval_probability", 0.001, 0.999),
         (queries.call_interest_model, "interest_probability", 0.001, 0.999),
@@ -77,10 +97,10 @@ def test_interest_beats_the_rate_of_the_campaign(spark, data_root):
         (queries.application_anomaly_scores, "anomaly_score", -100, 100),
     ],
 )
-def test_odd_and_empty_tables_give_values_in_range(spark, request, data, query, column, lowest, highest):
+def test_odd_and_empty_tables_give_values_in_range(spark, request, data, query, column, low, high):
     values = rows(query(spark, request.getfixturevalue(data)), column)
     assert bool(values) == (data == "odd_dir")
-    assert all(lowest <= value <= highest for (value,) in values)
+    assert all(low <= value <= high for (value,) in values)
 
 
 @pytest.mark.parametrize("past_status", ["approved", "rejected", None])
@@ -91,15 +111,30 @@ def test_approval_ignores_later_outcomes_and_copes_with_a_thin_past(spark, past_
         for status in ("approved", "rejected")
     ]
     cleaned = clean_applications(table(spark, "loan_applications", past + later))
-    (one,), (other,) = rows(scorecards.predict_approval(cleaned, SCORE_FROM), "approval_probability")
-    assert one == other == pytest.approx({"approved": 1, "rejected": 0, None: 0.5}[past_status], abs=0.2)
+    scored = scorecards.predict_approval(cleaned, SCORE_FROM)
+    (one,), (other,) = rows(scored, "approval_probability")
+    expected = {"approved": 1, "rejected": 0, None: 0.5}[past_status]
+    assert one == other == pytest.approx(expected, abs=0.2)
+
+
+@pytest.mark.parametrize("status", ["approved", "rejected"])
+def test_a_past_with_one_outcome_and_shared_levels_can_be_fitted(spark, status):
+    past = [application(channel=channel, decision_status=status) for channel in ("web", "branch")]
+    later = application(event_time="2026-05-23 00:00:00")
+    cleaned = clean_applications(table(spark, "loan_applications", [*past * 20, later]))
+    ((chance,),) = rows(scorecards.predict_approval(cleaned, SCORE_FROM), "approval_probability")
+    assert chance == pytest.approx(float(status == "approved"), abs=0.05)
 
 
 def test_interest_ignores_the_calls_own_and_later_responses(spark, odd_dir):
     def chance_if(response):
         days = ("2026-05-25T10:00:00Z", "2026-05-25T10:00:00Z", "2026-05-26T10:00:00Z")
-        added = [call(f"new_{n}", call_time=day, client_response=response) for n, day in enumerate(days)]
-        calls = read_table(spark, odd_dir, "campaign_calls").union(table(spark, "campaign_calls", added))
+        added = [
+            call(f"new_{number}", call_time=day, client_response=response)
+            for number, day in enumerate(days)
+        ]
+        stored = read_table(spark, odd_dir, "campaign_calls")
+        calls = stored.union(table(spark, "campaign_calls", added))
         scored = scorecards.predict_interest(calls, SCORE_FROM)
         return dict(rows(scored, "call_id", "interest_probability"))["new_0"]
 
@@ -119,7 +154,8 @@ def test_segments_are_compact_and_customers_sit_in_the_nearest(spark, sample_dir
 
 def test_equal_customers_share_a_segment(spark):
     records = [application(customer_id=f"cust_{number}") for number in range(3)]
-    result = segments.segment_customers(clean_applications(table(spark, "loan_applications", records)))
+    cleaned = clean_applications(table(spark, "loan_applications", records))
+    result = segments.segment_customers(cleaned)
     assert rows(result) == [(f"cust_{number}", 1, 700.0, 1000.0, 0) for number in range(3)]
 
 
@@ -168,7 +204,8 @@ def test_removal_effects_equal_walking_every_persons_journey(spark, any_dir):
         applied[person] = min(instant, applied.get(person, instant))
     calls = answered_calls(read_table(spark, any_dir, "campaign_calls"), "call_id", "campaign_type")
     paths = defaultdict(list)
-    for instant, _, person, campaign in sorted(rows(calls, "call_ts", "call_id", "person_no", "campaign_type")):
+    in_order = sorted(rows(calls, "call_ts", "call_id", "person_no", "campaign_type"))
+    for instant, _, person, campaign in in_order:
         if campaign is not None and (person not in applied or instant < applied[person]):
             paths[person].append(campaign)
     journeys = [(path, person in applied) for person, path in paths.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanflow.functions.times import DAY
 from loanflow.operators import keyed
 from loanflow.operators.asof import asof_join
-from loanflow.operators.comparison import reconcile_keys
+from loanflow.operators.comparison import have_same_keys, reconcile_keys
 from loanflow.operators.components import connected_components
 from loanflow.operators.markov import removal_probabilities
 from loanflow.operators.ordered import find_runs, with_neighbours, with_running_totals
@@ -24,10 +24,12 @@ def series():
     """Per key, (place, value) pairs in order, with gaps, long runs and a null key."""
     draw = random.Random(5)
     shapes = {"hot": (150, 0.5), "steady": (60, 0.05), None: (20, 0.3), "single": (1, 0.5)}
-    return {
-        key: [(place, int(draw.random() < ones)) for place in sorted(draw.sample(range(-50, 150), n))]
-        for key, (n, ones) in shapes.items()
-    }
+
+    def points(count, share_of_ones):
+        places = sorted(draw.sample(range(-50, 150), count))
+        return [(place, int(draw.random() < share_of_ones)) for place in places]
+
+    return {key: points(*shape) for key, shape in shapes.items()}
 
 
 def as_frame(spark, series):
@@ -51,13 +53,15 @@ def test_neighbours_are_found_across_blocks(spark, series, size):
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
 def test_running_totals_carry_across_blocks(spark, series, size):
-    result = with_running_totals(as_frame(spark, series), ["key"], ["place"], block_of(size), ["value"])
+    values = as_frame(spark, series)
+    result = with_running_totals(values, ["key"], ["place"], block_of(size), ["value"])
     expected = [
         (key, place, so_far, sum(value for _, value in points))
         for key, points in series.items()
         for (place, _), so_far in zip(points, accumulate(value for _, value in points))
     ]
-    assert Counter(rows(result, "key", "place", "value_so_far", "value_overall")) == Counter(expected)
+    totals = rows(result, "key", "place", "value_so_far", "value_overall")
+    assert Counter(totals) == Counter(expected)
 
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
@@ -130,7 +134,8 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 @pytest.mark.parametrize("max_dense_states", [500, 0])
 def test_removal_probabilities_equal_walking_the_chain(spark, max_dense_states):
-    journeys = [("aab", True), ("ba", False), ("c", True), ("abcb", True), ("d", False), ("cc", False)]
+    journeys = [(states, True) for states in ("aab", "c", "abcb")]
+    journeys += [(states, False) for states in ("ba", "d", "cc")]
     counts = defaultdict(lambda: [0, 0, 0])
     for states, converted in journeys:
         for place, step in enumerate(pairwise([*states, None])):
@@ -143,7 +148,7 @@ def test_removal_probabilities_equal_walking_the_chain(spark, max_dense_states):
 
     touches = Counter("".join(states for states, _ in journeys))
     base = conversion_chance(journeys)
-    expected = [(state, touches[state], base, conversion_chance(journeys, state)) for state in "abcd"]
+    expected = [(name, touches[name], base, conversion_chance(journeys, name)) for name in "abcd"]
     assert_same_rows(rows(result), expected)
 
 
@@ -153,8 +158,9 @@ def test_lookup_broadcasts_only_a_table_that_fits(spark, monkeypatch, limit, is_
     keys = ["hot"] * 50 + [None, "unknown"]
     names = {"hot": "H", None: "N", "unused": "U"}
     table = frame(spark, key=list(names), name=list(names.values()))
+    numbered = frame(spark, key=keys, number=range(52))
 
-    result = keyed.Lookup(table, ["key"]).join(frame(spark, key=keys, number=range(52)), ["number"])
+    result = keyed.Lookup(table, ["key"]).join(numbered, salt_by=["number"])
 
     assert Counter(rows(result)) == Counter((key, n, names.get(key)) for n, key in enumerate(keys))
     assert ("broadcast" in result._jdf.queryExecution().analyzed().toString()) == is_broadcast
@@ -164,9 +170,19 @@ def test_group_totals_reach_every_row_of_the_group(spark):
     keys = ["hot"] * 50 + [None, None, "single"]
     values = frame(spark, key=keys, number=range(53))
     result = keyed.with_group_total(values, ["key"], "total", F.sum, F.col("number"), ["number"])
-    assert Counter(rows(result, "key", "total")) == {("hot", 1225): 50, (None, 101): 2, ("single", 52): 1}
+    totals = Counter(rows(result, "key", "total"))
+    assert totals == {("hot", 1225): 50, (None, 101): 2, ("single", 52): 1}
 
 
 def test_equal_row_counts_do_not_hide_different_keys(spark):
     source, copy = frame(spark, key=["a", "b", "c"]), frame(spark, key=["a", "a", "d"])
     assert rows(reconcile_keys(source, copy, "key")) == [(3, 3, 2, 2)]
+    assert not have_same_keys(source, copy, "key")
+
+
+@pytest.mark.parametrize(
+    ("copied", "is_same"), [("cab", True), ("ab", False), ("abcc", False), ("abcxx", False)]
+)
+def test_keys_are_the_same_in_any_order_but_not_with_repeats(spark, copied, is_same):
+    source, copy = frame(spark, key=list("abc")), frame(spark, key=list(copied))
+    assert have_same_keys(source, copy, "key") == is_same

@@ -8,10 +8,13 @@ from loanflow.catalog import all_queries
 from loanflow.operators.keyed import first_per_key
 from loanflow.plans.applications.cleaning import read_cleaned
 from loanflow.plans.applications.quality import quality_report
+from loanflow.plans.calls.activity import attempt_sequences, daily_peaks
 from loanflow.plans.deliveries.reading import accepted_rows
 from loanflow.plans.messages import analytics
+from loanflow.plans.messages.audits import offset_audit
 from loanflow.plans.messages.codec import encode_outbox
 from loanflow.plans.messages.flatten import flatten_messages
+from loanflow.plans.messages.history import decision_history
 from loanflow.sources.tables import read_table
 
 
@@ -36,18 +39,36 @@ def test_each_report_scans_its_input_once(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("step", "table"),
-    [
-        (flatten_messages, "loan_messages"),
-        (encode_outbox, "message_outbox"),
-        (accepted_rows, "application_files"),
-    ],
+    ("step", "table"), [(flatten_messages, "loan_messages"), (encode_outbox, "message_outbox")]
 )
 def test_row_by_row_steps_need_no_shuffle_and_no_python(spark, sample_dir, plan_of, step, table):
     plan = plan_of(step(read_table(spark, sample_dir, table)))
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_large_files_are_shuffled_before_they_are_parsed(spark, sample_dir, plan_of):
+    accepted = accepted_rows(read_table(spark, sample_dir, "application_files"))
+    assert count_nodes(plan_of(accepted), "Exchange") == 1 and "Python" not in plan_of(accepted)
+    accepted.collect()
+    assert set(re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(accepted))) <= {"0"}
+
+
+@pytest.mark.parametrize(
+    ("step", "table", "shuffles"),
+    [
+        (decision_history, "loan_messages", 3),
+        (attempt_sequences, "campaign_calls", 2),
+        (daily_peaks, "campaign_calls", 3),
+        (offset_audit, "loan_messages", 3),
+    ],
+)
+def test_ordered_work_scans_once_and_shuffles_once_per_level(
+    spark, sample_dir, plan_of, step, table, shuffles
+):
+    plan = plan_of(step(read_table(spark, sample_dir, table)))
+    assert (count_nodes(plan, "Scan"), count_nodes(plan, "Exchange")) == (1, shuffles)
+
+
 def test_a_chart_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["calls_by_region"](spark, sample_dir))
     assert "ReadSchema: struct<call_id:string,region_code:string>" in plan

@@ -3,6 +3,7 @@
 import pytest
 
 from loanflow.catalog import all_queries
+from loanflow.operators import keyed
 from loanflow.sql import sql_for
 from tests.support import assert_matches_sql
 
@@ -13,3 +14,21 @@ _EXACT = {name: query for name, query in all_queries().items() if sql_for(query)
 def test_query_equals_its_sql(spark, name, any_dir):
     query = _EXACT[name]
     assert_matches_sql(query(spark, any_dir), query, any_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "application_change_log",
+        "applications_update_merge",
+        "duplicate_application_ids",
+        "linked_customer_groups",
+        "region_mart_incremental",
+        "review_resolution_curve",
+        "stratified_audit_sample",
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
+    query = _EXACT[name]
+    assert_matches_sql(query(spark, odd_dir), query, odd_dir)

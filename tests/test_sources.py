@@ -1,5 +1,6 @@
 """Files, working folders and tables that change in versions."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -59,7 +60,7 @@ def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
 
 def test_only_local_mode_may_do_without_a_shared_folder():
     def session_on(master):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert new_folder(session_on("local[2]"), "job").startswith("file://")
@@ -77,7 +78,24 @@ def test_a_keyed_table_upserts_compacts_and_reads_its_past(spark, tmp_path):
     assert rows(table.read()) == [("a", 2), ("b", 0), ("c", 4), ("d", 3), (None, 1)]
     assert rows(table.read(before=3)) == [("a", 2), ("b", 0), ("c", 2), (None, 1)]
     assert rows(table.read(only=frame(spark, key=["c", None]))) == [("c", 4), (None, 1)]
-    assert not any("version=1" in path for path in table.read().inputFiles())
+    folders_read = {Path(file).parent for file in table.read().inputFiles()}
+    assert sorted(folder.parent.name for folder in folders_read) == ["snapshots", "upserts"]
+
+
+def test_a_keyed_table_reuses_its_folders_through_replays_and_stops(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key STRING, value BIGINT", ["key"], compact_after=2)
+    expected = {}
+    for version in range(9):
+        key = f"key_{version % 7}"
+        batch = frame(spark, key=[key], value=[version])
+        with stopping_at(monkeypatch, VersionedFolder, "mark_complete"):
+            table.upsert(batch, version)
+        assert dict(rows(table.read())) == expected
+        for _ in range(2):
+            table.upsert(batch, version)
+        expected[key] = version
+    assert dict(rows(table.read())) == expected
+    assert [len(list((tmp_path / kind).iterdir())) for kind in ("snapshots", "upserts")] == [2, 4]
 
 
 def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):

@@ -73,8 +73,9 @@ class Feed:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("job", "query", "tables", "ordered"), JOBS, ids=[j.__name__ for j, *_ in JOBS])
-def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, job, query, tables, ordered):
+@pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
+def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, case):
+    job, query, tables, ordered = case
     inputs = [odd_tables()[name] for name in tables]
     for name, records in zip(tables, inputs):
         random.Random(2).shuffle(records)
@@ -96,6 +97,14 @@ def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, jo
     assert_matches_sql(feed.run().drop("value"), query, odd_dir)
 
 
+@pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
+def test_a_job_to_which_nothing_has_come_yet_has_an_empty_table(spark, tmp_path, case):
+    job, _, tables, _ = case
+    for name in tables:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert rows(Feed(spark, tmp_path, job, tables).run()) == []
+
+
 def test_a_chain_of_resends_is_followed_across_batches_and_a_stop(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, DropResends)
     feed.run([message(0, body(), at(0)), message(1, body("other"), at(1))])
@@ -103,8 +112,8 @@ def test_a_chain_of_resends_is_followed_across_batches_and_a_stop(spark, tmp_pat
         feed.run([message(2, body(), at(600))])
     feed.run([message(3, body(), at(1200))])
     kept = feed.run([message(4, body(), at(1800.001))])
-    sent = {0: body(), 1: body("other"), 4: body()}
-    assert rows(kept, "log_offset", "value") == [(n, message(n, v)["value"]) for n, v in sent.items()]
+    sent = [message(0, body()), message(1, body("other")), message(4, body())]
+    assert rows(kept, "log_offset", "value") == [(row["log_offset"], row["value"]) for row in sent]
     assert spark.read.parquet(feed.job.folder("recent/odd")).count() == 1
 
 
@@ -114,7 +123,8 @@ def test_a_review_alerts_once_and_only_after_its_deadline(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, ReviewTimeouts)
     feed.run([says(0, "slow", "manual_review", 0), says(1, "just", "manual_review", 0)])
-    assert rows(feed.run([says(2, "just", "approved", 48), says(3, "slow", "manual_review", 48)])) == []
+    at_the_deadline = [says(2, "just", "approved", 48), says(3, "slow", "manual_review", 48)]
+    assert rows(feed.run(at_the_deadline)) == []
     alert = [("slow", "north", at(), at(hours=48))]
     assert rows(feed.run([message(4, b"unreadable", at(1, hours=48))])) == alert
     again = [says(5, "slow", "manual_review", 50), says(6, "just", "manual_review", 50)]
@@ -160,7 +170,8 @@ def test_dropped_files_load_once_however_late_and_refusals_are_recorded(spark, t
 
 
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path):
-    write_table(tmp_path / "loan_messages.parquet" / "0.parquet", "loan_messages", [message(0, body())])
+    log_folder = tmp_path / "loan_messages.parquet"
+    write_table(log_folder / "0.parquet", "loan_messages", [message(0, body())])
     job = CurrentDecisions(spark, str(tmp_path / "job"), interval="1 second")
     (query,) = job.start(stream_table(spark, tmp_path, "loan_messages"))
     try:
