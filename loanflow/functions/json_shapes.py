@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)[0-9-][0-9.eE+-]*+'
+_NAMES_AND_PUNCTUATION = rf'(?:[^"0-9-]++|"{_STRING_BODY}"\s*+:)*+'
+_UP_TO_NEXT_VALUE = rf'\G({_NAMES_AND_PUNCTUATION})(?:("){_STRING_BODY}"|[0-9-][0-9.eE+-]*+)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -16,9 +16,8 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_shape(text: Column) -> Column:
-    """Well-formed JSON with every string value emptied and every number set to 0."""
-    without_strings = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$2")
-    return F.regexp_replace(without_strings, _UP_TO_NEXT_NUMBER, r"$1\0")
+    """Well-formed JSON with every number set to 0 and every string value to "0"."""
+    return F.regexp_replace(text, _UP_TO_NEXT_VALUE, r"$1$2\0$2")
 
 
 def json_nodes(text: Column) -> Column:

@@ -11,6 +11,7 @@ REJECTED = "rejected"
 # The call status and client responses that the jobs give a meaning.
 ANSWERED = "answered"
 INTERESTED = "interested"
+NOT_INTERESTED = "not_interested"
 NO_RESPONSE = "no_response"
 
 # The credit score scale and the scores at which the medium and low risk bands start.

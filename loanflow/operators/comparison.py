@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.measures import varies
 from loanflow.operators.keyed import Lookup
+from loanflow.operators.ordered import find_runs
 from loanflow.sources.workspace import materialize
 
+_BITS_PER_BLOCK = 16
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row per key that occurs more than once, null being a key.
@@ -20,7 +23,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     others = [name for name in rows.columns if name != key]
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     lookup = Lookup(materialize(repeated, "repeated-keys"), [key])
-    versions = lookup.join(rows, salt_by=others, how="left_semi").groupBy(*rows.columns).count()
+    versions = lookup.join(rows, "left_semi").groupBy(*rows.columns).count()
     return versions.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         (F.sum("count") - 1).alias("surplus_rows"),
@@ -85,6 +88,32 @@ def copy_differences(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     ).where(F.col("difference").isNotNull())
 
 
+def difference_ranges(differences: DataFrame, key: str) -> DataFrame:
+    """The ``copy_differences`` as ranges of consecutively numbered keys that differ in one way.
+
+    A lost block or day is then one row instead of millions. Keys follow each other if they differ
+    only in the number they end with, and that by one; a key without a number is a range of its own.
+    """
+    digits = F.regexp_extract(key, r"[0-9]{0,18}\z", 0)
+    numbered = differences.select(
+        key,
+        "difference",
+        F.left(key, F.length(key) - F.length(digits)).alias("stem"),
+        F.length(digits).alias("width"),
+        F.concat(F.lit("0"), digits).cast("long").alias("number"),
+    )
+    runs = find_runs(
+        numbered,
+        keys=["difference", "stem", "width"],
+        order=["number"],
+        block=F.shiftright("number", _BITS_PER_BLOCK),
+        carry=[key, "number"],
+        breaks=lambda earlier, later: later["number"] != earlier["number"] + 1,
+    )
+    ends = (F.col(end)[key].alias(f"{end}_{key}") for end in ("first", "last"))
+    return runs.select("difference", *ends, F.col("size").alias("key_count"))
+
+
 def changes_for_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The fewest steps that make a copy faithful again: one ``action`` per differing key.
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanflow.sources.workspace import materialize
+
 SALT_BUCKETS = 4096
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row costs in the hash table of a broadcast, apart from its values.
@@ -44,23 +46,47 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def spread_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "left"
-) -> DataFrame:
-    """Join a table with one row per key, splitting each key's rows by the column ``spread``.
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table with one row per key, splitting the rows of each hot key among many tasks.
+
+    A first pass over the keys finds the hot ones. Their table rows are copied to all of the key's
+    parts, and each task sends its rows to one part, which splits even exact copies of one row and
+    is the same on a retry. Other keys cost nothing extra. Null matches null.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = F.broadcast(materialize(_hot_keys(rows, key_hash), "hot-keys"))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def in_parts(side: DataFrame, part: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot_hash"), "left")
+        return marked.select(*side.columns, part.alias("_part"))
+
+    split = in_parts(rows, F.spark_partition_id() % parts)
+    copies = in_parts(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_null_safe(split, copies, ["_part", *keys], how).drop("_part")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The keys that fill more than one of ``SALT_BUCKETS`` even parts, and how many they fill.
 
-    A table row is copied only to the values of ``spread`` that its key has, so rare keys cost
-    nothing extra. Null matches null.
+    There cannot be more such keys than parts, and a sketch finds them without shuffling any key.
     """
-    copies = join_null_safe(rows.select(*keys, spread).distinct(), table, keys)
-    return join_null_safe(rows, copies, [spread, *keys], how)
+    room = F.lit(SALT_BUCKETS)
+    leaders = F.call_function("approx_top_k", key_hash, room, room * 4)
+    parts = F.ceil(F.col("count") / F.col("all_rows") * room).cast("int")
+    return (
+        rows.agg(F.count("*").alias("all_rows"), leaders.alias("leaders"))
+        .select("all_rows", F.inline("leaders").alias("_hot_hash", "count"))
+        .select("_hot_hash", parts.alias("_parts"))
+        .where(F.col("_parts") > 1)
+    )
 
 
 class Lookup:
     """A stored table with one row per key, to be joined to rows among which a key may be hot.
 
     The table is measured once. If it is small it is broadcast, and the rows are not shuffled at
-    all. Otherwise each key's rows are salted, so that they are split among many tasks.
+    all. Otherwise they meet in a ``skew_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -68,12 +94,11 @@ class Lookup:
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BROADCAST_BYTES_PER_ROW
         self.is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, salt_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Join the rows to the table; ``salt_by`` names columns that vary within a key."""
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti join of the rows to the table. Null matches null."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self._table), self._keys, how)
-        salted = rows.withColumn("_salt", salt(*salt_by))
-        return spread_join(salted, self._table, self._keys, "_salt", how).drop("_salt")
+        return skew_join(rows, self._table, self._keys, how)
 
 
 def with_group_total(

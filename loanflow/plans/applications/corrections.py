@@ -15,7 +15,6 @@ from loanflow.sources.workspace import materialize
 NO_DAY = "undated"
 
 _KEY = ["application_id"]
-_VARYING_WITHIN_ID = ["event_time", "customer_id"]
 
 
 class DailyLayer:
@@ -45,12 +44,12 @@ class DailyLayer:
         stored = self.table.read()
         arriving = materialize(_layer_rows(_winning(updates.where(has_id), stored)), "updates")
         updated_ids = Lookup(arriving.select(*_KEY), _KEY)
-        leaving = updated_ids.join(stored, _VARYING_WITHIN_ID, "left_semi")
+        leaving = updated_ids.join(stored, "left_semi")
         touched = leaving.unionByName(arriving).select("event_day").distinct()
         days = sorted(day for (day,) in touched.collect())
         if days:
             in_touched_days = stored.where(F.col("event_day").isin(days))
-            staying = updated_ids.join(in_touched_days, _VARYING_WITHIN_ID, "left_anti")
+            staying = updated_ids.join(in_touched_days, "left_anti")
             self.table.replace(arriving.unionByName(staying), days)
         return days
 

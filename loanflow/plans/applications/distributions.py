@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import is_valid_score
@@ -42,25 +42,62 @@ def amount_quantiles(
 
 def score_cutoffs(cleaned: DataFrame) -> DataFrame:
     """For each product and score it has seen: what would pass, and be lost, at that cutoff."""
-    # After grouping, a product has at most one row per score of the scale.
-    product = Window.partitionBy("product_type").orderBy(F.desc("cutoff_score"))
-    passing = product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, approvals = F.sum("rows"), F.sum("approvals")
+    return _score_counts(cleaned, F.sum("requested_amount").alias("requested")).select(
+        "product_type",
+        F.col("credit_score").alias("cutoff_score"),
+        _from_score_up("rows").alias("passing_count"),
+        percent(_from_score_up("rows"), _in_product("rows")).alias("passing_percent"),
+        _from_score_up("requested").alias("passing_requested_amount"),
+        (_in_product("approvals") - _from_score_up("approvals")).alias("approvals_lost"),
+    )
+
+
+def score_discrimination(cleaned: DataFrame) -> DataFrame:
+    """Per product, how well the credit score tells approved applications from the others.
+
+    ``auc`` is the chance that an approved application has a higher score than one that is not,
+    ties counting half, and ``gini`` is the same on a scale from -1 to 1. ``ks`` is the widest gap
+    between the shares of the two that a cutoff passes. All are exact, and null unless both occur.
+    """
+
+    def share(part: Column, count: str) -> Column:
+        return F.try_divide(part, _in_product(count))
+
+    approvals_passing = share(_from_score_up("approvals"), "approvals")
+    others_passing = share(_from_score_up("others"), "others")
+    outscoring = approvals_passing - share(F.col("approvals"), "approvals") / 2
     return (
-        cleaned.where(is_valid_score(F.col("credit_score")))
-        .groupBy("product_type", F.col("credit_score").alias("cutoff_score"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("requested_amount").alias("requested"),
-            F.sum("is_approved").alias("approvals"),
-        )
+        _score_counts(cleaned)
+        .withColumn("others", F.col("rows") - F.col("approvals"))
         .select(
             "product_type",
-            "cutoff_score",
-            rows.over(passing).alias("passing_count"),
-            percent(rows.over(passing), rows.over(everything)).alias("passing_percent"),
-            F.sum("requested").over(passing).alias("passing_requested_amount"),
-            (approvals.over(everything) - approvals.over(passing)).alias("approvals_lost"),
+            "rows",
+            (share(F.col("others"), "others") * outscoring).alias("area"),
+            F.abs(approvals_passing - others_passing).alias("gap"),
         )
+        .groupBy("product_type")
+        .agg(
+            F.sum("rows").alias("applications_count"),
+            F.sum("area").alias("auc"),
+            (2 * F.sum("area") - 1).alias("gini"),
+            F.max("gap").alias("ks"),
+        )
+    )
+
+
+def _score_counts(cleaned: DataFrame, *measures: Column) -> DataFrame:
+    """One row per product and score on the scale, so a window over a product is always small."""
+    return (
+        cleaned.where(is_valid_score(F.col("credit_score")))
+        .groupBy("product_type", "credit_score")
+        .agg(F.count("*").alias("rows"), F.sum("is_approved").alias("approvals"), *measures)
     )
+
+
+def _from_score_up(name: str, down_to: int = Window.currentRow) -> Column:
+    best_first = Window.partitionBy("product_type").orderBy(F.desc("credit_score"))
+    return F.sum(name).over(best_first.rowsBetween(Window.unboundedPreceding, down_to))
+
+
+def _in_product(name: str) -> Column:
+    return _from_score_up(name, down_to=Window.unboundedFollowing)

@@ -121,8 +121,8 @@ def _changes(cleaned: DataFrame, updates: DataFrame, since: date) -> DataFrame:
     corrected = updates.groupBy(*key).agg(F.min(day).alias("first_day"), F.max(day).alias("latest"))
     corrected = corrected.where(F.col("latest") >= since).drop("latest")
     first_days = Lookup(materialize(corrected, "corrected"), key)
-    originals = first_days.join(cleaned, ["event_time"], "inner").where(F.col("first_day") >= since)
-    theirs = first_days.join(updates, ["update_seq"], "left_semi")
+    originals = first_days.join(cleaned, "inner").where(F.col("first_day") >= since)
+    theirs = first_days.join(updates, "left_semi")
 
     # With one update per day left, an id's window is no longer than the calendar.
     by_day = Window.partitionBy(*key).orderBy(day)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.operators.keyed import Lookup, key_window
+from loanflow.operators.ordered import with_running_totals
 from loanflow.plans.applications.cleaning import FIELD_READERS, NUMBER_READERS, raw_texts
 from loanflow.schemas import APPLICATION_COLUMNS
 from loanflow.sources.workspace import materialize
@@ -100,20 +101,23 @@ def audit_sample(applications: DataFrame, one_in: int = 100) -> DataFrame:
     ids = applications.select(*_STRATUM, "application_id").dropna(subset="application_id")
     digest = F.sha2("application_id", 256)
     digest_range = F.substring(digest, 1, _DIGEST_RANGE_DIGITS).alias("digest_range")
-    range_key, stratum = ["digest_range", *_STRATUM], key_window(*_STRATUM)
-    ids_ahead = F.sum("count").over(stratum.orderBy("digest_range")) - F.col("count")
+    range_key = ["digest_range", *_STRATUM]
+    ranges = ids.distinct().groupBy(digest_range, *_STRATUM).count()
+    block = F.substring("digest_range", 1, _DIGEST_RANGE_DIGITS // 2)
     quota = F.ceil(F.col("stratum_size") / one_in)
     drawn_ranges = (
-        ids.distinct()
-        .groupBy(digest_range, *_STRATUM)
-        .count()
-        .withColumns({"stratum_size": F.sum("count").over(stratum), "ahead": ids_ahead})
+        with_running_totals(ranges, _STRATUM, ["digest_range"], block, ["count"])
+        .select(
+            *range_key,
+            F.col("count_overall").alias("stratum_size"),
+            (F.col("count_so_far") - F.col("count")).alias("ahead"),
+        )
         .where(F.col("ahead") < quota)
     )
     place_in_range = F.row_number().over(key_window(*range_key).orderBy(digest))
     return (
         Lookup(materialize(drawn_ranges, "drawn-ranges"), range_key)
-        .join(ids.select("*", digest_range), salt_by=["application_id"], how="inner")
+        .join(ids.select("*", digest_range), "inner")
         .distinct()
         .withColumn("draw_no", F.col("ahead") + place_in_range)
         .where(F.col("draw_no") <= quota)

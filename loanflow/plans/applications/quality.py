@@ -119,7 +119,7 @@ def run_quality_gate(
     dated = cleaned.withColumn("event_date", utc_date("event_ts"))
 
     def write(how: str, path: str) -> None:
-        write_parquet(failing.join(dated, _IDS, how).select(*cleaned.columns), path)
+        write_parquet(failing.join(dated, how).select(*cleaned.columns), path)
 
     writes = {
         "published": partial(write, "left_anti", published_path),

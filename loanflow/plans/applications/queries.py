@@ -11,6 +11,7 @@ from loanflow.operators.comparison import repeated_keys
 from loanflow.plans.applications import distributions, marts, profiling, quality, revisions, trends
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
 from loanflow.plans.applications.corrections import DailyLayer
+from loanflow.plans.applications.hotspots import fault_hotspots
 from loanflow.plans.applications.incremental import RegionMartHistory
 from loanflow.sources.files import overwrite_parquet, overwrite_report
 from loanflow.sources.tables import read_table
@@ -74,6 +75,11 @@ def daily_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_quality_gate(cleaned, f"{folder}/published", f"{folder}/held_back")
 
 
+def quality_fault_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days, channels, regions and products in which the bad rows gather."""
+    return fault_hotspots(read_cleaned(spark, data_dir))
+
+
 def duplicate_application_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application ids that repeat, as exact copies or as conflicting versions."""
     raw = read_table(spark, data_dir, "loan_applications")
@@ -125,6 +131,12 @@ def score_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.score_cutoffs(read_cleaned(spark, data_dir, *columns))
 
 
+def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the credit score tells each product's approvals from its other decisions."""
+    cleaned = read_cleaned(spark, data_dir, "product_type", "credit_score", "is_approved")
+    return distributions.score_discrimination(cleaned)
+
+
 def daily_application_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per region, with seven-day figures and the change from a week before."""
     cleaned = read_cleaned(spark, data_dir, "region_code", "event_ts", "is_approved")

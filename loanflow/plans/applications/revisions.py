@@ -27,7 +27,7 @@ def change_log(raw: DataFrame, updates: DataFrame) -> DataFrame:
     versions = raw_texts(updates, "update_seq", "delivered_at").dropna(subset=_KEY)
     updated_ids = Lookup(materialize(versions.select(*_KEY).distinct(), "updated-ids"), _KEY)
     originals = first_per_key(
-        updated_ids.join(raw_texts(raw), salt_by=_FIELDS, how="left_semi"),
+        updated_ids.join(raw_texts(raw), "left_semi"),
         _KEY,
         [F.desc(name) for name in _FIELDS],
     )

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.lending import ANSWERED, NO_RESPONSE, client_person
+from loanflow.functions.lending import ANSWERED, NO_RESPONSE, NOT_INTERESTED, client_person
 from loanflow.functions.parsing import empty_to_null, parse_flag, parse_iso_time
+from loanflow.functions.times import WEEK
 from loanflow.operators.rules import Rule, failing_rows, list_failures
+from loanflow.operators.trailing import Trailing, with_trailing_counts
+from loanflow.plans.calls.activity import personal_calls
 
 # The shortest and longest plausible call, in seconds.
 MIN_DURATION = 5
 MAX_DURATION = 900
 
+MAX_CALLS_PER_WEEK = 7
+
 
 def key_violations(lines: DataFrame, calls: DataFrame) -> DataFrame:
     """The ids of import lines that are null, repeated or already stored. Nothing is resolved."""
@@ -40,3 +45,22 @@ def inconsistent_calls(calls: DataFrame) -> DataFrame:
         Rule("bad_follow_up_flag", parse_flag(follow_up).isNull(), follow_up),
     ]
     return list_failures(failing_rows(calls, rules), "call_id")
+
+
+def contact_breaches(calls: DataFrame, max_calls: int = MAX_CALLS_PER_WEEK) -> DataFrame:
+    """The calls that pester a client, with what the client got and said in the week before.
+
+    That is a call within a week of their answering that they are not interested, or one that
+    follows ``max_calls`` others in a week. All campaigns count together, as the client hears them.
+    """
+    refused = (F.col("call_status") == ANSWERED) & (F.col("client_response") == NOT_INTERESTED)
+    counts = {"calls_7d": Trailing(F.lit(True), WEEK), "refusals_7d": Trailing(refused, WEEK)}
+    rules = [
+        Rule("called_after_refusal", F.col("refusals_7d") > 0),
+        Rule("too_many_calls", F.col("calls_7d") >= max_calls),
+    ]
+    identity = ("call_id", "client_id", "campaign_type")
+    personal = personal_calls(calls, *identity, "call_status", "client_response")
+    counted = with_trailing_counts(personal, "person_no", "call_ts", counts)
+    breaches = list_failures(failing_rows(counted, rules), *identity, "call_ts", *counts)
+    return breaches.drop("raw_value")

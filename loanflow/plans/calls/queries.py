@@ -5,7 +5,7 @@ Those that store something do so in a fresh working folder and return what they
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.comparison import changes_for_copy, copy_differences
+from loanflow.operators.comparison import changes_for_copy, copy_differences, difference_ranges
 from loanflow.plans.calls import activity, audits, dashboard, table
 from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.tables import read_table, table_path
@@ -43,6 +43,11 @@ def call_copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_differences(_calls(spark, data_dir), export, "call_id")
 
 
+def call_copy_fault_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's faults as ranges of call ids, which shows lost blocks and days at a glance."""
+    return difference_ranges(call_copy_reconciliation(spark, data_dir), "call_id")
+
+
 def call_copy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inserts, replacements and deletes that repair the export without a full copy."""
     export = read_table(spark, data_dir, "calls_export")
@@ -91,6 +96,11 @@ def call_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inconsistent_calls(_calls(spark, data_dir))
 
 
+def contact_policy_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls to a client who refused, or was called seven times, in the week before."""
+    return audits.contact_breaches(_calls(spark, data_dir))
+
+
 def call_attempt_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redials grouped into attempts, showing how many calls it takes to reach a client."""
     return activity.attempt_sequences(_calls(spark, data_dir))

@@ -73,26 +73,24 @@ def newest_calls(lines: DataFrame) -> DataFrame:
 def run_load(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Make the lines' newest calls the whole table and return it; invalid lines are set aside.
 
-    Fails unless the stored calls, the superseded lines and the stored rejects add up to the input.
+    Unless the stored calls, the superseded lines and the stored rejects add up to the input, the
+    load fails and readers go on seeing the table as it was.
     """
     spark = lines.sparkSession
-    table = call_table(spark, table_path)
     valid_id = F.when(~breaks_any(_line_rules()), F.col("call_id"))
-    census = lines.agg(F.count("*"), F.count(valid_id) - F.count_distinct(valid_id))
-    done = run_together(
-        spark,
-        {
-            "loaded": lambda: table.replace(newest_calls(lines).drop("import_seq")).count(),
-            "invalid": lambda: overwrite_parquet(invalid_lines(lines), rejects_path).count(),
-            "input": census.first,
-        },
-    )
-    total, superseded = done["input"]
-    account = f"{done['loaded']} loaded, {superseded} superseded, {done['invalid']} invalid"
-    if done["loaded"] + superseded + done["invalid"] != total:
-        raise ReconciliationError(f"{account} do not add up to {total} input lines")
-    _LOG.info("Of %d call lines: %s", total, account)
-    return table.read()
+    steps = {
+        "input": lines.agg(F.count("*"), F.count(valid_id) - F.count_distinct(valid_id)).first,
+        "invalid": lambda: overwrite_parquet(invalid_lines(lines), rejects_path).count(),
+    }
+    (total, superseded), invalid = run_together(spark, steps).values()
+
+    def verify(loaded: DataFrame) -> None:
+        counts = {"loaded": loaded.count(), "superseded": superseded, "invalid": invalid}
+        if sum(counts.values()) != total:
+            raise ReconciliationError(f"{counts} do not add up to {total} input lines")
+        _LOG.info("Of %d call lines: %s", total, counts)
+
+    return call_table(spark, table_path).replace(newest_calls(lines).drop("import_seq"), verify)
 
 
 def run_upsert(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:

@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanflow.functions.lending import is_valid_score, risk_band
 from loanflow.functions.measures import DECIMALS, distinct_sketch, percent
-from loanflow.functions.times import DAY, WEEK, utc_date
+from loanflow.functions.times import DAY, WEEK, period_number, utc_date
 from loanflow.operators.keyed import key_window, salt
+from loanflow.operators.ordered import with_neighbours
+from loanflow.operators.trailing import Trailing, with_trailing_counts
 from loanflow.sources.files import overwrite_partitions
 
 # With this many counters, the frequent-items sketch is off by less than 0.025% of the rows.
@@ -69,52 +72,41 @@ def frequent_customers(cleaned: DataFrame, min_share: float = 0.0045) -> DataFra
 
 
 def application_velocity(cleaned: DataFrame) -> DataFrame:
-    """For each application: the customer's applications in the day before, their rejections in
-    the week before, and the time since their previous application.
+    """Each application with what the customer did just before it, to expose rapid reapplying.
 
-    The counting runs on one row per customer and second, a week at a time with the week before
-    as context. So even a partner account puts at most two weeks of seconds into one window.
+    That is their applications in the day before, their rejections in the week before, and the
+    time since their previous application.
     """
-    second, week, moment = F.col("second"), F.col("week"), ["second", "customer_id"]
-    rows = cleaned.dropna(subset=["customer_id", "event_ts"]).withColumn(
-        "second", F.unix_seconds("event_ts")
+    counts = {
+        "applications_24h": Trailing(F.lit(True), DAY),
+        "rejections_7d": Trailing(F.col("is_rejected") == 1, WEEK),
+    }
+    return with_trailing_counts(cleaned, "customer_id", "event_ts", counts).select(
+        "application_id", "customer_id", "event_ts", *counts, "seconds_since_previous"
     )
-    own_week = F.floor(second / WEEK)
-    in_weeks = key_window("customer_id", "week").orderBy(second)
-
-    def within(count: str, seconds: int) -> Column:
-        # Two growing frames are linear in the rows; Spark would re-add a sliding one row by row.
-        def up_to(back: int) -> Column:
-            frame = in_weeks.rangeBetween(Window.unboundedPreceding, -back)
-            return F.zeroifnull(F.sum(count).over(frame))
-
-        return up_to(1) - up_to(seconds + 1)
-
-    # After a longer pause, the previous application is the last one of some earlier week.
-    is_inside_week = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    week_edges = key_window("customer_id", F.when(is_inside_week, week)).orderBy(second)
-    moments = (
-        rows.groupBy(*moment)
-        .agg(F.count("*").alias("applications"), F.sum("is_rejected").alias("rejections"))
-        .withColumn("week", F.explode(F.array(own_week, own_week + 1)))
-        .select(
-            *moment,
-            week,
-            within("applications", DAY).alias("applications_24h"),
-            within("rejections", WEEK).alias("rejections_7d"),
-            F.lag(second).over(in_weeks).alias("previous"),
-            F.lead(second).over(in_weeks).alias("next"),
-        )
-        .where(week == own_week)
-        .withColumn("previous", F.coalesce("previous", F.lag(second).over(week_edges)))
+
+
+def band_migration(cleaned: DataFrame) -> DataFrame:
+    """How customers move between risk bands from one application to their next.
+
+    Bands follow the scores on the scale. Of a customer's applications in one second, the best
+    score counts, so repeated rows do not pass for customers who stayed in their band.
+    """
+    score, earlier = F.col("score"), F.col("before.score")
+    scores = (
+        cleaned.dropna(subset=["customer_id", "event_ts"])
+        .where(is_valid_score(F.col("credit_score")))
+        .groupBy("customer_id", "event_ts")
+        .agg(F.max("credit_score").alias("score"))
     )
-    return rows.join(moments, moment).select(
-        "application_id",
-        "customer_id",
-        "event_ts",
-        "applications_24h",
-        "rejections_7d",
-        (second - F.col("previous")).alias("seconds_since_previous"),
+    day = period_number("event_ts", DAY)
+    leaving = F.sum("moves_count").over(Window.partitionBy("from_band"))
+    return (
+        with_neighbours(scores, ["customer_id"], ["event_ts"], day, carry=["score"])
+        .dropna(subset="before")
+        .groupBy(risk_band(earlier).alias("from_band"), risk_band(score).alias("to_band"))
+        .agg(F.count("*").alias("moves_count"), F.avg(score - earlier).alias("avg_score_change"))
+        .withColumn("share_of_band_percent", percent(F.col("moves_count"), leaving))
     )
 
 

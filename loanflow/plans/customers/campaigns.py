@@ -1,15 +1,17 @@
-"""What campaign calls lead to: last-touch credit, the funnel and removal effects."""
+"""What campaign calls lead to: last-touch credit, the funnel, uplift and removal effects."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import ANSWERED, INTERESTED, customer_person
-from loanflow.functions.times import MINUTE, WEEK, period_number, seconds_between
+from loanflow.functions.measures import percent
+from loanflow.functions.times import MINUTE, WEEK, period_number, seconds_between, utc_date
 from loanflow.operators.asof import asof_join
-from loanflow.operators.keyed import spread_join
+from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.operators.markov import removal_probabilities
 from loanflow.operators.ordered import with_neighbours
 from loanflow.plans.calls.activity import answered_calls, personal_calls
+from loanflow.sources.workspace import materialize
 
 
 def _with_person(cleaned: DataFrame) -> DataFrame:
@@ -93,22 +95,63 @@ def funnel(calls: DataFrame, cleaned: DataFrame, reach: int = WEEK) -> DataFrame
     )
 
 
+def uplift(calls: DataFrame, cleaned: DataFrame, reach: int = WEEK) -> DataFrame:
+    """Per campaign, how many more persons apply when its first call to them is answered.
+
+    Attribution also credits applications that would have come anyway. Here the persons whose first
+    call went unanswered show what happens without that talk. They are compared within each region
+    and week, and the differences are pooled with Mantel-Haenszel weights into ``uplift_points``,
+    which is null if no region and week has both kinds of person.
+    """
+    called = personal_calls(calls, "call_id", "campaign_type", "region_code", "call_status")
+    firsts = first_per_key(called, ["person_no", "campaign_type"], ["call_ts", "call_id"])
+    outcomes = asof_join(
+        firsts,
+        _with_person(cleaned).select("person_no", "event_ts"),
+        ["person_no"],
+        row_time="call_ts",
+        event_time="event_ts",
+        prefer=F.asc("event_ts"),
+        look_back=0,
+        look_ahead=reach,
+    )
+    answered, applied = F.col("call_status").eqNullSafe(ANSWERED), F.isnotnull("event_ts")
+    groups = {
+        "reached_count": answered,
+        "reached_applied_count": answered & applied,
+        "unreached_count": ~answered,
+        "unreached_applied_count": ~answered & applied,
+    }
+    reached, reached_applied, unreached, unreached_applied = map(F.col, groups)
+    weight = reached / (reached + unreached) * unreached
+    difference = percent(reached_applied, reached) - percent(unreached_applied, unreached)
+    return (
+        outcomes.groupBy("campaign_type", "region_code", F.trunc(utc_date("call_ts"), "week"))
+        .agg(*(F.count_if(member).alias(name) for name, member in groups.items()))
+        .groupBy("campaign_type")
+        .agg(
+            *(F.sum(name).alias(name) for name in groups),
+            F.try_divide(F.sum(weight * difference), F.sum(weight)).alias("uplift_points"),
+        )
+    )
+
+
 def journey_steps(calls: DataFrame, cleaned: DataFrame) -> DataFrame:
     """How often persons moved from one campaign to the next, or converted, or began there.
 
     A journey is a person's answered calls before their first application, in time order, and it
     converts if there is such an application. The columns are those of ``removal_probabilities``.
     """
-    first_applications = (
-        _with_person(cleaned).groupBy("person_no").agg(F.min("event_ts").alias("applied_at"))
-    )
+    applied_at = F.min("event_ts").alias("applied_at")
+    applicants = _with_person(cleaned).groupBy("person_no").agg(applied_at)
+    first_applications = Lookup(materialize(applicants, "applicants"), ["person_no"])
     answered = answered_calls(calls.dropna(subset="campaign_type"), "call_id", "campaign_type")
-    answered = answered.withColumn("period", period_number("call_ts", 10 * MINUTE))
-    touches = spread_join(answered, first_applications, ["person_no"], "period").where(
+    touches = first_applications.join(answered).where(
         F.isnull("applied_at") | (F.col("call_ts") < F.col("applied_at"))
     )
+    block = period_number("call_ts", 10 * MINUTE)
     journeys = with_neighbours(
-        touches, ["person_no"], ["call_ts", "call_id"], F.col("period"), ["campaign_type"]
+        touches, ["person_no"], ["call_ts", "call_id"], block, ["campaign_type"]
     )
     return journeys.groupBy(
         F.col("campaign_type").alias("state"), F.col("after.campaign_type").alias("next_state")

@@ -108,7 +108,7 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
         .select("application_id", "first_holder")
     )
     first_holders = Lookup(materialize(shared, "shared-applications"), ["application_id"])
-    links = first_holders.join(held, salt_by=["customer_id"], how="inner")
+    links = first_holders.join(held, "inner")
     linked = connected_components(links.select("customer_id", "first_holder"))
     groups = with_group_total(linked, ["component"], "members", F.sum, F.lit(1), ["node"])
     customers = holdings.select("customer_id").dropna().distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
 from loanflow.plans.customers import activity, campaigns, identity
-from loanflow.sources.tables import read_table
+from loanflow.sources.tables import read_log, read_table
 from loanflow.sources.workspace import new_folder
 
 
@@ -25,6 +25,12 @@ def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.application_velocity(read_cleaned(spark, data_dir, *columns))
 
 
+def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between risk bands from one application to their next."""
+    cleaned = read_cleaned(spark, data_dir, "customer_id", "event_ts", "credit_score")
+    return activity.band_migration(cleaned)
+
+
 def customer_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new customers apply again in the weeks that follow."""
     return activity.return_cohorts(read_cleaned(spark, data_dir, "customer_id", "event_ts"))
@@ -41,7 +47,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per person across applications, messages and calls."""
     return identity.customer_profiles(
         read_cleaned(spark, data_dir, "customer_id", "approved_amount", "credit_score", "event_ts"),
-        read_table(spark, data_dir, "loan_messages"),
+        read_log(spark, data_dir),
         read_table(spark, data_dir, "campaign_calls"),
     )
 
@@ -49,7 +55,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_source_application_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message application's counterpart in the CSV feed, which uses other ids."""
     columns = ("application_id", "customer_id", "requested_amount", "term_months", "event_ts")
-    log = read_table(spark, data_dir, "loan_messages")
+    log = read_log(spark, data_dir)
     return identity.match_applications(log, read_cleaned(spark, data_dir, *columns))
 
 
@@ -72,6 +78,12 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.funnel(read_table(spark, data_dir, "campaign_calls"), cleaned)
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more people apply within a week when a campaign's first call is answered."""
+    cleaned = read_cleaned(spark, data_dir, "customer_id", "event_ts")
+    return campaigns.uplift(read_table(spark, data_dir, "campaign_calls"), cleaned)
+
+
 def campaign_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much conversion would fall without each campaign."""
     calls = read_table(spark, data_dir, "campaign_calls")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.plans.deliveries import audits, delays, reading
 from loanflow.sources.files import write_parquet
-from loanflow.sources.tables import read_table
+from loanflow.sources.tables import read_log, read_table
 from loanflow.sources.workspace import new_folder
 
 
@@ -27,11 +27,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages, corrections and call lines arrive, per feed and day."""
-    measures = {
-        "loan_messages": delays.message_delays,
-        "application_updates": delays.update_delays,
-        "call_imports": delays.call_delays,
+    updates = read_table(spark, data_dir, "application_updates")
+    feeds = {
+        "loan_messages": delays.message_delays(read_log(spark, data_dir)),
+        "application_updates": delays.update_delays(updates),
+        "call_imports": delays.call_delays(read_table(spark, data_dir, "call_imports")),
     }
-    return delays.delay_profile(
-        {name: measure(read_table(spark, data_dir, name)) for name, measure in measures.items()}
-    )
+    return delays.delay_profile(feeds)

@@ -9,7 +9,7 @@ from loanflow.plans.messages import analytics, audits, history, jobs, reviews
 from loanflow.plans.messages.flatten import flatten_lossless, flatten_messages
 from loanflow.schemas import LOG_POSITION
 from loanflow.sources.files import overwrite_parquet, overwrite_report
-from loanflow.sources.tables import read_table, table_path
+from loanflow.sources.tables import message_topic, read_log, read_table
 from loanflow.sources.topics import FolderTopic
 from loanflow.sources.workspace import new_folder
 
@@ -22,14 +22,13 @@ def message_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole topic as a flat table with one row per document."""
-    topic = FolderTopic(table_path(data_dir, "loan_messages"))
-    return jobs.run_flatten(spark, topic, new_folder(spark, "flat"))
+    return jobs.run_flatten(spark, message_topic(data_dir), new_folder(spark, "flat"))
 
 
 def message_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flat table, then its quality report and its mart, which is returned."""
     folder = new_folder(spark, "message_analytics")
-    jobs.run_flatten(spark, FolderTopic(table_path(data_dir, "loan_messages")), f"{folder}/flat")
+    jobs.run_flatten(spark, message_topic(data_dir), f"{folder}/flat")
     return jobs.run_analytics(spark, f"{folder}/flat", f"{folder}/mart", f"{folder}/quality_report")
 
 
@@ -42,59 +41,64 @@ def message_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flat table's row count and four exact distinct counts as a CSV report."""
-    flat = flatten_messages(read_table(spark, data_dir, "loan_messages"), analytics.REPORT_INPUTS)
+    flat = flatten_messages(read_log(spark, data_dir), analytics.REPORT_INPUTS)
     return overwrite_report(analytics.quality_report(flat), new_folder(spark, "quality_report"))
 
 
 def approx_message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message quality report with estimated distinct counts, for very large topics."""
-    flat = flatten_messages(read_table(spark, data_dir, "loan_messages"), analytics.REPORT_INPUTS)
+    flat = flatten_messages(read_log(spark, data_dir), analytics.REPORT_INPUTS)
     return analytics.estimated_quality_report(flat)
 
 
 def message_flatten_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows with their place in the log, losing no message."""
-    return flatten_lossless(read_table(spark, data_dir, "loan_messages"))
+    return flatten_lossless(read_log(spark, data_dir))
 
 
 def message_mart_per_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message mart with each application counted once, by its last message."""
-    log = read_table(spark, data_dir, "loan_messages")
+    log = read_log(spark, data_dir)
     return analytics.message_mart(history.latest_messages(log, *analytics.MART_INPUTS))
 
 
 def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each application's decisions with the periods in which they held."""
-    periods = history.decision_history(read_table(spark, data_dir, "loan_messages"))
+    periods = history.decision_history(read_log(spark, data_dir))
     return overwrite_parquet(periods, new_folder(spark, "decision_history"))
 
 
 def review_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each region's manual reviews that is decided after so many hours."""
-    waits = reviews.review_waits(read_table(spark, data_dir, "loan_messages"))
+    waits = reviews.review_waits(read_log(spark, data_dir))
     return reviews.resolution_curve(waits)
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many manual reviews are waiting in each region, hour by hour, for planning staff."""
+    return reviews.backlog(reviews.review_waits(read_log(spark, data_dir)))
+
+
 def document_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verification state of each document type, by decision."""
-    return history.document_states(read_table(spark, data_dir, "loan_messages"))
+    return history.document_states(read_log(spark, data_dir))
 
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that flattening drops or damages, and list them with the reason."""
-    faulty = audits.dead_letters(read_table(spark, data_dir, "loan_messages"))
+    faulty = audits.dead_letters(read_log(spark, data_dir))
     stored = overwrite_parquet(faulty, new_folder(spark, "dead_letters"))
     return stored.select(*LOG_POSITION, "reason", "application_id", "value_bytes")
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type in the topic, to reveal schema drift."""
-    return audits.field_census(read_table(spark, data_dir, "loan_messages"))
+    return audits.field_census(read_log(spark, data_dir))
 
 
 def message_risk_band_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated risk levels against the bands that the scores imply."""
-    return audits.risk_band_matrix(read_table(spark, data_dir, "loan_messages"))
+    return audits.risk_band_matrix(read_log(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""How long manual reviews take, counting those that are still open."""
+"""How long manual reviews take, and how many of them are waiting."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import APPROVED, MANUAL_REVIEW, REJECTED
-from loanflow.functions.times import HOUR, MICROS_PER_SECOND
+from loanflow.functions.times import HOUR, MICROS_PER_SECOND, period_number
 from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.plans.messages.codec import identified_messages
 from loanflow.schemas import LOG_ORDER
@@ -14,7 +14,7 @@ _KEY = ["application_id"]
 
 
 def review_waits(log: DataFrame) -> DataFrame:
-    """Each application's first manual review: its region, ``is_decided`` and ``waited_hours``.
+    """Each application's first manual review: its region, when it opened and ended, and the wait.
 
     The wait is in completed hours, up to the first approval or rejection later in the log, or
     else up to the last message of the topic.
@@ -31,7 +31,7 @@ def review_waits(log: DataFrame) -> DataFrame:
     decisions = messages.where(status.isin(APPROVED, REJECTED)).select(*_KEY, "place")
     decided = (
         Lookup(reviews.drop("region_code"), _KEY)
-        .join(decisions, salt_by=["place"], how="inner")
+        .join(decisions, "inner")
         .where(F.col("place") > F.col("opened"))
         .groupBy(*_KEY)
         .agg(F.min("place.broker_ts").alias("decided_at"))
@@ -41,7 +41,8 @@ def review_waits(log: DataFrame) -> DataFrame:
     return reviews.join(decided, _KEY, "left").select(
         *_KEY,
         "region_code",
-        F.isnotnull("decided_at").alias("is_decided"),
+        F.col("opened.broker_ts").alias("opened_at"),
+        "decided_at",
         F.floor(waited / (HOUR * MICROS_PER_SECOND)).alias("waited_hours"),
     )
 
@@ -58,7 +59,7 @@ def resolution_curve(waits: DataFrame) -> DataFrame:
     still_open = F.product(1 - decided / waiting).over(by_hour)
     return (
         waits.groupBy("region_code", "waited_hours")
-        .agg(F.count("*").alias("ending"), F.count_if("is_decided").alias("decided_count"))
+        .agg(F.count("*").alias("ending"), F.count("decided_at").alias("decided_count"))
         .withColumn("waiting_count", F.sum("ending").over(longest_first))
         .where(decided > 0)
         .select(
@@ -69,3 +70,24 @@ def resolution_curve(waits: DataFrame) -> DataFrame:
             (100 * (1 - still_open)).alias("decided_percent"),
         )
     )
+
+
+def backlog(waits: DataFrame) -> DataFrame:
+    """Per region and UTC hour with a change: the reviews opened, decided, and open at its end.
+
+    A review counts +1 when it opens and -1 when it is decided, so a long wait adds no work.
+    """
+    hour_start = F.timestamp_seconds(period_number("instant", HOUR) * HOUR).alias("hour_start")
+    ends = F.posexplode(F.array("opened_at", "decided_at")).alias("is_decision", "instant")
+    by_hour = Window.partitionBy("region_code").orderBy("hour_start")
+    growth = F.col("opened_count") - F.col("decided_count")
+    return (
+        waits.select("region_code", ends)
+        .dropna(subset="instant")
+        .groupBy("region_code", hour_start)
+        .agg(
+            F.sum(1 - F.col("is_decision")).alias("opened_count"),
+            F.sum("is_decision").alias("decided_count"),
+        )
+        .withColumn("open_count", F.sum(growth).over(by_hour))
+    )

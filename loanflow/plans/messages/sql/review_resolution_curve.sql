@@ -1,20 +1,9 @@
 WITH messages AS ({{messages}}),
-reviews AS (
-    FROM messages
-    WHERE application_id IS NOT NULL AND decision_status = 'manual_review'
-    QUALIFY log_no = min(log_no) OVER (PARTITION BY application_id)
-),
 waits AS (
     SELECT region_code, decided_at IS NOT NULL AS is_decided,
            (epoch_us(coalesce(decided_at, (SELECT max(broker_ts) FROM messages)))
-            - epoch_us(broker_ts)) // 3600000000 AS waited_hours
-    FROM (
-        SELECT r.region_code, r.broker_ts,
-               (SELECT min(d.broker_ts) FROM messages d
-                WHERE d.application_id = r.application_id
-                  AND d.decision_status IN ('approved', 'rejected')
-                  AND d.log_no > r.log_no) AS decided_at
-        FROM reviews r)
+            - epoch_us(opened_at)) // 3600000000 AS waited_hours
+    FROM ({{first_reviews}})
 ),
 hours AS (
     SELECT region_code, waited_hours,

@@ -44,7 +44,7 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     surprises = Lookup(materialize(_surprises(rows), "surprises"), ["cell"])
     reasons = []
     for aspect in _PEERS:
-        rows = surprises.join(rows.withColumn("cell", _cell(aspect)), salt_by=_IDENTITY)
+        rows = surprises.join(rows.withColumn("cell", _cell(aspect)))
         rows = rows.withColumnRenamed("surprise", f"{aspect}_surprise")
         bits = F.zeroifnull(f"{aspect}_surprise")
         reasons.append(F.struct(bits.alias("bits"), F.lit(aspect).alias("aspect")))
@@ -54,9 +54,7 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     scored = rows.select(*_IDENTITY, total.alias("anomaly_score"), main_reason.alias("main_reason"))
     scored = materialize(scored, "anomaly-scores")
     ranks = Lookup(materialize(_ranks(scored), "anomaly-ranks"), ["anomaly_score"])
-    return ranks.join(scored, salt_by=_IDENTITY).select(
-        *_IDENTITY, "anomaly_score", "anomaly_rank", "main_reason"
-    )
+    return ranks.join(scored).select(*_IDENTITY, "anomaly_score", "anomaly_rank", "main_reason")
 
 
 def _cell(aspect: str) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.sources.files import file_stream
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# By default the file source ignores files that are a week older than the newest one it has seen.
-_NEVER_TOO_LATE = "36500d"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,9 +17,7 @@ def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The folder's files as they arrive, however late, each file name once."""
-    reader = spark.readStream.options(fileNameOnly=True, maxFileAge=_NEVER_TOO_LATE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("fileNameOnly", True)
     return _as_deliveries(reader.load(folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from loanflow.errors import MissingColumnsError
@@ -16,6 +17,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# By default the file source ignores files that are a week older than the newest one it has seen.
+_NEVER_TOO_LATE = "36500d"
 
 
 def _select_required(table: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
@@ -50,17 +53,20 @@ def read_csv(
     return _select_required(table, columns, path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, oldest first, however late it is put in place."""
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_LATE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or growing folder as a stream that reads each file once, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A Parquet file or growing folder as a stream."""
     if filesystem.is_file(spark, path):
         # The file source takes only folders and patterns; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

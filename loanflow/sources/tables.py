@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow import schemas
 from loanflow.sources.files import stream_parquet
+from loanflow.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
     "loan_applications": schemas.RAW_APPLICATION,
@@ -31,3 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: all the files it has now, then those that are added."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def message_topic(data_dir: str) -> FolderTopic:
+    """The data folder's table of messages, standing in for the topic."""
+    return FolderTopic(table_path(data_dir, "loan_messages"))
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of a data folder, for jobs that parse them."""
+    return message_topic(data_dir).on_all_cores(read_table(spark, data_dir, "loan_messages"))

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.schemas import MESSAGE_LOG
+from loanflow.schemas import LOG_POSITION, MESSAGE_LOG
 from loanflow.sources import filesystem
 from loanflow.sources.files import read_parquet, stream_parquet
 
@@ -68,19 +68,23 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = self._options(
-            subscribe=self.name, startingOffsets="earliest", endingOffsets="latest"
-        )
+        options = self._read_options(spark, endingOffsets="latest")
         return _as_log(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return _as_log(spark.readStream.load(format="kafka", **options))
+        return _as_log(spark.readStream.load(format="kafka", **self._read_options(spark)))
 
     def publish(self, messages: DataFrame) -> None:
         options = self._options(topic=self.name)
         messages.select("value").write.save(format="kafka", mode="append", **options)
 
+    def _read_options(self, spark: SparkSession, **own: str) -> dict[str, str]:
+        # Otherwise each of the topic's few partitions would be read and parsed by a single task.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return self._options(
+            subscribe=self.name, startingOffsets="earliest", minPartitions=tasks, **own
+        )
+
     def _options(self, **own: str) -> dict[str, str]:
         login = self.login.options() if self.login else {}
         return {"kafka.bootstrap.servers": self.servers, **own, **login, **self.options}
@@ -98,10 +102,11 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, self.path, MESSAGE_LOG.names)
+        return self.on_all_cores(self._stored(spark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_LOG, self.files_per_batch)
+        log = stream_parquet(spark, self.path, MESSAGE_LOG, self.files_per_batch)
+        return self.on_all_cores(log) if filesystem.is_file(spark, self.path) else log
 
     def publish(self, messages: DataFrame) -> None:
         """Each task acts as one partition and numbers its messages beyond all stored offsets."""
@@ -113,7 +118,17 @@ class FolderTopic:
             F.col("value").cast("binary"),
         ).write.mode("append").parquet(self.path)
 
+    def on_all_cores(self, log: DataFrame) -> DataFrame:
+        """Deal out a topic too small to be split, as parsing costs far more than moving it."""
+        spark = log.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        splits = spark.read.schema(MESSAGE_LOG).parquet(self.path).rdd.getNumPartitions()
+        return log.repartition(cores, *LOG_POSITION) if 2 * splits < cores else log
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, self.path, MESSAGE_LOG.names)
+
     def _next_offset(self, spark: SparkSession) -> int:
         if not filesystem.exists(spark, self.path):
             return 0
-        return self.read(spark).agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
+        return self._stored(spark).agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]

@@ -7,7 +7,7 @@ Each table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +18,8 @@ from loanflow.operators.keyed import first_per_key, join_null_safe
 from loanflow.sources import filesystem
 from loanflow.sources.files import no_rows, overwrite_parquet, write_parquet
 
+Check = Callable[[DataFrame], None]
+
 _COMPLETE = "_COMPLETE-"
 
 
@@ -52,10 +54,15 @@ class VersionedFolder:
         slot = slots.get(version) or (unused[0] if unused else slots[min(slots)])
         return f"{self.root}/{slot}"
 
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a version, replacing an earlier attempt at it, and return it as stored."""
+    def write(self, rows: DataFrame, version: int, verify: Check | None = None) -> DataFrame:
+        """Store a version, replacing an earlier attempt at it, and return it as stored.
+
+        ``verify`` sees the stored rows first. If it raises, the version never becomes visible.
+        """
         folder = self.folder_for(version)
         stored = overwrite_parquet(rows, folder)
+        if verify:
+            verify(stored)
         self.mark_complete(folder, version)
         return stored
 
@@ -99,9 +106,9 @@ class KeyedTable:
         """Whether anything was ever stored in the table."""
         return self._next_version() > 0
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows, one per key, the whole table and return them as stored."""
-        return self._snapshots.write(rows, self._next_version())
+    def replace(self, rows: DataFrame, verify: Check | None = None) -> DataFrame:
+        """Make the rows, one per key, the whole table, unless ``verify`` raises on them."""
+        return self._snapshots.write(rows, self._next_version(), verify)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace the rows, one per key, and return them as stored.

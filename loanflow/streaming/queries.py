@@ -6,7 +6,7 @@ returns the table that it keeps.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.sources.tables import stream_table
+from loanflow.sources.tables import message_topic, stream_table
 from loanflow.sources.workspace import new_folder
 from loanflow.streaming.calls import CallDashboard, TagLastCall
 from loanflow.streaming.deliveries import IngestDeliveries
@@ -17,56 +17,56 @@ from loanflow.streaming.resends import DropResends
 from loanflow.streaming.reviews import ReviewTimeouts
 
 
-def _run(job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    streams = (stream_table(spark, data_dir, name) for name in tables)
+def _run(job: type[StreamJob], spark: SparkSession, *streams: DataFrame) -> DataFrame:
     return job(spark, new_folder(spark, job.__name__)).run(*streams)
 
 
 def stream_message_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten messages as they arrive, instead of replaying the whole topic."""
-    return _run(FlattenMessages, spark, data_dir, "loan_messages")
+    return _run(FlattenMessages, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_message_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the region, risk and decision mart current as messages arrive."""
-    return _run(MessageMart, spark, data_dir, "loan_messages")
+    return _run(MessageMart, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_current_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a keyed table with the current state of every application."""
-    return _run(CurrentDecisions, spark, data_dir, "loan_messages")
+    return _run(CurrentDecisions, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that are not resends, and list them without their bytes."""
-    return _run(DropResends, spark, data_dir, "loan_messages").drop("value")
+    return _run(DropResends, spark, message_topic(data_dir).stream(spark)).drop("value")
 
 
 def stream_hourly_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count submissions per region and hour, setting late messages aside."""
-    return _run(HourlySubmissions, spark, data_dir, "loan_messages")
+    return _run(HourlySubmissions, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch, in sliding windows, how many messages flattening would drop."""
-    return _run(TopicHealth, spark, data_dir, "loan_messages")
+    return _run(TopicHealth, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_review_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on manual reviews that get no decision within 48 hours."""
-    return _run(ReviewTimeouts, spark, data_dir, "loan_messages")
+    return _run(ReviewTimeouts, spark, message_topic(data_dir).stream(spark))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered files into the cleaned layer, each exactly once."""
-    return _run(IngestDeliveries, spark, data_dir, "application_files")
+    return _run(IngestDeliveries, spark, stream_table(spark, data_dir, "application_files"))
 
 
 def stream_call_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five call charts current from a stream of import lines."""
-    return _run(CallDashboard, spark, data_dir, "call_imports")
+    return _run(CallDashboard, spark, stream_table(spark, data_dir, "call_imports"))
 
 
 def stream_message_last_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each message with the answered call that preceded it."""
-    return _run(TagLastCall, spark, data_dir, "loan_messages", "campaign_calls")
+    calls = stream_table(spark, data_dir, "campaign_calls")
+    return _run(TagLastCall, spark, message_topic(data_dir).stream(spark), calls)

@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count, pairwise
@@ -21,6 +22,8 @@ from loanflow.sql import sql_for
 START = datetime(2026, 5, 1, tzinfo=timezone.utc)
 # Queries on small tables end before the JVM's optimizing compiler would pay off.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# One query on small tables keeps barely more than one core busy.
+QUERIES_AT_ONCE = 5
 
 
 def at(seconds=0, **more):
@@ -182,6 +185,19 @@ def assert_matches_sql(result, query, data_dir):
     assert_same_rows(rows(result), expected)
 
 
+@contextmanager
+def side_by_side(request, check):
+    """Start ``check(**parameters)`` for every selected test that uses the requesting fixture.
+
+    Gives a function that waits for one test's check and raises what that raised.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        started = {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+        yield lambda test: started[test.nodeid].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark, changes):
     """Session settings that hold only inside the block."""

@@ -6,13 +6,15 @@ which writes an event log and in which nothing is small enough to broadcast.
 
 import json
 import sys
-import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from loanflow.catalog import all_queries
 from loanflow.operators import keyed
 from loanflow.session import build_session
-from tests.support import SHORT_RUN_JVM
+from tests.support import QUERIES_AT_ONCE, SHORT_RUN_JVM
+
+_QUERY_PROPERTY = "loanflow.query"
 
 
 def task_loads(data_dir, work_dir, names):
@@ -33,18 +35,23 @@ def task_loads(data_dir, work_dir, names):
     }
     # Fewer salt buckets than the hot key has rows, as on any real table.
     keyed.MAX_BROADCAST_BYTES, keyed.SALT_BUCKETS = -1, 64
-    started = {}
     with build_session("loanflow task loads", "local[*]", settings) as spark:
-        for name in names:
-            started[name] = time.time() * 1000
-            all_queries()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
 
-    loads = dict.fromkeys(names, 0)
+        def run(name):
+            spark.sparkContext.setLocalProperty(_QUERY_PROPERTY, name)
+            result = all_queries()[name](spark.newSession(), data_dir)
+            result.write.format("noop").mode("overwrite").save()
+
+        with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+            list(pool.map(run, names))
+
+    loads, query_of_stage = dict.fromkeys(names, 0), {}
     (log,) = events.glob("local-*")
     for event in map(json.loads, log.read_text("utf-8").splitlines()):
-        if event["Event"] == "SparkListenerTaskEnd":
-            launched = event["Task Info"]["Launch Time"]
-            name = [name for name in names if started[name] <= launched][-1]
+        if event["Event"] == "SparkListenerStageSubmitted":
+            query_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"][_QUERY_PROPERTY]
+        elif event["Event"] == "SparkListenerTaskEnd":
+            name = query_of_stage[event["Stage ID"]]
             rows_read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             loads[name] = max(loads[name], rows_read)
     return loads

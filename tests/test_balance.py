@@ -34,6 +34,8 @@ QUERIES = (
     "call_copy_reconciliation",
     "call_to_application_attribution",
     "campaign_funnel",
+    "campaign_removal_effects",
+    "campaign_uplift",
     "decision_history",
     "duplicate_application_ids",
     "overdue_follow_ups",

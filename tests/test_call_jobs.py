@@ -44,11 +44,13 @@ def test_a_load_sets_invalid_lines_aside_and_can_be_repeated(spark, paths):
         assert rejects == [(3, "4294967296", "invalid_duration"), (4, "60", "missing_call_id")]
 
 
-def test_a_load_that_loses_a_call_fails(spark, paths, monkeypatch):
+def test_a_load_that_loses_a_call_fails_and_leaves_the_table_as_it_was(spark, paths, monkeypatch):
+    call_table.run_load(lines(spark, call_line(1, "earlier")), *paths)
     newest_calls = call_table.newest_calls
     monkeypatch.setattr(call_table, "newest_calls", lambda imports: newest_calls(imports).limit(1))
     with pytest.raises(ReconciliationError, match="2 input lines"):
         call_table.run_load(lines(spark, call_line(1, "a"), call_line(2, "b")), *paths)
+    assert rows(call_table.read_calls(spark, paths[0]), "call_id") == [("earlier",)]
 
 
 def test_later_csv_lines_and_files_win_however_the_files_are_split(spark, tmp_path, paths):

@@ -8,12 +8,24 @@ import pytest
 
 import loanflow
 from loanflow import cli
+from loanflow.cli.arguments import PASSWORD_VARIABLE
 from loanflow.errors import ConfigurationError
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
+from loanflow.plans.messages import jobs
 from loanflow.sources.topics import KafkaTopic, ScramLogin
 from loanflow.streaming.calls import TagLastCall
-from tests.support import application, call, call_line, rows, update, write_csv, write_table
+from tests.support import (
+    application,
+    body,
+    call,
+    call_line,
+    message,
+    rows,
+    update,
+    write_csv,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -42,7 +54,9 @@ def test_the_application_commands(spark, tmp_path, run, stored):
     run("applications-merge --updates @updates --layer @layer --rejects @rejects")
     run("region-mart-refresh --cleaned @out/cleaned --updates @updates --output @history")
     run("stream-deliveries --input @feed --output @ingest")
+    run("customers-sketch --cleaned @out/cleaned --output @sketches")
 
+    assert stored("sketches", "region_code", "applications_count") == [("north", 2)]
     for folder in ("good", "ingest/cleaned"):
         assert stored(folder, "application_id") == [("a",), ("b",)]
     layer = DailyLayer(spark, str(tmp_path / "layer"))
@@ -82,6 +96,25 @@ def test_the_call_commands(tmp_path, run, stored):
     assert (stored("charts/total"), stored("live/charts/total")) == ([(3,)], [(2,)])
 
 
+def test_the_audit_commands(tmp_path, run, stored):
+    write_csv(tmp_path / "feed" / "1.csv", [application("a"), application("b", credit_score="9")])
+    write_table(tmp_path / "topic", "loan_messages", [message(0, body()), message(1, b"{")])
+    write_table(tmp_path / "calls", "campaign_calls", [call("a"), call("b")])
+    write_table(tmp_path / "copy", "calls_export", [call("b"), call("c")])
+
+    run("applications-quarantine --input @feed --output @quarantine")
+    run("deliveries-audit --input @feed --output @files")
+    run("messages-dead-letters --topic-folder @topic --output @dead")
+    run("messages-history --topic-folder @topic --output @history")
+    run("calls-reconcile --source @calls --copy @copy --output @changes")
+
+    assert stored("quarantine", "application_id") == [("b",)]
+    assert stored("files", "file_name", "data_lines") == [("1.csv", 2)]
+    assert stored("dead", "value", "reason") == [(b"{", "unreadable")]
+    assert stored("history", "application_id", "decision_status") == [("loan_1", "approved")]
+    assert stored("changes", "call_id", "action") == [("a", "insert"), ("c", "delete")]
+
+
 def test_a_named_query_is_written(run, stored, odd_dir):
     run(f"query calls_total --data {odd_dir} --output @result")
     assert stored("result") == [(500,)]
@@ -94,12 +127,12 @@ def test_no_command_overwrites_its_other_paths(run):
 
 def test_the_kafka_password_comes_from_the_environment(run, monkeypatch):
     topics = []
-    monkeypatch.setattr(cli.messages, "run_flatten", lambda _, topic, __: topics.append(topic))
+    monkeypatch.setattr(jobs, "run_flatten", lambda _, topic, __: topics.append(topic))
     line = "messages-flatten --topic loans --servers broker.invalid:1 --username me --output @flat"
-    monkeypatch.delenv(cli.PASSWORD_VARIABLE, raising=False)
-    with pytest.raises(ConfigurationError, match=cli.PASSWORD_VARIABLE):
+    monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
+    with pytest.raises(ConfigurationError, match=PASSWORD_VARIABLE):
         run(line)
-    monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up")
+    monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     run(f"{line} --kafka-option minPartitions 8")
     login = ScramLogin("me", "made-up")
     assert topics == [KafkaTopic("broker.invalid:1", "loans", login, {"minPartitions": "8"})]

@@ -145,7 +145,7 @@ def test_csv_text_is_cut_at_line_ends_and_unquoted_commas(spark):
 def test_a_json_shape_keeps_names_and_types_but_no_values(spark):
     text = json.dumps({'a"1': [-1.5e-7, '"k": 5', None], "b": {"c2": True, "d": "\\" * 50_000}})
     shape = evaluate(spark, json_shape, [text])[text]
-    assert json.loads(shape) == {'a"1': [0, "", None], "b": {"c2": True, "d": ""}}
+    assert json.loads(shape) == {'a"1': [0, "0", None], "b": {"c2": True, "d": "0"}}
     assert evaluate(spark, json_nodes, [shape])[shape] == [
         ['a"1', "array"],
         ['a"1[]', "null"],

@@ -14,7 +14,7 @@ from loanflow.operators.comparison import have_same_keys, reconcile_keys
 from loanflow.operators.components import connected_components
 from loanflow.operators.markov import removal_probabilities
 from loanflow.operators.ordered import find_runs, with_neighbours, with_running_totals
-from tests.support import assert_same_rows, conversion_chance, frame, rows
+from tests.support import assert_same_rows, conversion_chance, frame, rows, settings
 
 BLOCK_SIZES = (1, 3, 10, 1000)
 
@@ -160,12 +160,27 @@ def test_lookup_broadcasts_only_a_table_that_fits(spark, monkeypatch, limit, is_
     table = frame(spark, key=list(names), name=list(names.values()))
     numbered = frame(spark, key=keys, number=range(52))
 
-    result = keyed.Lookup(table, ["key"]).join(numbered, salt_by=["number"])
+    result = keyed.Lookup(table, ["key"]).join(numbered)
 
     assert Counter(rows(result)) == Counter((key, n, names.get(key)) for n, key in enumerate(keys))
     assert ("broadcast" in result._jdf.queryExecution().analyzed().toString()) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_skew_join_equals_a_plain_join_and_splits_exact_copies(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 > 0, F.col("id"))
+    copies = spark.range(0, 9000, numPartitions=30).select(key.alias("key"))
+    table = spark.range(1, 3000, 2).select(F.col("id").cast("int").alias("key"), "id")
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, no_shortcuts):
+        joined = keyed.skew_join(copies, table, ["key"], how)
+        assert rows(joined) == rows(copies.join(table, "key", how))
+        assert max(Counter(rows(joined, F.spark_partition_id())).values()) < 3000
+
+
 def test_group_totals_reach_every_row_of_the_group(spark):
     keys = ["hot"] * 50 + [None, None, "single"]
     values = frame(spark, key=keys, number=range(53))

@@ -15,7 +15,8 @@ from loanflow.plans.messages.audits import offset_audit
 from loanflow.plans.messages.codec import encode_outbox
 from loanflow.plans.messages.flatten import flatten_messages
 from loanflow.plans.messages.history import decision_history
-from loanflow.sources.tables import read_table
+from loanflow.sources.tables import read_log, read_table
+from tests.support import settings
 
 
 @pytest.fixture
@@ -46,6 +47,13 @@ def test_row_by_row_steps_need_no_shuffle_and_no_python(spark, sample_dir, plan_
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_a_topic_too_small_to_split_is_dealt_out(spark, sample_dir, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    assert 2 * read_log(spark, sample_dir).rdd.getNumPartitions() >= cores
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert "Exchange" not in plan_of(read_log(spark, sample_dir))
+
+
 def test_only_large_files_are_shuffled_before_they_are_parsed(spark, sample_dir, plan_of):
     accepted = accepted_rows(read_table(spark, sample_dir, "application_files"))
     assert count_nodes(plan_of(accepted), "Exchange") == 1 and "Python" not in plan_of(accepted)

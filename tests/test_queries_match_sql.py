@@ -5,15 +5,25 @@ import pytest
 from loanflow.catalog import all_queries
 from loanflow.operators import keyed
 from loanflow.sql import sql_for
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 _EXACT = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
+@pytest.fixture(scope="module")
+def await_comparison(request, spark, sample_dir, odd_dir, empty_dir):
+    def compare(name, tables):
+        data_dir = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}[tables]
+        assert_matches_sql(_EXACT[name](spark.newSession(), data_dir), _EXACT[name], data_dir)
+
+    with side_by_side(request, compare) as wait_for:
+        yield wait_for
+
+
 @pytest.mark.parametrize("name", _EXACT)
-def test_query_equals_its_sql(spark, name, any_dir):
-    query = _EXACT[name]
-    assert_matches_sql(query(spark, any_dir), query, any_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_equals_its_sql(request, await_comparison, name, tables):
+    await_comparison(request.node)
 
 
 @pytest.mark.parametrize(
