@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import SparkSession
 
 from loanflow.cli import applications, calls, messages, reports, streams
+from loanflow.cli.arguments import Command
 from loanflow.errors import LoanflowError
 from loanflow.session import build_session
 from loanflow.sources.filesystem import require_apart
@@ -15,17 +16,22 @@ from loanflow.sources.filesystem import require_apart
 _LOG = logging.getLogger("loanflow")
 
 
+def all_commands() -> list[Command]:
+    """The commands of every subject."""
+    subjects = (applications, messages, calls, streams, reports)
+    return [command for subject in subjects for command in subject.COMMANDS]
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """Read a command line; exits with a usage message if it is wrong."""
     parser = ArgumentParser(prog="loanflow", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for subject in (applications, messages, calls, streams, reports):
-        for name, handler, options in subject.COMMANDS:
-            command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-            command.set_defaults(handler=handler, reads=[], writes=[])
-            for add_to in options:
-                add_to(command)
+    for name, handler, options in all_commands():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler, reads=[], writes=[])
+        for add_to in options:
+            add_to(command)
     return parser.parse_args(argv)
 
 

@@ -79,10 +79,10 @@ def topic_options(parser: ArgumentParser) -> None:
     )
 
 
-def chosen_topic(args: Namespace) -> Topic:
+def chosen_topic(args: Namespace, files_per_batch: int | None = None) -> Topic:
     """The topic that the ``topic_options`` name."""
     if args.topic_folder:
-        return FolderTopic(args.topic_folder)
+        return FolderTopic(args.topic_folder, files_per_batch)
     if not args.servers:
         raise ConfigurationError("--topic needs --servers")
     if args.username and PASSWORD_VARIABLE not in os.environ:

@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanflow import schemas
 from loanflow.cli.arguments import (
@@ -37,6 +37,7 @@ _TOPIC_STREAMS = {
 _STREAM = (
     output_path("--output", "the job's folder for tables, state and checkpoints"),
     option("--interval", "keep running, with a batch this often, such as '1 minute'"),
+    option("--files-per-batch", "work off a folder's backlog in batches this large", type=int),
     option(
         "--max-disorder",
         "seconds by which input may be out of time order",
@@ -46,6 +47,10 @@ _STREAM = (
 )
 
 
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    return chosen_topic(args, args.files_per_batch).stream(spark)
+
+
 def _stream_job(job: type[StreamJob], spark: SparkSession, args: Namespace) -> StreamJob:
     return job(spark, args.output, args.interval, args.max_disorder)
 
@@ -58,7 +63,7 @@ def _stream_job(job: type[StreamJob], spark: SparkSession, args: Namespace) -> S
 )
 def _stream_messages(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the message tables current from the topic."""
-    _stream_job(_TOPIC_STREAMS[args.job], spark, args).run(chosen_topic(args).stream(spark))
+    _stream_job(_TOPIC_STREAMS[args.job], spark, args).run(_log(spark, args))
 
 
 @COMMANDS.add(
@@ -66,8 +71,8 @@ def _stream_messages(spark: SparkSession, args: Namespace) -> None:
 )
 def _stream_last_call(spark: SparkSession, args: Namespace) -> None:
     """Tag arriving messages with the answered call that preceded them."""
-    call_stream = stream_parquet(spark, args.calls, schemas.CALL)
-    _stream_job(TagLastCall, spark, args).run(chosen_topic(args).stream(spark), call_stream)
+    call_stream = stream_parquet(spark, args.calls, schemas.CALL, args.files_per_batch)
+    _stream_job(TagLastCall, spark, args).run(_log(spark, args), call_stream)
 
 
 @COMMANDS.add(
@@ -75,11 +80,12 @@ def _stream_last_call(spark: SparkSession, args: Namespace) -> None:
 )
 def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Load arriving application files into the cleaned layer, each once."""
-    _stream_job(IngestDeliveries, spark, args).run(stream_deliveries(spark, args.input))
+    files = stream_deliveries(spark, args.input, args.files_per_batch)
+    _stream_job(IngestDeliveries, spark, args).run(files)
 
 
 @COMMANDS.add("stream-dashboard", input_path("--input", "Parquet folder of import lines"), *_STREAM)
 def _stream_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the five dashboard charts current from arriving call lines."""
-    lines = stream_parquet(spark, args.input, schemas.CALL_IMPORT)
+    lines = stream_parquet(spark, args.input, schemas.CALL_IMPORT, args.files_per_batch)
     _stream_job(CallDashboard, spark, args).run(lines)

@@ -28,7 +28,8 @@ def asof_join(
 
     Rows and events are never paired up. Both shrink to one point per key and second and are swept
     in time order, in periods of a day or the reach if that is longer. However hot a key is, a
-    task therefore sorts at most two points per second of a period and its margins.
+    task therefore sorts at most two points per second of a period and its margins. The rows then
+    fetch their point's match in a join that Spark's adaptive execution splits if a point is hot.
     """
     second, period_length = F.col("_second"), max(look_back + look_ahead, DAY)
     payload = [name for name in events.columns if name not in keys]

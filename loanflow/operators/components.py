@@ -4,21 +4,28 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 The number of links never grows, and the passes grow with the logarithm of a chain's length.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.operators.keyed import with_group_total
+from loanflow.operators.keyed import key_window, with_group_total
 from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.workspace import new_folder
 
+# A node with more links than this is a hub, whose links must not meet in one task.
+MAX_LINKS_IN_TASK = 10_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+_AddSmallest = Callable[[DataFrame], DataFrame]
+
+
+def connected_components(edges: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) -> DataFrame:
     """For each ``node`` linked to another one, the smallest node it can reach, as ``component``.
 
     ``edges`` has two non-null columns of one type; direction and repeats do not matter. Each pass
-    is written to shared storage, so losing an executor costs at most that pass.
+    is written to shared storage, so losing an executor costs at most that pass. A pass is salted,
+    which takes three times the shuffles, only if it has a hub.
     """
     folder = new_folder(edges.sparkSession, "components")
     ends = edges.columns
@@ -26,37 +33,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.where(F.col("high") != F.col("low")).distinct()
     for step in count():
         links = overwrite_parquet(links, f"{folder}/{step % 2}")
-        if _are_stars(links):
+        unsettled, most_links = _inspect(links)
+        if not unsettled:
             break
-        links = _small_star(_large_star(links))
+        add_smallest = _smallest_salted if most_links > max_links_in_task else _smallest_in_window
+        links = _small_star(_large_star(links, add_smallest), add_smallest)
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a link to a smaller one has no other link."""
+def _inspect(links: DataFrame) -> tuple[int, int | None]:
+    """How many nodes are neither centre nor leaf of a star, and the most links that a node has."""
     per_node = (
         _both_ways(links)
         .groupBy("node")
         .agg(F.count("*").alias("links"), F.bool_or(F.col("other") < F.col("node")).alias("leaf"))
     )
-    return per_node.where(F.col("leaf") & (F.col("links") > 1)).isEmpty()
+    is_unsettled = F.col("leaf") & (F.col("links") > 1)
+    return tuple(per_node.agg(F.count_if(is_unsettled), F.max("links")).first())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, add_smallest: _AddSmallest) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood instead."""
     return (
-        _with_smallest_neighbour(_both_ways(links))
+        add_smallest(_both_ways(links))
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("high"), F.least("node", "smallest").alias("low"))
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, add_smallest: _AddSmallest) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them instead."""
     relinked = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
     return (
-        _with_smallest_neighbour(links.toDF("node", "other"))
+        add_smallest(links.toDF("node", "other"))
         .select(relinked.alias("high"), F.col("smallest").alias("low"))
         .distinct()
     )
@@ -66,5 +76,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("low", "high")).toDF("node", "other")
 
 
-def _with_smallest_neighbour(neighbours: DataFrame) -> DataFrame:
+def _smallest_in_window(neighbours: DataFrame) -> DataFrame:
+    return neighbours.withColumn("smallest", F.min("other").over(key_window("node")))
+
+
+def _smallest_salted(neighbours: DataFrame) -> DataFrame:
     return with_group_total(neighbours, ["node"], "smallest", F.min, F.col("other"), ["other"])

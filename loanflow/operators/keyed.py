@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanflow.sources.workspace import materialize
-
 SALT_BUCKETS = 4096
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row costs in the hash table of a broadcast, apart from its values.
@@ -54,32 +52,25 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str)
     is the same on a retry. Other keys cost nothing extra. Null matches null.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = F.broadcast(materialize(_hot_keys(rows, key_hash), "hot-keys"))
-    parts = F.coalesce("_parts", F.lit(1))
-
-    def in_parts(side: DataFrame, part: Column) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col("_hot_hash"), "left")
-        return marked.select(*side.columns, part.alias("_part"))
-
-    split = in_parts(rows, F.spark_partition_id() % parts)
-    copies = in_parts(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    parts = F.lit(1)
+    if hot := _hot_keys(rows, key_hash):
+        parts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        parts = F.when(key_hash.isin(*hot), parts_by_key[key_hash]).otherwise(parts)
+    split = rows.withColumn("_part", F.spark_partition_id() % parts)
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_null_safe(split, copies, ["_part", *keys], how).drop("_part")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The keys that fill more than one of ``SALT_BUCKETS`` even parts, and how many they fill.
 
     There cannot be more such keys than parts, and a sketch finds them without shuffling any key.
     """
     room = F.lit(SALT_BUCKETS)
     leaders = F.call_function("approx_top_k", key_hash, room, room * 4)
-    parts = F.ceil(F.col("count") / F.col("all_rows") * room).cast("int")
-    return (
-        rows.agg(F.count("*").alias("all_rows"), leaders.alias("leaders"))
-        .select("all_rows", F.inline("leaders").alias("_hot_hash", "count"))
-        .select("_hot_hash", parts.alias("_parts"))
-        .where(F.col("_parts") > 1)
-    )
+    all_rows, counts = rows.agg(F.count("*"), leaders).first()
+    parts = {key: round(count / all_rows * SALT_BUCKETS) for key, count in counts}
+    return {key: number for key, number in parts.items() if number > 1}
 
 
 class Lookup:

@@ -25,7 +25,8 @@ def with_trailing_counts(
 
     The counting runs on one row per key and second, a period at a time with the period before as
     context. A period is as long as the longest reach, so however hot a key is, a window holds at
-    most two periods of seconds.
+    most two periods of seconds. The rows then fetch their second's counts in a join that Spark's
+    adaptive execution splits if one second is hot.
     """
     second, period, moment = F.col("_second"), F.col("_period"), ["_second", key]
     timed = rows.dropna(subset=[key, time]).withColumn("_second", F.unix_seconds(time))

@@ -41,10 +41,10 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
         "week": period_number("event_ts", WEEK),
     }
     rows = cleaned.withColumns(classes).select(*_IDENTITY, "product_type", *_PEERS)
-    surprises = Lookup(materialize(_surprises(rows), "surprises"), ["cell"])
+    surprises = Lookup(materialize(_surprises(rows), "surprises"), ["value", "peers"])
     reasons = []
     for aspect in _PEERS:
-        rows = surprises.join(rows.withColumn("cell", _cell(aspect)))
+        rows = surprises.join(rows.withColumns(_cell(aspect)))
         rows = rows.withColumnRenamed("surprise", f"{aspect}_surprise")
         bits = F.zeroifnull(f"{aspect}_surprise")
         reasons.append(F.struct(bits.alias("bits"), F.lit(aspect).alias("aspect")))
@@ -57,28 +57,36 @@ def anomaly_scores(cleaned: DataFrame) -> DataFrame:
     return ranks.join(scored).select(*_IDENTITY, "anomaly_score", "anomaly_rank", "main_reason")
 
 
-def _cell(aspect: str) -> Column:
-    """An aspect's name, the row's value of it and its peer group, as one list of texts."""
-    values = (F.col(name).cast("string") for name in (aspect, *_PEERS[aspect]))
-    return F.array(F.lit(aspect), *values)
+def _cell(aspect: str) -> dict[str, Column]:
+    """The row's value of an aspect and its peer group, as hashes, so all aspects fit one table."""
+    return {
+        "value": F.when(F.isnotnull(aspect), F.xxhash64(F.lit(aspect), aspect)),
+        "peers": F.xxhash64(F.lit(aspect), *_PEERS[aspect]),
+    }
 
 
 def _surprises(rows: DataFrame) -> DataFrame:
     """The values that are rarer than usual in a peer group, for all aspects from one pass."""
-    cell, count, bits = F.col("cell"), F.col("count"), F.col("bits")
-    aspect, value, peer_group = cell[0], cell[1], F.slice(cell, 3, F.size(cell))
-    peers = Window.partitionBy(aspect, peer_group)
-    with_value = F.sum(count).over(Window.partitionBy(aspect, value))
-    overall_share = with_value / F.sum(count).over(Window.partitionBy(aspect))
-    share = (count + _PRIOR_ROWS * overall_share) / (F.sum(count).over(peers) + _PRIOR_ROWS)
-    usual_bits = F.sum(count * bits).over(peers) / F.sum(count).over(peers)
+    count, bits = F.col("count"), F.col("bits")
+
+    def rows_with_same(name: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(name))
+
+    def cell(aspect: str) -> Column:
+        parts = (part.alias(name) for name, part in _cell(aspect).items())
+        return F.struct(F.lit(aspect).alias("aspect"), *parts)
+
+    overall_share = rows_with_same("value") / rows_with_same("aspect")
+    share = (count + _PRIOR_ROWS * overall_share) / (F.col("peer_rows") + _PRIOR_ROWS)
+    usual_bits = F.sum(count * bits).over(Window.partitionBy("peers")) / F.col("peer_rows")
     return (
-        rows.select(F.explode(F.array(*map(_cell, _PEERS))).alias("cell"))
-        .groupBy("cell")
+        rows.select(F.inline(F.array(*map(cell, _PEERS))))
+        .dropna(subset="value")
+        .groupBy("aspect", "value", "peers")
         .count()
-        .where(value.isNotNull())
+        .withColumn("peer_rows", rows_with_same("peers"))
         .withColumn("bits", -F.log2(share))
-        .select("cell", (bits - usual_bits).alias("surprise"))
+        .select("value", "peers", (bits - usual_bits).alias("surprise"))
         .where(F.col("surprise") > 0)
     )
 

@@ -21,7 +21,7 @@ from loanflow.sql import sql_for
 
 START = datetime(2026, 5, 1, tzinfo=timezone.utc)
 # Queries on small tables end before the JVM's optimizing compiler would pay off.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 # One query on small tables keeps barely more than one core busy.
 QUERIES_AT_ONCE = 5
 

@@ -73,12 +73,13 @@ def test_the_message_commands(spark, tmp_path, run, stored):
     run("messages-publish --outbox @outbox --topic-folder @topic")
     run("messages-flatten --topic-folder @topic --output @flat")
     run("messages-analytics --flat @flat --mart @mart --report @report")
-    run("stream-messages flatten --topic-folder @topic --output @live")
+    run("stream-messages flatten --topic-folder @topic --output @live --files-per-batch 1")
     run("stream-last-call --topic-folder @topic --calls @calls --output @tags")
 
     assert stored("flow/mart", "applications_count") == [(1,)]
     assert stored("mart", "applications_count") == [(2,)]
     assert stored("live/flat", "application_id") == [("loan_00000001",)] * 2
+    assert (tmp_path / "live" / "checkpoints" / "flat" / "commits" / "1").exists()
     assert TagLastCall(spark, str(tmp_path / "tags")).read().count() == 2
 
 

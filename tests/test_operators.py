@@ -122,12 +122,13 @@ def test_asof_join_picks_the_nearest_event_in_reach(spark, back, ahead):
     assert Counter(rows(joined, "probe", "event")) == Counter(expected)
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("max_links_in_task", [0, 10_000])
+def test_components_follow_long_chains_and_hubs(spark, max_links_in_task):
     nodes = random.Random(3).sample(range(400), 400)
     chain, hub, ring = nodes[:200], nodes[200:390], nodes[390:]
     edges = [*pairwise(chain), *((hub[0], leaf) for leaf in hub), *pairwise(ring * 2), (999, 999)]
     one, other = zip(*edges)
-    result = connected_components(frame(spark, one=one, other=other))
+    result = connected_components(frame(spark, one=one, other=other), max_links_in_task)
     expected = [(node, min(group)) for group in (chain, hub, ring) for node in group]
     assert Counter(rows(result)) == Counter(expected)
 

@@ -16,7 +16,7 @@ from loanflow.plans.messages.codec import encode_outbox
 from loanflow.plans.messages.flatten import flatten_messages
 from loanflow.plans.messages.history import decision_history
 from loanflow.sources.tables import read_log, read_table
-from tests.support import settings
+from tests.support import application, call, settings, write_table
 
 
 @pytest.fixture
@@ -116,3 +116,22 @@ def test_the_first_row_per_key_is_picked_before_the_shuffle_too(spark, sample_di
 def test_time_ranges_and_totals_never_pair_all_rows(spark, sample_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, sample_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
+
+
+@pytest.mark.parametrize("name", ["application_velocity", "call_to_application_attribution"])
+def test_a_flood_of_exact_copies_is_split_when_it_is_joined(spark, tmp_path, plan_of, name):
+    for part in range(4):
+        copies = [application()] * 20_000
+        write_table(tmp_path / "loan_applications.parquet" / str(part), "loan_applications", copies)
+    write_table(tmp_path / "campaign_calls.parquet", "campaign_calls", [call()])
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+    }
+    session = spark.newSession()
+    for key, value in as_if_large.items():
+        session.conf.set(key, value)
+    result = all_queries()[name](session, str(tmp_path))
+    assert len(result.collect()) == 80_000
+    assert "SortMergeJoin(skew=true)" in plan_of(result)

@@ -27,6 +27,7 @@ from tests.support import (
     iso_time,
     message,
     rows,
+    side_by_side,
     stopping_at,
     write_csv,
     write_table,
@@ -73,8 +74,7 @@ class Feed:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
-def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, case):
+def assert_same_table_when_fed_in_parts(spark, folder, odd_dir, case):
     job, query, tables, ordered = case
     inputs = [odd_tables()[name] for name in tables]
     for name, records in zip(tables, inputs):
@@ -84,7 +84,7 @@ def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, ca
     # The second stream is cut elsewhere, so that it first lags and then leads.
     cuts = ((0, 0.2, 0.55, 1), (0, 0.05, 0.9, 1))
 
-    feed = Feed(spark, tmp_path, job, tables)
+    feed = Feed(spark, folder, job, tables)
     for part in range(3):
         if part == 2:
             feed.forget_last_commit()
@@ -97,6 +97,23 @@ def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, odd_dir, ca
     assert_matches_sql(feed.run().drop("value"), query, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def await_feeding(request, spark, tmp_path_factory, odd_dir):
+    root = tmp_path_factory.mktemp("feeds")
+
+    def feed(case):
+        folder = root / case[0].__name__
+        assert_same_table_when_fed_in_parts(spark.newSession(), folder, odd_dir, case)
+
+    with side_by_side(request, feed) as wait_for:
+        yield wait_for
+
+
+@pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
+def test_splits_restarts_and_replays_change_nothing(request, await_feeding, case):
+    await_feeding(request.node)
+
+
 @pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
 def test_a_job_to_which_nothing_has_come_yet_has_an_empty_table(spark, tmp_path, case):
     job, _, tables, _ = case
