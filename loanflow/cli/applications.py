@@ -11,7 +11,7 @@ from loanflow.cli.arguments import Commands, input_path, option, output_path
 from loanflow.plans.applications.batch import run_batch
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
-from loanflow.plans.applications.quality import quarantine_rows, run_quality_gate
+from loanflow.plans.applications.quality import MAX_BAD_PERCENT, quarantine_rows, run_quality_gate
 from loanflow.plans.customers.activity import store_daily_sketches
 from loanflow.plans.deliveries.audits import delivery_audit
 from loanflow.sources.deliveries import read_deliveries
@@ -52,10 +52,12 @@ def _applications_batch(spark: SparkSession, args: Namespace) -> None:
     _CLEANED,
     output_path("--published", "folder for the rows of passing slices"),
     output_path("--held-back", "folder for the rows of failing slices"),
+    option("--max-bad-percent", "share of bad rows allowed", type=float, default=MAX_BAD_PERCENT),
 )
 def _applications_gate(spark: SparkSession, args: Namespace) -> None:
     """Publish each day and channel with few bad rows, and hold back the rest."""
-    verdicts = run_quality_gate(_cleaned(spark, args), args.published, args.held_back)
+    cleaned = _cleaned(spark, args)
+    verdicts = run_quality_gate(cleaned, args.published, args.held_back, args.max_bad_percent)
     _LOG.info("Held back %d of %d slices", verdicts.where("NOT passed").count(), verdicts.count())
 
 

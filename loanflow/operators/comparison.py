@@ -7,29 +7,36 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.measures import varies
 from loanflow.operators.keyed import Lookup
-from loanflow.operators.ordered import find_runs
+from loanflow.operators.ordered import even_blocks, find_runs
 from loanflow.sources.workspace import materialize
 
-_BITS_PER_BLOCK = 16
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the rare others that share a key's hash.
+
+    Only the hashes are shuffled, so costly work on repeats can leave the other rows alone.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
+    lookup = Lookup(materialize(repeated, "repeated-keys"), ["_hash"])
+    return lookup.join(hashed, "left_semi").drop("_hash")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row per key that occurs more than once, null being a key.
 
     ``version_count`` counts the key's distinct rows and ``differing_columns`` names the columns
-    in which they disagree. The keys are counted alone first, so that only the rows of repeated
-    ones are compared.
+    in which they disagree.
     """
     others = [name for name in rows.columns if name != key]
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    lookup = Lookup(materialize(repeated, "repeated-keys"), [key])
-    versions = lookup.join(rows, "left_semi").groupBy(*rows.columns).count()
-    return versions.groupBy(key).agg(
+    versions = possible_repeats(rows, [key]).groupBy(*rows.columns).count()
+    per_key = versions.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         (F.sum("count") - 1).alias("surplus_rows"),
         F.count("*").alias("version_count"),
         _varying_columns(others).alias("differing_columns"),
     )
+    return per_key.where(F.col("row_count") > 1)
 
 
 def have_same_keys(source: DataFrame, copy: DataFrame, key: str) -> bool:
@@ -95,7 +102,7 @@ def difference_ranges(differences: DataFrame, key: str) -> DataFrame:
     only in the number they end with, and that by one; a key without a number is a range of its own.
     """
     digits = F.regexp_extract(key, r"[0-9]{0,18}\z", 0)
-    numbered = differences.select(
+    numbered = materialize(differences.select(key, "difference"), "differences").select(
         key,
         "difference",
         F.left(key, F.length(key) - F.length(digits)).alias("stem"),
@@ -106,7 +113,7 @@ def difference_ranges(differences: DataFrame, key: str) -> DataFrame:
         numbered,
         keys=["difference", "stem", "width"],
         order=["number"],
-        block=F.shiftright("number", _BITS_PER_BLOCK),
+        block=even_blocks(numbered, ["number"]),
         carry=[key, "number"],
         breaks=lambda earlier, later: later["number"] != earlier["number"] + 1,
     )

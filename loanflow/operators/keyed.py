@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanflow.operators.sketches import frequent_values
+
 SALT_BUCKETS = 4096
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row costs in the hash table of a broadcast, apart from its values.
@@ -62,15 +64,9 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str)
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The keys that fill more than one of ``SALT_BUCKETS`` even parts, and how many they fill.
-
-    There cannot be more such keys than parts, and a sketch finds them without shuffling any key.
-    """
-    room = F.lit(SALT_BUCKETS)
-    leaders = F.call_function("approx_top_k", key_hash, room, room * 4)
-    all_rows, counts = rows.agg(F.count("*"), leaders).first()
-    parts = {key: round(count / all_rows * SALT_BUCKETS) for key, count in counts}
-    return {key: number for key, number in parts.items() if number > 1}
+    """The keys that would fill two or more of ``SALT_BUCKETS`` even parts, and how many."""
+    hot = frequent_values(rows, key_hash, min_share=2 / SALT_BUCKETS)
+    return {key.value: round(key.share * SALT_BUCKETS) for key in hot.collect()}
 
 
 class Lookup:

@@ -1,23 +1,47 @@
 """Neighbours, running totals and runs over each key's ordered rows, without a window per key.
 
 A window per key puts all of a hot key's rows into one task. These operators cut each key's rows
-into blocks, such as ten-minute periods, and work within the blocks in parallel. Only a row or
-two per block then meet per key, to carry the result across the blocks' edges.
+into blocks, such as days or ``even_blocks``, and work within the blocks in parallel. Only a row
+or two per block then meet per key, to carry the result across the blocks' edges.
 
 In all of them ``order`` must rank a key's rows without ties, and ``block`` must be non-null and
 never fall along that order. The choice of blocks affects only the balance, never the result.
 """
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loanflow.operators.keyed import join_null_safe
 
+_MAX_BLOCKS = 2**13
 _VALUES_PER_BLOCK = 2**16
 
 
+def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
+    """Block numbers that cut the rows, in the given order, into about equally full stretches.
+
+    Fixed periods fail when a flood or a replay puts many rows into one instant. Here the limits
+    are drawn from the rows, as for a range partitioning, and each row finds its block by bisection.
+    The square root of the row count keeps both the blocks and the number of their edges small.
+    """
+    place, row_count = F.struct(*order), max(rows.count(), 1)
+    places = rows.select(place.alias("place"))
+    drawn = places.sample(min(isqrt(row_count), _MAX_BLOCKS) / row_count, seed=0)
+    size, as_json = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.array_agg("place")))).first()
+    limits = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))
+    strides = [2**power for power in range(size.bit_length(), -1, -1)]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.try_element_at(limits, passed + stride) <= place
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
 ) -> DataFrame:

@@ -26,7 +26,8 @@ class DailyLayer:
 
     def load(self, raw: DataFrame) -> None:
         """Make the raw applications the whole layer, those without a readable time included."""
-        self.table.replace_all(_layer_rows(raw.withColumn("update_seq", F.lit(None).cast("long"))))
+        originals = raw.withColumn("update_seq", F.lit(None).cast("long"))
+        self.table.replace_all(_by_day(_layer_rows(originals)))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,7 +51,7 @@ class DailyLayer:
         if days:
             in_touched_days = stored.where(F.col("event_day").isin(days))
             staying = updated_ids.join(in_touched_days, "left_anti")
-            self.table.replace(arriving.unionByName(staying), days)
+            self.table.replace(_by_day(arriving).unionByName(staying), days)
         return days
 
 
@@ -59,6 +60,11 @@ def _layer_rows(raw: DataFrame) -> DataFrame:
     return clean_applications(raw).select(*CLEANED_APPLICATION.names, "update_seq", day)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """New rows placed so that a day gets few files, while a huge one is still split among tasks."""
+    return rows.hint("rebalance", "event_day")
+
+
 def _winning(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Each id's newest update, unless the layer already holds one that is at least as new."""
     applied = stored.dropna(subset="update_seq").select(

@@ -1,5 +1,6 @@
 """What the raw feed really holds: column profile, code census and an audit sample."""
 
+import math
 import string
 from collections.abc import Mapping
 from functools import reduce
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.operators.keyed import Lookup, key_window
-from loanflow.operators.ordered import with_running_totals
 from loanflow.plans.applications.cleaning import FIELD_READERS, NUMBER_READERS, raw_texts
 from loanflow.schemas import APPLICATION_COLUMNS
 from loanflow.sources.workspace import materialize
@@ -17,8 +17,6 @@ APPLICATION_CODES = ("region_code", "product_type", "risk_level", "decision_stat
 CALL_CODES = ("region_code", "campaign_type", "call_status", "client_response")
 
 _STRATUM = ("region_code", "decision_status")
-# Four hexadecimal digits cut a stratum's digests into 65,536 even ranges.
-_DIGEST_RANGE_DIGITS = 4
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -100,18 +98,17 @@ def audit_sample(applications: DataFrame, one_in: int = 100) -> DataFrame:
     """
     ids = applications.select(*_STRATUM, "application_id").dropna(subset="application_id")
     digest = F.sha2("application_id", 256)
-    digest_range = F.substring(digest, 1, _DIGEST_RANGE_DIGITS).alias("digest_range")
-    range_key = ["digest_range", *_STRATUM]
-    ranges = ids.distinct().groupBy(digest_range, *_STRATUM).count()
-    block = F.substring("digest_range", 1, _DIGEST_RANGE_DIGITS // 2)
+    # About as many ranges as the square root of the rows keeps each range and their list short.
+    hex_digits = max(round(math.log(applications.count() + 1, 16) / 2), 1)
+    digest_range = F.substring(digest, 1, hex_digits).alias("digest_range")
+    range_key, stratum = ["digest_range", *_STRATUM], key_window(*_STRATUM)
+    ids_ahead = F.sum("count").over(stratum.orderBy("digest_range")) - F.col("count")
     quota = F.ceil(F.col("stratum_size") / one_in)
     drawn_ranges = (
-        with_running_totals(ranges, _STRATUM, ["digest_range"], block, ["count"])
-        .select(
-            *range_key,
-            F.col("count_overall").alias("stratum_size"),
-            (F.col("count_so_far") - F.col("count")).alias("ahead"),
-        )
+        ids.distinct()
+        .groupBy(digest_range, *_STRATUM)
+        .count()
+        .withColumns({"stratum_size": F.sum("count").over(stratum), "ahead": ids_ahead})
         .where(F.col("ahead") < quota)
     )
     place_in_range = F.row_number().over(key_window(*range_key).orderBy(digest))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.times import MINUTE, period_number, seconds_between
+from loanflow.functions.times import MINUTE, seconds_between
+from loanflow.operators.comparison import possible_repeats
 from loanflow.operators.keyed import Lookup, first_per_key
-from loanflow.operators.ordered import with_neighbours
+from loanflow.operators.ordered import even_blocks, with_neighbours
 from loanflow.plans.applications.cleaning import raw_texts
 from loanflow.schemas import APPLICATION_COLUMNS
 from loanflow.sources.workspace import materialize
@@ -14,7 +15,6 @@ SAME_LOAN = ("customer_id", "product_type", "requested_amount", "term_months")
 
 _KEY = ["application_id"]
 _FIELDS = [name for name in APPLICATION_COLUMNS if name not in _KEY]
-_UPDATES_PER_BLOCK = 2**16
 
 
 def change_log(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def change_log(raw: DataFrame, updates: DataFrame) -> DataFrame:
         _KEY,
         [F.desc(name) for name in _FIELDS],
     )
+    block = even_blocks(updates, ["update_seq"])
     # An original has no sequence number, which puts it before every update.
-    block = F.coalesce(F.floor(F.col("update_seq") / _UPDATES_PER_BLOCK), F.lit(-(2**63)))
     history = versions.unionByName(originals, allowMissingColumns=True)
     changes = (
         F.struct(
@@ -57,8 +57,9 @@ def double_submissions(cleaned: DataFrame, within: int = 10 * MINUTE) -> DataFra
     with the application just before it, so a burst gives a chain rather than all its pairs.
     """
     order = ["event_ts", "application_id"]
-    applications = cleaned.select(*SAME_LOAN, *order).dropna().distinct()
-    block = period_number("event_ts", 10 * MINUTE)
+    candidates = possible_repeats(cleaned.select(*SAME_LOAN, *order).dropna(), SAME_LOAN)
+    applications = materialize(candidates.distinct(), "repeated-loans")
+    block = even_blocks(applications, order)
     return (
         with_neighbours(applications, SAME_LOAN, order, block, carry=order)
         .select(

@@ -6,19 +6,13 @@ from pyspark.sql import functions as F
 from loanflow.functions.lending import ANSWERED, client_person
 from loanflow.functions.measures import DECIMALS, assured_percent, percent
 from loanflow.functions.parsing import parse_flag, parse_iso_time
-from loanflow.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    period_number,
-    seconds_between,
-    utc_date,
-    utc_hour,
-)
+from loanflow.functions.times import DAY, HOUR, period_number, seconds_between, utc_date, utc_hour
 from loanflow.operators.keyed import first_per_key
-from loanflow.operators.ordered import find_runs, with_neighbours
+from loanflow.operators.ordered import even_blocks, find_runs, with_neighbours
 from loanflow.operators.projection import select_once
 
+CALL_ORDER = ("call_ts", "call_id")
+
 # A call this long outlasts every readable time, so cutting longer ones changes no count.
 _ENDLESS = 10**12
 
@@ -53,9 +47,9 @@ def attempt_sequences(calls: DataFrame, max_pause: int = HOUR) -> DataFrame:
     runs = find_runs(
         personal_calls(calls, "client_id", "campaign_type", "call_id", "call_status"),
         keys=["client_id", "campaign_type"],
-        order=["call_ts", "call_id"],
-        block=period_number("call_ts", 10 * MINUTE),
-        carry=["call_ts", "call_id", "call_status"],
+        order=CALL_ORDER,
+        block=even_blocks(timed_calls(calls, "call_id"), CALL_ORDER),
+        carry=[*CALL_ORDER, "call_status"],
         breaks=attempt_ends,
     )
     return runs.select(

@@ -10,12 +10,10 @@ from loanflow.functions.measures import DECIMALS, distinct_sketch, percent
 from loanflow.functions.times import DAY, WEEK, period_number, utc_date
 from loanflow.operators.keyed import key_window, salt
 from loanflow.operators.ordered import with_neighbours
+from loanflow.operators.sketches import frequent_values
 from loanflow.operators.trailing import Trailing, with_trailing_counts
 from loanflow.sources.files import overwrite_partitions
 
-# With this many counters, the frequent-items sketch is off by less than 0.025% of the rows.
-_TRACKED_CUSTOMERS = 10_000
-
 
 def top_customers(cleaned: DataFrame, limit: int = 10) -> DataFrame:
     """Each region's customers with the largest approved amounts, and their share of the region.
@@ -60,15 +58,8 @@ def frequent_customers(cleaned: DataFrame, min_share: float = 0.0045) -> DataFra
     One pass fills a frequent-items sketch of fixed size, so no customer ids are shuffled. The
     default finds every account with half a percent and none with less than 0.4 percent.
     """
-    room = F.lit(min(int(2 / min_share), _TRACKED_CUSTOMERS))
-    leaders = F.call_function("approx_top_k", "customer_id", room, F.lit(_TRACKED_CUSTOMERS))
-    return (
-        cleaned.dropna(subset="customer_id")
-        .agg(F.count("*").alias("applications"), leaders.alias("leaders"))
-        .select("applications", F.inline("leaders").alias("customer_id", "estimated_count"))
-        .where(F.col("estimated_count") >= F.col("applications") * min_share)
-        .drop("applications")
-    )
+    frequent = frequent_values(cleaned, F.col("customer_id"), min_share)
+    return frequent.select(F.col("value").alias("customer_id"), "estimated_count")
 
 
 def application_velocity(cleaned: DataFrame) -> DataFrame:

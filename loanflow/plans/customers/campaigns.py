@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.lending import ANSWERED, INTERESTED, customer_person
 from loanflow.functions.measures import percent
-from loanflow.functions.times import MINUTE, WEEK, period_number, seconds_between, utc_date
+from loanflow.functions.times import WEEK, period_number, seconds_between, utc_date
 from loanflow.operators.asof import asof_join
 from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.operators.markov import removal_probabilities
-from loanflow.operators.ordered import with_neighbours
-from loanflow.plans.calls.activity import answered_calls, personal_calls
+from loanflow.operators.ordered import even_blocks, with_neighbours
+from loanflow.plans.calls.activity import CALL_ORDER, answered_calls, personal_calls
 from loanflow.sources.workspace import materialize
 
 
@@ -104,7 +104,7 @@ def uplift(calls: DataFrame, cleaned: DataFrame, reach: int = WEEK) -> DataFrame
     which is null if no region and week has both kinds of person.
     """
     called = personal_calls(calls, "call_id", "campaign_type", "region_code", "call_status")
-    firsts = first_per_key(called, ["person_no", "campaign_type"], ["call_ts", "call_id"])
+    firsts = first_per_key(called, ["person_no", "campaign_type"], CALL_ORDER)
     outcomes = asof_join(
         firsts,
         _with_person(cleaned).select("person_no", "event_ts"),
@@ -149,10 +149,8 @@ def journey_steps(calls: DataFrame, cleaned: DataFrame) -> DataFrame:
     touches = first_applications.join(answered).where(
         F.isnull("applied_at") | (F.col("call_ts") < F.col("applied_at"))
     )
-    block = period_number("call_ts", 10 * MINUTE)
-    journeys = with_neighbours(
-        touches, ["person_no"], ["call_ts", "call_id"], block, ["campaign_type"]
-    )
+    block = even_blocks(answered, CALL_ORDER)
+    journeys = with_neighbours(touches, ["person_no"], CALL_ORDER, block, ["campaign_type"])
     return journeys.groupBy(
         F.col("campaign_type").alias("state"), F.col("after.campaign_type").alias("next_state")
     ).agg(

@@ -1,16 +1,16 @@
 """The mart and the quality report over the flat message table."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.measures import distinct_count, distinct_sketch, rounded_mean
 from loanflow.operators.projection import metric_rows
+from loanflow.operators.sketches import in_bundles
 from loanflow.plans.messages.codec import NUMBER_FIELDS
 
 MART_KEYS = ("region_code", "risk_level", "decision_status")
 MART_INPUTS = (*MART_KEYS, *NUMBER_FIELDS)
+_ROWS_METRIC = "flat_rows_count"
 # The report's distinct counts and the column that each one counts.
 _DISTINCT_METRICS = {
     "unique_applications_count": "application_id",
@@ -39,14 +39,17 @@ def message_mart(rows: DataFrame) -> DataFrame:
 
 def quality_report(flat: DataFrame) -> DataFrame:
     """The row count and four exact distinct counts, as text, from one pass."""
-    return _report(flat, distinct_count, "string")
+    counts = {metric: distinct_count(F.col(name)) for metric, name in _DISTINCT_METRICS.items()}
+    return metric_rows(flat, {_ROWS_METRIC: F.count("*"), **counts}, "string")
 
 
 def estimated_quality_report(flat: DataFrame) -> DataFrame:
     """The same report with the distinct counts estimated, so that only sketches are shuffled."""
-    return _report(flat, lambda value: F.hll_sketch_estimate(distinct_sketch(value)), "long")
-
-
-def _report(flat: DataFrame, distinct: Callable[[Column], Column], value_type: str) -> DataFrame:
-    counts = {metric: distinct(F.col(name)) for metric, name in _DISTINCT_METRICS.items()}
-    return metric_rows(flat, {"flat_rows_count": F.count("*"), **counts}, value_type)
+    sketches = in_bundles(flat).agg(
+        F.count("*").alias("rows"), *(distinct_sketch(name).alias(name) for name in REPORT_INPUTS)
+    )
+    estimates = {
+        metric: F.hll_sketch_estimate(F.hll_union_agg(name))
+        for metric, name in _DISTINCT_METRICS.items()
+    }
+    return metric_rows(sketches, {_ROWS_METRIC: F.zeroifnull(F.sum("rows")), **estimates}, "long")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.times import MINUTE, period_number
 from loanflow.operators.keyed import first_per_key
-from loanflow.operators.ordered import find_runs
+from loanflow.operators.ordered import even_blocks, find_runs
 from loanflow.plans.messages.codec import identified_messages
 from loanflow.schemas import LOG_ORDER
 
@@ -29,7 +28,7 @@ def decision_history(log: DataFrame) -> DataFrame:
         identified_messages(log, "decision_status"),
         keys=["application_id"],
         order=LOG_ORDER,
-        block=period_number("broker_ts", 10 * MINUTE),
+        block=even_blocks(log, LOG_ORDER),
         carry=["broker_ts", "decision_status"],
         breaks=decision_changes,
     )

@@ -93,9 +93,10 @@ def _surprises(rows: DataFrame) -> DataFrame:
 
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each score, from 1 for the highest, found by counting rather than sorting."""
-    histogram = scored.groupBy("anomaly_score").count().withColumn("everyone", F.lit(0))
+    is_scored = F.isnotnull("anomaly_score").alias("is_scored")
+    histogram = scored.groupBy(is_scored, "anomaly_score").count()
     counted = with_running_totals(
-        histogram, ["everyone"], ["anomaly_score"], F.floor("anomaly_score"), ["count"]
+        histogram, ["is_scored"], ["anomaly_score"], F.floor("anomaly_score"), ["count"]
     )
     higher = F.col("count_overall") - F.col("count_so_far")
     return counted.select("anomaly_score", (higher + 1).alias("anomaly_rank"))

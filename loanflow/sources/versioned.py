@@ -164,8 +164,7 @@ class PartitionedTable:
         """Replace the named partitions, and any other that the rows fall into, with the rows."""
         version = max(self._folder.versions(), default=-1) + 1
         path = self._folder.folder_for(version)
-        # Rebalancing gives each partition few files and still splits a huge one among tasks.
-        write_parquet(rows.hint("rebalance", self._column), path, [self._column])
+        write_parquet(rows, path, [self._column])
         written = {value for _, value, _ in self._entries(str(version))}
         for value in set(partitions) - written:
             filesystem.touch(self._folder.spark, f"{path}/_EMPTIED-{value}")

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanflow.operators.projection import select_once
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.plans.deliveries.reading import accepted_rows, refused_files
-from loanflow.schemas import CLEANED_APPLICATION
+from loanflow.schemas import APPLICATION_COLUMNS, CLEANED_APPLICATION
 from loanflow.streaming.job import StreamJob
 
 
@@ -15,9 +16,10 @@ class IngestDeliveries(StreamJob):
     """Append each new file's typed rows to the cleaned layer, or record that it was refused."""
 
     def writers(self, files: DataFrame) -> Mapping[str, DataStreamWriter]:
-        cleaned = clean_applications(accepted_rows(files).drop("is_malformed"))
+        # Fused with the typing, cutting the fields would generate a method too long for the JIT.
+        texts = select_once(accepted_rows(files), "file_name", *APPLICATION_COLUMNS)
         return {
-            "cleaned": self._append_to("cleaned", cleaned),
+            "cleaned": self._append_to("cleaned", clean_applications(texts)),
             "refused": self._append_to("refused", refused_files(files)),
         }
 

@@ -72,9 +72,11 @@ def hot_tables():
             "follow_up_required": "true",
         }
 
-    def value():
-        customer = {"customer_id": key("cust_"), "region": "north"}
-        return body(key("loan_"), customer=customer, decision_status=status())
+    def sent(offset):
+        loan, customer = key("loan_"), {"customer_id": key("cust_"), "region": "north"}
+        in_flood = loan == "loan_0" and draw.random() < 0.8
+        value = body(loan, customer=customer, decision_status=status())
+        return message(offset, value, at() if in_flood else instant())
 
     numbers = range(ROWS)
     return {
@@ -83,7 +85,7 @@ def hot_tables():
             update(number * 1000, key("app_"), number % 20, **application_fields())
             for number in numbers
         ],
-        "loan_messages": [message(number, value(), instant()) for number in numbers],
+        "loan_messages": [sent(number) for number in numbers],
         "campaign_calls": [call(f"call_{number}", **call_fields()) for number in numbers],
         "calls_export": [call(key("call_"), **call_fields()) for _ in numbers],
         "call_imports": [call_line(number, key("call_"), **call_fields()) for number in numbers],

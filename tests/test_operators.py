@@ -13,7 +13,7 @@ from loanflow.operators.asof import asof_join
 from loanflow.operators.comparison import have_same_keys, reconcile_keys
 from loanflow.operators.components import connected_components
 from loanflow.operators.markov import removal_probabilities
-from loanflow.operators.ordered import find_runs, with_neighbours, with_running_totals
+from loanflow.operators.ordered import even_blocks, find_runs, with_neighbours, with_running_totals
 from tests.support import assert_same_rows, conversion_chance, frame, rows, settings
 
 BLOCK_SIZES = (1, 3, 10, 1000)
@@ -84,6 +84,16 @@ def test_runs_are_joined_and_numbered_across_blocks(spark, series, size):
     assert Counter(rows(result, "key", "run_no", "size", *places)) == Counter(expected)
 
 
+def test_even_blocks_follow_the_order_and_split_a_flood_in_one_instant(spark):
+    micros = F.when(F.col("id") % 3 == 0, 5000).when(F.col("id") > 1, F.col("id") * 1001)
+    flood = spark.range(9000).withColumn("instant", F.timestamp_micros(micros))
+    order = ["instant", "id"]
+    numbered = flood.orderBy(order).select(even_blocks(flood, order).alias("block"))
+    blocks = [block for (block,) in numbered.collect()]
+    assert blocks == sorted(blocks) and max(Counter(blocks).values()) < 1000
+    assert "from_json" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize(("back", "ahead"), [(0, 0), (2, 0), (2, 2), (3 * DAY, 0), (0, DAY)])
 def test_asof_join_picks_the_nearest_event_in_reach(spark, back, ahead):
     draw = random.Random(7)
