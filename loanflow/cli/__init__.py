@@ -5,11 +5,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from loanflow.cli import applications, calls, messages, reports, streams
 from loanflow.cli.arguments import Command
-from loanflow.errors import LoanflowError
+from loanflow.errors import LoanflowError, MissingInputError
 from loanflow.session import build_session
 from loanflow.sources.filesystem import require_apart
 
@@ -41,7 +42,12 @@ def run_command(spark: SparkSession, args: Namespace) -> None:
     for other, target in combinations(paths, 2):
         if target in args.writes:
             require_apart(spark, paths[other], paths[target])
-    args.handler(spark, args)
+    try:
+        args.handler(spark, args)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"{error.getMessageParameters()['path']} does not exist") from error
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -55,6 +55,14 @@ def _calls_dashboard(spark: SparkSession, args: Namespace) -> None:
     run_dashboard(calls.read_calls(spark, args.table), args.output)
 
 
+@COMMANDS.add(
+    "calls-restore", input_path("--source", "plain copy"), output_path("--table", "call table")
+)
+def _calls_restore(spark: SparkSession, args: Namespace) -> None:
+    """Make a plain Parquet copy the whole call table, ready to take upserts."""
+    calls.restore_calls(calls.read_calls(spark, args.source), args.table)
+
+
 @COMMANDS.add(
     "calls-reconcile",
     input_path("--source", "call table"),

@@ -13,17 +13,20 @@ from loanflow.sources.files import read_parquet, write_parquet
 
 COMMANDS = Commands()
 
-_OUTBOX = input_path("--outbox", "Parquet table of applications waiting to be published")
+_OUTBOX = (
+    input_path("--outbox", "Parquet table of applications waiting to be published"),
+    output_path("--ledger", "record of published loans, which later runs skip", required=False),
+)
 
 
 def _outbox(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(spark, args.outbox, schemas.OUTBOX.names)
 
 
-@COMMANDS.add("messages-publish", _OUTBOX, topic_options)
+@COMMANDS.add("messages-publish", *_OUTBOX, topic_options)
 def _messages_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the outbox to the topic as nested JSON."""
-    jobs.run_publish(_outbox(spark, args), chosen_topic(args))
+    jobs.run_publish(_outbox(spark, args), chosen_topic(args), args.ledger)
 
 
 @COMMANDS.add("messages-flatten", topic_options, output_path("--output", "flat table"))
@@ -43,10 +46,10 @@ def _messages_analytics(spark: SparkSession, args: Namespace) -> None:
     jobs.run_analytics(spark, args.flat, args.mart, args.report)
 
 
-@COMMANDS.add("messages-flow", _OUTBOX, topic_options, output_path("--output", "outputs' folder"))
+@COMMANDS.add("messages-flow", *_OUTBOX, topic_options, output_path("--output", "outputs' folder"))
 def _messages_flow(spark: SparkSession, args: Namespace) -> None:
     """Publish, flatten and analyse in one run."""
-    jobs.run_flow(_outbox(spark, args), chosen_topic(args), args.output)
+    jobs.run_flow(_outbox(spark, args), chosen_topic(args), args.output, args.ledger)
 
 
 @COMMANDS.add("messages-dead-letters", topic_options, output_path("--output", "folder to replace"))

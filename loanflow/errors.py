@@ -9,6 +9,10 @@ class ConfigurationError(LoanflowError):
     """The arguments or the session's settings do not allow the job to run safely."""
 
 
+class MissingInputError(LoanflowError):
+    """There is no input, or no finished one, at a path."""
+
+
 class MissingColumnsError(LoanflowError):
     """An input lacks columns that the job needs."""
 

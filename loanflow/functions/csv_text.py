@@ -14,6 +14,11 @@ def csv_lines(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(content: Column) -> Column:
+    """The first of the ``csv_lines``, found without cutting the others; empty if there is none."""
+    return F.regexp_extract(content, r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one line. Quotes protect commas and are dropped; spaces are kept."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))

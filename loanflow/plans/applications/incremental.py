@@ -81,7 +81,7 @@ class RegionMartHistory:
         entries = _entries(opening, F.lit(days[0]), 1).unionByName(
             _changes(cleaned, updates.dropna(subset="application_id"), days[0])
         )
-        version = max(runs, default=-1) + 1
+        version = self._marts.next_version()
         totals = self._totals.write(_accumulate(entries, days), version)
         self._marts.write(_as_mart(totals), version)
 

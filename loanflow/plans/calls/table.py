@@ -7,29 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.concurrency import run_together
-from loanflow.errors import ReconciliationError
+from loanflow.errors import ConfigurationError, MissingInputError, ReconciliationError
 from loanflow.functions.parsing import empty_to_null, parse_uint32
 from loanflow.operators.comparison import have_same_keys, reconcile_keys
 from loanflow.operators.keyed import first_per_key
 from loanflow.operators.rules import Rule, breaks_any, first_broken
 from loanflow.schemas import CALL, CALL_COLUMNS
+from loanflow.sources import filesystem
 from loanflow.sources.files import overwrite_parquet, read_csv, read_parquet, write_parquet
-from loanflow.sources.filesystem import require_apart
 from loanflow.sources.versioned import KeyedTable
 from loanflow.sources.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
 
 
-def call_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The call table at a path, which need not exist yet."""
+def _keyed_calls(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, CALL.toDDL(), ["call_id"])
 
 
+def call_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The call table at a path, which need not exist yet but may not hold anything else."""
+    table = _keyed_calls(spark, path)
+    is_taken = filesystem.is_file(spark, path) or filesystem.find(spark, f"{path}/*")
+    if is_taken and not table.was_begun():
+        raise ConfigurationError(f"{path} is not a call table; restore a plain copy to a new path")
+    return table
+
+
 def read_calls(spark: SparkSession, path: str) -> DataFrame:
     """The calls in a call table, or in a plain Parquet copy of one."""
-    table = call_table(spark, path)
-    return table.read() if table.exists() else read_parquet(spark, path, CALL_COLUMNS)
+    table = _keyed_calls(spark, path)
+    if not table.was_begun():
+        return read_parquet(spark, path, CALL_COLUMNS)
+    if not table.exists():
+        raise MissingInputError(f"no load of the call table at {path} has finished")
+    return table.read()
 
 
 def read_call_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -121,7 +133,7 @@ def run_upsert(lines: DataFrame, table_path: str, rejects_path: str) -> DataFram
 
 def run_copy(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Replace the target with a verified plain Parquet copy of the call table at a path."""
-    require_apart(spark, source_path, target_path)
+    filesystem.require_apart(spark, source_path, target_path)
     return copy_calls(read_calls(spark, source_path), target_path)
 
 
@@ -136,3 +148,14 @@ def copy_calls(calls: DataFrame, target_path: str) -> DataFrame:
         raise ReconciliationError(f"{target_path} is not a full copy: {counts}")
     _LOG.info("Copied the calls to %s and verified their keys", target_path)
     return copy
+
+
+def restore_calls(calls: DataFrame, table_path: str) -> DataFrame:
+    """Make typed calls, such as a plain copy, the whole call table, if their ids are a key."""
+
+    def verify(stored: DataFrame) -> None:
+        rows, ids = stored.agg(F.count("*"), F.count_distinct("call_id")).first()
+        if rows != ids:
+            raise ReconciliationError(f"{rows} calls have only {ids} distinct ids")
+
+    return call_table(calls.sparkSession, table_path).replace(calls.to(CALL), verify)

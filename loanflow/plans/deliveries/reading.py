@@ -7,7 +7,7 @@ columns as they like, so the header is resolved per file, in the pass that reads
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.csv_text import csv_fields, csv_lines
+from loanflow.functions.csv_text import csv_fields, csv_lines, first_line
 from loanflow.functions.parsing import empty_to_null
 from loanflow.operators.projection import with_column_once
 from loanflow.schemas import APPLICATION_COLUMNS
@@ -16,19 +16,25 @@ LARGE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 10_000
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``data_lines`` and what its first line says.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add what each file's first line says.
 
     That is its ``header`` as written, its lower-case ``names``, and the application columns that
     it is ``missing``.
     """
-    first_line = F.get("lines", 0)
-    header = F.when(first_line.isNotNull(), csv_fields(first_line)).otherwise(F.array())
-    with_lines = with_column_once(files, "lines", csv_lines(F.col("content")))
+    line = first_line(F.col("content"))
+    header = F.when(line != "", csv_fields(line)).otherwise(F.array())
     return (
-        with_column_once(with_lines, "header", header)
+        with_column_once(files, "header", header)
         .withColumn("names", F.transform("header", lambda name: F.lower(name)))
         .withColumn("missing", F.array_except(F.lit(sorted(APPLICATION_COLUMNS)), "names"))
+    )
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """The files ``with_header`` and with their ``data_lines``."""
+    return (
+        with_column_once(with_header(files), "lines", csv_lines(F.col("content")))
         .withColumn("data_lines", F.slice("lines", 2, F.size("lines")))
         .drop("lines")
     )
@@ -77,7 +83,7 @@ def accepted_rows(files: DataFrame) -> DataFrame:
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that give no rows because their header lacks columns, with those columns."""
     return (
-        split_files(files)
+        with_header(files)
         .where(F.size("missing") > 0)
         .select("file_name", "delivered_at", F.array_join("missing", ",").alias("missing_columns"))
     )

@@ -11,12 +11,24 @@ from loanflow.plans.messages.flatten import FLAT_COLUMNS, flatten_messages
 from loanflow.sources.files import overwrite_parquet, overwrite_report, read_parquet
 from loanflow.sources.filesystem import require_apart
 from loanflow.sources.topics import Topic
-
-
-def run_publish(outbox: DataFrame, topic: Topic) -> DataFrame:
-    """Publish one JSON message per outbox row and return the messages."""
-    messages = encode_outbox(outbox)
-    topic.publish(messages)
+from loanflow.sources.versioned import VersionedFolder
+from loanflow.sources.workspace import materialize
+
+
+def run_publish(outbox: DataFrame, topic: Topic, ledger_path: str | None = None) -> DataFrame:
+    """Publish one JSON message per outbox row and return the messages.
+
+    With a ledger, the loans that a finished run has published are skipped. They are recorded only
+    after they are sent, so a stop in between repeats messages but never loses one.
+    """
+    if ledger_path is None:
+        messages = encode_outbox(outbox)
+        topic.publish(messages)
+        return messages
+    ledger = VersionedFolder(outbox.sparkSession, ledger_path, "loan_no BIGINT")
+    waiting = materialize(outbox.join(ledger.read(), "loan_no", "left_anti"), "waiting-loans")
+    messages = run_publish(waiting, topic)
+    ledger.write(waiting.select("loan_no"), ledger.next_version())
     return messages
 
 
@@ -39,11 +51,13 @@ def run_analytics(
     return run_together(spark, writes)["mart"]
 
 
-def run_flow(outbox: DataFrame, topic: Topic, output_path: str) -> DataFrame:
+def run_flow(
+    outbox: DataFrame, topic: Topic, output_path: str, ledger_path: str | None = None
+) -> DataFrame:
     """Run the three jobs in order, writing ``flat``, ``mart`` and ``quality_report`` under
     ``output_path``, and return the flat table as stored."""
     spark, flat_path = outbox.sparkSession, f"{output_path}/flat"
-    run_publish(outbox, topic)
+    run_publish(outbox, topic, ledger_path)
     flat = run_flatten(spark, topic, flat_path)
     run_analytics(spark, flat_path, f"{output_path}/mart", f"{output_path}/quality_report")
     return flat

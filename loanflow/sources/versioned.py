@@ -45,6 +45,10 @@ class VersionedFolder:
         """The complete versions in ascending order, optionally only those before a given one."""
         return sorted(number for number in self.folders() if before is None or number < before)
 
+    def next_version(self) -> int:
+        """The number after the last complete version."""
+        return max(self.folders(), default=-1) + 1
+
     def folder_for(self, version: int) -> str:
         """Where a version is to be written."""
         if self.keep is None:
@@ -106,6 +110,11 @@ class KeyedTable:
         """Whether anything was ever stored in the table."""
         return self._next_version() > 0
 
+    def was_begun(self) -> bool:
+        """Whether any write to the table was started, even if none has finished."""
+        parts = (self._snapshots, self._upserts)
+        return any(filesystem.exists(part.spark, part.root) for part in parts)
+
     def replace(self, rows: DataFrame, verify: Check | None = None) -> DataFrame:
         """Make the rows, one per key, the whole table, unless ``verify`` raises on them."""
         return self._snapshots.write(rows, self._next_version(), verify)
@@ -142,7 +151,7 @@ class KeyedTable:
         return snapshot, [version for version in self._upserts.versions(before) if version > folded]
 
     def _next_version(self) -> int:
-        return max(self._snapshots.versions() + self._upserts.versions(), default=-1) + 1
+        return max(self._snapshots.next_version(), self._upserts.next_version())
 
 
 class PartitionedTable:
@@ -162,7 +171,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace the named partitions, and any other that the rows fall into, with the rows."""
-        version = max(self._folder.versions(), default=-1) + 1
+        version = self._folder.next_version()
         path = self._folder.folder_for(version)
         write_parquet(rows, path, [self._column])
         written = {value for _, value, _ in self._entries(str(version))}

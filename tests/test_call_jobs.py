@@ -2,7 +2,7 @@
 
 import pytest
 
-from loanflow.errors import ConfigurationError, ReconciliationError
+from loanflow.errors import ConfigurationError, MissingInputError, ReconciliationError
 from loanflow.plans.calls import activity, dashboard, queries
 from loanflow.plans.calls import table as call_table
 from loanflow.sources.tables import read_table
@@ -53,6 +53,20 @@ def test_a_load_that_loses_a_call_fails_and_leaves_the_table_as_it_was(spark, pa
     assert rows(call_table.read_calls(spark, paths[0]), "call_id") == [("earlier",)]
 
 
+def test_a_table_whose_only_load_failed_cannot_be_read(spark, paths):
+    with pytest.raises(ReconciliationError, match="1 distinct"):
+        call_table.restore_calls(table(spark, "calls_export", [call(), call()]), paths[0])
+    with pytest.raises(MissingInputError):
+        call_table.read_calls(spark, paths[0])
+
+
+def test_an_upsert_does_not_hide_the_calls_of_a_plain_folder(spark, paths):
+    write_table(f"{paths[0]}/0.parquet", "campaign_calls", [call("plain")])
+    with pytest.raises(ConfigurationError, match="not a call table"):
+        call_table.run_upsert(lines(spark, call_line(1)), *paths)
+    assert rows(call_table.read_calls(spark, paths[0]), "call_id") == [("plain",)]
+
+
 def test_later_csv_lines_and_files_win_however_the_files_are_split(spark, tmp_path, paths):
     revisions = [call(f"call_{number % 2}", duration_sec=number) for number in range(200)]
     write_csv(tmp_path / "in" / "1.csv", revisions)

@@ -9,7 +9,7 @@ import pytest
 import loanflow
 from loanflow import cli
 from loanflow.cli.arguments import PASSWORD_VARIABLE
-from loanflow.errors import ConfigurationError
+from loanflow.errors import ConfigurationError, MissingInputError
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
 from loanflow.plans.messages import jobs
@@ -69,7 +69,8 @@ def test_the_message_commands(spark, tmp_path, run, stored):
     write_table(tmp_path / "outbox", "message_outbox", [{"loan_no": 1, "documents": [None]}])
     write_table(tmp_path / "calls", "campaign_calls", [call()])
 
-    run("messages-flow --outbox @outbox --topic-folder @topic --output @flow")
+    run("messages-flow --outbox @outbox --topic-folder @topic --output @flow --ledger @sent")
+    run("messages-publish --outbox @outbox --topic-folder @topic --ledger @sent")
     run("messages-publish --outbox @outbox --topic-folder @topic")
     run("messages-flatten --topic-folder @topic --output @flat")
     run("messages-analytics --flat @flat --mart @mart --report @report")
@@ -90,7 +91,8 @@ def test_the_call_commands(tmp_path, run, stored):
     run("calls-load --input @calls.csv --table @table --rejects @rejects")
     run("calls-upsert --input @lines --format parquet --table @table --rejects @rejects")
     run("calls-copy --source @table --target @copy")
-    run("calls-dashboard --table @table --output @charts")
+    run("calls-restore --source @copy --table @restored")
+    run("calls-dashboard --table @restored --output @charts")
     run("stream-dashboard --input @lines --output @live")
 
     assert stored("copy", "call_id") == [("a",), ("b",), ("c",)]
@@ -126,6 +128,11 @@ def test_no_command_overwrites_its_other_paths(run):
         run("calls-load --input @in.csv --table @data/calls --rejects @data")
 
 
+def test_a_missing_input_is_named(run):
+    with pytest.raises(MissingInputError, match="nowhere does not exist"):
+        run("calls-dashboard --table @nowhere --output @charts")
+
+
 def test_the_kafka_password_comes_from_the_environment(run, monkeypatch):
     topics = []
     monkeypatch.setattr(jobs, "run_flatten", lambda _, topic, __: topics.append(topic))

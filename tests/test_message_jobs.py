@@ -11,7 +11,17 @@ from loanflow.plans.messages.flatten import flatten_messages
 from loanflow.schemas import FLAT_MESSAGE, LOG_ORDER
 from loanflow.sources.tables import read_table
 from loanflow.sources.topics import FolderTopic, KafkaTopic, ScramLogin
-from tests.support import assert_matches_sql, at, body, frame, message, rows, table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    body,
+    frame,
+    message,
+    rows,
+    stopping_at,
+    table,
+    write_tables,
+)
 
 LOGIN = ScramLogin("loader", 'not"a\\secret')
 KAFKA = KafkaTopic("broker.invalid:9093", "applications", LOGIN, {"minPartitions": "64"})
@@ -112,6 +122,20 @@ def test_a_folder_topic_appends_at_new_positions(spark, tmp_path):
     assert rows(log, "value") == [(value,) for value in (b"a", b"a", b"b", b"b", b"c", b"c")]
 
 
+def test_a_ledger_skips_published_loans_but_not_those_of_a_failed_run(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def publish(*loans):
+        outbox = table(spark, "message_outbox", [{"loan_no": number} for number in loans])
+        return rows(jobs.run_publish(outbox, topic, str(tmp_path / "ledger")), "loan_no")
+
+    assert publish(1) == [(1,)]
+    with stopping_at(monkeypatch, FolderTopic, "publish"):
+        publish(1, 2)
+    assert (publish(1, 2), publish(1, 2)) == ([(2,)], [])
+    assert topic.read(spark).count() == 2
+
+
 def test_kafka_is_read_from_earliest_to_latest_with_the_callers_login(spark):
     records = frame(spark, key=[b"k"], value=[b"{}"], partition=[2], offset=[5], timestamp=[at()])
     session = MagicMock()
