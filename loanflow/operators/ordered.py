@@ -19,6 +19,8 @@ from loanflow.operators.keyed import join_null_safe
 
 _MAX_BLOCKS = 2**13
 _VALUES_PER_BLOCK = 2**16
+# The default format stops at milliseconds, which would merge all limits inside one instant.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
@@ -31,13 +33,19 @@ def even_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
     place, row_count = F.struct(*order), max(rows.count(), 1)
     places = rows.select(place.alias("place"))
     drawn = places.sample(min(isqrt(row_count), _MAX_BLOCKS) / row_count, seed=0)
-    size, as_json = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.array_agg("place")))).first()
-    limits = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))
+    in_order = F.to_json(F.sort_array(F.array_agg("place")), _EXACT_TIMES)
+    size, as_json = drawn.agg(F.count("*"), in_order).first()
+    limits = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
+    return count_passed(limits, size, lambda limit: limit <= place)
+
+
+def count_passed(limits: Column, size: int, is_passed: Callable[[Column], Column]) -> Column:
+    """How many of a sorted array's ``size`` limits a row has passed, found by bisection."""
     strides = [2**power for power in range(size.bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.try_element_at(limits, passed + stride) <= place
-        return F.when(is_passed, passed + stride).otherwise(passed)
+        further = passed + stride
+        return F.when(is_passed(F.try_element_at(limits, further)), further).otherwise(passed)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
