@@ -1,45 +1,61 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from loanflow.errors import ConfigurationError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in full."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
 
 
 def _as_folder(spark: SparkSession, path: str) -> str:
-    _, location = _locate(spark, path)
+    _, location = locate(spark, path)
     return location.toString().rstrip("/") + "/"
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to any program on any machine."""
+    _, location = locate(spark, path)
+    return location.toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: replacing it would harm the input."""
     first, second = _as_folder(spark, source), _as_folder(spark, target)

@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.errors import ConfigurationError
 from loanflow.sources.files import overwrite_parquet
+from loanflow.sources.filesystem import locate
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -39,8 +44,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a working folder and return them, free of their lineage."""
-    return overwrite_parquet(rows, new_folder(rows.sparkSession, label))
+    """Compute rows once into a working folder and return them, free of their lineage.
+
+    The folder is removed when the application ends. Use ``scratch`` for what is needed less long.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    stored = _store(rows, folder)
+    system, location = locate(rows.sparkSession, folder)
+    system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose results are removed at the end of the block."""
+    folder, numbers = new_folder(spark, label), count()
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows, and have Spark drop their shuffle files now and not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return overwrite_parquet(rows, path)
+    finally:
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
