@@ -13,7 +13,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 def sql_for(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(file.read_text("utf-8")) if file.is_file() else None
 
