@@ -97,20 +97,17 @@ def cheapest_cuts(places: list[int], penalties: list[int], window: int, closed:
     the least ``cost(i) + i`` within the window, which a monotone queue yields in constant time.
     Unless the stream is ``closed``, more tokens will follow, so up to a window is left uncut.
     """
-    queue = deque([(0, 0)])
-    cost, previous = {0: 0}, {}
+    queue, previous = deque([(0, 0)]), {}
     for place, penalty in zip(places[1:], penalties[1:]):
         while queue[0][1] < place - window:
             queue.popleft()
         reach, previous[place] = queue[0]
         reach += window + penalty
-        cost[place] = reach - place
         while queue and queue[-1][0] >= reach:
             queue.pop()
         queue.append((reach, place))
 
-    endings = [places[-1]] if closed else [place for _, place in queue]
-    cuts = [min(endings, key=cost.get)]
+    cuts = [places[-1] if closed else min((reach - place, place) for reach, place in queue)[1]]
     while cuts[-1]:
         cuts.append(previous[cuts[-1]])
     return cuts[::-1]

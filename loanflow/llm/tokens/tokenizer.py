@@ -1,23 +1,26 @@
 """A tokenizer of the ``tokenizers`` library that remembers the fragments it has encoded."""
 
 import os
+import re
+import struct
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from loanflow.errors import ConfigurationError
-from loanflow.llm.core.arrays import binary_array, bounds_of, row_groups
-from loanflow.llm.tokens.fragments import TOKEN, Fragments
+from loanflow.llm.tokens.fragments import Fragments
 
-# Together these keep a worker's memory of fragments at about 100 MB.
-_MAX_REMEMBERED = 690_000
+_MEMORY_BYTES = 48 * 2**20
 _MAX_REMEMBERED_BYTES = 32
-_BYTES_PER_CALL = 2**14
+# Latin, Greek and Cyrillic, whose letters never combine with each other.
+_ALPHABETS = range(0x530)
 _PROBE = "It's 9.30, isn't it?\n\nOf the  e.g. café, x.y...\n  We'll (see) a,b and \"so on\". \n"
 
 
@@ -26,7 +29,7 @@ class CachingTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"fragment": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __reduce__(self):
         return CachingTokenizer, (self._definition,)
@@ -42,33 +45,54 @@ class CachingTokenizer:
         return tokenizer
 
     def encode_each(self, fragments: pa.Array) -> pa.Array:
-        """The packed ids of each fragment, without added special tokens."""
-        wanted = fragments.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, wanted))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        sizes = bounds_of([len(wanted[place]) for place in missing])
-        for group in row_groups(sizes, _BYTES_PER_CALL):
-            places = missing[group]
-            for place, ids in zip(places, self._encode([wanted[place] for place in places])):
-                found[place] = ids
-                if len(wanted[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._known[wanted[place]] = ids
-            self._make_room()
-        return pa.array(found, pa.binary())
-
-    def _encode(self, fragments: list[bytes]) -> list[bytes]:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        encoded = [encoding.ids for encoding in encodings]
-        flat = np.fromiter((token for ids in encoded for token in ids), TOKEN)
-        packed = binary_array(flat, bounds_of([len(ids) for ids in encoded]))
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
-    def _make_room(self) -> None:
-        """Forget the latest arrivals. Frequent fragments are among the first to be met."""
-        if len(self._known) > _MAX_REMEMBERED:
-            for _ in range(_MAX_REMEMBERED // 4):
-                self._known.popitem()
+        """The packed ids of each of some distinct fragments, without added special tokens."""
+        places = pc.index_in(self._known["fragment"], fragments)
+        remembered, found = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        missing = np.delete(np.arange(len(fragments)), found.to_numpy())
+        new = fragments.take(missing)
+        ids = pa.array(list(map(self._encode, new.to_numpy(zero_copy_only=False))), pa.binary())
+        self._remember(pa.table([new, ids], schema=self._known.schema))
+        order = pc.inverse_permutation(np.concatenate([found.to_numpy(), missing]))
+        return pa.concat_arrays([*remembered.chunks, ids]).take(order)
+
+    def _remember(self, new: pa.Table) -> None:
+        """When full, forget the latest arrivals: frequent fragments are among the first met."""
+        if self._known.nbytes > _MEMORY_BYTES:
+            self._known = self._known[: len(self._known) * 3 // 4]
+        is_short = pc.less_equal(pc.binary_length(new["fragment"]), _MAX_REMEMBERED_BYTES)
+        self._known = pa.concat_tables([self._known, new.filter(is_short)])
+
+    def _encode(self, fragment: bytes) -> bytes:
+        text, (is_plain, spelling, merge) = fragment.decode(errors="replace"), self._plain_words
+        if is_plain(text):
+            ids = [token.id for token in merge(text.translate(spelling))]
+        else:
+            ids = self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    @cached_property
+    def _plain_words(self) -> tuple[Callable, dict[int, str], Callable]:
+        """How to tell a space followed by letters, how to spell it for the model, and the model.
+
+        Most of the library's time goes into normalising and splitting. Such a fragment is one word,
+        which these steps change letter by letter, so they are run once per letter instead.
+        """
+        library, spelling = self.library, {}
+
+        def words(text: str) -> list[str]:
+            normal = library.normalizer.normalize_str(text) if library.normalizer else text
+            return [word for word, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+        added = library.get_added_tokens_decoder().values()
+        if library.pre_tokenizer and not any(token.content.strip().isalpha() for token in added):
+            space = spelling[" "] = words(" a")[0].removesuffix("a")
+            for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+                spelled = "".join(words(f" {letter}")).removeprefix(space)
+                if words(f" {letter}a{letter}") == [f"{space}{spelled}a{spelled}"]:
+                    spelling[letter] = spelled
+        letters = "".join(spelling).strip()
+        pattern = re.compile(f" [{letters}]+" if letters else "(?!)")
+        return pattern.fullmatch, str.maketrans(spelling), library.model.tokenize
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> "Broadcast[CachingTokenizer]":

@@ -33,6 +33,8 @@ def assert_counts_are_exact(spark, rows, name, chunking):
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
 def test_seams_in_awkward_places_lose_and_add_nothing(spark, name):
     rows = [*enumerate(ODD_TEXTS), *((seed, awkward(seed, seed % 60)) for seed in range(600))]
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    rows += [(-1, f"x {letter} a{letter} {letter}{letter}a") for letter in letters]
     rows += [(None, prose(1, 90)), (7, prose(2, 90)), (7, prose(2, 90)), (None, None)]
     assert_counts_are_exact(spark, rows, name, Chunking(size=101, overlap=32))
 
