@@ -78,11 +78,11 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded by byte-level BPE and decoded again."""
     documents = read_table(spark, data_dir, "documents")
     codec = BytePairCodec.for_corpus(documents, tokenizer_file(tables.BYTE_PAIR_RANKS))
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    return codec.round_trip(documents).select(
         "doc_id",
         F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -71,6 +71,21 @@ class BytePairCodec:
         """The bytes that the ids stand for. Null is empty; an unknown id fails the job."""
         return map_columns(partial(_decode, self.vocabulary), "binary", F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``doc_id``, the ``ids`` of the text, and the bytes ``decoded`` from those, for every row.
+
+        Unlike the two functions in one query, this needs one Python process per task, not two.
+        """
+        rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        return map_batches(rows, self._round_trip, "doc_id long, ids binary, decoded binary")
+
+    def _round_trip(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for group in text_groups(batch["text"], _GROUP_BYTES):
+                ids = self._encode(batch["text"][group])
+                columns = [batch["doc_id"][group], ids, _decode(self.vocabulary, ids)]
+                yield pa.record_batch(columns, names=["doc_id", "ids", "decoded"])
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         encoded = []
         for group in text_groups(texts, _GROUP_BYTES):

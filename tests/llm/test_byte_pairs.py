@@ -13,7 +13,7 @@ from loanflow.errors import ConfigurationError
 from loanflow.llm.tables import BYTE_PAIR_RANKS, tokenizer_file
 from loanflow.llm.tokens.byte_pairs import SPLIT_PATTERN, BytePairCodec
 from loanflow.llm.tokens.merges import Vocabulary, replay_merges
-from tests.llm.support import ODD_TEXTS, corpus, prose
+from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of
 from tests.llm.test_counting import awkward
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -58,9 +58,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
 
     codec = BytePairCodec.for_corpus(documents, path, shared_fragments=300)
     encoded = documents.withColumn("ids", codec.encode("text"))
-    found = encoded.select("text", "ids", codec.decode("ids").alias("decoded")).collect()
+    found = rows_of(encoded, "doc_id", "ids", codec.decode("ids"), "text")
     assert len(found) == len(rows)
-    for text, ids, decoded in found:
+    assert rows_of(codec.round_trip(documents)) == [row[:3] for row in found]
+    for _, ids, decoded, text in found:
         assert unpacked(ids) == encoding.encode_ordinary(text or "")
         assert decoded == (text or "").encode()
 
