@@ -1,91 +1,107 @@
-"""Scorecards: additive models that give each level of each factor a number of points."""
+"""Scorecards: additive models that give each level of each factor a number of points.
 
-import math
-from collections.abc import Mapping
+A level's evidence is how far its rows' outcome lies from that of all rows. It comes from one
+aggregation and stays a table, so every level has a place, however many there are. A regression over
+the few factors then weighs their evidence, which discounts what several of them say alike.
+"""
+
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.sources.workspace import cached
+from loanflow.operators.keyed import Lookup
+from loanflow.sources.workspace import cached, materialize
 
-# The model's size. Rarer levels than these get no points, like levels that were never seen.
-MAX_LEVELS = 1000
-# Each level's points are pulled toward 0 as if it had this many more, average, rows.
+# Each level's evidence is pulled toward 0 as if it had this many more, average, rows.
 _PRIOR_ROWS = 20
-_MISSING = "(missing)"
+_NO_SPREAD = 1e-9
+_KEY = ["level", "factor"]
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A base score and, per factor and level, the points to add to it."""
+    """A base score, the ``evidence`` of every level, and the weights of the factors that vary."""
 
     base: float
-    points: Mapping[str, Mapping[str, float]]
+    factors: Mapping[str, Column]
+    evidence: Lookup
+    weights: Mapping[str, float]
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``score``. A level that was never seen gives no points."""
+        levels = {name: self.factors[name] for name in self.weights}
+        points = (weight * F.col(f"{name}_evidence") for name, weight in self.weights.items())
+        score = sum(points, F.lit(self.base)).alias("score")
+        return _with_evidence(rows, levels, self.evidence).select(*rows.columns, score)
 
-    def score(self, factors: Mapping[str, Column]) -> Column:
-        """A row's score as a plain expression, so scoring needs no join and no model runtime."""
-        total = F.lit(self.base)
-        for name, points in self.points.items():
-            table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            total += F.coalesce(F.try_element_at(table, _level(factors[name])), F.lit(0.0))
-        return total
 
-    def probability(self, factors: Mapping[str, Column], margin: float = 0.001) -> Column:
-        """The score taken as log odds, kept ``margin`` away from certainty."""
-        chance = 1 / (1 + F.exp(-self.score(factors)))
-        return F.least(F.greatest(chance, F.lit(margin)), F.lit(1 - margin))
+def probability(log_odds: str, margin: float = 0.001) -> Column:
+    """A score taken as log odds, kept ``margin`` away from certainty."""
+    chance = 1 / (1 + F.exp(-F.col(log_odds)))
+    return F.least(F.greatest(chance, F.lit(margin)), F.lit(1 - margin))
 
 
 def fit_scorecard(
     rows: DataFrame, factors: Mapping[str, Column], target: Column, *, logistic: bool
 ) -> Scorecard:
-    """Fit the log odds of a 0/1 target, or else the target's mean, by ridge regression.
+    """Fit the log odds of a 0/1 target, or else the target's mean.
 
     Rows with equal levels are first merged into one weighted cell, which loses nothing. The rows
-    are thus scanned once, and the solver's passes run over the far fewer cells.
+    are thus scanned once, and all further passes run over the far fewer cells.
     """
-    tokens = [F.concat(F.lit(f"{name}="), F.col(name)) for name in factors]
-    cells = (
-        rows.groupBy(*(_level(value).alias(name) for name, value in factors.items()))
-        .agg(F.count("*").cast("double").alias("weight"), F.avg(target).alias("label"))
-        .select(F.array(*tokens).alias("levels"), "weight", "label")
-    )
+    levels = (value.cast("string").alias(name) for name, value in factors.items())
+    weight, label = F.col("weight"), F.col("label")
+    cells = rows.groupBy(*levels).agg(F.count("*").alias("weight"), F.avg(target).alias("label"))
+    count, total = F.sum(weight), F.sum(weight * label)
+
+    def link(mean: Column) -> Column:
+        return F.log(mean / (1 - mean)) if logistic else mean
+
     with cached(cells):
-        cell_count, row_count, label = cells.agg(
-            F.count("*"), F.sum("weight"), F.max("label")
+        # Half a row on each side keeps the log odds finite.
+        mean = (total + 0.5) / (count + 1) if logistic else total / count
+        row_count, mean, base, varies = cells.agg(
+            count, mean, link(mean), F.min(label) < F.max(label)
         ).first()
-        if cell_count <= 1:
-            return Scorecard(_base_score(label, row_count, logistic) if cell_count else 0.0, {})
-        # A level that all cells share repeats the base score, which the solver cannot untangle.
-        encoding = CountVectorizer(
-            inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS, maxDF=cell_count - 1
-        ).fit(cells)
-        model = _regression(logistic, _PRIOR_ROWS / row_count).fit(encoding.transform(cells))
-
-    points: dict[str, dict[str, float]] = {}
-    for token, coefficient in zip(encoding.vocabulary, model.coefficients.toArray().tolist()):
-        name, level = token.split("=", 1)
-        points.setdefault(name, {})[level] = coefficient
-    return Scorecard(model.intercept, points)
-
-
-def _base_score(mean: float, row_count: float, logistic: bool) -> float:
-    """The score of rows that no factor tells apart. Half a row on each side keeps it finite."""
-    if not logistic:
-        return mean
-    return math.log((mean * row_count + 0.5) / ((1 - mean) * row_count + 0.5))
-
-
-def _regression(logistic: bool, penalty: float) -> GeneralizedLinearRegression | LinearRegression:
-    """A solver on the normal equations, which needs a handful of passes where L-BFGS needs many."""
-    shared = {"weightCol": "weight", "regParam": penalty}
-    if logistic:
-        return GeneralizedLinearRegression(family="binomial", tol=1e-3, **shared)
-    return LinearRegression(solver="normal", standardization=False, **shared)
-
-
-def _level(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(_MISSING))
+        prior = F.lit(mean).cast("double")
+        smoothed = (total + _PRIOR_ROWS * prior) / (count + _PRIOR_ROWS)
+        table = materialize(
+            cells.unpivot(["weight", "label"], list(factors), "factor", "level")
+            .groupBy(*_KEY)
+            .agg((link(smoothed) - link(prior)).alias("evidence")),
+            "evidence",
+        )
+        evidence, names = Lookup(table, _KEY), _varying(table, factors)
+        if not (varies and names):
+            return Scorecard(base or 0.0, factors, evidence, {})
+        described = _with_evidence(cells, {name: F.col(name) for name in names}, evidence)
+        inputs = VectorAssembler(inputCols=[f"{name}_evidence" for name in names], outputCol="x")
+        regression = GeneralizedLinearRegression(
+            family="binomial" if logistic else "gaussian",
+            featuresCol="x",
+            weightCol="weight",
+            regParam=1 / row_count,
+            tol=1e-3,
+        )
+        with cached(inputs.transform(described).select("x", weight, label)) as examples:
+            model = regression.fit(examples)
+    weights = dict(zip(names, model.coefficients.toArray().tolist()))
+    return Scorecard(model.intercept, factors, evidence, weights)
+
+
+def _varying(evidence: DataFrame, names: Iterable[str]) -> list[str]:
+    """The factors whose levels differ. Any other would only repeat the base score."""
+    spread = dict(evidence.groupBy("factor").agg(F.max("evidence") - F.min("evidence")).collect())
+    return [name for name in names if spread.get(name, 0) > _NO_SPREAD]
+
+
+def _with_evidence(rows: DataFrame, levels: Mapping[str, Column], evidence: Lookup) -> DataFrame:
+    for name, level in levels.items():
+        keyed = rows.withColumns({"factor": F.lit(name), "level": level.cast("string")})
+        own = F.zeroifnull("evidence").alias(f"{name}_evidence")
+        rows = evidence.join(keyed).select(*rows.columns, own)
+    return rows

@@ -3,9 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanflow.functions.lending import risk_band
 from loanflow.plans.applications.cleaning import read_cleaned
 from loanflow.plans.models import anomalies, diagnostics, forecast, scorecards, segments
 from loanflow.sources.tables import read_table
@@ -31,14 +29,8 @@ def approval_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each thing known about an application says about its approval."""
-    codes = ("risk_level", "product_type", "channel", "region_code")
-    factors = {
-        **{name: F.col(name) for name in codes},
-        "score_band": risk_band(F.col("credit_score")),
-        "term": scorecards.term_class(),
-    }
-    cleaned = read_cleaned(spark, data_dir, *codes, "credit_score", "term_months", "is_approved")
-    return diagnostics.factor_strength(cleaned, factors)
+    cleaned = read_cleaned(spark, data_dir, *_LOAN, "region_code", "risk_level", "is_approved")
+    return diagnostics.factor_strength(cleaned, scorecards.approval_factors())
 
 
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:

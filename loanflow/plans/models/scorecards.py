@@ -15,7 +15,7 @@ from loanflow.functions.lending import (
 )
 from loanflow.functions.times import DAY, midnight, period_number, utc_hour
 from loanflow.operators.ordered import with_running_totals
-from loanflow.operators.scorecard import fit_scorecard
+from loanflow.operators.scorecard import fit_scorecard, probability
 from loanflow.plans.calls.activity import timed_calls
 from loanflow.sources.workspace import materialize
 
@@ -38,26 +38,26 @@ def _loan_factors() -> dict[str, Column]:
     """What is known about an application when it arrives."""
     score = F.col("credit_score")
     return {
-        "score": F.when(is_valid_score(score), F.floor(score / _SCORE_STEP) * _SCORE_STEP),
+        "score_class": F.when(is_valid_score(score), F.floor(score / _SCORE_STEP) * _SCORE_STEP),
         "amount": amount_class(2),
         "term": term_class(),
-        "product": F.col("product_type"),
-        "sales_channel": F.col("channel"),
-        "region": F.col("region_code"),
+        **{name: F.col(name) for name in ("product_type", "channel", "region_code")},
     }
 
 
+def approval_factors() -> dict[str, Column]:
+    """All that the chance of approval may depend on."""
+    score_band = risk_band(F.col("credit_score"))
+    return {**_loan_factors(), "score_band": score_band, "risk_level": F.col("risk_level")}
+
+
 def predict_approval(cleaned: DataFrame, score_from: date) -> DataFrame:
     """The applications from a day on, with the chance of approval that earlier ones suggest."""
-    factors = {
-        **_loan_factors(),
-        "score_band": risk_band(F.col("credit_score")),
-        "stated_risk": F.col("risk_level"),
-    }
-    is_past = F.col("event_ts") < midnight(score_from)
+    factors, is_past = approval_factors(), F.col("event_ts") < midnight(score_from)
     card = fit_scorecard(cleaned.where(is_past), factors, F.col("is_approved"), logistic=True)
-    chance = card.probability(factors).alias("approval_probability")
-    return cleaned.where(~is_past).select("application_id", "event_ts", "is_approved", chance)
+    chance = probability("score").alias("approval_probability")
+    scored = card.with_score(cleaned.where(~is_past))
+    return scored.select("application_id", "event_ts", "is_approved", chance)
 
 
 def predict_processing_time(cleaned: DataFrame, score_from: date) -> DataFrame:
@@ -69,8 +69,9 @@ def predict_processing_time(cleaned: DataFrame, score_from: date) -> DataFrame:
     factors, seconds = _loan_factors(), F.col("processing_time_sec")
     timed, is_past = cleaned.where(seconds > 0), F.col("event_ts") < midnight(score_from)
     card = fit_scorecard(timed.where(is_past), factors, F.log(seconds), logistic=False)
-    predicted = F.exp(card.score(factors)).alias("predicted_sec")
-    return timed.where(~is_past).select("application_id", "event_ts", seconds, predicted)
+    predicted = F.exp("score").alias("predicted_sec")
+    scored = card.with_score(timed.where(~is_past))
+    return scored.select("application_id", "event_ts", seconds, predicted)
 
 
 def predict_interest(calls: DataFrame, score_from: date) -> DataFrame:
@@ -86,14 +87,14 @@ def predict_interest(calls: DataFrame, score_from: date) -> DataFrame:
         "earlier_interest": F.round(F.try_divide(interests, answers) * 4) / 4,
         "earlier_contact": F.ceil(F.log2(answers + 1)),
     }
-    answered = materialize(_answers_with_history(calls), "answered-calls")
+    answered = materialize(answers_with_history(calls), "answered-calls")
     is_past = F.col("call_ts") < midnight(score_from)
     card = fit_scorecard(answered.where(is_past), factors, F.col("is_interested"), logistic=True)
-    chance = card.probability(factors).alias("interest_probability")
-    return answered.where(~is_past).select("call_id", "is_interested", chance)
+    chance = probability("score").alias("interest_probability")
+    return card.with_score(answered.where(~is_past)).select("call_id", "is_interested", chance)
 
 
-def _answers_with_history(calls: DataFrame) -> DataFrame:
+def answers_with_history(calls: DataFrame) -> DataFrame:
     """Each answered call with the counts of its person's strictly earlier answers."""
     known = {
         "person_no": client_person(F.col("client_id")),

@@ -5,7 +5,11 @@ WITH applications AS (
                 WHEN credit_score IS NOT NULL THEN 'high' END AS score_band,
            CASE WHEN term_months < 1 THEN 0
                 WHEN term_months > 120 THEN -1
-                ELSE term_months END::VARCHAR AS term
+                ELSE term_months END::VARCHAR AS term,
+           CASE WHEN credit_score BETWEEN 300 AND 850
+                THEN credit_score // 20 * 20 END::VARCHAR AS score_class,
+           CASE WHEN requested_amount > 0
+                THEN floor(2 * log2(requested_amount))::BIGINT END::VARCHAR AS amount
     FROM ({{cleaned_applications}})
 ),
 levels AS (

@@ -17,7 +17,15 @@ from loanflow.plans.customers.queries import campaign_removal_effects
 from loanflow.plans.models import anomalies, forecast, queries, scorecards, segments
 from loanflow.plans.models.queries import HISTORY_FROM, SCORE_FROM
 from loanflow.sources.tables import read_table
-from tests.support import application, assert_same_rows, call, conversion_chance, rows, table
+from tests.support import (
+    application,
+    assert_same_rows,
+    call,
+    conversion_chance,
+    rows,
+    table,
+    write_tables,
+)
 
 
 def log_loss(pairs):
@@ -126,6 +134,43 @@ def test_a_past_with_one_outcome_and_shared_levels_can_be_fitted(spark, status):
     assert chance == pytest.approx(float(status == "approved"), abs=0.05)
 
 
+def test_thousands_of_junk_codes_do_not_crowd_out_the_real_ones(spark):
+    def decided(region, approved, rejected):
+        statuses = ["approved"] * approved + ["rejected"] * rejected
+        return [application(region_code=region, decision_status=status) for status in statuses]
+
+    past = decided("good", 9000, 1000) + decided("poor", 1000, 9000)
+    past += [row for number in range(5000) for row in decided(f"junk {number}", 1, 1)]
+    later = [
+        application(region, region_code=region, event_time="2026-05-23 00:00:00")
+        for region in ("good", "poor", "junk 7", "unseen")
+    ]
+    cleaned = clean_applications(table(spark, "loan_applications", past + later))
+    scored = scorecards.predict_approval(cleaned, SCORE_FROM)
+    assert dict(rows(scored, "application_id", "approval_probability")) == pytest.approx(
+        {"good": 0.9, "poor": 0.1, "junk 7": 0.5, "unseen": 0.5}, abs=0.01
+    )
+
+
+def test_the_weight_of_evidence_covers_every_factor_of_the_approval_model(spark, tmp_path):
+    other = dict.fromkeys(("region_code", "product_type", "channel", "risk_level"), "other")
+    other |= {"requested_amount": "64000", "term_months": "60", "credit_score": "500"}
+    records = [application()] * 3 + [application(decision_status="rejected", **other)]
+    data_dir = write_tables(tmp_path, loan_applications=records)
+    result = queries.approval_factor_strength(spark, data_dir)
+    # Of 3.5 smoothed approvals and 1.5 others, one level has 3.5 and 0.5, the other 0.5 and 1.5.
+    information = (1 - 1 / 3) * math.log(3) + (1 / 7 - 1) * math.log(1 / 7)
+    factors = "amount channel product_type region_code risk_level score_band score_class term"
+    expected = [
+        (factor, count, math.log(ratio), information)
+        for factor in factors.split()
+        for count, ratio in ((1, 1 / 7), (3, 3))
+    ]
+    columns = ("factor", "applications_count", "weight_of_evidence", "information_value")
+    assert_same_rows(rows(result, *columns), expected)
+    assert sorted(scorecards.approval_factors()) == factors.split()
+
+
 def test_interest_ignores_the_calls_own_and_later_responses(spark, odd_dir):
     def chance_if(response):
         days = ("2026-05-25T10:00:00Z", "2026-05-25T10:00:00Z", "2026-05-26T10:00:00Z")
