@@ -1,102 +1,76 @@
 """Removal effects in a first-order Markov chain of journeys that end in conversion or loss.
 
-With Q the transition probabilities among the states, N = I + Q + Q^2 + ... holds the expected
-visits to each state from each other (Kemeny and Snell, "Finite Markov Chains"). A journey reaches
-state s with probability (visits to s from the start) / N[s, s], and removing s loses exactly the
-journeys that reach it and would have converted from there. So one N serves all removals.
+The chance of converting from a state is the mean of that chance over the steps that leave it. For
+each removed state this is a sparse linear system, solved by iterating over the chain's edges. The
+removals are dealt out to tasks. Each holds the counted edges, never a table of all pairs of states.
 """
 
+from collections import deque
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.errors import ConfigurationError
 from loanflow.sources.workspace import materialize
 
-# Up to this many states, N takes at most 2 MB and is found by a direct inversion.
-MAX_DENSE_STATES = 500
-_NEGLIGIBLE = 1e-18
-_REACH_SCHEMA = (
-    "state STRING, steps BIGINT, start DOUBLE, converts DOUBLE, visits DOUBLE, revisits DOUBLE"
-)
+MAX_EDGES = 5_000_000
+
+_REMOVALS_PER_TASK = 32
+_TOLERANCE = 1e-14
+_REMEMBERED_DIRECTIONS = 30
+_SCHEMA = "state STRING, steps BIGINT, base_probability DOUBLE, probability_without DOUBLE"
 
 
-def removal_probabilities(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_probabilities(steps: DataFrame, max_edges: int = MAX_EDGES) -> DataFrame:
     """Per ``state``: its ``steps``, the chain's ``base_probability`` of converting, and the
     ``probability_without`` it, when entering the state means loss.
 
     ``steps`` has one row per ``state`` and ``next_state`` (null where journeys end) and counts
     these ``steps``, the ``starts`` of journeys among them, and the ``conversions`` among them.
+    A chain with more than ``max_edges`` such rows, too many for a task's memory, is refused.
     """
     steps = materialize(steps, "journey-steps")
-    state_count, journeys = steps.agg(F.count_distinct("state"), F.sum("starts")).first()
-    solve = _invert if state_count <= max_dense_states else _sum_powers
-    reach = solve(steps, journeys)
-    base = reach.agg(F.sum(F.col("start") * F.col("converts"))).scalar()
-    lost = F.col("visits") / F.col("revisits") * F.col("converts")
-    return reach.select(
-        "state",
-        "steps",
-        base.alias("base_probability"),
-        F.greatest(base - lost, F.lit(0.0)).alias("probability_without"),
-    )
-
-
-def _invert(steps: DataFrame, journeys: int | None) -> DataFrame:
-    """Solve a small chain as N = (I - Q)^-1."""
-    rows = steps.collect()
-    place = {state: index for index, state in enumerate(sorted({row.state for row in rows}))}
-    moves = np.zeros((len(place), len(place)))
-    leaving, starts, conversions = np.zeros((3, len(place)))
-    for row in rows:
-        leaving[place[row.state]] += row.steps
-        starts[place[row.state]] += row.starts / journeys
-        conversions[place[row.state]] += row.conversions
-        if row.next_state is not None:
-            moves[place[row.state], place[row.next_state]] = row.steps
-    visits = np.linalg.inv(np.eye(len(place)) - moves / leaving[:, None])
-    columns = (
-        leaving.astype(int),
-        starts,
-        visits @ (conversions / leaving),
-        starts @ visits,
-        visits.diagonal(),
-    )
-    solved = list(zip(place, *(column.tolist() for column in columns)))
-    return steps.sparkSession.createDataFrame(solved, _REACH_SCHEMA)
-
-
-def _sum_powers(steps: DataFrame, journeys: int) -> DataFrame:
-    """Solve a chain of any size with sparse joins, doubling the summed powers of Q each pass."""
-    states = steps.groupBy("state").agg(
-        F.sum("steps").alias("steps"),
-        (F.sum("starts") / journeys).alias("start"),
-        (F.sum("conversions") / F.sum("steps")).alias("conversion"),
-    )
-    power = (
-        steps.dropna(subset="next_state")
-        .select("state", "next_state", F.col("steps").alias("moves"))
-        .join(states, "state")
-        .select("state", "next_state", F.col("moves") / F.col("steps"))
-        .toDF("origin", "target", "weight")
-    )
-    visits = states.select("state", "state", F.lit(1.0)).toDF("origin", "target", "weight")
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits = materialize(_added(visits.unionByName(_product(power, visits))), "visits")
-        power = materialize(_product(power, power), "transitions")
-
-    weight = F.col("weight")
-    ahead = visits.join(states, F.col("target") == F.col("state")).groupBy("origin")
-    behind = visits.join(states, F.col("origin") == F.col("state")).groupBy("target")
-    own = F.when(F.col("origin") == F.col("target"), weight)
-    outlook = ahead.agg(F.sum(weight * F.col("conversion"))).toDF("state", "converts")
-    traffic = behind.agg(F.sum(weight * F.col("start")), F.sum(own))
-    return states.join(outlook, "state").join(traffic.toDF("state", "visits", "revisits"), "state")
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    legs = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _added(legs.withColumn("weight", F.col("first") * F.col("second")))
-
-
-def _added(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+    state_count, edge_count = steps.agg(F.count_distinct("state"), F.count("*")).first()
+    if edge_count > max_edges:
+        raise ConfigurationError(f"the chain has {edge_count} edges; the limit is {max_edges}")
+    tasks = state_count // _REMOVALS_PER_TASK + 1
+
+    # Defined here so that they travel with the task and executors need not install the library.
+    def solve(apply, target: np.ndarray) -> np.ndarray:
+        """Conjugate residuals, which stay quick where a few very long journeys mix slowly."""
+        solution, residual = np.zeros(len(target)), target.copy()
+        directions = deque(maxlen=_REMEMBERED_DIRECTIONS)
+        while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(target):
+            pair = np.array([residual, apply(residual)])
+            for earlier in directions:
+                pair -= (pair[1] @ earlier[1]) * earlier
+            directions.append(pair / np.linalg.norm(pair[1]))
+            move, effect = (residual @ directions[-1][1]) * directions[-1]
+            solution, residual = solution + move, residual - effect
+        return solution
+
+    def remove_in_turn(edges: pd.DataFrame) -> pd.DataFrame:
+        states = edges.groupby("state")[["steps", "starts", "conversions"]].sum()
+        moves = edges.dropna(subset="next_state")
+        origin, target = (states.index.get_indexer(moves[end]) for end in ("state", "next_state"))
+        # Scaled by the visits, the system is positive definite, so the iteration converges.
+        scale = states.steps.to_numpy() ** -0.5
+        weight = moves.steps.to_numpy() * scale[origin] * scale[target]
+
+        def chance(removed: int) -> float:
+            is_open = np.arange(len(states)) != removed
+            converts = solve(
+                lambda own: own - is_open * np.bincount(origin, weight * own[target], len(own)),
+                is_open * scale * states.conversions.to_numpy(),
+            )
+            return max(np.average(scale * converts, weights=states.starts), 0.0)
+
+        own = list(range(edges.task.iloc[0], len(states), tasks))
+        counts = states.iloc[own].reset_index()[["state", "steps"]]
+        return counts.assign(base_probability=chance(-1), probability_without=[*map(chance, own)])
+
+    copies = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    spread = copies.repartitionById(tasks, "task")
+    return spread.groupBy("task").applyInPandas(remove_in_turn, _SCHEMA)

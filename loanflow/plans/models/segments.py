@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 
 from loanflow.concurrency import run_together
 from loanflow.functions.lending import is_valid_score
-from loanflow.sources.workspace import materialize
+from loanflow.sources.workspace import materialize, scratch
 
-# Cell widths in standard deviations. The second serves data too tightly packed for the first.
-_CELL_WIDTHS = (0.1, 1e-9)
-_ENOUGH_CELLS = 200
 _STARTS = 3
-# A fit ends once no centre moves by this many standard deviations, a fifth of a cell.
+# A fit ends once no centre moves by this many standard deviations.
 _SETTLED = 0.02
 
 
 def segment_customers(cleaned: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer with plausible applications, their means, and their k-means ``segment_no``.
 
-    The centres are fitted to a fine grid of weighted cells, so the many passes of k-means do not
-    grow with the number of customers. Every customer then joins the nearest centre.
+    The centres are fitted to all customers, equal ones merged into one weighted point. Every
+    customer then joins the nearest centre.
     """
     plausible = is_valid_score(F.col("credit_score")) & (F.col("requested_amount") > 0)
     customers = materialize(
@@ -61,24 +58,18 @@ def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
 
 def _centres(rows: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
     """The centres of the best of a few k-means runs, in ascending order."""
-    for width in _CELL_WIDTHS:
-        cells = (
-            rows.groupBy(F.array(*(F.floor(value / width) for value in point)))
-            .agg(
-                array_to_vector(F.array(*map(F.avg, point))).alias("features"),
-                F.count("*").alias("weight"),
-            )
-            .select("features", "weight")
-        )
-        cells = materialize(cells, "customer-cells")
-        cell_count = cells.count()
-        if cell_count >= _ENOUGH_CELLS:
-            break
-    if not cell_count:
-        return [[0.0] * len(point)]
+    points = (
+        rows.groupBy(F.array(*point).alias("point"))
+        .agg(F.count("*").alias("weight"))
+        .select(array_to_vector("point").alias("features"), "weight")
+    )
     # The block solver fails on fewer distinct points than centres; the row solver does not.
     k_means = partial(KMeans, k=count, weightCol="weight", solver="row", maxIter=100, tol=_SETTLED)
-    fits = {f"seed {seed}": partial(k_means(seed=seed).fit, cells) for seed in range(_STARTS)}
-    models = run_together(rows.sparkSession, fits).values()
+    with scratch(rows.sparkSession, "customer-points") as store:
+        points = store(points)
+        if points.isEmpty():
+            return [[0.0] * len(point)]
+        fits = {f"seed {seed}": partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)}
+        models = run_together(rows.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -40,5 +40,5 @@ def message_topic(data_dir: str) -> FolderTopic:
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All messages of a data folder, for jobs that parse them."""
-    return message_topic(data_dir).on_all_cores(read_table(spark, data_dir, "loan_messages"))
+    """All messages of a data folder."""
+    return read_table(spark, data_dir, "loan_messages")

@@ -84,8 +84,9 @@ def test_runs_are_joined_and_numbered_across_blocks(spark, series, size):
     assert Counter(rows(result, "key", "run_no", "size", *places)) == Counter(expected)
 
 
-def test_even_blocks_follow_the_order_and_split_a_flood_in_one_instant(spark):
-    micros = F.when(F.col("id") % 3 == 0, 5000).when(F.col("id") > 1, F.col("id") * 1001)
+@pytest.mark.parametrize("instant", [5000, 123_456])
+def test_even_blocks_follow_the_order_and_split_a_flood_in_one_instant(spark, instant):
+    micros = F.when(F.col("id") % 3 == 0, instant).when(F.col("id") > 1, F.col("id") * 1001)
     flood = spark.range(9000).withColumn("instant", F.timestamp_micros(micros))
     order = ["instant", "id"]
     numbered = flood.orderBy(order).select(even_blocks(flood, order).alias("block"))
@@ -143,10 +144,11 @@ def test_components_follow_long_chains_and_hubs(spark, max_links_in_task):
     assert Counter(rows(result)) == Counter(expected)
 
 
-@pytest.mark.parametrize("max_dense_states", [500, 0])
-def test_removal_probabilities_equal_walking_the_chain(spark, max_dense_states):
+@pytest.mark.parametrize("more_states", ["", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"])
+def test_removal_probabilities_equal_walking_the_chain(spark, more_states):
     journeys = [(states, True) for states in ("aab", "c", "abcb")]
     journeys += [(states, False) for states in ("ba", "d", "cc")]
+    journeys += [(more_states[n::n] + "a", n % 3 == 0) for n in range(1, len(more_states))]
     counts = defaultdict(lambda: [0, 0, 0])
     for states, converted in journeys:
         for place, step in enumerate(pairwise([*states, None])):
@@ -155,12 +157,12 @@ def test_removal_probabilities_equal_walking_the_chain(spark, max_dense_states):
     names = ("state", "next_state", "steps", "starts", "conversions")
     columns = zip(*((*step, *totals) for step, totals in counts.items()))
 
-    result = removal_probabilities(frame(spark, **dict(zip(names, columns))), max_dense_states)
+    result = removal_probabilities(frame(spark, **dict(zip(names, columns))))
 
     touches = Counter("".join(states for states, _ in journeys))
     base = conversion_chance(journeys)
-    expected = [(name, touches[name], base, conversion_chance(journeys, name)) for name in "abcd"]
-    assert_same_rows(rows(result), expected)
+    expected = [(name, touches[name], base, conversion_chance(journeys, name)) for name in touches]
+    assert_same_rows(rows(result), sorted(expected))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
