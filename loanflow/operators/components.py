@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanflow.operators.keyed import key_window, with_group_total
 from loanflow.sources.files import overwrite_parquet
-from loanflow.sources.workspace import new_folder
+from loanflow.sources.workspace import temporary_folder
 
 # A node with more links than this is a hub, whose links must not meet in one task.
 MAX_LINKS_IN_TASK = 10_000
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_links_in_task: int = MAX_LINKS_IN
     is written to shared storage, so losing an executor costs at most that pass. A pass is salted,
     which takes three times the shuffles, only if it has a hub.
     """
-    folder = new_folder(edges.sparkSession, "components")
+    folder = temporary_folder(edges.sparkSession, "components")
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = links.where(F.col("high") != F.col("low")).distinct()

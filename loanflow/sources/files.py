@@ -1,6 +1,6 @@
 """Reading and replacing Parquet and CSV data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,11 @@ _CSV_DIALECT = {
 _NEVER_TOO_LATE = "36500d"
 
 
-def _select_required(table: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+def select_required(table: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
+    """The named columns, in any case, of a table from a source; fails if one is missing."""
     present = {name.lower() for name in table.columns}
     if missing := [name for name in columns if name not in present]:
-        raise MissingColumnsError(f"{path} lacks the columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"{source} lacks the columns: {', '.join(missing)}")
     return table.select(*(F.col(name).alias(name) for name in columns))
 
 
@@ -36,7 +37,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a Parquet file or folder; fails at once if one is missing."""
-    return _select_required(spark.read.parquet(path), columns, path)
+    return select_required(spark.read.parquet(path), columns, path)
 
 
 def read_csv(
@@ -50,7 +51,7 @@ def read_csv(
     quoted fields, at the price that a file can no longer be split among tasks.
     """
     table = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_CSV_DIALECT)
-    return _select_required(table, columns, path)
+    return select_required(table, columns, path)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -69,27 +70,40 @@ def stream_parquet(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Replace a Parquet folder, all of it, with the rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options or {})
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
+def overwrite_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace a Parquet folder with the rows and return them as stored."""
-    write_parquet(rows, path)
-    return _as_stored(rows, path)
+    write_parquet(rows, path, partition_by, options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace only the partitions that the rows fall into and return the whole stored table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
-    return _as_stored(rows, path)
+def with_row_digest(rows: DataFrame) -> DataFrame:
+    """Add ``row_digest``, by which ``append_unseen`` knows a row."""
+    return rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), {"timeZone": "UTC"}), 256))
 
 
-def _as_stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def append_unseen(rows: DataFrame, path: str) -> None:
+    """Add to a Parquet folder the rows that it lacks, so a rerun or an overlap doubles none."""
+    spark, rows = rows.sparkSession, with_row_digest(rows)
+    if filesystem.exists(spark, path):
+        seen = spark.read.schema("row_digest STRING").parquet(path)
+        rows = rows.join(seen, "row_digest", "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
 
 
 def overwrite_csv(rows: DataFrame, path: str) -> None:

@@ -7,11 +7,12 @@ Each table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.operators.keyed import first_per_key, join_null_safe
@@ -21,6 +22,11 @@ from loanflow.sources.files import no_rows, overwrite_parquet, write_parquet
 Check = Callable[[DataFrame], None]
 
 _COMPLETE = "_COMPLETE-"
+_ON_TOP_OF = "_ON_TOP_OF-"
+# A snapshot is rewritten only once the newer rows take this share of its size.
+_REWRITE_FROM = 0.25
+# Parquet skips whole pages, so small ones let a lookup read little beside the rows it wants.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -28,12 +34,14 @@ class VersionedFolder:
     """Numbered sets of rows under one root.
 
     With ``keep``, only that many folders are used, a new version taking over the oldest one's.
+    Versions that a writer names as ``in_use`` do not count and are never taken over.
     """
 
     spark: SparkSession
     root: str
     schema: str
     keep: int | None = None
+    options: Mapping[str, str] | None = None
 
     def folders(self) -> dict[int, str]:
         """The folder of each complete version."""
@@ -49,27 +57,47 @@ class VersionedFolder:
         """The number after the last complete version."""
         return max(self.folders(), default=-1) + 1
 
-    def folder_for(self, version: int) -> str:
+    def folder_for(self, version: int, in_use: Collection[int] = ()) -> str:
         """Where a version is to be written."""
         if self.keep is None:
             return f"{self.root}/version={version}"
         slots = {number: folder.rpartition("/")[2] for number, folder in self.folders().items()}
-        unused = [name for n in range(self.keep) if (name := f"slot={n}") not in slots.values()]
-        slot = slots.get(version) or (unused[0] if unused else slots[min(slots)])
-        return f"{self.root}/{slot}"
+        names = (f"slot={number}" for number in range(self.keep + len(in_use)))
+        free = [name for name in names if name not in slots.values()]
+        free += [slots[number] for number in sorted(slots) if number not in in_use]
+        return f"{self.root}/{slots.get(version) or free[0]}"
 
-    def write(self, rows: DataFrame, version: int, verify: Check | None = None) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        version: int,
+        verify: Check | None = None,
+        on_top_of: Sequence[int] = (),
+        in_use: Collection[int] = (),
+    ) -> DataFrame:
         """Store a version, replacing an earlier attempt at it, and return it as stored.
 
         ``verify`` sees the stored rows first. If it raises, the version never becomes visible.
         """
-        folder = self.folder_for(version)
-        stored = overwrite_parquet(rows, folder)
+        folder = self.folder_for(version, in_use)
+        stored = overwrite_parquet(rows, folder, options=self.options)
         if verify:
             verify(stored)
+        for base in on_top_of:
+            filesystem.touch(self.spark, f"{folder}/{_ON_TOP_OF}{base}")
         self.mark_complete(folder, version)
         return stored
 
+    def bases(self, version: int) -> list[int]:
+        """The versions that one was written ``on_top_of``, in ascending order."""
+        markers = filesystem.find(self.spark, f"{self.folders()[version]}/{_ON_TOP_OF}*")
+        return sorted(int(marker.rpartition(_ON_TOP_OF)[2]) for marker in markers)
+
+    def size(self, versions: Sequence[int]) -> int:
+        """The bytes that some versions take."""
+        folders = self.folders()
+        return sum(filesystem.size(self.spark, folders[version]) for version in versions)
+
     def mark_complete(self, folder: str, version: int) -> None:
         """Make a fully written version visible."""
         filesystem.touch(self.spark, f"{folder}/{_COMPLETE}{version}")
@@ -84,11 +112,12 @@ class VersionedFolder:
 
 
 class KeyedTable:
-    """One row per key, kept as a snapshot and the sets of rows upserted since.
+    """One row per key, kept as snapshots and the sets of rows upserted since.
 
     An upsert writes only its own rows, whatever the size of the table. After ``compact_after``
-    upserts they are folded into a new snapshot, which keeps reads short. Folders are reused in
-    turn, so the table never holds more than two snapshots and the upserts that follow them.
+    upserts they are folded into a snapshot, together with those earlier snapshots that are not much
+    larger. So both the folders and the rewrites of a row grow only with the logarithm of the table.
+    Without keys, all rows stay. With ``sort_by``, a filter on that column reads little else.
     """
 
     def __init__(
@@ -98,12 +127,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 25,
+        sort_by: str | None = None,
     ):
-        self._keys = list(keys)
-        self._compact_after = compact_after
-        self._snapshots = VersionedFolder(spark, f"{root}/snapshots", schema, keep=2)
+        self._keys, self._compact_after, self._sort_by = list(keys), compact_after, sort_by
+        options, numbered = _SMALL_PAGES if sort_by else None, f"{schema}, _version BIGINT"
+        self._snapshots = VersionedFolder(spark, f"{root}/snapshots", schema, 1, options)
         self._upserts = VersionedFolder(
-            spark, f"{root}/upserts", f"{schema}, _version BIGINT", keep=2 * compact_after
+            spark, f"{root}/upserts", numbered, 2 * compact_after, options
         )
 
     def exists(self) -> bool:
@@ -117,7 +147,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, verify: Check | None = None) -> DataFrame:
         """Make the rows, one per key, the whole table, unless ``verify`` raises on them."""
-        return self._snapshots.write(rows, self._next_version(), verify)
+        current, _ = self._live_versions(None)
+        return self._snapshots.write(rows, self._next_version(), verify, in_use=current)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace the rows, one per key, and return them as stored.
@@ -125,45 +156,83 @@ class KeyedTable:
         A stream passes its batch number as ``version``, so a replayed batch replaces itself.
         """
         version = self._next_version() if version is None else version
-        _, unfolded = self._live_versions(version)
-        if len(unfolded) >= self._compact_after:
-            self._snapshots.write(self.read(before=version), unfolded[-1])
-        numbered = rows.withColumn("_version", F.lit(version).cast("long"))
-        return self._upserts.write(numbered, version).drop("_version")
+        snapshots, upserts = self._live_versions(version)
+        if len(upserts) >= self._compact_after:
+            self._fold(snapshots, upserts)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
+        return self._upserts.write(_numbered(rows, version), version).drop("_version")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now or before a version; with ``only``, just the rows with those keys."""
-        snapshot_versions, upsert_versions = self._live_versions(before)
-        snapshot = self._snapshots.read(snapshot_versions)
-        upserts = self._upserts.read(upsert_versions)
-        if only is not None:
-            snapshot = join_null_safe(snapshot, only, self._keys, "left_semi")
-            upserts = join_null_safe(upserts, only, self._keys, "left_semi")
-        untouched = join_null_safe(snapshot, upserts, self._keys, "left_anti")
-        if len(upsert_versions) > 1:
-            upserts = first_per_key(upserts, self._keys, [F.desc("_version")])
-        return untouched.unionByName(upserts.drop("_version"))
+        snapshots, upserts = self._live_versions(before)
+        if only is None:
+            return self._combine(snapshots, upserts)
+        can_skip = self._sort_by in self._keys and (snapshots or upserts)
+        nearby = _in_ranges_of(only, self._sort_by) if can_skip else F.lit(True)
+
+        def wanted(part: DataFrame) -> DataFrame:
+            return join_null_safe(part.where(nearby), only, self._keys, "left_semi")
+
+        return self._combine(snapshots, upserts, wanted)
+
+    def _fold(self, snapshots: list[int], upserts: list[int]) -> None:
+        staying, size = list(snapshots), self._upserts.size(upserts)
+        while staying and size >= _REWRITE_FROM * self._snapshots.size(staying[-1:]):
+            size += self._snapshots.size([staying.pop()])
+        rows = self._combine(snapshots[len(staying) :], upserts)
+        if self._sort_by:
+            rows = rows.orderBy(self._sort_by)
+        self._snapshots.write(rows, upserts[-1], on_top_of=staying, in_use=snapshots)
+
+    def _combine(
+        self,
+        snapshots: list[int],
+        upserts: list[int],
+        narrow: Callable[[DataFrame], DataFrame] = lambda part: part,
+    ) -> DataFrame:
+        """Each key's newest row. The oldest snapshot, by far the largest, is only anti-joined."""
+        later = (_numbered(self._snapshots.read([version]), version) for version in snapshots[1:])
+        newer = narrow(reduce(DataFrame.unionByName, later, self._upserts.read(upserts)))
+        oldest = narrow(self._snapshots.read(snapshots[:1]))
+        if self._keys:
+            oldest = join_null_safe(oldest, newer, self._keys, "left_anti")
+            if len(snapshots[1:] + upserts) > 1:
+                newer = first_per_key(newer, self._keys, [F.desc("_version")])
+        return oldest.unionByName(newer.drop("_version"))
 
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the upserts that came after it."""
-        snapshot = self._snapshots.versions(before)[-1:]
-        folded = max(snapshot, default=-1)
-        return snapshot, [version for version in self._upserts.versions(before) if version > folded]
+        """The snapshots that make up the table, and the upserts that came after them."""
+        newest = max(self._snapshots.versions(before), default=-1)
+        snapshots = [*self._snapshots.bases(newest), newest] if newest >= 0 else []
+        return snapshots, [number for number in self._upserts.versions(before) if number > newest]
 
     def _next_version(self) -> int:
         return max(self._snapshots.next_version(), self._upserts.next_version())
 
 
+def _numbered(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("_version", F.lit(version).cast("long"))
+
+
+def _in_ranges_of(rows: DataFrame, name: str, ranges: int = 32) -> Column:
+    """A filter that Parquet can apply: a few ranges that hold all values of the rows' column."""
+    parts = rows.select(name).dropna().repartitionByRange(ranges, name)
+    bounds = parts.groupBy(F.spark_partition_id()).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in bounds), F.isnull(name))
+
+
 class PartitionedTable:
     """A table split by a text column, of which several partitions are replaced at once.
 
     A version holds only the partitions it replaces, and names them in marker files so that one
     left without rows is replaced too. Partition values may hold letters, digits and hyphens.
+    The folder of a version whose partitions have all been replaced is used again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, column: str):
         self._column = column
-        self._folder = VersionedFolder(spark, root, schema)
+        self._folder = VersionedFolder(spark, root, schema, keep=2)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -172,29 +241,25 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace the named partitions, and any other that the rows fall into, with the rows."""
         version = self._folder.next_version()
-        path = self._folder.folder_for(version)
+        in_use = {number for number, _ in self._newest().values()}
+        path = self._folder.folder_for(version, in_use)
         write_parquet(rows, path, [self._column])
-        written = {value for _, value, _ in self._entries(str(version))}
+        written = {value for value, _ in self._entries(path)}
         for value in set(partitions) - written:
             filesystem.touch(self._folder.spark, f"{path}/_EMPTIED-{value}")
         self._folder.mark_complete(path, version)
 
     def locations(self) -> dict[str, int]:
         """For each partition with rows, the version that holds them."""
-        complete = set(self._folder.versions())
-        newest = {
-            value: (version, has_rows)
-            for version, value, has_rows in sorted(self._entries("*"))
-            if version in complete
-        }
-        return {value: version for value, (version, has_rows) in newest.items() if has_rows}
+        return {value: number for value, (number, has_rows) in self._newest().items() if has_rows}
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other folders."""
         spark, schema = self._folder.spark, self._folder.schema
         by_base: dict[str, list[str]] = {}
+        folders = self._folder.folders()
         for value, version in self.locations().items():
-            base = self._folder.folder_for(version)
+            base = folders[version]
             by_base.setdefault(base, []).append(f"{base}/{self._column}={value}")
         parts = (
             spark.read.schema(schema).option("basePath", base).parquet(*folders)
@@ -202,9 +267,15 @@ class PartitionedTable:
         )
         return reduce(DataFrame.unionByName, parts, no_rows(spark, schema))
 
-    def _entries(self, version_pattern: str) -> list[tuple[int, str, bool]]:
-        """The version, value and presence of rows of every partition that was ever replaced."""
-        pattern = f"{self._folder.root}/version={version_pattern}/*"
-        entry = re.compile(rf"version=(\d+)/(?:({self._column}=)|_EMPTIED-)([^/]+)$")
-        matches = filter(None, map(entry.search, filesystem.find(self._folder.spark, pattern)))
-        return [(int(match[1]), match[3], bool(match[2])) for match in matches]
+    def _newest(self) -> dict[str, tuple[int, bool]]:
+        """For each partition, the version that last replaced it, and whether it has rows there."""
+        return {
+            value: (version, has_rows)
+            for version, path in sorted(self._folder.folders().items())
+            for value, has_rows in self._entries(path)
+        }
+
+    def _entries(self, path: str) -> list[tuple[str, bool]]:
+        entry = re.compile(rf"/(?:({self._column}=)|_EMPTIED-)([^/]+)$")
+        matches = filter(None, map(entry.search, filesystem.find(self._folder.spark, f"{path}/*")))
+        return [(match[2], bool(match[1])) for match in matches]

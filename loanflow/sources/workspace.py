@@ -43,16 +43,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/loanflow/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a working folder and return them, free of their lineage.
-
-    The folder is removed when the application ends. Use ``scratch`` for what is needed less long.
-    """
-    folder = new_folder(rows.sparkSession, label)
-    stored = _store(rows, folder)
-    system, location = locate(rows.sparkSession, folder)
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Create a ``new_folder`` that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
-    return stored
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into a temporary folder and return them, free of their lineage."""
+    return _store(rows, temporary_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -67,7 +69,7 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows, and have Spark drop their shuffle files now and not at some garbage collection."""
+    """Write rows, and have Spark drop their shuffle files now, not at a garbage collection."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")

@@ -8,9 +8,9 @@ import pytest
 from loanflow.errors import ConfigurationError, MissingColumnsError
 from loanflow.sources.deliveries import read_deliveries
 from loanflow.sources.files import overwrite_csv, read_csv, read_parquet
-from loanflow.sources.filesystem import require_apart
+from loanflow.sources.filesystem import exists, require_apart
 from loanflow.sources.versioned import KeyedTable, PartitionedTable, VersionedFolder
-from loanflow.sources.workspace import new_folder
+from loanflow.sources.workspace import new_folder, scratch
 from tests.support import frame, rows, stopping_at, write_table
 
 
@@ -117,3 +117,30 @@ def test_partitions_can_be_replaced_emptied_and_filled_again(spark, tmp_path):
     assert table.locations() == {"01": 0, "02": 1, "03": 2}
     table.replace_all(frame(spark, value=[6], part=["04"]))
     assert rows(table.read()) == [(6, "04")]
+
+
+def test_thirty_replacements_leave_a_bounded_number_of_folders(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "value BIGINT, part STRING", "part")
+    table.replace_all(frame(spark, value=[0, 0, 0], part=["kept", "emptied", "0"]))
+    table.replace(frame(spark, value=[0], part=["0"]), ["emptied"])
+    for number in range(30):
+        table.replace(frame(spark, value=[number], part=[str(number % 2)]), [])
+    assert rows(table.read()) == [(0, "kept"), (28, "0"), (29, "1")]
+    assert len(list(tmp_path.iterdir())) <= 6
+
+
+def test_small_upserts_never_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"], compact_after=2)
+    large = table.replace(spark.range(100_000).selectExpr("id AS key", "0L AS value")).inputFiles()
+    for version in range(1, 8):
+        table.upsert(frame(spark, key=[version, 0], value=[version] * 2))
+    assert set(large) < set(table.read().inputFiles())
+    assert rows(table.read().where("value > 0")) == [(0, 7), *((n, n) for n in range(1, 8))]
+    assert table.read().count() == 100_000
+
+
+def test_scratch_tables_are_removed_after_their_block(spark):
+    with scratch(spark, "test") as store:
+        (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
