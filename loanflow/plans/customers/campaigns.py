@@ -106,7 +106,7 @@ def uplift(calls: DataFrame, cleaned: DataFrame, reach: int = WEEK) -> DataFrame
     called = personal_calls(calls, "call_id", "campaign_type", "region_code", "call_status")
     firsts = first_per_key(called, ["person_no", "campaign_type"], CALL_ORDER)
     outcomes = asof_join(
-        firsts,
+        materialize(firsts, "first-calls"),
         _with_person(cleaned).select("person_no", "event_ts"),
         ["person_no"],
         row_time="call_ts",

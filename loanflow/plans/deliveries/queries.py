@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.plans.deliveries import audits, delays, reading
-from loanflow.sources.files import write_parquet
+from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.tables import read_log, read_table
 from loanflow.sources.workspace import new_folder
 
 
 def csv_files_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list of refused files, and give the lines of all others as one table."""
-    files = read_table(spark, data_dir, "application_files")
-    write_parquet(reading.refused_files(files), new_folder(spark, "refused_files"))
-    return reading.accepted_rows(files)
+    rows = reading.read_files(read_table(spark, data_dir, "application_files"))
+    return reading.accepted(overwrite_parquet(rows, new_folder(spark, "files"), ["is_refused"]))
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

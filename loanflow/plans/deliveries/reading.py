@@ -12,7 +12,6 @@ from loanflow.functions.parsing import empty_to_null
 from loanflow.operators.projection import with_column_once
 from loanflow.schemas import APPLICATION_COLUMNS
 
-LARGE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 10_000
 
 
@@ -41,21 +40,15 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def file_pieces(files: DataFrame) -> DataFrame:
-    """Like ``split_files``, but a large file's lines are dealt out over several rows and tasks.
-
-    Only the large files are shuffled. The others are parsed by the task that reads them.
-    """
-    split, is_large = split_files(files), F.octet_length("content") > LARGE_FILE_BYTES
+    """Like ``split_files``, but with the lines in pieces, so that many tasks parse a large file."""
     starts = F.sequence(F.lit(1), F.size("data_lines") + 1, F.lit(LINES_PER_PIECE))
     pieces = F.transform(starts, lambda start: F.slice("data_lines", start, LINES_PER_PIECE))
-    about_file = ("file_name", "header", "names", "missing")
-    large = (
-        split.where(is_large)
+    about_file = ("file_name", "delivered_at", "header", "names", "missing")
+    return (
+        split_files(files)
         .select(*about_file, F.posexplode_outer(pieces).alias("piece_no", "data_lines"))
         .repartition("file_name", "piece_no")
-        .drop("piece_no")
     )
-    return split.where(~is_large).select(*about_file, "data_lines").unionByName(large)
 
 
 def accepted_rows(files: DataFrame) -> DataFrame:
@@ -63,27 +56,44 @@ def accepted_rows(files: DataFrame) -> DataFrame:
 
     A line with too few or too many fields is kept and marked ``is_malformed``.
     """
+    return accepted(read_files(files))
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """From one pass: the ``accepted_rows``, and a row with the ``refusal`` of each other file."""
     places = F.transform(
         F.lit(list(APPLICATION_COLUMNS)), lambda name: F.array_position("names", name).cast("int")
     )
     values = (
-        empty_to_null(F.try_element_at("fields", F.get("places", number))).alias(name)
+        empty_to_null(F.get("fields", F.get("places", number) - 1)).alias(name)
         for number, name in enumerate(APPLICATION_COLUMNS)
     )
+    is_refused = F.size("missing") > 0
+    lines = F.when(is_refused, F.lit([""])).otherwise(F.col("data_lines"))
+    refusal = F.struct("delivered_at", F.array_join("missing", ",").alias("missing_columns"))
     return (
         file_pieces(files)
-        .where(F.size("missing") == 0)
-        .withColumns({"width": F.size("names"), "places": places})
-        .withColumn("line", F.explode("data_lines"))
+        .where(~is_refused | (F.col("piece_no") == 0))
+        .withColumns(
+            {"width": F.size("names"), "places": places, "refusal": F.when(is_refused, refusal)}
+        )
+        .withColumn("line", F.explode(lines))
         .withColumn("fields", csv_fields(F.col("line")))
-        .select("file_name", *values, (F.size("fields") != F.col("width")).alias("is_malformed"))
+        .select(
+            "file_name",
+            *values,
+            (F.size("fields") != F.col("width")).alias("is_malformed"),
+            "refusal",
+            F.isnotnull("refusal").alias("is_refused"),
+        )
     )
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files that give no rows because their header lacks columns, with those columns."""
-    return (
-        with_header(files)
-        .where(F.size("missing") > 0)
-        .select("file_name", "delivered_at", F.array_join("missing", ",").alias("missing_columns"))
-    )
+def accepted(rows: DataFrame) -> DataFrame:
+    """The lines among the rows of ``read_files``."""
+    return rows.where(~F.col("is_refused")).drop("refusal", "is_refused")
+
+
+def refused(rows: DataFrame) -> DataFrame:
+    """The files among the rows of ``read_files`` whose header lacks columns, with those columns."""
+    return rows.where("is_refused").select("file_name", "refusal.*")

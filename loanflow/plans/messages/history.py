@@ -7,6 +7,7 @@ from loanflow.operators.keyed import first_per_key
 from loanflow.operators.ordered import even_blocks, find_runs
 from loanflow.plans.messages.codec import identified_messages
 from loanflow.schemas import LOG_ORDER
+from loanflow.sources.workspace import materialize
 
 DOCUMENT_STATUSES = ("verified", "pending", "rejected")
 
@@ -24,11 +25,13 @@ def decision_history(log: DataFrame) -> DataFrame:
     def decision_changes(earlier: Column, later: Column) -> Column:
         return ~earlier["decision_status"].eqNullSafe(later["decision_status"])
 
+    parsed = identified_messages(log, "decision_status")
+    decisions = materialize(parsed.select("application_id", "decision_status", *LOG_ORDER), "log")
     runs = find_runs(
-        identified_messages(log, "decision_status"),
+        decisions,
         keys=["application_id"],
         order=LOG_ORDER,
-        block=even_blocks(log, LOG_ORDER),
+        block=even_blocks(decisions, LOG_ORDER),
         carry=["broker_ts", "decision_status"],
         breaks=decision_changes,
     )

@@ -7,26 +7,32 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanflow.operators.projection import select_once
 from loanflow.plans.applications.cleaning import clean_applications
-from loanflow.plans.deliveries.reading import accepted_rows, refused_files
+from loanflow.plans.deliveries.reading import accepted, read_files, refused
 from loanflow.schemas import APPLICATION_COLUMNS, CLEANED_APPLICATION
 from loanflow.streaming.job import StreamJob
 
+_REFUSAL = "refusal STRUCT<delivered_at: TIMESTAMP, missing_columns: STRING>, is_refused BOOLEAN"
+
 
 class IngestDeliveries(StreamJob):
-    """Append each new file's typed rows to the cleaned layer, or record that it was refused."""
+    """Append each new file's typed rows to the cleaned layer, or record that it was refused.
+
+    Both come from one read of the file, and lie in the partitions ``is_refused`` of one folder.
+    """
 
     def writers(self, files: DataFrame) -> Mapping[str, DataStreamWriter]:
         # Fused with the typing, cutting the fields would generate a method too long for the JIT.
-        texts = select_once(accepted_rows(files), "file_name", *APPLICATION_COLUMNS)
-        return {
-            "cleaned": self._append_to("cleaned", clean_applications(texts)),
-            "refused": self._append_to("refused", refused_files(files)),
-        }
+        columns = ("file_name", *APPLICATION_COLUMNS, "refusal", "is_refused")
+        typed = clean_applications(select_once(read_files(files), *columns))
+        return {"cleaned": self._append_to("cleaned", typed, "is_refused")}
 
     def read(self) -> DataFrame:
-        return self._appended("cleaned", f"file_name STRING, {CLEANED_APPLICATION.toDDL()}")
+        return accepted(self._stored())
 
     def read_refused(self) -> DataFrame:
         """The files that were not loaded, with the columns that their header lacks."""
-        schema = "file_name STRING, delivered_at TIMESTAMP, missing_columns STRING"
-        return self._appended("refused", schema)
+        return refused(self._stored())
+
+    def _stored(self) -> DataFrame:
+        schema = f"file_name STRING, {CLEANED_APPLICATION.toDDL()}, {_REFUSAL}"
+        return self._appended("cleaned", schema)

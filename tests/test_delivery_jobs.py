@@ -20,7 +20,8 @@ def delivered(spark, **contents):
 
 def test_refused_files_are_listed_with_their_missing_columns(spark):
     files = delivered(spark, whole=HEADER.upper(), short=HEADER.replace("channel,", ""), empty="")
-    assert dict(rows(reading.refused_files(files), "file_name", "missing_columns")) == {
+    refused = reading.refused(reading.read_files(files))
+    assert dict(rows(refused, "file_name", "missing_columns")) == {
         "short": "channel",
         "empty": ",".join(sorted(APPLICATION_COLUMNS)),
     }
@@ -28,13 +29,11 @@ def test_refused_files_are_listed_with_their_missing_columns(spark):
 
 @pytest.mark.parametrize("query", [queries.csv_files_read_by_header, queries.csv_type_inference])
 def test_cutting_files_into_pieces_changes_no_result(spark, odd_dir, monkeypatch, query):
-    monkeypatch.setattr(reading, "LARGE_FILE_BYTES", len(HEADER) + 100)
     monkeypatch.setattr(reading, "LINES_PER_PIECE", 2)
     assert_matches_sql(query(spark, odd_dir), query, odd_dir)
 
 
 def test_a_large_file_is_parsed_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(reading, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(reading, "LINES_PER_PIECE", 100)
     lines = [f"app_{number}" for number in range(2000)]
     files = delivered(spark, large="\n".join([HEADER, *lines]))

@@ -9,14 +9,16 @@ from loanflow.operators.keyed import first_per_key
 from loanflow.plans.applications.cleaning import read_cleaned
 from loanflow.plans.applications.quality import quality_report
 from loanflow.plans.calls.activity import attempt_sequences, daily_peaks
-from loanflow.plans.deliveries.reading import accepted_rows
+from loanflow.plans.deliveries.audits import inferred_types
+from loanflow.plans.deliveries.reading import accepted_rows, read_files
 from loanflow.plans.messages import analytics
 from loanflow.plans.messages.audits import offset_audit
 from loanflow.plans.messages.codec import encode_outbox
 from loanflow.plans.messages.flatten import flatten_messages
 from loanflow.plans.messages.history import decision_history
+from loanflow.plans.models.scorecards import answers_with_history
 from loanflow.sources.tables import read_log, read_table
-from tests.support import application, call, settings, write_table
+from tests.support import application, call, write_table
 
 
 @pytest.fixture
@@ -47,18 +49,14 @@ def test_row_by_row_steps_need_no_shuffle_and_no_python(spark, sample_dir, plan_
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_only_a_topic_too_small_to_split_is_dealt_out(spark, sample_dir, plan_of):
-    cores = spark.sparkContext.defaultParallelism
-    assert 2 * read_log(spark, sample_dir).rdd.getNumPartitions() >= cores
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert "Exchange" not in plan_of(read_log(spark, sample_dir))
+def test_a_topic_is_parsed_where_it_is_read(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(flatten_messages(read_log(spark, sample_dir)))
 
 
-def test_only_large_files_are_shuffled_before_they_are_parsed(spark, sample_dir, plan_of):
-    accepted = accepted_rows(read_table(spark, sample_dir, "application_files"))
-    assert count_nodes(plan_of(accepted), "Exchange") == 1 and "Python" not in plan_of(accepted)
-    accepted.collect()
-    assert set(re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(accepted))) <= {"0"}
+@pytest.mark.parametrize("step", [accepted_rows, read_files, inferred_types])
+def test_delivered_files_are_scanned_once(spark, sample_dir, plan_of, step):
+    plan = plan_of(step(read_table(spark, sample_dir, "application_files")))
+    assert count_nodes(plan, "Scan") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize(
@@ -118,20 +116,33 @@ def test_time_ranges_and_totals_never_pair_all_rows(spark, sample_dir, plan_of,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    return session
+
+
 @pytest.mark.parametrize("name", ["application_velocity", "call_to_application_attribution"])
-def test_a_flood_of_exact_copies_is_split_when_it_is_joined(spark, tmp_path, plan_of, name):
+def test_a_flood_of_exact_copies_is_split_when_it_is_joined(as_if_large, tmp_path, plan_of, name):
     for part in range(4):
         copies = [application()] * 20_000
         write_table(tmp_path / "loan_applications.parquet" / str(part), "loan_applications", copies)
     write_table(tmp_path / "campaign_calls.parquet", "campaign_calls", [call()])
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
-    }
-    session = spark.newSession()
-    for key, value in as_if_large.items():
-        session.conf.set(key, value)
-    result = all_queries()[name](session, str(tmp_path))
+    result = all_queries()[name](as_if_large, str(tmp_path))
     assert len(result.collect()) == 80_000
     assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
+def test_a_flood_of_calls_in_one_second_is_split_when_it_is_joined(as_if_large, tmp_path, plan_of):
+    for part in range(4):
+        calls = [call(f"call_{part}_{n}", follow_up_required="true") for n in range(5000)]
+        calls[0]["call_time"] = "2026-05-02T09:00:00Z"
+        write_table(tmp_path / "campaign_calls.parquet" / str(part), "campaign_calls", calls)
+    follow_ups = all_queries()["overdue_follow_ups"](as_if_large, str(tmp_path))
+    histories = answers_with_history(read_table(as_if_large, tmp_path, "campaign_calls"))
+    for result in (follow_ups, histories):
+        assert len(result.collect()) == 20_000
+        assert "SortMergeJoin(skew=true)" in plan_of(result)
