@@ -40,7 +40,7 @@ _STREAM = (
     option("--files-per-batch", "work off a folder's backlog in batches this large", type=int),
     option(
         "--max-disorder",
-        "seconds by which input may be out of time order",
+        "seconds by which the input of drop-resends and review-timeouts may be out of time order",
         type=int,
         default=StreamJob.max_disorder,
     ),

@@ -19,3 +19,7 @@ class MissingColumnsError(LoanflowError):
 
 class ReconciliationError(LoanflowError):
     """What a job wrote does not add up to what it read."""
+
+
+class LateInputError(LoanflowError):
+    """A stream got a row from a time that it has already forgotten."""

@@ -1,13 +1,13 @@
 """Streams of calls: the live dashboard, and messages tagged with the call that preceded them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanflow.functions.lending import customer_person
-from loanflow.functions.times import DAY, add_seconds
+from loanflow.functions.times import DAY, HOUR, add_seconds, period_number
 from loanflow.operators.asof import asof_join
 from loanflow.plans.calls import dashboard
 from loanflow.plans.calls.activity import answered_calls
@@ -35,7 +35,8 @@ class CallDashboard(StreamJob):
     """Keep the five charts current from import lines, a revised call replacing its old version.
 
     A batch adds its calls to the running tallies and takes out the versions that they replace,
-    so the charts are never recounted from all calls. Lines may come in any order.
+    so the charts are never recounted from all calls. The calls are stored in the order of their
+    ids, and a batch reads only the ranges that it touches. Lines may come in any order.
     """
 
     def writers(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -63,7 +64,7 @@ class CallDashboard(StreamJob):
     def _revise_calls(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the calls that are new or newer, with the version each ``replaces``."""
         columns = ("call_id", "import_seq", "duration_sec", *dashboard.DIMENSIONS)
-        calls = self._keyed("calls", _CALL_SCHEMA, "call_id")
+        calls = self._keyed("calls", _CALL_SCHEMA, "call_id", sort_by="call_id")
         is_newer = F.isnull("replaces") | (F.col("import_seq") > F.col("replaces.import_seq"))
         with cached(newest_calls(lines).select(*columns)) as newest:
             stored = calls.read(before=batch_id, only=newest)
@@ -75,8 +76,9 @@ class TagLastCall(StreamJob):
     """Tag each message with the last answered call to its person in the day before it.
 
     A stream-stream join would pair every message of a busy account with all of its calls. Here
-    both streams feed one set of open events, over which each batch runs an as-of join. A message
-    is tagged at once, and again if a better call turns up, until both streams have passed it.
+    both streams are appended to one table of events in time order. A batch runs an as-of join for
+    its new messages, and again for the stored ones that its new calls may precede. It reads only
+    the hours within reach of those, so either stream may lag, idle or come in any order.
     """
 
     def writers(self, log: DataFrame, calls: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -88,31 +90,37 @@ class TagLastCall(StreamJob):
         )
         answered = answered_calls(calls, "call_id", "campaign_type")
         events = messages.unionByName(answered, allowMissingColumns=True)
-        return {"tagged": each_batch(events, self._step)}
+        hour = period_number(F.coalesce("broker_ts", "call_ts"), HOUR)
+        return {"tagged": each_batch(events.withColumn("hour", hour), self._step)}
 
     def read(self) -> DataFrame:
         return self._tagged().read()
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._carried("open_events", batch.schema)
-        earlier = self._still_open(carried.left_for(batch_id))
-        events = carried.save(batch.unionByName(earlier), batch_id)
-        self._tagged().upsert(_tag(events), batch_id)
-
-    def _still_open(self, events: DataFrame) -> DataFrame:
-        """Drop the messages that both streams have passed and the calls no message can reach."""
-        message_at, call_at = F.col("broker_ts"), F.col("call_ts")
-        clocks = events.agg(F.unix_micros(F.max(message_at)), F.unix_micros(F.max(call_at))).first()
-        if None in tuple(clocks):
-            return events
-        settled = add_seconds(F.timestamp_micros(F.lit(min(clocks))), -self.max_disorder)
-        earliest_call = add_seconds(settled, -CALL_REACH)
-        return events.where((message_at >= settled) | (call_at >= earliest_call))
+        events = self._keyed("events", batch.schema.toNullable().toDDL(), sort_by="hour")
+        new, earlier = events.upsert(batch, batch_id), events.read(before=batch_id)
+        is_call, hour = F.isnotnull("call_ts"), F.col("hour")
+        call_hours, message_hours = new.agg(
+            F.collect_set(F.when(is_call, hour)), F.collect_set(F.when(~is_call, hour))
+        ).first()
+        reached = _within_reach(call_hours, 1)
+        reaching = _within_reach([*message_hours, *reached], -1)
+
+        overtaken = earlier.where(~is_call & hour.isin(reached)).join(
+            new.where(is_call).select("person_no").distinct(), "person_no", "left_semi"
+        )
+        candidates = earlier.where(is_call & hour.isin(reaching))
+        self._tagged().upsert(_tag(new.unionByName(overtaken).unionByName(candidates)), batch_id)
 
     def _tagged(self) -> KeyedTable:
         return self._keyed("tagged", _TAGGED_SCHEMA, *LOG_POSITION)
 
 
+def _within_reach(hours: Iterable[int], direction: int) -> list[int]:
+    steps = range(CALL_REACH // HOUR + 1)
+    return sorted({hour + direction * step for hour in hours for step in steps})
+
+
 def _tag(events: DataFrame) -> DataFrame:
     tags = ("call_id", "campaign_type")
     message = (*LOG_POSITION, "application_id")

@@ -1,19 +1,31 @@
 """What all streaming jobs share: one folder per job, restartable queries and carried state."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanflow.errors import ReconciliationError
-from loanflow.functions.times import HOUR
+from loanflow.errors import LateInputError
+from loanflow.functions.times import HOUR, MICROS_PER_SECOND
+from loanflow.sources import filesystem
 from loanflow.sources.files import no_rows, overwrite_parquet
-from loanflow.sources.versioned import KeyedTable, VersionedFolder
+from loanflow.sources.versioned import KeyedTable
+
+# For state with an entry per application, more than the executors' heaps should have to hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -42,13 +54,42 @@ class CarriedRows:
         return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
 
 
+@dataclass(frozen=True)
+class Horizon:
+    """The time, in microseconds, before which a job has forgotten what it needs to judge a row."""
+
+    spark: SparkSession
+    path: str
+    max_disorder: int
+
+    def advance(self, batch_id: int, earliest: int | None, latest: int | None) -> Column:
+        """Move on with a batch's span of time, or fail the batch before it has written anything."""
+        horizon = None
+        if batch_id:
+            horizon = json.loads(filesystem.read_bytes(self.spark, self._file(batch_id - 1)))
+        if earliest is not None:
+            if horizon is not None and earliest < horizon:
+                raise LateInputError(
+                    f"a message lies {(horizon - earliest) / MICROS_PER_SECOND:g} s before what "
+                    "this job remembers; rebuild it in a new folder with a larger max_disorder"
+                )
+            reached = latest - self.max_disorder * MICROS_PER_SECOND
+            horizon = reached if horizon is None else max(horizon, reached)
+        filesystem.write_bytes(self.spark, self._file(batch_id), json.dumps(horizon).encode())
+        return F.timestamp_micros(F.lit(horizon).cast("long"))
+
+    def _file(self, batch_id: int) -> str:
+        return f"{self.path}/{batch_id % 2}.json"
+
+
 @dataclass
 class StreamJob(ABC):
     """A job that keeps its outputs, checkpoints and state under ``path``, on shared storage.
 
     Run again with the same path, it goes on where it stopped. It works off what has arrived and
     ends, unless ``interval`` (such as ``"1 minute"``) keeps it running. Jobs that forget old state
-    expect their input in time order, give or take ``max_disorder`` seconds.
+    expect their input in time order, give or take ``max_disorder`` seconds, and stop without
+    committing the batch if it is not.
     """
 
     spark: SparkSession
@@ -84,7 +125,7 @@ class StreamJob(ABC):
         queries = running = self.start(*streams)
         try:
             while running:
-                running = [query for query in running if not _has_ended(query)]
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
@@ -94,18 +135,19 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return f"{self.path}/{name}"
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
+    def _append_to(self, name: str, rows: DataFrame, *partition_by: str) -> DataStreamWriter:
         """Spark's Parquet sink, whose own log makes each row visible exactly once."""
-        return rows.writeStream.format("parquet").option("path", self.folder(name))
+        writer = rows.writeStream.format("parquet").option("path", self.folder(name))
+        return writer.partitionBy(*partition_by)
 
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder(name))
 
-    def _keyed(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder(name), schema, keys)
+    def _keyed(self, name: str, schema: str, *keys: str, sort_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.folder(name), schema, keys, sort_by=sort_by)
 
-    def _by_batch(self, name: str, schema: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.folder(name), schema)
+    def _horizon(self) -> Horizon:
+        return Horizon(self.spark, self.folder("horizon"), self.max_disorder)
 
     def _carried(self, name: str, schema: StructType | str) -> CarriedRows:
         return CarriedRows(self.spark, self.folder(name), schema)
@@ -118,15 +160,6 @@ def each_batch(
     return rows.writeStream.outputMode(mode).foreachBatch(step)
 
 
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a moment for a query. Raises its failure, and fails rather than lose rows unnoticed."""
-    ended = query.awaitTermination(1)
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise ReconciliationError("rows came too far out of order to count; raise max_disorder")
-    return ended
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those settings that the session leaves unset. Queries keep a copy."""

@@ -11,9 +11,8 @@ from loanflow.plans.messages.codec import document_count, identified_messages
 from loanflow.plans.messages.flatten import DOCUMENT_POSITION, FLAT_COLUMNS, flatten_messages
 from loanflow.schemas import FLAT_MESSAGE, LOG_ORDER
 from loanflow.sources.versioned import KeyedTable
-from loanflow.streaming.job import StreamJob, each_batch
+from loanflow.streaming.job import STATE_ON_DISK, StreamJob, each_batch
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _POSITION_SCHEMA = "topic_partition INT, log_offset BIGINT, document_no INT"
 _MART_SCHEMA = """
     region_code STRING, risk_level STRING, decision_status STRING, applications_count BIGINT,
@@ -53,13 +52,7 @@ class MessageMart(StreamJob):
 class CurrentDecisions(StreamJob):
     """Keep one row per application with its latest state, in whatever order messages arrive."""
 
-    # The state has an entry per application, more than the executors' heaps should have to hold.
-    settings = {
-        **StreamJob.settings,
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    settings = {**StreamJob.settings, **STATE_ON_DISK}
 
     def writers(self, log: DataFrame) -> Mapping[str, DataStreamWriter]:
         fields = ("customer_id", "amount", "score", "decision_status")

@@ -53,7 +53,8 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on manual reviews that get no decision within 48 hours."""
-    return _run(ReviewTimeouts, spark, message_topic(data_dir).stream(spark))
+    job = ReviewTimeouts(spark, new_folder(spark, "ReviewTimeouts"), max_disorder=0)
+    return job.run(message_topic(data_dir).stream(spark))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from loanflow.functions.times import MINUTE, add_seconds, period_number
 from loanflow.operators.keyed import key_window
 from loanflow.plans.messages.codec import readable_messages
 from loanflow.schemas import LOG_ORDER, LOG_POSITION
+from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.workspace import cached
 from loanflow.streaming.job import StreamJob, each_batch
 
 RESEND_WITHIN = 10 * MINUTE
 
+_POSITION = list(LOG_POSITION)
 _KEPT_SCHEMA = """
     topic_partition INT, log_offset BIGINT, broker_ts TIMESTAMP, application_id STRING,
     decision_status STRING, value BINARY
@@ -26,52 +28,57 @@ class DropResends(StreamJob):
 
     ``dropDuplicatesWithinWatermark`` does not fit: it keeps any copy in a batch rather than the
     first, and a resend does not extend its wait. So each batch is judged as a table, together
-    with the digests and last times of the messages just before it.
+    with the digests and times of the messages just before it. The bytes are never shuffled for
+    that. Of copies that are read out of order, in different batches, the one read first is kept.
     """
 
     def writers(self, log: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"kept": each_batch(log, self._step)}
 
     def read(self) -> DataFrame:
-        return self._by_batch("kept", _KEPT_SCHEMA).read()
+        return self._keyed("kept", _KEPT_SCHEMA).read()
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         recent = self._carried("recent", "digest BINARY, broker_ts TIMESTAMP")
-        arrivals = batch.select(
-            F.unhex(F.sha2("value", 256)).alias("digest"),
-            "broker_ts",
-            F.struct(*LOG_ORDER, "value").alias("message"),
-        )
-        sightings = arrivals.unionByName(recent.left_for(batch_id), allowMissingColumns=True)
-        with cached(_bursts(sightings)) as bursts:
-            self._by_batch("kept", _KEPT_SCHEMA).write(_originals(bursts), batch_id)
-            now = bursts.agg(F.max("last_seen")).scalar()
-            horizon = add_seconds(now, -RESEND_WITHIN - self.max_disorder)
-            last_sightings = bursts.select("digest", F.col("last_seen").alias("broker_ts"))
-            recent.save(last_sightings.where(F.col("broker_ts") >= horizon), batch_id)
+        digest, micros = F.unhex(F.sha2("value", 256)), F.unix_micros("broker_ts")
+        with cached(batch.select(digest.alias("digest"), *LOG_ORDER)) as arrivals:
+            span = arrivals.agg(F.min(micros), F.max(micros)).first()
+            horizon = self._horizon().advance(batch_id, *span)
+            sightings = arrivals.unionByName(recent.left_for(batch_id), allowMissingColumns=True)
+            with cached(_bursts(sightings)) as bursts:
+                resends = arrivals.select(*_POSITION).join(_originals(bursts), _POSITION, "anti")
+                # Once stored their size is known, and Spark broadcasts them if they are few.
+                resends = overwrite_parquet(resends, self.folder("resends"))
+                edges = F.array_distinct(F.array("first_seen", "last_seen"))
+                times = bursts.select("digest", F.explode(edges).alias("broker_ts"))
+                still_matters = F.col("broker_ts") >= add_seconds(horizon, -RESEND_WITHIN)
+                recent.save(times.where(still_matters), batch_id)
+
+        fields = ("application_id", "decision_status")
+        kept = readable_messages(batch.join(resends, _POSITION, "anti"), *fields)
+        kept = kept.select(*_POSITION, "broker_ts", *fields, "value")
+        self._keyed("kept", _KEPT_SCHEMA).upsert(kept, batch_id)
 
 
 def _bursts(sightings: DataFrame) -> DataFrame:
     """The copies of a message in each ten-minute period, of which only the first can be new.
 
     A flood of copies thus shrinks before the shuffle. A sighting from an earlier batch has no
-    ``message``, which sorts first, so its burst yields none.
+    position, and makes its burst ``known``.
     """
     period = period_number("broker_ts", RESEND_WITHIN).alias("period")
     return sightings.groupBy("digest", period).agg(
-        F.min(F.struct("message"))["message"].alias("first"), F.max("broker_ts").alias("last_seen")
+        F.min(F.struct(*LOG_ORDER)).alias("first"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+        F.min(F.when(F.isnull("log_offset"), F.col("broker_ts"))).alias("known"),
     )
 
 
 def _originals(bursts: DataFrame) -> DataFrame:
-    """The readable first messages of the bursts that follow a long enough pause."""
-    seen_before = F.lag("last_seen").over(key_window("digest").orderBy("period"))
-    is_resend = F.col("first.broker_ts") <= add_seconds(seen_before, RESEND_WITHIN)
-    originals = (
-        bursts.withColumn("is_resend", F.coalesce(is_resend, F.lit(False)))
-        .where(~F.col("is_resend"))
-        .select("first.*")
-    )
-    fields = ("application_id", "decision_status")
-    readable = readable_messages(originals, *fields)
-    return readable.select(*LOG_POSITION, "broker_ts", *fields, "value")
+    """The positions of the first messages of new bursts that follow a long enough pause."""
+    by_time, seen = key_window("digest").orderBy("period"), F.col("first_seen")
+    follows_copy = seen <= add_seconds(F.lag("last_seen").over(by_time), RESEND_WITHIN)
+    was_overtaken = F.lead("known").over(by_time) <= add_seconds(seen, RESEND_WITHIN)
+    is_resend = F.isnotnull("known") | F.coalesce(follows_copy | was_overtaken, F.lit(False))
+    return bursts.withColumn("is_resend", is_resend).where(~F.col("is_resend")).select("first.*")

@@ -12,14 +12,11 @@ from loanflow.operators.keyed import first_per_key
 from loanflow.plans.messages.codec import parse_messages
 from loanflow.schemas import LOG_ORDER
 from loanflow.sources.workspace import cached
-from loanflow.streaming.job import StreamJob, each_batch
+from loanflow.streaming.job import STATE_ON_DISK, StreamJob, each_batch
 
 REVIEW_TIME = 48 * HOUR
 
-_REVIEW_SCHEMA = """
-    application_id STRING, region_code STRING, broker_ts TIMESTAMP, topic_partition INT,
-    log_offset BIGINT
-"""
+_CLOCK, _REVIEW, _DECISIONS = "clock", "review", "decisions"
 _ALERT_SCHEMA = """
     application_id STRING, region_code STRING, review_started_at TIMESTAMP, deadline_at TIMESTAMP
 """
@@ -29,64 +26,84 @@ class ReviewTimeouts(StreamJob):
     """Alert once on each application whose first manual review is undecided after 48 hours.
 
     The clock is the topic's own, its latest ``broker_ts``, so a replay raises the same alerts.
-    An alert is never withdrawn, so batches must come in log order. Only undecided reviews pass
-    from batch to batch. A table of all reviews ever opened keeps a later review message from
-    starting the wait again.
+    An alert is never withdrawn, and so waits ``max_disorder`` longer for a decision read late.
+    Spark's state remembers every application's first review, which keeps a later review message
+    from starting the wait again. Only open reviews and recent decisions pass from batch to batch.
     """
 
+    settings = {**StreamJob.settings, **STATE_ON_DISK}
+
     def writers(self, log: DataFrame) -> Mapping[str, DataStreamWriter]:
-        fields = ("application_id", "region_code", "decision_status")
-        messages = parse_messages(log, *fields).select(*fields, *LOG_ORDER)
-        return {"alerts": each_batch(messages, self._step)}
+        return {"alerts": each_batch(_summaries(log), self._step, "update")}
 
     def read(self) -> DataFrame:
-        return self._by_batch("alerts", _ALERT_SCHEMA).read()
-
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self._carried("pending", f"{_REVIEW_SCHEMA}, is_due BOOLEAN")
-        waiting = pending.left_for(batch_id).where(~F.col("is_due")).drop("is_due")
-        deadline = add_seconds("broker_ts", REVIEW_TIME)
-        with cached(batch):
-            now = batch.agg(F.unix_micros(F.max("broker_ts"))).first()[0]
-            is_due = F.lit(False) if now is None else F.unix_micros(deadline) < now
-            messages = batch.dropna(subset="application_id")
-            reviews = self._open_reviews(messages, batch_id).unionByName(waiting)
-            undecided = _undecided(reviews, messages).withColumn("is_due", is_due)
-            undecided = pending.save(undecided, batch_id)
-        alerts = undecided.where("is_due").select(
+        return self._keyed("alerts", _ALERT_SCHEMA).read()
+
+    def _step(self, summaries: DataFrame, batch_id: int) -> None:
+        kind, started = F.col("kind"), F.col("first.broker_ts")
+        deadline = add_seconds(started, REVIEW_TIME)
+        pending = self._carried("pending", summaries.withColumn("is_due", F.lit(False)).schema)
+        with cached(summaries):
+            clock = (started, F.col("last.broker_ts"), F.col("first.read_at"))
+            clock = summaries.where(kind == _CLOCK).select(*map(F.unix_micros, clock)).collect()
+            earliest, latest, read_at = clock[0] if clock else (None, None, None)
+            horizon = self._horizon().advance(batch_id, earliest, latest)
+
+            is_new_review = (kind == _REVIEW) & (F.unix_micros("first.read_at") == F.lit(read_at))
+            earlier = pending.left_for(batch_id).where(~F.col("is_due")).drop("is_due")
+            known = summaries.where(is_new_review | (kind == _DECISIONS)).unionByName(earlier)
+            reviews = first_per_key(known.where(kind == _REVIEW), ["application_id"], ["first"])
+            decisions = known.where(kind == _DECISIONS)
+            recent = decisions.where(F.col("last.broker_ts") >= horizon)
+            still_open = _undecided(reviews, decisions).unionByName(recent)
+            is_due = (kind == _REVIEW) & (deadline < horizon)
+            still_open = pending.save(still_open.withColumn("is_due", is_due), batch_id)
+        alerts = still_open.where("is_due").select(
             "application_id",
-            "region_code",
-            F.col("broker_ts").alias("review_started_at"),
+            "first.region_code",
+            started.alias("review_started_at"),
             deadline.alias("deadline_at"),
         )
-        self._by_batch("alerts", _ALERT_SCHEMA).write(alerts, batch_id)
-
-    def _open_reviews(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the first review message of each application that never had one."""
-        key = ["application_id"]
-        opened = self._keyed("reviews", _REVIEW_SCHEMA, *key)
-        requests = messages.where(F.col("decision_status") == MANUAL_REVIEW).drop("decision_status")
-        firsts = first_per_key(requests, key, LOG_ORDER)
-        known = opened.read(before=batch_id, only=firsts)
-        return opened.upsert(firsts.join(known, key, "left_anti"), batch_id)
+        self._keyed("alerts", _ALERT_SCHEMA).upsert(alerts, batch_id)
 
 
-def _undecided(reviews: DataFrame, messages: DataFrame) -> DataFrame:
-    """The reviews that none of the messages decides, later in the log and by the deadline.
+def _summaries(log: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` message of three kinds of groups, over the whole stream.
 
-    In periods as long as the review time, only an application's first and last decision can be
-    the one that does, so the others are dropped before the join.
+    The groups are a batch, an application's reviews, and its decisions in a period as long as the
+    review time. In such a period, only the first or the last decision can be the one in time.
     """
-    place, period = F.struct(*LOG_ORDER), period_number("broker_ts", REVIEW_TIME)
-    decisions = (
-        messages.where(F.col("decision_status").isin(APPROVED, REJECTED))
-        .groupBy(period, F.col("application_id").alias("decided_id"))
-        .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
-        .select("decided_id", F.explode("places").alias("decision"))
+    status, kind, now = F.col("decision_status"), F.col("kind"), F.current_timestamp()
+    own_kind = F.when(status == MANUAL_REVIEW, _REVIEW)
+    own_kind = own_kind.when(status.isin(APPROVED, REJECTED), _DECISIONS)
+    kinds = F.array_compact(F.array(F.lit(_CLOCK), F.when(F.isnotnull("application_id"), own_kind)))
+    period = F.when(kind == _CLOCK, F.unix_micros(now))
+    period = period.when(kind == _DECISIONS, period_number("broker_ts", REVIEW_TIME))
+    return (
+        parse_messages(log, "application_id", "region_code", "decision_status")
+        .withColumn("kind", F.explode(kinds))
+        .groupBy(
+            F.when(kind != _CLOCK, F.col("application_id")).alias("application_id"),
+            kind,
+            period.alias("period"),
+        )
+        .agg(
+            F.min(F.struct(*LOG_ORDER, now.alias("read_at"), "region_code")).alias("first"),
+            F.max(F.struct(*LOG_ORDER)).alias("last"),
+        )
+    )
+
+
+def _undecided(reviews: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The reviews that no decision follows in the log by their deadline."""
+    place = F.col("first").dropFields("read_at", "region_code")
+    decisions = decisions.select(
+        F.col("application_id").alias("decided_id"),
+        F.explode(F.array(place, "last")).alias("decision"),
     )
     decides = (
         (F.col("decided_id") == F.col("application_id"))
         & (F.col("decision") > place)
-        & (F.col("decision.broker_ts") <= add_seconds("broker_ts", REVIEW_TIME))
+        & (F.col("decision.broker_ts") <= add_seconds("first.broker_ts", REVIEW_TIME))
     )
     return reviews.join(decisions, decides, "left_anti")

@@ -2,10 +2,11 @@
 
 import os
 import random
+from operator import itemgetter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from loanflow.errors import ReconciliationError
 from loanflow.schemas import LOG_ORDER
 from loanflow.sources.deliveries import stream_deliveries
 from loanflow.sources.tables import stream_table
@@ -33,10 +34,6 @@ from tests.support import (
     write_table,
 )
 
-IN_TIME_ORDER = {
-    "loan_messages": lambda record: [record[name] for name in LOG_ORDER],
-    "campaign_calls": lambda record: record["call_time"] or "",
-}
 # Each job, the query whose SQL states its table, its inputs, and whether they must be in order.
 JOBS = [
     (FlattenMessages, queries.stream_message_flatten, ["loan_messages"], False),
@@ -45,18 +42,18 @@ JOBS = [
     (IngestDeliveries, queries.stream_csv_ingest, ["application_files"], False),
     (CallDashboard, queries.stream_call_dashboard, ["call_imports"], False),
     (DropResends, queries.stream_message_dedup, ["loan_messages"], True),
-    (HourlySubmissions, queries.stream_hourly_submissions, ["loan_messages"], True),
-    (TopicHealth, queries.stream_topic_health, ["loan_messages"], True),
+    (HourlySubmissions, queries.stream_hourly_submissions, ["loan_messages"], False),
+    (TopicHealth, queries.stream_topic_health, ["loan_messages"], False),
     (ReviewTimeouts, queries.stream_review_timeouts, ["loan_messages"], True),
-    (TagLastCall, queries.stream_message_last_call, ["loan_messages", "campaign_calls"], True),
+    (TagLastCall, queries.stream_message_last_call, ["loan_messages", "campaign_calls"], False),
 ]
 
 
 class Feed:
     """A job whose input folders grow by a file each time it is run."""
 
-    def __init__(self, spark, folder, job, tables=("loan_messages",)):
-        self.job = job(spark, str(folder / "job"), max_disorder=0)
+    def __init__(self, spark, folder, job, tables=("loan_messages",), max_disorder=0):
+        self.job = job(spark, str(folder / "job"), max_disorder=max_disorder)
         self._folder, self._tables, self._runs = folder, tables, 0
 
     def run(self, *arrivals):
@@ -77,10 +74,10 @@ class Feed:
 def assert_same_table_when_fed_in_parts(spark, folder, odd_dir, case):
     job, query, tables, ordered = case
     inputs = [odd_tables()[name] for name in tables]
-    for name, records in zip(tables, inputs):
+    for records in inputs:
         random.Random(2).shuffle(records)
         if ordered:
-            records.sort(key=IN_TIME_ORDER[name])
+            records.sort(key=itemgetter(*LOG_ORDER))
     # The second stream is cut elsewhere, so that it first lags and then leads.
     cuts = ((0, 0.2, 0.55, 1), (0, 0.05, 0.9, 1))
 
@@ -134,10 +131,11 @@ def test_a_chain_of_resends_is_followed_across_batches_and_a_stop(spark, tmp_pat
     assert spark.read.parquet(feed.job.folder("recent/odd")).count() == 1
 
 
-def test_a_review_alerts_once_and_only_after_its_deadline(spark, tmp_path):
-    def says(offset, application_id, status, hours):
-        return message(offset, body(application_id, decision_status=status), at(hours=hours))
+def says(offset, application_id, status, hours):
+    return message(offset, body(application_id, decision_status=status), at(hours=hours))
+
 
+def test_a_review_alerts_once_and_only_after_its_deadline(spark, tmp_path):
     feed = Feed(spark, tmp_path, ReviewTimeouts)
     feed.run([says(0, "slow", "manual_review", 0), says(1, "just", "manual_review", 0)])
     at_the_deadline = [says(2, "just", "approved", 48), says(3, "slow", "manual_review", 48)]
@@ -165,12 +163,41 @@ def test_untimely_messages_are_set_aside_with_the_reason(spark, tmp_path):
     assert aside == [(0, "future_dated"), (3, "late"), (4, "undated")]
 
 
-def test_input_beyond_the_allowed_disorder_is_not_lost_unnoticed(spark, tmp_path):
-    feed = Feed(spark, tmp_path, TopicHealth)
-    for offset in range(2):
-        feed.run([message(offset, body(), at(days=5))])
-    with pytest.raises(ReconciliationError, match="max_disorder"):
-        feed.run([message(2, body(), at())])
+@pytest.mark.parametrize(("job", "windows"), [(TopicHealth, 4), (HourlySubmissions, 1)])
+def test_windows_count_a_message_that_is_days_out_of_order(spark, tmp_path, job, windows):
+    feed = Feed(spark, tmp_path, job)
+    for offset, instant in enumerate((at(), at(days=5), at())):
+        counted = feed.run([message(offset, body(submitted_at=iso_time(instant)), instant)])
+    assert rows(counted, "message_count") == [(1,)] * windows + [(2,)] * windows
+
+
+@pytest.mark.parametrize("job", [DropResends, ReviewTimeouts])
+def test_input_beyond_the_allowed_disorder_fails_before_it_is_committed(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    before = rows(feed.run([message(0, body(), at(days=5))]))
+    with pytest.raises(StreamingQueryException, match="max_disorder"):
+        feed.run([says(1, "late", "manual_review", 0)])
+    feed.job.max_disorder = 10**6
+    with pytest.raises(StreamingQueryException, match="new folder"):
+        feed.run()
+    assert rows(feed.job.read()) == before
+
+
+def test_a_copy_that_was_overtaken_within_the_allowed_disorder_is_dropped(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DropResends, max_disorder=3600)
+    feed.run([message(0, body(), at(1300)), message(1, body("other"), at(1300))])
+    kept = feed.run([message(2, body(), at(700)), message(3, body("other"), at(699))])
+    assert rows(kept, "log_offset") == [(0,), (1,), (3,)]
+
+
+def test_reviews_and_decisions_meet_within_the_allowed_disorder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ReviewTimeouts, max_disorder=2 * 3600)
+    opened = [says(0, "slow", "manual_review", 1), says(1, "just", "manual_review", 1)]
+    feed.run([*opened, says(2, "quick", "approved", 1)])
+    read_late = [says(3, "quick", "manual_review", 0), says(4, "slow", "manual_review", 0)]
+    assert rows(feed.run([*read_late, says(5, "any", "approved", 50)])) == []
+    alerts = feed.run([says(6, "just", "rejected", 49), says(7, "any", "approved", 99)])
+    assert rows(alerts) == [("slow", "north", at(), at(hours=48))]
 
 
 def test_dropped_files_load_once_however_late_and_refusals_are_recorded(spark, tmp_path):
