@@ -8,7 +8,7 @@ from loanflow.functions.times import utc_date
 from loanflow.operators.keyed import Lookup, first_per_key
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.schemas import CLEANED_APPLICATION
-from loanflow.sources.files import write_parquet
+from loanflow.sources.files import append_unseen
 from loanflow.sources.versioned import PartitionedTable
 from loanflow.sources.workspace import materialize
 
@@ -37,10 +37,10 @@ class DailyLayer:
         """Let each id's newest update replace all its rows, and return the days rewritten.
 
         An update loses to a stored one that is as new, so batches may come in any order or twice.
-        All touched days change in one step. Updates without an id replace ``rejects_path``.
+        All touched days change in one step. Updates without an id are added to ``rejects_path``.
         """
         has_id = empty_to_null(F.col("application_id")).isNotNull()
-        write_parquet(updates.where(~has_id), rejects_path)
+        append_unseen(updates.where(~has_id), rejects_path)
 
         stored = self.table.read()
         arriving = materialize(_layer_rows(_winning(updates.where(has_id), stored)), "updates")

@@ -4,6 +4,7 @@ Means and rates cannot be adjusted, so the sums and counts behind them are store
 correction adds its own row to those totals and takes out the rows that it replaces.
 """
 
+from bisect import bisect_left
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +36,7 @@ _TOTALS_SCHEMA = (
     "as_of_date DATE, region_code STRING, requested_magnitude BIGINT, approved_magnitude BIGINT, "
     + ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
 )
+_APPLIED_SCHEMA = "as_of_date DATE, updates BIGINT, checksum DECIMAL(38, 0)"
 _MART_SCHEMA = (
     "as_of_date DATE, region_code STRING, applications_count BIGINT, "
     "total_requested_amount DOUBLE, total_approved_amount DOUBLE, avg_credit_score DOUBLE, "
@@ -47,43 +49,50 @@ class RegionMartHistory:
     """The region mart as it stood at the end of each day on which corrections were delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._applied = VersionedFolder(spark, f"{path}/applied", _APPLIED_SCHEMA, keep=2)
         self._totals = VersionedFolder(spark, f"{path}/totals", _TOTALS_SCHEMA, keep=2)
-        self._marts = VersionedFolder(spark, f"{path}/marts", _MART_SCHEMA)
+        self._marts = VersionedFolder(spark, f"{path}/marts", _MART_SCHEMA, keep=2)
 
     def read(self) -> DataFrame:
         """Every stored day's mart, told apart by ``as_of_date``."""
-        return self._marts.read()
+        return self._marts.read(self._marts.versions()[-1:])
 
     def refresh(self, cleaned: DataFrame, updates: DataFrame, through: date | None = None) -> None:
-        """Apply the delivery days that are not stored yet, all in one pass.
+        """Work out, in one pass, the days from the first whose updates are not those applied.
 
         ``cleaned`` is the layer before any correction and ``updates`` the whole raw log of them.
-        A day is applied once, so pass ``through`` to leave out one that is still being delivered.
+        Updates may still arrive for a stored day. Days after ``through`` wait for a later run.
         The marts are written last, and a run that stopped before that counts for nothing.
         """
-        day = F.col("as_of_date")
+        day, last_run = F.col("as_of_date"), self._marts.versions()[-1:]
+        is_due = day <= (through or date.max)
         updates = clean_applications(updates).withColumn("as_of_date", utc_date("delivered_at"))
-        if through:
-            updates = updates.where(day <= through)
-
-        runs = self._marts.versions()
-        if runs:
-            previous = self._totals.read(runs[-1:])
-            applied_through = previous.agg(F.max(day)).first()[0]
-            opening = previous.where(day == applied_through)
-            pending = updates.where(day > applied_through) if applied_through else updates
-        else:
-            opening, pending = _as_totals(cleaned), updates
-
-        days = sorted(value for (value,) in pending.select(day).distinct().collect())
-        if not days:
+        updates = updates.where(is_due)
+        delivered = set(_deliveries(updates).collect())
+        differing = delivered ^ set(self._applied.read(last_run).where(is_due).collect())
+        if not differing:
             return
-        entries = _entries(opening, F.lit(days[0]), 1).unionByName(
-            _changes(cleaned, updates.dropna(subset="application_id"), days[0])
-        )
+
+        since = min(row.as_of_date for row in differing)
+        days = sorted(row.as_of_date for row in delivered)
+        totals = self._totals.read(last_run).where(day < since)
+        settled, redone = days[: bisect_left(days, since)], days[bisect_left(days, since) :]
+        if redone:
+            opening = totals.where(day == settled[-1]) if settled else _as_totals(cleaned)
+            entries = _entries(opening, F.lit(redone[0]), 1).unionByName(
+                _changes(cleaned, updates.dropna(subset="application_id"), redone[0])
+            )
+            totals = totals.unionByName(_accumulate(entries, redone))
         version = self._marts.next_version()
-        totals = self._totals.write(_accumulate(entries, days), version)
-        self._marts.write(_as_mart(totals), version)
+        applied = cleaned.sparkSession.createDataFrame(list(delivered), _APPLIED_SCHEMA)
+        self._applied.write(applied, version)
+        self._marts.write(_as_mart(self._totals.write(totals, version)), version)
+
+
+def _deliveries(updates: DataFrame) -> DataFrame:
+    """Per day, the number of its updates and a checksum of which they are."""
+    checksum = F.sum(F.xxhash64("update_seq").cast("decimal(28, 0)"))
+    return updates.groupBy("as_of_date").agg(F.count("*"), checksum)
 
 
 def _as_totals(cleaned: DataFrame) -> DataFrame:

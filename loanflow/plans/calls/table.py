@@ -14,7 +14,13 @@ from loanflow.operators.keyed import first_per_key
 from loanflow.operators.rules import Rule, breaks_any, first_broken
 from loanflow.schemas import CALL, CALL_COLUMNS
 from loanflow.sources import filesystem
-from loanflow.sources.files import overwrite_parquet, read_csv, read_parquet, write_parquet
+from loanflow.sources.files import (
+    append_unseen,
+    overwrite_parquet,
+    read_csv,
+    read_parquet,
+    with_row_digest,
+)
 from loanflow.sources.versioned import KeyedTable
 from loanflow.sources.workspace import materialize
 
@@ -90,9 +96,10 @@ def run_load(lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """
     spark = lines.sparkSession
     valid_id = F.when(~breaks_any(_line_rules()), F.col("call_id"))
+    rejects = with_row_digest(invalid_lines(lines))
     steps = {
         "input": lines.agg(F.count("*"), F.count(valid_id) - F.count_distinct(valid_id)).first,
-        "invalid": lambda: overwrite_parquet(invalid_lines(lines), rejects_path).count(),
+        "invalid": lambda: overwrite_parquet(rejects, rejects_path).count(),
     }
     (total, superseded), invalid = run_together(spark, steps).values()
 
@@ -110,11 +117,12 @@ def run_upsert(lines: DataFrame, table_path: str, rejects_path: str) -> DataFram
 
     Only the stored calls that the lines name are compared, and only calls that differ are
     written. So a small import neither shuffles nor rewrites the table, and a rerun changes nothing.
+    Invalid lines are added to those already set aside.
     """
     spark = lines.sparkSession
     steps = {
         "newest": partial(materialize, newest_calls(lines), "newest-calls"),
-        "rejects": partial(write_parquet, invalid_lines(lines), rejects_path),
+        "rejects": partial(append_unseen, invalid_lines(lines), rejects_path),
     }
     newest = run_together(spark, steps)["newest"]
 

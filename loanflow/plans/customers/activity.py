@@ -1,18 +1,18 @@
 """Who applies, how often and for how much."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanflow.functions.lending import is_valid_score, risk_band
-from loanflow.functions.measures import DECIMALS, distinct_sketch, percent
+from loanflow.functions.measures import DECIMALS, percent
 from loanflow.functions.times import DAY, WEEK, period_number, utc_date
 from loanflow.operators.keyed import key_window, salt
 from loanflow.operators.ordered import with_neighbours
 from loanflow.operators.sketches import frequent_values
 from loanflow.operators.trailing import Trailing, with_trailing_counts
-from loanflow.sources.files import overwrite_partitions
+
+# Systems that do not know when an application was made send a time at the start of the epoch.
+_PLACEHOLDER_YEAR = 1970
 
 
 def top_customers(cleaned: DataFrame, limit: int = 10) -> DataFrame:
@@ -105,58 +105,19 @@ def return_cohorts(cleaned: DataFrame) -> DataFrame:
     """Of the customers who first applied in a week, how many applied again each week after it.
 
     Weeks start on Monday. A customer shrinks to one row per week before anything else is done.
+    A date in 1970 is a placeholder. It puts nobody into a cohort, and the customers who have one
+    are counted apart, in a row without cohort and week.
     """
-    week, returned = F.col("week"), F.col("customers_count")
+    week, returned, day = F.col("week"), F.col("customers_count"), utc_date("event_ts")
+    known_week = F.when(F.year(day) != _PLACEHOLDER_YEAR, F.trunc(day, "week"))
+    first_week = F.when(week.isNotNull(), F.min(week).over(key_window("customer_id")))
     cohort_size = F.max(returned).over(Window.partitionBy("cohort_week"))
     return (
         cleaned.dropna(subset=["customer_id", "event_ts"])
-        .select("customer_id", F.trunc(utc_date("event_ts"), "week").alias("week"))
+        .select("customer_id", known_week.alias("week"))
         .distinct()
-        .withColumn("cohort_week", F.min(week).over(key_window("customer_id")))
+        .withColumn("cohort_week", first_week)
         .groupBy("cohort_week", (F.datediff(week, "cohort_week") / 7).cast("int").alias("week_no"))
         .agg(F.count("*").alias("customers_count"))
         .withColumn("share_of_cohort_percent", percent(returned, cohort_size))
     )
-
-
-def store_daily_sketches(cleaned: DataFrame, path: str) -> DataFrame:
-    """Store a count and a 16 KB sketch of the customers per region and day; return all stored.
-
-    Only the days in ``cleaned`` are replaced, so a daily run needs only that day's applications.
-    """
-    sketches = (
-        cleaned.dropna(subset=["customer_id", "event_ts"])
-        .groupBy("region_code", utc_date("event_ts").alias("event_date"))
-        .agg(
-            F.count("*").alias("applications_count"),
-            distinct_sketch("customer_id").alias("customers"),
-        )
-    )
-    return overwrite_partitions(sketches, path, "event_date")
-
-
-def rolling_customers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct customers per region on each day, in the week up to it, and to date."""
-    calendar = Window.partitionBy("region_code").orderBy(F.unix_date("event_date"))
-
-    def since(days_back: int) -> Column:
-        merged = F.hll_union_agg("customers").over(calendar.rangeBetween(days_back, 0))
-        return F.hll_sketch_estimate(merged)
-
-    return sketches.select(
-        "region_code",
-        "event_date",
-        "applications_count",
-        F.hll_sketch_estimate("customers").alias("customers_day"),
-        since(-6).alias("customers_7d"),
-        since(Window.unboundedPreceding).alias("customers_to_date"),
-    )
-
-
-def customers_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Estimated distinct customers per region over any range of days, both ends included."""
-    return (
-        sketches.where(F.col("event_date").between(first_day, last_day))
-        .groupBy("region_code")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_count"))
-    )

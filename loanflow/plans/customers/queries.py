@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
-from loanflow.plans.customers import activity, campaigns, identity
+from loanflow.plans.customers import activity, campaigns, identity, reach
 from loanflow.sources.tables import read_log, read_table
 from loanflow.sources.workspace import new_folder
 
@@ -39,8 +39,9 @@ def customer_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches and estimate daily, weekly and to-date customers per region."""
     cleaned = read_cleaned(spark, data_dir, "region_code", "customer_id", "event_ts")
-    sketches = activity.store_daily_sketches(cleaned, new_folder(spark, "customer_sketches"))
-    return activity.rolling_customers(sketches)
+    sketches = reach.DailySketches(spark, new_folder(spark, "customer_sketches"))
+    sketches.add(cleaned)
+    return reach.rolling_customers(sketches.read())
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,6 +140,32 @@ def test_updates_may_be_merged_in_batches_in_any_order(spark, tmp_path, odd_dir)
     for part in (1, 0, 1):
         layer.merge(updates.where(F.col("update_seq") % 2 == part), str(tmp_path / "rejects"))
     assert_matches_sql(layer.read(), queries.applications_update_merge, odd_dir)
+    without_id = rows(updates.where("nullif(application_id, '') IS NULL"), "update_seq")
+    assert rows(spark.read.parquet(str(tmp_path / "rejects")), "update_seq") == without_id
+    assert {number % 2 for (number,) in without_id} == {0, 1}
+
+
+def test_updates_that_arrive_for_a_stored_day_redo_it_and_all_later_days(spark, tmp_path):
+    layer = cleaned(spark, [application("a"), application("b")])
+    log = [
+        update(1, "a"),
+        update(3, "b", region_code="south"),
+        update(4, "b", day=1, region_code="west"),
+        update(2, "a", day=1, region_code="west"),
+    ]
+    history = RegionMartHistory(spark, str(tmp_path))
+
+    def counts_after(arrived):
+        history.refresh(layer, table(spark, "application_updates", log[:arrived]))
+        return rows(history.read(), F.day("as_of_date"), "region_code", "applications_count")
+
+    first_day = [(1, "north", 1), (1, "south", 1)]
+    assert counts_after(1) == [(1, "north", 2)]
+    assert counts_after(3) == [*first_day, (2, "north", 1), (2, "west", 1)]
+    assert counts_after(4) == [*first_day, (2, "west", 2)]
+    files = set(tmp_path.rglob("*"))
+    counts_after(4)
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_resumed_mart_history_applies_no_day_twice(spark, tmp_path, odd_dir, monkeypatch):

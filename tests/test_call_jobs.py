@@ -91,6 +91,14 @@ def test_an_upsert_survives_a_stop_and_changes_nothing_when_repeated(spark, path
     assert stored == [("kept", 60), ("new", 60), ("revised", None)]
 
 
+def test_upserts_keep_every_invalid_line_once(spark, paths):
+    batches = [lines(spark, call_line(n, ""), call_line(10 + n, f"call_{n}")) for n in range(2)]
+    call_table.run_load(batches[0], *paths)
+    for batch in (batches[1], batches[1].union(batches[0])):
+        call_table.run_upsert(batch, *paths)
+    assert rows(spark.read.parquet(paths[1]), "import_seq") == [(0,), (1,)]
+
+
 def test_a_copy_replaces_whatever_the_target_held(spark, tmp_path):
     source = write_table(tmp_path / "calls.parquet", "campaign_calls", [call("a"), call("b")])
     write_table(tmp_path / "copy" / "leftover.parquet", "campaign_calls", [call("a"), call("old")])

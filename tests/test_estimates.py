@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from loanflow.plans.applications.cleaning import clean_applications, read_cleaned
 from loanflow.plans.applications.queries import approx_amount_quantiles
-from loanflow.plans.customers import activity
+from loanflow.plans.customers import activity, reach
 from loanflow.plans.customers.queries import approx_frequent_customers, approx_rolling_customers
 from loanflow.plans.messages.queries import approx_message_quality_report, message_quality_report
+from loanflow.sources.versioned import VersionedFolder
 from loanflow.sql import sql_for
-from tests.support import application, rows, sql_rows, table
+from tests.support import application, rows, sql_rows, stopping_at, table
 
 
 def test_amount_quantiles_are_group_values_close_in_rank(spark, any_dir):
@@ -80,11 +81,23 @@ def test_rolling_customers_are_close_to_exact_counts(spark, any_dir):
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_daily_sketches_are_added_day_by_day_and_merge_over_any_range(spark, tmp_path):
-    for day, customers in ((1, "ab"), (2, "xyz"), (2, "bc"), (3, "d")):
-        midnight = f"2026-05-0{day} 00:00:00"
-        records = [application(customer_id=name, event_time=midnight) for name in customers]
-        cleaned = clean_applications(table(spark, "loan_applications", records))
-        sketches = activity.store_daily_sketches(cleaned, str(tmp_path))
-    two_days = activity.customers_between(sketches, date(2026, 5, 1), date(2026, 5, 2))
+def test_late_rows_join_their_day_and_a_delivery_counts_once(spark, tmp_path, monkeypatch):
+    def delivery(*applicants):
+        records = [
+            application(customer_id=name, event_time=f"2026-05-0{day} 00:00:00")
+            for day, name in applicants
+        ]
+        return clean_applications(table(spark, "loan_applications", records))
+
+    sketches = reach.DailySketches(spark, str(tmp_path))
+    first, second = delivery((1, "a"), (1, "b")), delivery((2, "b"), (2, "c"), (3, "d"), (1, "a"))
+    sketches.add(first)
+    with stopping_at(monkeypatch, VersionedFolder, "mark_complete", call_no=2):
+        sketches.add(second)
+    for cleaned in (second, first, second):
+        sketches.add(cleaned)
+
+    daily = rows(reach.rolling_customers(sketches.read()))
+    assert [row[2:] for row in daily] == [(3, 2, 2, 2), (2, 2, 3, 3), (1, 1, 4, 4)]
+    two_days = reach.customers_between(sketches.read(), date(2026, 5, 1), date(2026, 5, 2))
     assert rows(two_days) == [("north", 3)]
