@@ -7,13 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow import schemas
-from loanflow.cli.arguments import Commands, input_path, option, output_path
+from loanflow.cli.arguments import (
+    Commands,
+    chosen_topic,
+    input_path,
+    option,
+    output_path,
+    topic_options,
+)
 from loanflow.plans.applications.batch import run_batch
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
 from loanflow.plans.applications.quality import MAX_BAD_PERCENT, quarantine_rows, run_quality_gate
-from loanflow.plans.customers.activity import store_daily_sketches
+from loanflow.plans.applications.register import run_register
+from loanflow.plans.applications.repairs import run_repair
+from loanflow.plans.applications.warehouse import Warehouse
+from loanflow.plans.customers.reach import DailySketches
 from loanflow.plans.deliveries.audits import delivery_audit
+from loanflow.plans.deliveries.reading import accepted_rows
 from loanflow.sources.deliveries import read_deliveries
 from loanflow.sources.files import read_csv, read_parquet, write_parquet
 
@@ -84,10 +95,10 @@ def _applications_merge(spark: SparkSession, args: Namespace) -> None:
     _CLEANED,
     _UPDATES,
     output_path("--output", "the mart's history"),
-    option("--through", "last complete delivery day", type=date.fromisoformat),
+    option("--through", "last delivery day to apply", type=date.fromisoformat),
 )
 def _region_mart_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Add the region mart of each delivery day that is not stored yet."""
+    """Bring the region mart of each delivery day up to date with the updates."""
     history = RegionMartHistory(spark, args.output)
     history.refresh(_cleaned(spark, args), _updates(spark, args), args.through)
 
@@ -98,10 +109,15 @@ def _applications_quarantine(spark: SparkSession, args: Namespace) -> None:
     write_parquet(quarantine_rows(_feed(spark, args)), args.output)
 
 
-@COMMANDS.add("customers-sketch", _CLEANED, output_path("--output", "sketches stored by day"))
+@COMMANDS.add(
+    "customers-sketch",
+    _CLEANED,
+    output_path("--output", "sketches stored by day"),
+    option("--delivery", "name under which the applications count once; by default their checksum"),
+)
 def _customers_sketch(spark: SparkSession, args: Namespace) -> None:
-    """Store a sketch of each region's customers for the days that the applications cover."""
-    store_daily_sketches(_cleaned(spark, args), args.output)
+    """Add a delivery of applications to the sketches of each region's daily customers."""
+    DailySketches(spark, args.output).add(_cleaned(spark, args), args.delivery)
 
 
 @COMMANDS.add(
@@ -112,3 +128,45 @@ def _customers_sketch(spark: SparkSession, args: Namespace) -> None:
 def _deliveries_audit(spark: SparkSession, args: Namespace) -> None:
     """Check delivered files for header drift, ragged lines and repeats before loading them."""
     write_parquet(delivery_audit(read_deliveries(spark, args.input)), args.output)
+
+
+@COMMANDS.add(
+    "applications-repair",
+    *_FEED,
+    input_path("--codes", "Parquet table of the allowed codes"),
+    output_path("--output", "folder for the mended applications and the log of repairs"),
+)
+def _applications_repair(spark: SparkSession, args: Namespace) -> None:
+    """Publish the applications with mended ids, codes, times and values, and log every repair."""
+    codes = read_parquet(spark, args.codes, schemas.ALLOWED_CODE.names)
+    run_repair(_feed(spark, args), codes, args.output)
+
+
+@COMMANDS.add(
+    "applications-register",
+    *_FEED,
+    input_path("--files", "folder of delivered CSV files"),
+    topic_options,
+    _UPDATES,
+    output_path("--output", "folder for the register and its two side outputs"),
+)
+def _applications_register(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the register that holds each application once, in its newest state."""
+    files, log = read_deliveries(spark, args.files), chosen_topic(args).read(spark)
+    run_register(_feed(spark, args), files, log, _updates(spark, args), args.output)
+
+
+@COMMANDS.add(
+    "warehouse-load",
+    *_FEED,
+    option("--own-headers", "each file orders its columns as it likes", action="store_true"),
+    option("--load-no", "a load counts once, however often it is run", type=int, required=True),
+    output_path("--warehouse", "folder of the facts and dimensions"),
+)
+def _warehouse_load(spark: SparkSession, args: Namespace) -> None:
+    """Add applications to the fact table, and their new values to the dimensions."""
+    if args.own_headers:
+        raw = accepted_rows(read_deliveries(spark, args.input))
+    else:
+        raw = _feed(spark, args)
+    Warehouse(spark, args.warehouse).load(raw, args.load_no)

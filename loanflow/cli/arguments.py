@@ -43,9 +43,9 @@ def option(name: str, about: str, **details) -> Option:
     return lambda parser: parser.add_argument(name, help=about, **details)
 
 
-def input_path(name: str, about: str) -> Option:
+def input_path(name: str, about: str, required: bool = True) -> Option:
     """A path that the command only reads."""
-    return _path("reads", name, about, required=True)
+    return _path("reads", name, about, required)
 
 
 def output_path(name: str, about: str, required: bool = True) -> Option:

@@ -1,14 +1,17 @@
 """Commands on the call table."""
 
+import os
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow import schemas
-from loanflow.cli.arguments import Commands, input_path, option, output_path
+from loanflow.cli.arguments import Commands, Option, input_path, option, output_path
+from loanflow.errors import ConfigurationError
 from loanflow.operators.comparison import changes_for_copy
 from loanflow.plans.calls import table as calls
 from loanflow.plans.calls.dashboard import run_dashboard
+from loanflow.plans.calls.source import CallSource, run_source_flow
 from loanflow.sources.files import read_parquet, write_parquet
 
 COMMANDS = Commands()
@@ -17,10 +20,29 @@ _CALL_IMPORT = (
     input_path("--input", "call lines"),
     option("--format", "Parquet lines have import_seq", choices=("csv", "parquet"), default="csv"),
     output_path("--table", "call table"),
-    output_path("--rejects", "folder to replace with the invalid lines"),
+    output_path("--rejects", "folder for the invalid lines; a load replaces it, an upsert adds"),
 )
 
 
+def _source(path_option: str) -> tuple[Option, ...]:
+    """The options that say where the call table lives."""
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    return (
+        input_path(path_option, "call table, or files in the given --format", required=False),
+        option("--catalog-table", "the call table's name in Spark's catalog"),
+        option("--format", "any Spark source, such as jdbc or orc"),
+        option("--option", "reader option; may be repeated", metavar=("KEY", "VALUE"), **pairs),
+        option("--secret", "reader option from the environment", metavar=("KEY", "NAME"), **pairs),
+    )
+
+
+def _chosen_source(args: Namespace, path: str | None) -> CallSource:
+    if unset := [name for _, name in args.secret if name not in os.environ]:
+        raise ConfigurationError(f"the environment lacks {', '.join(unset)}")
+    secrets = {key: os.environ[name] for key, name in args.secret}
+    return CallSource(path, args.catalog_table, args.format, dict(args.option) | secrets)
+
+
 def _call_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
         return calls.read_call_csv(spark, args.input)
@@ -39,20 +61,22 @@ def _calls_upsert(spark: SparkSession, args: Namespace) -> None:
     calls.run_upsert(_call_lines(spark, args), args.table, args.rejects)
 
 
-@COMMANDS.add(
-    "calls-copy", input_path("--source", "call table"), output_path("--target", "folder to replace")
-)
+@COMMANDS.add("calls-copy", *_source("--source"), output_path("--target", "folder to replace"))
 def _calls_copy(spark: SparkSession, args: Namespace) -> None:
     """Copy the call table to plain Parquet and verify the copy."""
-    calls.run_copy(spark, args.source, args.target)
+    calls.copy_calls(_chosen_source(args, args.source).read(spark, args.target), args.target)
 
 
-@COMMANDS.add(
-    "calls-dashboard", input_path("--table", "call table"), output_path("--output", "charts folder")
-)
+@COMMANDS.add("calls-dashboard", *_source("--table"), output_path("--output", "charts folder"))
 def _calls_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the data of the five dashboard charts."""
-    run_dashboard(calls.read_calls(spark, args.table), args.output)
+    run_dashboard(_chosen_source(args, args.table).read(spark, args.output), args.output)
+
+
+@COMMANDS.add("calls-flow", *_source("--source"), output_path("--output", "outputs' folder"))
+def _calls_flow(spark: SparkSession, args: Namespace) -> None:
+    """Copy, reconcile and chart the call table in one run."""
+    run_source_flow(spark, _chosen_source(args, args.source), args.output).show(truncate=False)
 
 
 @COMMANDS.add(
@@ -65,11 +89,12 @@ def _calls_restore(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(
     "calls-reconcile",
-    input_path("--source", "call table"),
+    *_source("--source"),
     input_path("--copy", "its copy"),
     output_path("--output", "folder to replace"),
 )
 def _calls_reconcile(spark: SparkSession, args: Namespace) -> None:
     """List the inserts, replacements and deletes that would make a copy faithful again."""
-    source, copy = calls.read_calls(spark, args.source), calls.read_calls(spark, args.copy)
+    source = _chosen_source(args, args.source).read(spark, args.output)
+    copy = calls.read_calls(spark, args.copy)
     write_parquet(changes_for_copy(source, copy, "call_id"), args.output)

@@ -5,10 +5,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow import schemas
-from loanflow.cli.arguments import Commands, chosen_topic, input_path, output_path, topic_options
+from loanflow.cli.arguments import (
+    Commands,
+    chosen_topic,
+    input_path,
+    option,
+    output_path,
+    topic_options,
+)
+from loanflow.errors import ConfigurationError
 from loanflow.plans.messages import jobs
 from loanflow.plans.messages.audits import dead_letters
 from loanflow.plans.messages.history import decision_history
+from loanflow.plans.messages.replay import run_replay
 from loanflow.sources.files import read_parquet, write_parquet
 
 COMMANDS = Commands()
@@ -62,3 +71,18 @@ def _messages_dead_letters(spark: SparkSession, args: Namespace) -> None:
 def _messages_history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of each application's decisions and the periods in which they held."""
     write_parquet(decision_history(chosen_topic(args).read(spark)), args.output)
+
+
+@COMMANDS.add(
+    "messages-replay",
+    topic_options,
+    option("--target-topic", "Kafka topic for the mended messages, on the same servers"),
+    output_path("--target-folder", "Parquet standing in for that topic", required=False),
+    output_path("--output", "folder for the parked letters and the record of what was sent"),
+)
+def _messages_replay(spark: SparkSession, args: Namespace) -> None:
+    """Mend dead letters with mistyped numbers and publish them once; park the rest."""
+    if bool(args.target_topic) == bool(args.target_folder):
+        raise ConfigurationError("name either --target-topic or --target-folder")
+    target = vars(args) | {"topic": args.target_topic, "topic_folder": args.target_folder}
+    run_replay(chosen_topic(args).read(spark), chosen_topic(Namespace(**target)), args.output)

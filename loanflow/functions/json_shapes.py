@@ -1,6 +1,9 @@
-"""The structure of JSON texts, apart from the values they hold."""
+"""JSON texts whose structure is not known in advance."""
 
 import json
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +48,35 @@ def json_nodes(text: Column) -> Column:
         return documents.map(walk)
 
     return nodes(text)
+
+
+def with_integers(text: Column, paths: Sequence[Sequence[str]], integers: Column) -> Column:
+    """A well-formed JSON object with the non-null integers put in at the existing paths.
+
+    Spark cannot edit JSON of unknown structure, so this runs in Python. Apply it to few rows.
+    Other numbers keep their exact digits.
+    """
+    import pandas as pd
+
+    class Digits(str):
+        pass
+
+    def write(node) -> str:
+        if isinstance(node, dict):
+            return "{" + ",".join(f"{json.dumps(name)}:{write(node[name])}" for name in node) + "}"
+        if isinstance(node, list):
+            return "[" + ",".join(map(write, node)) + "]"
+        return node if isinstance(node, Digits) else json.dumps(node)
+
+    def edit(document: str, values: Sequence[str | None]) -> str:
+        root = json.loads(document, parse_int=Digits, parse_float=Digits)
+        for (*parents, name), value in zip(paths, values):
+            if value is not None:
+                reduce(getitem, parents, root)[name] = Digits(value)
+        return write(root)
+
+    @F.pandas_udf("string")
+    def edited(documents: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series(map(edit, documents, values), dtype=object)
+
+    return edited(text, integers.cast("array<string>"))

@@ -4,6 +4,7 @@ Spark's own casts accept more than the feeds may send (``NaN``, ``1d``, ``yes``,
 a time), so each reader checks the form of the text before it casts.
 """
 
+import string
 import sys
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def plain_spelling(text: Column) -> Column:
+    """The text without outer spaces and with A to Z lowered. Other letters stay as they are."""
+    return F.trim(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces, as a double."""
     value = text.try_cast("double")

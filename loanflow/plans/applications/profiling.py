@@ -1,13 +1,13 @@
 """What the raw feed really holds: column profile, code census and an audit sample."""
 
 import math
-import string
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.functions.parsing import plain_spelling
 from loanflow.operators.keyed import Lookup, key_window
 from loanflow.plans.applications.cleaning import FIELD_READERS, NUMBER_READERS, raw_texts
 from loanflow.schemas import APPLICATION_COLUMNS
@@ -66,8 +66,7 @@ def code_census(tables: Mapping[str, DataFrame], allowed_codes: DataFrame) -> Da
     A code that is allowed but for ASCII case or outer spaces gets that spelling suggested.
     """
     code = F.col("code")
-    lower_case = F.translate(code, string.ascii_uppercase, string.ascii_lowercase)
-    spelling = F.trim(lower_case).alias("spelling")
+    spelling = plain_spelling(code).alias("spelling")
     cells = (
         table.unpivot([], table.columns, "field_name", "code").withColumn("table_name", F.lit(name))
         for name, table in tables.items()

@@ -13,6 +13,10 @@ from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.hotspots import fault_hotspots
 from loanflow.plans.applications.incremental import RegionMartHistory
+from loanflow.plans.applications.register import run_register
+from loanflow.plans.applications.repairs import run_repair
+from loanflow.plans.applications.warehouse import Warehouse
+from loanflow.plans.deliveries.reading import accepted_rows
 from loanflow.sources.files import overwrite_parquet, overwrite_report
 from loanflow.sources.tables import read_table
 from loanflow.sources.workspace import new_folder
@@ -170,3 +174,24 @@ def region_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_table(spark, data_dir, "application_updates")
     history.refresh(read_cleaned(spark, data_dir), updates)
     return history.read()
+
+
+def applications_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the applications with mended ids, codes, times and values, and log every repair."""
+    inputs = (read_table(spark, data_dir, name) for name in ("loan_applications", "allowed_codes"))
+    return run_repair(*inputs, new_folder(spark, "repaired"))
+
+
+def application_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each application once, in its newest state from the feed, files, topic and updates."""
+    names = ("loan_applications", "application_files", "loan_messages", "application_updates")
+    inputs = (read_table(spark, data_dir, name) for name in names)
+    return run_register(*inputs, new_folder(spark, "register"))
+
+
+def application_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and then the delivered files into facts and dimensions with lasting keys."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.load(read_table(spark, data_dir, "loan_applications"), load_no=1)
+    warehouse.load(accepted_rows(read_table(spark, data_dir, "application_files")), load_no=2)
+    return warehouse.read()

@@ -96,11 +96,17 @@ def document_count() -> Column:
 
 def has_bad_number() -> Column:
     """Whether a parsed message holds something other than a 32-bit integer in a number field."""
-    as_sent = F.from_json(
+    as_sent = numbers_as_sent()
+    lost = (F.isnull(name) & F.isnotnull(as_sent[n]) for n, name in enumerate(NUMBER_FIELDS))
+    return F.greatest(*lost)
+
+
+def numbers_as_sent() -> Column:
+    """Whatever a message holds in each of the ``NUMBER_FIELDS``, as an array of texts."""
+    body = F.from_json(
         F.col("value").cast("string"), _schema_for(NUMBER_FIELDS, StringType()), _STRICT_JSON
     )
-    lost = (F.col(name).isNull() & _field(as_sent, name).isNotNull() for name in NUMBER_FIELDS)
-    return F.greatest(*lost)
+    return F.array(*(_field(body, name) for name in NUMBER_FIELDS))
 
 
 def _field(body: Column, name: str) -> Column:

@@ -5,7 +5,7 @@ Those that store something do so in a fresh working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.plans.messages import analytics, audits, history, jobs, reviews
+from loanflow.plans.messages import analytics, audits, history, jobs, replay, reviews
 from loanflow.plans.messages.flatten import flatten_lossless, flatten_messages
 from loanflow.schemas import LOG_POSITION
 from loanflow.sources.files import overwrite_parquet, overwrite_report
@@ -104,3 +104,9 @@ def message_risk_band_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, gaps, volume and time span of each partition."""
     return audits.offset_audit(read_table(spark, data_dir, "loan_messages"))
+
+
+def message_repair_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend dead letters with mistyped numbers, publish them to a new topic, and park the rest."""
+    folder = new_folder(spark, "message_replay")
+    return replay.run_replay(read_log(spark, data_dir), FolderTopic(f"{folder}/topic"), folder)

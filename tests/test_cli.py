@@ -9,9 +9,10 @@ import pytest
 import loanflow
 from loanflow import cli
 from loanflow.cli.arguments import PASSWORD_VARIABLE
-from loanflow.errors import ConfigurationError, MissingInputError
+from loanflow.errors import ConfigurationError, MissingColumnsError, MissingInputError
 from loanflow.plans.applications.corrections import DailyLayer
 from loanflow.plans.applications.incremental import RegionMartHistory
+from loanflow.plans.customers.reach import DailySketches
 from loanflow.plans.messages import jobs
 from loanflow.sources.topics import KafkaTopic, ScramLogin
 from loanflow.streaming.calls import TagLastCall
@@ -22,6 +23,7 @@ from tests.support import (
     call_line,
     message,
     rows,
+    table,
     update,
     write_csv,
     write_table,
@@ -56,7 +58,8 @@ def test_the_application_commands(spark, tmp_path, run, stored):
     run("stream-deliveries --input @feed --output @ingest")
     run("customers-sketch --cleaned @out/cleaned --output @sketches")
 
-    assert stored("sketches", "region_code", "applications_count") == [("north", 2)]
+    sketches = DailySketches(spark, str(tmp_path / "sketches")).read()
+    assert rows(sketches, "region_code", "applications_count") == [("north", 2)]
     for folder in ("good", "ingest/cleaned"):
         assert stored(folder, "application_id") == [("a",), ("b",)]
     layer = DailyLayer(spark, str(tmp_path / "layer"))
@@ -99,6 +102,44 @@ def test_the_call_commands(tmp_path, run, stored):
     assert (stored("charts/total"), stored("live/charts/total")) == ([(3,)], [(2,)])
 
 
+def test_the_call_commands_read_any_source(spark, tmp_path, run, stored, monkeypatch):
+    calls = table(spark, "campaign_calls", [call("a"), call("b", region_code=None)])
+    calls.write.orc(str(tmp_path / "orc"))
+    spark.read.orc(str(tmp_path / "orc")).createOrReplaceTempView("operational_calls")
+    write_csv(tmp_path / "calls.csv", [call("a")])
+    monkeypatch.setenv("HAS_HEADER", "true")
+
+    run("calls-copy --format orc --option path @orc --target @copy")
+    run("calls-flow --catalog-table operational_calls --output @flow")
+    from_csv = "--source @calls.csv --format csv"
+    run(f"calls-reconcile {from_csv} --secret header HAS_HEADER --copy @copy --output @changes")
+
+    assert stored("copy") == stored("flow/copy") == rows(calls)
+    assert stored("flow/by_region") == [("north", 1), (None, 1)]
+    assert stored("changes", "call_id", "action") == [("b", "delete")]
+    with pytest.raises(MissingColumnsError, match="call_id"):
+        run(f"calls-copy {from_csv} --target @copy")
+    with pytest.raises(ConfigurationError, match="overlaps"):
+        run("calls-copy --catalog-table operational_calls --target @orc")
+
+
+def test_the_consolidating_commands(tmp_path, run, stored):
+    write_csv(tmp_path / "feed" / "1.csv", [application("a", channel="WEB")])
+    write_table(tmp_path / "codes", "allowed_codes", [{"field_name": "channel", "code": "web"}])
+    write_table(tmp_path / "topic", "loan_messages", [message(0, body(loan={"amount": "5"}))])
+    write_table(tmp_path / "updates", "application_updates", [])
+
+    run("applications-repair --input @feed --codes @codes --output @mended")
+    sources = "--input @feed --files @feed --topic-folder @topic --updates @updates"
+    run(f"applications-register {sources} --output @all")
+    run("warehouse-load --input @feed --own-headers --load-no 1 --warehouse @star")
+    run("messages-replay --topic-folder @topic --target-folder @again --output @replay")
+
+    assert stored("mended/applications", "channel") == [("web",)]
+    assert stored("all/register", "application_id", "version_count") == [("a", 2), ("loan_1", 1)]
+    assert len(stored("star/facts")) == len(stored("again")) == 1
+
+
 def test_the_audit_commands(tmp_path, run, stored):
     write_csv(tmp_path / "feed" / "1.csv", [application("a"), application("b", credit_score="9")])
     write_table(tmp_path / "topic", "loan_messages", [message(0, body()), message(1, b"{")])
