@@ -34,9 +34,8 @@ def write_record(
 ) -> tuple[str, bytes]:
     """The id and bytes of a page's record: a revisit if it refers to a page, else a response."""
     content_key = hashlib.sha256(payload).hexdigest()
-    http = _head(
-        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    )
+    about_payload = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    http = _head("HTTP/1.1 200 OK", about_payload)
     block = http + payload if refers_to is None else http
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",

@@ -66,6 +66,11 @@ def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def list_array(flat: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Each row's elements as one Arrow list."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
+
+
 def substrings(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Stretches of bytes, which may overlap, as Arrow binaries."""
     view = memoryview(flat)

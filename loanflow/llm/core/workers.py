@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import loanflow
 from loanflow.sources import filesystem
-from loanflow.sources.workspace import new_folder
+from loanflow.sources.workspace import temporary_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -57,7 +57,7 @@ def _supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in sorted(package.rglob("*.py")):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_folder(spark, 'source')}/loanflow-source.zip"
+        path = f"{temporary_folder(spark, 'source')}/loanflow-source.zip"
         filesystem.write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(filesystem.as_uri(spark, path))
     _supplied.add(spark.sparkContext)

@@ -39,7 +39,8 @@ def anchored_runs(content: np.ndarray, bounds: np.ndarray, length: int, anchor_l
     for low in range(0, len(content) - length + 1, _WINDOWS_AT_ONCE):
         high = min(low + _WINDOWS_AT_ONCE, len(content) - length + 1)
         inside = breaks[slice(*np.searchsorted(breaks, [low, high]))] - low
-        anchor, edges, recurs = _runs(content[low : high + length - 1], inside, length, anchor_length)
+        stretch = content[low : high + length - 1]
+        anchor, edges, recurs = _runs(stretch, inside, length, anchor_length)
         parts.append(np.stack([anchor, edges[:-1] + low, edges[1:] + low, recurs]))
     anchor, first, stop, recurs = np.concatenate(parts, axis=1)
     text = row_at(bounds, first)
@@ -51,7 +52,7 @@ def anchored_runs(content: np.ndarray, bounds: np.ndarray, length: int, anchor_l
 def merge_spans(
     owner: np.ndarray, first: np.ndarray, stop: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The maximal spans, in order, that each numbered owner's overlapping or touching spans form."""
+    """Each numbered owner's spans in order, with those that overlap or touch joined."""
     opens, closes = np.sort(owner << 32 | first), np.sort(owner << 32 | stop)
     is_gap = np.ones(len(owner) + 1, bool)
     is_gap[1:-1] = opens[1:] > closes[:-1]

@@ -49,6 +49,7 @@ class Partition:
 
     @property
     def bits(self) -> list[int]:
+        """The bits of all segments."""
         return np.concatenate(self.segments).tolist()
 
     def work(self, bits: np.ndarray, total: int) -> np.ndarray:
@@ -74,10 +75,10 @@ def close_pairs(
     more than ``max_bucket`` candidates: a fuller bucket is split by the same principle, applied to
     the bits on which its members may still differ. The result reads tables kept by ``store``.
     """
-    if not 0 <= max_distance <= _MAX_DISTANCE or max_bucket < 2**max_distance:
-        raise ConfigurationError(
-            f"max_distance must be from 0 to {_MAX_DISTANCE}, and max_bucket at least 2 to its power"
-        )
+    if not 0 <= max_distance <= _MAX_DISTANCE:
+        raise ConfigurationError(f"max_distance must be from 0 to {_MAX_DISTANCE}")
+    if max_bucket < 2**max_distance:
+        raise ConfigurationError("max_bucket must be at least 2 to the power of max_distance")
     partitions, total = fit_partitions(nodes, max_distance)
     schema = f"node {nodes.schema['node'].dataType.simpleString()}, fingerprint long"
     probe = partial(_probe, partitions, total)
@@ -142,7 +143,7 @@ def allocate_thresholds(work: list[np.ndarray]) -> np.ndarray:
     """Per partition and fingerprint, the threshold in the cheapest allocation that misses nothing.
 
     ``work[p][u]`` is the cost of giving partition ``p`` ``u`` units, that is, the threshold
-    ``u - 1``. The dynamic program finds the cheapest way to give the first partitions so many units.
+    ``u - 1``. The dynamic program finds the cheapest way to spend units on the first partitions.
     """
     units, size = len(work[0]), work[0].shape[1]
     cheapest, choices = work[0], [np.repeat(np.arange(units)[:, None], size, axis=1)]
@@ -189,7 +190,9 @@ def _with_finer_masks(buckets: DataFrame, parts: int) -> DataFrame:
     return buckets.select(*_BUCKET, F.array(*map(extended, range(parts))).alias("finer"))
 
 
-def _sum_over(nodes: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _sum_over(
+    nodes: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
     """The sum over all fingerprints of a vector of ``size`` counts."""
 
     def subtotal(batches: Batches) -> Batches:

@@ -12,6 +12,7 @@ Then so are their anchors (see ``anchors``), and Spark deals the suffixes out by
 Hashes only choose the shard. What is removed is decided on the bytes themselves.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -35,6 +36,8 @@ _DOCUMENT = ["place", "text_hash"]
 _REPEATS = "place long, text_hash long, span long"
 _PIECES = f"{_REPEATS}, anchor long, recurs boolean, piece binary"
 _OUTCOME = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
+# Of a window: short anchors give long pieces, and longer ones tell more windows apart.
+_ANCHOR_SHARES = (1 / 3, 5 / 6, 1)
 # Stands for the anchor of spans that a task has already seen twice.
 _SHARED = 0
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
@@ -63,13 +66,13 @@ def remove_repeats(
     """
     if min_length < 1:
         raise ConfigurationError("min_length must be positive")
-    anchor_lengths = sorted({-(-min_length * sixths // 6) for sixths in (2, 5, 6)})
+    anchor_length, *longer = sorted({math.ceil(min_length * share) for share in _ANCHOR_SHARES})
     texts = documents.select(*_identity(), utf8("text").alias("text"))
     with scratch(documents.sparkSession, "suffixes") as store:
-        shared = store(_spans_with_shared_anchors(texts, min_length, anchor_lengths[0]))
+        shared = store(_spans_with_shared_anchors(texts, min_length, anchor_length))
         marked = texts.withColumn("row", F.xxhash64(*_DOCUMENT)).join(shared, "row")
-        pieces = map_batches(marked, partial(_cut_out, min_length, anchor_lengths[0]), _PIECES)
-        pieces = _spread(store(pieces), min_length, anchor_lengths[1:], max_pieces_per_anchor, store)
+        pieces = map_batches(marked, partial(_cut_out, min_length, anchor_length), _PIECES)
+        pieces = _spread(store(pieces), min_length, longer, max_pieces_per_anchor, store)
         repeats = materialize(_repeated_spans(pieces, min_length), "repeats")
 
     rows = documents.select(*_identity(), F.struct("*").alias("row"))
@@ -157,7 +160,7 @@ def _spread(
 
 def _cut_again(length: int, anchor_length: int, batches: Batches) -> Batches:
     for batch in batches:
-        copies, pieces = _fold_copies(batch.select([*_DOCUMENT, "span", "anchor", "recurs", "piece"]))
+        copies, pieces = _fold_copies(batch)
         yield copies
         for group in arrays.text_groups(pieces["piece"], _GROUP_BYTES // length):
             yield from _fold_copies(_cut(pieces[group], length, anchor_length))
@@ -249,8 +252,7 @@ def _cut_spans(length: int, whole_characters: bool, texts: pa.Array, spans: pa.A
         if whole_characters and low < high:
             parts = [part.decode(errors="ignore").encode() for part in parts]
         kept.append(b"".join(parts))
-    removed = pa.StructArray.from_arrays([start, end], ["start", "end"])
-    removed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), removed)
+    removed = arrays.list_array(pa.StructArray.from_arrays([start, end], ["start", "end"]), bounds)
     return pa.StructArray.from_arrays([removed, pa.array(kept, pa.binary())], ["removed", "kept"])
 
 

@@ -35,7 +35,7 @@ def later_occurrences(content: np.ndarray, may_start: np.ndarray, length: int) -
 
 
 def _merge_rest(text: np.ndarray, size: int, sample: np.ndarray, is_one: np.ndarray) -> np.ndarray:
-    """Merge the suffixes at multiples of 3 into the sorted sample, in which ``is_one`` marks 1 mod 3.
+    """Merge the suffixes at multiples of 3 into the sorted sample; ``is_one`` marks 1 mod 3.
 
     One or two symbols on, any two suffixes are both in the sample, where their ranks decide.
     """

@@ -41,7 +41,7 @@ class Crf:
     @classmethod
     def train(cls, labels: int, features: int, steps: Iterable[tuple[Chains, np.ndarray]]) -> "Crf":
         """Raise the likelihood of each step's chains and their true labels in turn, by AdaGrad."""
-        model = cls(np.zeros((labels, features), np.float32), np.zeros((labels, labels), np.float32))
+        model = cls(*(np.zeros((labels, width), np.float32) for width in (features, labels)))
         squares = np.full_like(model.weights, _INITIAL_SQUARES)
         transition_squares = np.full_like(model.transitions, _INITIAL_SQUARES)
         for chains, truth in steps:
@@ -57,7 +57,7 @@ class Crf:
         return self._forward_backward(chains)[0]
 
     def gradient(self, chains: Chains, truth: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The features in use, and the log-likelihood's slope in their weights and the transitions."""
+        """The features in use, and the log-likelihood's slope in their weights and each move."""
         marginals, expected_moves = self._forward_backward(chains)
         labels = len(self.transitions)
         surplus = (truth == np.arange(labels)[:, None]) - marginals
@@ -72,10 +72,9 @@ class Crf:
     def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """The marginals, and how often each transition is expected to be taken."""
         order, steps = _by_step(chains.bounds)
-        scores = np.array(
-            [np.bincount(chains.owners, row[chains.features], chains.n_kinds) for row in self.weights],
-            np.float32,
-        )
+        by_label = (row[chains.features] for row in self.weights)
+        by_kind = [np.bincount(chains.owners, own, chains.n_kinds) for own in by_label]
+        scores = np.array(by_kind, np.float32)
         fits = np.exp(scores - scores.max(axis=0)).take(chains.kinds[order], axis=1)
         moves = np.exp(self.transitions - self.transitions.max())
 

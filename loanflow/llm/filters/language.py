@@ -126,8 +126,8 @@ class LanguageModel:
             [words.starts[runs[:-1]], words.ends[runs[1:] - 1], names.take(label[runs[:-1]])],
             ["start", "end", "lang"],
         )
-        span_bounds = pa.array(np.searchsorted(runs, words.bounds), pa.int32())
-        columns = [names.take(main), score, pa.ListArray.from_arrays(span_bounds, spans)]
+        spans = arrays.list_array(spans, np.searchsorted(runs, words.bounds))
+        columns = [names.take(main), score, spans]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "spans"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from loanflow.llm.core.arrays import bounds_of, owners, text_groups
+from loanflow.llm.core.arrays import bounds_of, list_array, owners, text_groups
 from loanflow.llm.core.workers import map_columns, utf8
 from loanflow.llm.filters.log_odds import FOLDS, Lexicon, fit_lexicons
 from loanflow.llm.filters.segments import ExtremeValues, maximal_segments
@@ -95,7 +95,7 @@ class ToxicityModel:
             ["start", "end", "log_odds", "p_value"],
         )
         bounds = bounds_of(np.bincount(found.row[significant], minlength=len(lengths)))
-        listed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), passages.filter(significant))
+        listed = list_array(passages.filter(significant), bounds)
         probability = _logistic(self.intercept + self.slope * evidence)
         return pa.StructArray.from_arrays([probability, listed], ["score", "passages"])
 
@@ -127,7 +127,8 @@ def _distinct_examples(
         .where(F.col("count") == len(_ORDERS))
     )
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
-    return sample.join(F.broadcast(firsts), "doc_id", "semi").select("doc_id", "text", "toxic", fold)
+    distinct = sample.join(F.broadcast(firsts), "doc_id", "semi")
+    return distinct.select("doc_id", "text", "toxic", fold)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
@@ -140,7 +141,9 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
     return pa.array(sketches, pa.list_(pa.int64()))
 
 
-def _scan_unseen(lexicons: "Broadcast[list[Lexicon]]", texts: pa.Array, folds: pa.Array) -> pa.Array:
+def _scan_unseen(
+    lexicons: "Broadcast[list[Lexicon]]", texts: pa.Array, folds: pa.Array
+) -> pa.Array:
     """Each text's number of words and its segments' scores, by the lexicon that lacks its fold."""
     scans = []
     for group in text_groups(texts, _GROUP_BYTES):
@@ -148,8 +151,8 @@ def _scan_unseen(lexicons: "Broadcast[list[Lexicon]]", texts: pa.Array, folds: p
         by_fold = np.array([lexicon.score(words.distinct) for lexicon in lexicons.value])
         scores = by_fold[folds[group].to_numpy()[owners(words.bounds)], words.codes]
         found = maximal_segments(scores, words.bounds)
-        bounds = pa.array(np.searchsorted(found.row, np.arange(len(words.bounds))), pa.int32())
-        columns = [np.diff(words.bounds), pa.ListArray.from_arrays(bounds, found.score)]
+        bounds = np.searchsorted(found.row, np.arange(len(words.bounds)))
+        columns = [np.diff(words.bounds), list_array(pa.array(found.score), bounds)]
         scans.append(pa.StructArray.from_arrays(columns, ["words", "scores"]))
     return pa.concat_arrays(scans)
 
@@ -172,7 +175,7 @@ def _evidence(rows: np.ndarray, surprise: np.ndarray, size: int) -> np.ndarray:
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope. A weak prior keeps them finite where the evidence separates the labels."""
+    """Intercept and slope. A weak prior keeps them finite if the evidence is never wrong."""
     inputs, prior = np.column_stack([np.ones(len(evidence)), evidence]), np.array([-2.0, 1.0])
     weights = np.zeros(2)
     for _ in range(_NEWTON_STEPS):

@@ -42,7 +42,8 @@ class Words:
         origins = bounds_of([len(text) + 1 for text in decoded])
         bounds = np.searchsorted(starts, origins)
         origin = np.repeat(origins[:-1], np.diff(bounds))
-        return cls(words.dictionary, words.indices.to_numpy(), bounds, starts - origin, ends - origin)
+        codes = words.indices.to_numpy()
+        return cls(words.dictionary, codes, bounds, starts - origin, ends - origin)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -48,7 +48,7 @@ def build_index(
 def nearest_neighbours(
     index: DataFrame, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest vectors found per query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the exact distance in double precision, and ties go to the smaller id. A query
     meets the vectors of its own dimension, except the one with its own id, and gets all of them if
@@ -101,16 +101,15 @@ class _Shard:
         return cls(distinct, ids[np.lexsort([ids, node.ravel()])], bounds_of(copies), *graph)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> Batches:
-        points, targets = _normalised(self.vectors, self.vectors), _normalised(queries, self.vectors)
+        points, targets = (_normalised(own, self.vectors) for own in (self.vectors, queries))
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
             nodes = beam_search(points, self.edges, self.entries, targets[some], beam)
             yield self._best(ids[some], queries[some].astype(np.float64), nodes, k)
 
     def _best(self, ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, k: int):
-        distances = np.array(
-            [np.linalg.norm(self.vectors[own] - query, axis=1) for query, own in zip(queries, nodes)]
-        )
+        offsets = (self.vectors[own] - query for query, own in zip(queries, nodes))
+        distances = np.array([np.linalg.norm(own, axis=1) for own in offsets])
         query, place = np.nonzero(nodes != NONE)
         node = nodes[query, place]
         # Of equal vectors only the smallest ids can win, and one of them may be the query's own.

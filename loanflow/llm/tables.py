@@ -22,5 +22,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default that named by ``TOKENIZER_DIR``."""
     if not (folder := folder or os.environ.get(_TOKENIZER_FOLDER_VARIABLE)):
-        raise ConfigurationError(f"set {_TOKENIZER_FOLDER_VARIABLE} to the folder that holds {name}")
+        raise ConfigurationError(f"set {_TOKENIZER_FOLDER_VARIABLE} to the folder of {name}")
     return os.path.join(folder, name)

@@ -73,8 +73,9 @@ def count_tokens(
 
     whole = map_columns(partial(_count_whole, tokenizer), "long", F.col("text"))
     counts = rows.where(is_one_chunk).select("doc_id", "n_bytes", whole.alias("n_tokens"))
+    long_rows = rows.where(~is_one_chunk).withColumn("row", F.monotonically_increasing_id())
     with scratch(spark, "long-texts") as store:
-        waiting = store(rows.where(~is_one_chunk).withColumn("row", F.monotonically_increasing_id()))
+        waiting = store(long_rows)
         while True:
             spliced = materialize(_count_in_chunks(waiting, tokenizer, chunking), "token-counts")
             counts = counts.unionByName(spliced.where("aligned").select(*counts.columns))

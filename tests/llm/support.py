@@ -8,7 +8,8 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row key range span spans anchor place text_hash node fingerprint count number shard dimension "
-    "start length ids score toxic fold sketch content payload n_tokens n_bytes first_id rest outcome"
+    "start length ids score toxic fold sketch content payload n_tokens n_bytes first_id "
+    "rest outcome"
 ).split()
 ODD_TEXTS = [
     None,

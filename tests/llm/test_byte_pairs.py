@@ -20,7 +20,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def unpacked(ids):

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, corpus, ordered, prose, rows_of
 
 def awkward(seed, parts):
     """Text that is dense with what a split pattern may stumble over."""
-    choices = [*filter(None, ODD_TEXTS), " ", "  ", "\n", "'", "'s", ".", ",", "é", "😀", "7", "word"]
+    choices = [*filter(None, ODD_TEXTS), " ", "  ", "\n", "'", "'s", *".,é😀7", "word"]
     return "".join(random.Random(seed).choices(choices, k=parts))
 
 

@@ -63,7 +63,8 @@ def test_the_gradient_is_the_slope_of_the_likelihood():
 def model(spark):
     sizes = {"aa": 400, "bb": 30, "cc": 6}
     rows = [(n, prose(n, 150, lang), lang) for lang, size in sizes.items() for n in range(size)]
-    rows += [(None, "no id", "xx"), (1, None, "yy"), (2, "123", "yy"), (3, "unknown", None), rows[0]]
+    rows += [(None, "no id", "xx"), (1, None, "yy"), (2, "123", "yy")]
+    rows += [(3, "unknown", None), rows[0]]
     return LanguageModel.fit(corpus(spark, rows), max_examples=60)
 
 
@@ -82,7 +83,8 @@ def test_short_unseen_texts_are_identified_even_in_a_rare_language(spark, model)
 
 
 def test_a_switch_of_language_is_located_anywhere_in_a_very_long_text(spark, model):
-    parts = [(lang, " ".join(words(n, n, lang))) for lang, n in [("aa", 20_000), ("bb", 80_000), ("cc", 8)]]
+    sizes = {"aa": 20_000, "bb": 80_000, "cc": 8}
+    parts = [(lang, " ".join(words(size, size, lang))) for lang, size in sizes.items()]
     text = " … ".join(part for _, part in parts)
     (verdict,) = verdicts(spark, model, [text])
     assert (verdict.lang, verdict.score) == ("bb", pytest.approx(0.8, abs=0.01))

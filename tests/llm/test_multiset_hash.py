@@ -1,6 +1,7 @@
 """The multiset hash is the lane-wise sum that it claims to be, and so can be edited."""
 
 import hashlib
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ def plain_fingerprint(text):
     paragraphs = [line for line in (text or "").split("\n") if line]
     digests = [hashlib.sha512(paragraph.encode()).hexdigest() for paragraph in paragraphs]
     lanes = [sum(int(digest[place], 16) for digest in digests) % 2**16 for place in range(120)]
-    order = (15 * part + 5 * n + 4 - digit for part in range(8) for digit in range(5) for n in range(3))
+    places = product(range(8), range(5), range(3))
+    order = (15 * part + 5 * lane + 4 - digit for part, digit, lane in places)
     return "".join(f"{lanes[place]:05x}" for place in order) + f"{len(paragraphs):015x}"
 
 

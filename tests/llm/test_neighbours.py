@@ -10,8 +10,8 @@ from tests.llm.support import rows_of, with_clashing_columns
 
 
 def vector_table(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
-    return with_clashing_columns(spark, pa.table(columns))
+    columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float32()))]
+    return with_clashing_columns(spark, pa.table(columns, names=["vec_id", "embedding"]))
 
 
 def test_pruning_keeps_one_edge_per_direction():
@@ -54,8 +54,8 @@ def test_recall_holds_on_noise_beside_a_dense_cluster_and_many_copies(spark):
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [3, 0]), (2, [0, 4]), (2, [0, 4]), (3, [0, -4]), (3, [7, 7]), (4, [3e38, 0])]
-    rows += [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, np.nan]), (10, [-np.inf, 1])]
-    rows += [(None, [3, 0]), (11, [1, 2, 3])]
+    rows += [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, np.nan])]
+    rows += [(10, [-np.inf, 1]), (None, [3, 0]), (11, [1, 2, 3])]
     table = vector_table(spark, *zip(*rows))
     found = nearest_neighbours(build_index(table, 5), table.where("vec_id = 1 OR vec_id > 4"))
     assert found.dtypes == [

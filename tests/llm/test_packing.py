@@ -49,14 +49,16 @@ def check_packing(pieces, rows, path, window):
     """The pieces, in the order of the sequences, spell the documents in the order of their ids."""
     tokenizer = Tokenizer.from_file(path)
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
-    encodings = tokenizer.encode_batch([text or "" for _, text in in_order], add_special_tokens=False)
+    texts = [text or "" for _, text in in_order]
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
     pieces = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
     waiting = iter(pieces)
     for (doc_id, _), encoding in zip(in_order, encodings):
         expected, found = [*encoding.ids, 2], []
         while len(found) < len(expected):
             piece = next(waiting)
-            assert (piece.doc_id, piece.start, piece.doc_tokens) == (doc_id, len(found), len(expected))
+            assert (piece.doc_id, piece.start) == (doc_id, len(found))
+            assert piece.doc_tokens == len(expected)
             assert 0 < piece.length == len(piece.ids) // 4
             found += np.frombuffer(piece.ids, "<u4").tolist()
         assert found == expected

@@ -28,7 +28,8 @@ def outputs(spark, tmp_path_factory):
     examples = list(map(labelled, range(200)))
     rows = [(doc_id, text, "aa") for doc_id, text, _ in examples]
     rows += [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["bb", "cc"] * 20, 200)]
-    rows += [(300, None, None), (301, "1 + 1", "aa"), (302, BABEL, None), (None, prose(0, 50), None)]
+    rows += [(300, None, None), (301, "1 + 1", "aa"), (302, BABEL, None)]
+    rows += [(None, prose(0, 50), None)]
     rows += [(400, rows[1][1], "aa"), (401, rows[2][1].upper(), "aa"), rows[3]]
     rows += [(500, f"{prose('first', 200, 'cc')}({PASSAGE})", "cc"), (501, OWN + PASSAGE, "cc")]
     rows += [(502, PASSAGE, "cc")]

@@ -18,19 +18,20 @@ def folds(ids, count):
 
 
 @pytest.mark.parametrize(
-    "query, table, columns",
+    "query, columns",
     [
-        (queries.packed_sequences, "documents", "start length ids_crc32 doc_tokens sequence_id offset"),
-        (queries.token_counts, "documents", "n_bytes n_tokens over_limit"),
-        (queries.near_duplicates, "documents", "fingerprint component_id"),
-        (queries.repeated_passages, "documents", "n_bytes n_removed n_spans kept_sha256"),
-        (queries.byte_pair_round_trip, "documents", "n_tokens ids_sha256 decoded_sha256"),
-        (queries.web_archive_round_trip, "pages", "payload_bytes payload_digest record_type refers_to"),
+        (queries.packed_sequences, "start length ids_crc32 doc_tokens sequence_id offset"),
+        (queries.token_counts, "n_bytes n_tokens over_limit"),
+        (queries.near_duplicates, "fingerprint component_id"),
+        (queries.repeated_passages, "n_bytes n_removed n_spans kept_sha256"),
+        (queries.byte_pair_round_trip, "n_tokens ids_sha256 decoded_sha256"),
+        (queries.web_archive_round_trip, "payload_bytes payload_digest record_type refers_to"),
     ],
 )
-def test_a_query_covers_its_whole_table(spark, sample_dir, query, table, columns):
+def test_a_query_covers_its_whole_table(spark, sample_dir, query, columns):
     result = query(spark, sample_dir).toPandas()
     key, *others = result.columns
+    table = {"doc_id": "documents", "page_id": "pages"}[key]
     assert others == columns.split()
     assert set(result[key]) == set(sample(sample_dir, table)[key])
 
@@ -52,8 +53,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_the_nearest_embeddings_are_recalled(spark, sample_dir):
     vectors = sample(sample_dir, "embeddings").set_index("vec_id").embedding
-    recalls = []
-    for query_id, found in queries.nearest_embeddings(spark, sample_dir).toPandas().groupby("query_id"):
+    result, recalls = queries.nearest_embeddings(spark, sample_dir).toPandas(), []
+    for query_id, found in result.groupby("query_id"):
         others = vectors.drop(query_id)
         distances = np.linalg.norm(np.stack(others) - vectors[query_id], axis=1)
         recalls.append(others.index[distances.argsort()[:10]].isin(found.vec_id).mean())

@@ -47,7 +47,8 @@ def test_copies_shared_passages_and_periodic_text_are_cut_to_the_byte(spark):
     edge = "".join(map(chr, random.Random(0).choices(range(33, 127), k=101)))
     texts = [*ODD_TEXTS, original, original, original[:700] + "!" + original[701:]]
     texts += [f"{prose(n, n, 'bb')} {passage} {prose(-n, 30, 'bb')}" for n in range(1, 40)]
-    texts += [edge, f"é{edge[:99]}é", f"è{edge[1:]}è", edge[:50], edge[50:], "x" * 100, "y" * 101]
+    texts += [edge, f"é{edge[:99]}é", f"è{edge[1:]}è", edge[:50], edge[50:]]
+    texts += ["x" * 100, "y" * 101]
     texts += ["abc" * 50_000, (passage + "\n") * 9, prose("long", 60_000, "bb") + original]
     rows = [*enumerate(texts, -20), (None, original + passage)]
     documents = corpus(spark, rows)

@@ -40,7 +40,8 @@ def clustered(seed):
     for size in [150, 40, *[2] * 150]:
         centre = draw.getrandbits(40) << 24
         for _ in range(size):
-            values.add(centre ^ sum(1 << bit for bit in draw.sample(range(20, 64), draw.randint(0, 3))))
+            flipped = draw.sample(range(20, 64), draw.randint(0, 3))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     return list(map(signed, values))
 
 
@@ -77,8 +78,9 @@ def test_exactly_the_close_pairs_are_found(spark, distance, max_bucket):
         for low, high in combinations(sorted(values), 2)
         if ((low ^ high) % 2**64).bit_count() <= distance
     }
+    nodes = frame(spark, node=values, fingerprint=values)
     with scratch(spark, "test") as store:
-        pairs = close_pairs(frame(spark, node=values, fingerprint=values), distance, store, max_bucket)
+        pairs = close_pairs(nodes, distance, store, max_bucket)
         assert set(map(tuple, pairs.collect())) == expected
 
 

@@ -1,7 +1,7 @@
 """The segment scan against brute force, and the classifier on texts that it has not seen."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -23,7 +23,8 @@ def labelled(seed):
 
 
 def label_table(spark, rows):
-    return spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, toxic int, text string")
+    schema = "doc_id long, toxic int, text string"
+    return spark.createDataFrame([(*row, "in the way") for row in rows], schema)
 
 
 def verdicts(spark, model, texts):
@@ -43,7 +44,8 @@ def brute_force(scores, low, high):
 def test_one_scan_finds_what_taking_out_the_best_again_and_again_finds(seed):
     scores, bounds = np.random.default_rng(seed).normal(-0.2, 1, 70), np.array([0, 30, 30, 31, 70])
     found = maximal_segments(scores, bounds)
-    expected = [(row, *own) for row in range(4) for own in brute_force(scores, *bounds[row : row + 2])]
+    by_row = (brute_force(scores, low, high) for low, high in pairwise(bounds))
+    expected = [(row, *segment) for row, own in enumerate(by_row) for segment in own]
     assert list(zip(found.row, found.first, found.last)) == expected
     assert found.score == pytest.approx([scores[a : b + 1].sum() for _, a, b in expected])
 
@@ -82,10 +84,10 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
 
 def test_odd_long_and_merely_copied_words_are_clean(spark, model):
     texts = [*ODD_TEXTS, " ".join(words(2, 100_000)), " ".join(words("flood", 300, "bb"))]
-    assert all(0 < score < 0.1 and not passages for score, passages in verdicts(spark, model, texts))
+    assert all(0 < score < 0.1 and not found for score, found in verdicts(spark, model, texts))
 
 
 def test_without_examples_nothing_is_toxic(spark):
     untaught = ToxicityModel.fit(corpus(spark, []), label_table(spark, []))
-    assert [tuple(verdict) for verdict in verdicts(spark, untaught, ["grub", None])] == [(0, [])] * 2
+    assert list(map(tuple, verdicts(spark, untaught, ["grub", None]))) == [(0, [])] * 2
     assert verdicts(spark, untaught, []) == []

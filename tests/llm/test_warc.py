@@ -40,7 +40,8 @@ def expected_records(min_revisit_bytes):
         ids = [n for n, _, other in PAGES if (other or "") == (html or "") and n is not None]
         first = min(ids, default=None) if len(payload) >= min_revisit_bytes else None
         link = ("response", None) if first in (None, page_id) else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *link
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *link
 
 
 def stored_records(spark, folder):
