@@ -43,7 +43,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what was said before, recount ``n_chars``, and drop documents that lose everything."""
+    """Cut out what was said before, recount ``n_chars``, and drop documents that lose all."""
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest"))
     is_whole = F.size("removed") == 0
     text = F.when(is_whole, F.col("text")).otherwise(F.col("kept").cast("string"))
