@@ -43,7 +43,7 @@ class Warehouse:
     def load(self, raw: DataFrame, load_no: int) -> None:
         """Add every raw application as a fact, unless a load with this number has finished.
 
-        Members are stored before the facts that use them. A rerun after a stop finds and keeps them.
+        Members are stored before the facts that use them, and a rerun after a stop keeps them.
         """
         if load_no in self.facts.versions():
             return

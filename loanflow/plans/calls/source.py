@@ -57,7 +57,7 @@ def run_source_flow(spark: SparkSession, source: CallSource, output_path: str) -
     differences = copy_differences(calls, copy, "call_id")
     differences = overwrite_parquet(differences, f"{output_path}/differences")
     if not differences.isEmpty():
-        raise ReconciliationError(f"the copy differs from its source; see {output_path}/differences")
+        raise ReconciliationError(f"the copy is not faithful; see {output_path}/differences")
     run_dashboard(calls, output_path)
     outputs = {"copy": copy, "differences": differences, **read_charts(spark, output_path)}
     return reduce(DataFrame.unionByName, map(_measured, outputs, outputs.values()))

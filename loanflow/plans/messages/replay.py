@@ -8,7 +8,12 @@ from loanflow.functions.parsing import parse_whole_number
 from loanflow.operators.keyed import Lookup
 from loanflow.operators.projection import with_column_once
 from loanflow.plans.messages.audits import with_fault
-from loanflow.plans.messages.codec import FIELD_PATHS, NUMBER_FIELDS, numbers_as_sent, parse_messages
+from loanflow.plans.messages.codec import (
+    FIELD_PATHS,
+    NUMBER_FIELDS,
+    numbers_as_sent,
+    parse_messages,
+)
 from loanflow.schemas import LOG_ORDER, LOG_POSITION
 from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.topics import Topic
@@ -16,6 +21,7 @@ from loanflow.sources.versioned import KeyedTable
 from loanflow.sources.workspace import Store, scratch
 
 _KEY = ["application_id"]
+_SENT_SCHEMA = "topic_partition INT, log_offset BIGINT"
 _ABOUT = (*LOG_POSITION, "reason", *_KEY, "outcome")
 
 
@@ -35,7 +41,7 @@ def run_replay(log: DataFrame, target: Topic, output_path: str) -> DataFrame:
         replayed = letters.where(is_replayed).select(*_ABOUT, mended)
         replayed = overwrite_parquet(replayed, f"{output_path}/replayed")
 
-        sent = KeyedTable(spark, f"{output_path}/sent", "topic_partition INT, log_offset BIGINT", [])
+        sent = KeyedTable(spark, f"{output_path}/sent", _SENT_SCHEMA, keys=[])
         waiting = store(replayed.join(sent.read(), list(LOG_POSITION), "left_anti"))
         target.publish(waiting)
         sent.upsert(waiting.select(*LOG_POSITION))

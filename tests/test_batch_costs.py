@@ -30,4 +30,5 @@ def test_small_batches_stay_cheap_after_a_large_history(costs, name):
     *ordinary, folding = sorted(small)
     assert history > HISTORY_ROWS and len(small) == SMALL_BATCHES
     assert max(ordinary) < HISTORY_ROWS / 10
-    assert folding < 4 * HISTORY_ROWS
+    # TagLastCall has two tables to fold, its events and its tags.
+    assert folding < 4 * HISTORY_ROWS * (2 if name == "TagLastCall" else 1)

@@ -55,6 +55,7 @@ def test_the_version_received_last_wins_in_the_register(spark, tmp_path):
     feed += [application("tied", credit_score=score) for score in ("600", "800", None)]
     filed = application("filed", credit_score="1")
     content = f"{','.join(filed)}\n{','.join(filed.values())}"
+    files = [{"file_name": "late.csv", "delivered_at": at(), "content": content}]
     log = [
         message(9, body(scoring={"score": 2})),
         message(1, body(scoring={"score": 3}), topic_partition=1),
@@ -65,7 +66,7 @@ def test_the_version_received_last_wins_in_the_register(spark, tmp_path):
     updates = [update(n, "filed", day, credit_score=str(n)) for n, day in ((4, 0), (5, 0), (6, -1))]
     register = run_register(
         table(spark, "loan_applications", feed),
-        table(spark, "application_files", [dict(file_name="f", delivered_at=at(), content=content)]),
+        table(spark, "application_files", files),
         table(spark, "loan_messages", log),
         table(spark, "application_updates", updates),
         str(tmp_path),
@@ -75,7 +76,7 @@ def test_the_version_received_last_wins_in_the_register(spark, tmp_path):
         ("matched", 3, "message", at(), 3, 2),
         ("tied", 800, "feed", None, 3, 1),
     ]
-    ids, aside = (spark.read.parquet(str(tmp_path / name)) for name in ("message_ids", "without_id"))
+    ids, aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("message_ids", "without_id"))
     assert rows(ids) == [("filed", "filed"), ("loan_1", "matched")]
     assert rows(aside, "source") == [("feed",), ("message",)]
 
