@@ -27,10 +27,10 @@ _STEM_LENGTHS = (3, 4, 5)
 _WORD_LENGTH = 32
 _MAX_CUES = 1_000_000
 # A text counts for at most so many distinct words with one stem, however long it is.
-_MAX_VOTES = 3
+_MAX_VOTES = 8
 _PRIOR_COUNT = 3.0
-# A cue must show at a level of 0.1% (G-test) that it is over three times as common in toxic texts.
-_MIN_ODDS_RATIO = 3.0
+# A cue must show at a level of 0.1% (G-test) that it is over twice as common in toxic texts.
+_MIN_ODDS_RATIO = 2.0
 _MIN_G = 10.83
 _HIGHEST_BACKGROUND = -0.02
 _GROUP_BYTES = 4 * 2**20
@@ -67,7 +67,8 @@ def fit_lexicons(examples: DataFrame, store: Store) -> tuple[list[Lexicon], Lexi
     # Rare words vote in proportion to the texts' lengths, common ones to their number.
     base_rates = np.maximum(_toxic_share(totals), _toxic_share(_views(texts)[:, 0]))
 
-    is_telling = map_columns(partial(_tells_in_any_view, base_rates), "boolean", F.array(*_CELLS))
+    tells = partial(_tells_in_any_view, base_rates)
+    is_telling = map_columns(tells, "boolean", F.col("cue"), F.array(*_CELLS))
     telling = votes.where(is_telling).select(F.col("cue").alias("stem"))
     stems = F.array_distinct(F.array("cue", *(F.left("cue", F.lit(n)) for n in _STEM_LENGTHS)))
     related = votes.withColumn("stem", F.explode(stems)).join(store(telling), "stem", "semi")
@@ -75,7 +76,7 @@ def fit_lexicons(examples: DataFrame, store: Store) -> tuple[list[Lexicon], Lexi
     if len(table) > _MAX_CUES:
         raise ConfigurationError(f"over {_MAX_CUES} words are telling; fit on fewer examples")
     counts = _views(np.column_stack([table[cell].to_numpy() for cell in _CELLS]))
-    cues = table["cue"].to_pylist()
+    cues = table["cue"].combine_chunks()
     *without_fold, whole = map(partial(_lexicon, cues), counts, totals, base_rates)
     return without_fold, whole
 
@@ -124,22 +125,24 @@ def _toxic_share(counts: np.ndarray) -> np.ndarray:
     return (counts[..., 1] + 0.5) / (counts.sum(axis=-1) + 1)
 
 
-def _is_telling(counts: np.ndarray, base_rate: float) -> np.ndarray:
+def _is_telling(cues: pa.Array, counts: np.ndarray, base_rate: float) -> np.ndarray:
+    """Whether a cue is significant, and has more toxic votes than a single text could give it."""
     odds = _MIN_ODDS_RATIO * base_rate / (1 - base_rate)
     expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * np.array([1, odds]) / (1 + odds)
     g = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / expected), axis=1)
-    return (counts[:, 1] > expected[:, 1]) & (g > _MIN_G)
+    from_one_text = np.where(pc.ends_with(cues, " ").to_numpy(zero_copy_only=False), 1, _MAX_VOTES)
+    return (counts[:, 1] > np.maximum(expected[:, 1], from_one_text)) & (g > _MIN_G)
 
 
-def _tells_in_any_view(base_rates: np.ndarray, cells: pa.Array) -> pa.Array:
+def _tells_in_any_view(base_rates: np.ndarray, cues: pa.Array, cells: pa.Array) -> pa.Array:
     views = _views(cells.flatten().to_numpy())
-    return pa.array(np.any(list(map(_is_telling, views, base_rates)), axis=0))
+    return pa.array(np.any(list(map(partial(_is_telling, cues), views, base_rates)), axis=0))
 
 
-def _lexicon(cues: list[str], counts: np.ndarray, totals: np.ndarray, base_rate: float) -> Lexicon:
+def _lexicon(cues: pa.Array, counts: np.ndarray, totals: np.ndarray, base_rate: float) -> Lexicon:
     """The cues are sorted, so a stem comes before all that start with it."""
-    shares, rest = {}, totals.astype(np.float64)
-    for cue, (clean, toxic), tells in zip(cues, counts.tolist(), _is_telling(counts, base_rate)):
+    shares, rest, telling = {}, totals.astype(np.float64), _is_telling(cues, counts, base_rate)
+    for cue, (clean, toxic), tells in zip(cues.to_pylist(), counts.tolist(), telling):
         inherited = [shares[cue[:size]] for size in _STEM_LENGTHS if cue[:size] in shares]
         if tells or inherited:
             prior = inherited[-1] if inherited else base_rate
