@@ -7,6 +7,7 @@ texts. The ids do not depend on which way a word goes, and the texts are never s
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ from loanflow.llm.core.arrays import binary_array, bounds_of, flat_bytes, text_g
 from loanflow.llm.core.workers import Batches, map_batches, map_columns, utf8
 from loanflow.llm.tokens.fragments import TOKEN, Fragments
 from loanflow.llm.tokens.merges import Vocabulary, replay_merges
+from loanflow.sources.workspace import scratch
 
 # The words of the vocabularies: contractions, letters, digits, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # With at most four bytes of ids for each of its bytes, the shared table stays under 70 MB.
 SHARED_FRAGMENTS = 2**19
 _MAX_SHARED_BYTES = 24
+_CLASSES_PER_DOUBLING = 8
 _GROUP_BYTES = 8 * 2**20
 _FRAGMENTS_PER_TASK = 2**16
 
@@ -52,16 +55,13 @@ class BytePairCodec:
         context = documents.sparkSession.sparkContext
         vocabulary = context.broadcast(Vocabulary.read(ranks_path))
         texts = documents.select(utf8("text").alias("text"))
-        commonest = (
-            map_batches(texts, _recurring_fragments, "fragment binary, uses long")
-            .groupBy("fragment")
-            .agg(F.sum("uses").alias("uses"))
-            .orderBy(F.desc("uses"))
-            .limit(shared_fragments)
-            .repartition(shared_fragments // _FRAGMENTS_PER_TASK + 1)
-        )
-        shared = map_batches(commonest, partial(_replay, vocabulary), "fragment binary, ids binary")
-        return cls(vocabulary, context.broadcast(shared.toArrow().combine_chunks()))
+        recurring = map_batches(texts, _recurring_fragments, "fragment binary, uses long")
+        with scratch(documents.sparkSession, "fragments") as store:
+            counted = store(recurring.groupBy("fragment").agg(F.sum("uses").alias("uses")))
+            commonest = _commonest(counted, shared_fragments)
+            dealt = commonest.repartition(shared_fragments // _FRAGMENTS_PER_TASK + 1)
+            shared = map_batches(dealt, partial(_replay, vocabulary), "fragment binary, ids binary")
+            return cls(vocabulary, context.broadcast(shared.toArrow().combine_chunks()))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text of any length, without special tokens. Null is empty and has none."""
@@ -111,6 +111,14 @@ def _recurring_fragments(batches: Batches) -> Batches:
             yield counted.filter(pc.and_(is_short, pc.greater(uses, 1)))
 
 
+def _commonest(counted: DataFrame, limit: int) -> DataFrame:
+    """The highest classes of frequency that fit the limit. A sort would end in a single task."""
+    frequency_class = F.floor(F.log2("uses") * _CLASSES_PER_DOUBLING)
+    sizes = dict(sorted(counted.groupBy(frequency_class).count().collect(), reverse=True))
+    fitting = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+    return counted.where(frequency_class.isin(fitting))
+
+
 def _replay(vocabulary: "Broadcast[Vocabulary]", batches: Batches) -> Batches:
     if parts := [batch["fragment"] for batch in batches]:
         fragments = pa.concat_arrays(parts)
