@@ -76,7 +76,7 @@ def test_the_version_received_last_wins_in_the_register(spark, tmp_path):
         ("matched", 3, "message", at(), 3, 2),
         ("tied", 800, "feed", None, 3, 1),
     ]
-    ids, aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("message_ids", "without_id"))
+    ids, aside = (spark.read.parquet(f"{tmp_path}/{own}") for own in ("message_ids", "without_id"))
     assert rows(ids) == [("filed", "filed"), ("loan_1", "matched")]
     assert rows(aside, "source") == [("feed",), ("message",)]
 
