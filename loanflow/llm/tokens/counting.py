@@ -4,8 +4,9 @@ A long text is cut into chunks that reach into their neighbours, and many tasks
 offsets. Near its edges a chunk's tokens may be wrong, so neighbours are spliced at a character
 where both begin a word, a safe margin inside both. That boundary is stable. The left chunk is right
 up to it, since no word depends on text beyond the margin. The right chunk is right from it on,
-since words are split without looking back and are encoded on their own. A text with a seam that
-has no such boundary is encoded again with wider overlaps.
+since words are split without looking back and are encoded on their own. A seam without such a
+boundary is torn. Only the two chunks beside it are encoded again, with wider overlaps, and as one
+chunk if even the widest overlap fails.
 """
 
 from dataclasses import dataclass
@@ -22,10 +23,10 @@ from loanflow.llm.core.arrays import run_bounds, text_groups
 from loanflow.llm.core.workers import Batches, map_batches, map_columns, utf8
 from loanflow.llm.tokens.fragments import Fragments
 from loanflow.llm.tokens.tokenizer import CachingTokenizer, share_tokenizer
-from loanflow.sources.workspace import materialize, scratch
+from loanflow.sources.workspace import Store, materialize, scratch
 
 _DOCUMENT = ["row", "doc_id", "n_bytes"]
-_CHUNK = "row long, doc_id long, n_bytes long, number long"
+_CHUNK = "row long, doc_id long, n_bytes long, start long, stop long"
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
 _WIDENING = 8
 # A word depends on at most this many characters after it, apart from a special token's.
@@ -44,16 +45,6 @@ class Chunking:
         if not 0 < 2 * self.overlap <= self.size:
             raise ConfigurationError(f"the overlap must be from 1 to half the size: {self}")
 
-    def widened(self) -> "Chunking":
-        """Wider overlaps, and chunks large enough to keep them apart."""
-        overlap = self.overlap * _WIDENING
-        return Chunking(max(self.size, 2 * overlap), overlap)
-
-    def reach(self, number: int) -> slice:
-        """The characters that a chunk encodes."""
-        first = number * self.size
-        return slice(max(first - self.overlap, 0), first + self.size + self.overlap)
-
 
 def count_tokens(
     documents: DataFrame, tokenizer_path: str, chunking: Chunking = Chunking()
@@ -75,14 +66,8 @@ def count_tokens(
     counts = rows.where(is_one_chunk).select("doc_id", "n_bytes", whole.alias("n_tokens"))
     long_rows = rows.where(~is_one_chunk).withColumn("row", F.monotonically_increasing_id())
     with scratch(spark, "long-texts") as store:
-        waiting = store(long_rows)
-        while True:
-            spliced = materialize(_count_in_chunks(waiting, tokenizer, chunking), "token-counts")
-            counts = counts.unionByName(spliced.where("aligned").select(*counts.columns))
-            failed = spliced.where(~F.col("aligned"))
-            if failed.isEmpty():
-                return counts
-            waiting, chunking = waiting.join(failed, "row", "semi"), chunking.widened()
+        spliced = _count_in_chunks(store(long_rows), tokenizer, chunking, store)
+        return counts.unionByName(materialize(spliced.drop("row"), "token-counts"))
 
 
 def _count_whole(tokenizer: "Broadcast[CachingTokenizer]", texts: pa.Array) -> pa.Array:
@@ -95,47 +80,82 @@ def _count_whole(tokenizer: "Broadcast[CachingTokenizer]", texts: pa.Array) -> p
 
 
 def _count_in_chunks(
-    rows: DataFrame, tokenizer: "Broadcast[CachingTokenizer]", chunking: Chunking
+    texts: DataFrame, tokenizer: "Broadcast[CachingTokenizer]", chunking: Chunking, store: Store
 ) -> DataFrame:
-    """Each row's ``n_tokens``, which is right if all its seams are ``aligned``."""
-    chunks = map_batches(rows, partial(_cut, chunking), f"{_CHUNK}, text string")
-    encoded = map_batches(
-        chunks.repartition("row", "number"),
-        partial(_encode_chunks, tokenizer, chunking),
-        f"{_CHUNK}, n_tokens long, before map<long, long>, after map<long, long>",
+    """Each row's ``n_tokens``, summed over its chunks once no seam is torn."""
+    size, overlap = chunking.size, chunking.overlap
+    starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(size))
+    everything = F.transform(starts, lambda start: F.array(start, start + size))
+    chunks = store(_splice(_encode(texts.withColumn("wanted", everything), tokenizer, overlap)))
+
+    is_torn = F.col("torn_before") | F.col("torn_after")
+    while not (torn := chunks.where(is_torn)).isEmpty():
+        if overlap == size // 2:
+            torn = _join_across_tears(torn)
+        overlap = min(overlap * _WIDENING, size // 2)
+        wanted = torn.groupBy("row").agg(F.collect_list(F.array("start", "stop")).alias("wanted"))
+        again = _encode(texts.join(wanted, "row"), tokenizer, overlap)
+        chunks = store(_splice(chunks.where(~is_torn).select(*again.columns).union(again)))
+    return chunks.groupBy(*_DOCUMENT).agg(
+        F.sum(F.col("n_tokens") - F.col("surplus")).alias("n_tokens")
     )
-    next_before = F.lead("before").over(Window.partitionBy("row").orderBy("number"))
-    seams = encoded.withColumn("next_before", next_before).withColumn(
-        "splice", F.array_min(F.array_intersect(F.map_keys("after"), F.map_keys("next_before")))
+
+
+def _encode(texts: DataFrame, tokenizer: "Broadcast[CachingTokenizer]", overlap: int) -> DataFrame:
+    """Cut out the ``wanted`` chunks, each given by its start and stop, and encode them apart."""
+    chunks = map_batches(texts, partial(_cut, overlap), f"{_CHUNK}, text string")
+    return map_batches(
+        chunks.repartition("row", "start"),
+        partial(_encode_chunks, tokenizer, overlap),
+        f"{_CHUNK}, n_tokens long, before map<long, long>, after map<long, long>",
     )
+
+
+def _splice(chunks: DataFrame) -> DataFrame:
+    """Mark torn seams, and add the ``surplus`` tokens that splicing to the next chunk discards."""
+    in_text = Window.partitionBy("row").orderBy("start")
+    splice = F.array_min(F.array_intersect(F.map_keys("after"), F.map_keys("next_before")))
     surplus = F.try_element_at("after", "splice") + F.try_element_at("next_before", "splice")
-    return seams.groupBy(*_DOCUMENT).agg(
-        F.sum(F.col("n_tokens") - F.zeroifnull(surplus)).alias("n_tokens"),
-        F.bool_and(F.isnull("next_before") | F.isnotnull("splice")).alias("aligned"),
+    return (
+        chunks.withColumn("next_before", F.lead("before").over(in_text))
+        .withColumn("splice", splice)
+        .withColumn("surplus", F.zeroifnull(surplus))
+        .withColumn("torn_after", F.isnotnull("next_before") & F.isnull("splice"))
+        .withColumn("torn_before", F.lag("torn_after", default=False).over(in_text))
+        .drop("next_before", "splice")
     )
 
 
-def _cut(chunking: Chunking, batches: Batches) -> Batches:
+def _join_across_tears(torn: DataFrame) -> DataFrame:
+    """One chunk for each run of chunks that have only torn seams between them."""
+    run = F.count_if(~F.col("torn_before")).over(Window.partitionBy("row").orderBy("start"))
+    runs = torn.withColumn("run", run).groupBy("row", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+
+
+def _cut(overlap: int, batches: Batches) -> Batches:
     for batch in batches:
         for group in text_groups(batch["text"], _GROUP_BYTES):
-            rows, numbers, chunks = [], [], []
+            chunks = []
             for row in range(group.start, group.stop):
                 text = batch["text"][row].as_py().decode(errors="replace")
-                for number in range(-(-len(text) // chunking.size)):
-                    rows.append(row)
-                    numbers.append(number)
-                    chunks.append(text[chunking.reach(number)])
-            owners = batch.select(_DOCUMENT).take(rows)
-            yield owners.append_column("number", numbers).append_column("text", chunks)
+                chunks += [
+                    (row, start, stop, text[max(start - overlap, 0) : stop + overlap])
+                    for start, stop in batch["wanted"][row].as_py()
+                    if start < len(text)
+                ]
+            rows, *own = map(pa.array, zip(*chunks))
+            owners = batch.select(_DOCUMENT).take(rows).columns
+            yield pa.record_batch([*owners, *own], names=[*_DOCUMENT, "start", "stop", "text"])
 
 
 def _encode_chunks(
-    tokenizer: "Broadcast[CachingTokenizer]", chunking: Chunking, batches: Batches
+    tokenizer: "Broadcast[CachingTokenizer]", overlap: int, batches: Batches
 ) -> Batches:
     """Per chunk, its tokens, and those ``before`` or ``after`` each word start in its overlaps."""
     library = tokenizer.value.library
     special = [token.content for token in library.get_added_tokens_decoder().values()]
-    safe_reach = chunking.overlap - _LOOKAHEAD - max(map(len, special), default=0)
+    safe_reach = overlap - _LOOKAHEAD - max(map(len, special), default=0)
 
     def around(seam: int, places: np.ndarray, counts: np.ndarray) -> dict[int, int]:
         near = np.abs(places - seam) < safe_reach
@@ -143,13 +163,14 @@ def _encode_chunks(
 
     for batch in batches:
         totals, before, after = [], [], []
-        for number, text in zip(batch["number"].to_pylist(), batch["text"]):
+        starts, stops = batch["start"].to_pylist(), batch["stop"].to_pylist()
+        for start, stop, text in zip(starts, stops, batch["text"]):
             encoding = library.encode(text.as_py(), add_special_tokens=False)
             places, tokens = _word_starts(encoding.word_ids, encoding.offsets)
-            places += chunking.reach(number).start
+            places += max(start - overlap, 0)
             totals.append(len(encoding))
-            before.append(around(number * chunking.size, places, tokens))
-            after.append(around((number + 1) * chunking.size, places, len(encoding) - tokens))
+            before.append(around(start, places, tokens))
+            after.append(around(stop, places, len(encoding) - tokens))
         yield (
             batch.drop_columns("text")
             .append_column("n_tokens", pa.array(totals, pa.int64()))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from loanflow.errors import ConfigurationError
 from loanflow.llm.tables import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
+from loanflow.llm.tokens import counting
 from loanflow.llm.tokens.counting import Chunking, count_tokens
 from tests.llm.support import ODD_TEXTS, corpus, ordered, prose, rows_of
 
@@ -44,6 +45,23 @@ def test_overlaps_widen_until_long_words_and_runs_of_spaces_align(spark):
     assert_counts_are_exact(spark, list(enumerate(texts)), COUNTING_TOKENIZER, Chunking(100, 20))
 
 
+def test_only_the_chunks_beside_a_torn_seam_are_encoded_again(spark, monkeypatch):
+    encode, passes = counting._encode, []
+
+    def recording(texts, tokenizer, overlap):
+        passes.append((overlap, sorted(texts.first().wanted)))
+        return encode(texts, tokenizer, overlap)
+
+    monkeypatch.setattr(counting, "_encode", recording)
+    plain = prose(1, 4000)
+    text = plain[:2900] + "z" * 200 + plain[3100:7400] + "z" * 2200 + plain[9600:20_000]
+    assert_counts_are_exact(spark, [(1, text)], COUNTING_TOKENIZER, Chunking(1000, 64))
+    assert passes[1:] == [
+        (500, [[2000, 3000], [3000, 4000], [7000, 8000], [8000, 9000], [9000, 10_000]]),
+        (500, [[7000, 10_000]]),
+    ]
+
+
 def test_a_huge_text_is_counted_whole(spark):
     rows = [(1, prose(1, 150_000)), (2, awkward(2, 400))]
     assert_counts_are_exact(spark, rows, COUNTING_TOKENIZER, Chunking())
