@@ -20,34 +20,48 @@ def uniform(value: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 11) / 2**53
 
 
+def corpus_place() -> Column:
+    """What orders documents: ``doc_id``, null first, and then the hash of ``text``.
+
+    The hash lets a range end among the rows of one id, which may hold much of the corpus.
+    """
+    return F.array(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 @dataclass(frozen=True)
 class IdRanges:
-    """Range ``n`` ends with the document ``last_ids[n]``. One more range holds all later ids."""
+    """Range ``n`` ends at the ``corpus_place`` ``last_places[n]``. One more holds all the rest."""
 
-    last_ids: list[int]
+    last_places: list[list[int | None]]
 
     @classmethod
     def draw(cls, documents: DataFrame, range_bytes: int = RANGE_BYTES) -> "IdRanges":
         """Draw limits from ``doc_id`` and ``text``, the same however the rows are partitioned.
 
-        About a million ids are drawn at most, so beyond a terabyte the ranges grow instead.
+        About a million places are drawn at most, so beyond a terabyte the ranges grow instead.
         """
         size = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW
         highest_chance = F.lit(_MAX_DRAWS / max(documents.count(), 1))
         chance = F.least(size * (_DRAWS_PER_RANGE / range_bytes), highest_chance)
-        drawn = documents.where(uniform("doc_id") < chance).agg(F.collect_set("doc_id")).first()[0]
-        return cls(sorted(drawn)[_DRAWS_PER_RANGE - 1 : -1 : _DRAWS_PER_RANGE])
+        drawn = documents.where(uniform(corpus_place()) < chance).agg(
+            F.sort_array(F.collect_set(corpus_place())).alias("places")
+        )
+
+        def ends_range(_: Column, index: Column) -> Column:
+            return ((index + 1) % _DRAWS_PER_RANGE == 0) & (index + 1 < F.size("places"))
+
+        return cls(drawn.select(F.filter("places", ends_range)).first()[0])
 
     def __len__(self) -> int:
-        return len(self.last_ids) + 1
+        return len(self.last_places) + 1
 
-    def number(self, doc_id: Column) -> Column:
-        """The range that holds an id. Null belongs to the first."""
-        return count_passed(self._limits(), len(self.last_ids), lambda limit: limit < doc_id)
+    def number(self, place: Column) -> Column:
+        """The range that holds a place."""
+        return count_passed(self._limits(), len(self.last_places), lambda limit: limit < place)
 
-    def last_id(self, number: Column) -> Column:
-        """The id with which a range ends; null for the last range."""
+    def last_place(self, number: Column) -> Column:
+        """The place at which a range ends; null for the last range."""
         return F.get(self._limits(), number)
 
     def _limits(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.last_ids)), "array<long>")
+        return F.from_json(F.lit(json.dumps(self.last_places)), "array<array<long>>")

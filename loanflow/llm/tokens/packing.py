@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanflow.errors import ConfigurationError
 from loanflow.llm.core.arrays import binary_array, row_at, text_groups
-from loanflow.llm.core.id_ranges import RANGE_BYTES, IdRanges
+from loanflow.llm.core.id_ranges import RANGE_BYTES, IdRanges, corpus_place
 from loanflow.llm.core.workers import Batches, map_batches, utf8
 from loanflow.llm.tokens.fragments import TOKEN, Fragments
 from loanflow.llm.tokens.tokenizer import CachingTokenizer, share_tokenizer
@@ -63,15 +63,17 @@ def pack_documents(
     the documents' ids, with a gap between ranges.
 
     A null or empty text gives just the end id, and a long one as many pieces as it needs. Null ids
-    come first. Rows that share an id are all packed, in the order of their texts. Other columns
-    are ignored, and no rows give no pieces.
+    come first. Rows that share an id are all packed, in the order of their texts' hashes and by
+    as many tasks as they fill. Other columns are ignored, and no rows give no pieces.
     """
     rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     id_ranges = IdRanges.draw(rows, range_bytes)
     in_order = (
-        rows.withColumn("range", id_ranges.number(F.col("doc_id")))
+        rows.withColumn("place", corpus_place())
+        .withColumn("range", id_ranges.number(F.col("place")))
         .repartitionById(len(id_ranges), "range")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("doc_id", "place", "text")
+        .drop("place")
     )
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
     return map_batches(in_order, partial(_pack_range, tokenizer, layout), _PIECES)

@@ -6,6 +6,7 @@ from itertools import accumulate, groupby, pairwise
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from loanflow.errors import ConfigurationError
 from loanflow.llm.tables import PACKING_TOKENIZER, tokenizer_file
@@ -45,10 +46,15 @@ def test_a_penalty_buys_padding():
     assert cheapest_cuts(places, [0, 0, 11, 0, 0], 10, closed=True) == [0, 8, 18, 20]
 
 
+def corpus_place(row):
+    doc_id, digest = row[0], xxh64_digest((row[1] or "").encode(), 42)
+    return doc_id is not None, doc_id, int.from_bytes(digest, "big", signed=True)
+
+
 def check_packing(pieces, rows, path, window):
     """The pieces, in the order of the sequences, spell the documents in the order of their ids."""
     tokenizer = Tokenizer.from_file(path)
-    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    in_order = sorted(rows, key=corpus_place)
     texts = [text or "" for _, text in in_order]
     encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
     pieces = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
@@ -84,6 +90,14 @@ def test_odd_rows_are_packed_whole_across_ranges(spark, path):
     assert rows_of(again) == rows_of(pieces)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_rows_of_a_hot_id_are_packed_by_many_tasks(spark, path, hot_id):
+    rows = [(hot_id if n % 3 else n, prose(n, 100)) for n in range(900)]
+    found = pack_documents(corpus(spark, rows), path, Layout(window=256), 50_000).collect()
+    check_packing(found, rows, path, 256)
+    assert len({piece.sequence_id >> 40 for piece in found if piece.doc_id == hot_id}) > 5
+
+
 def test_a_text_beyond_the_horizon_is_cut_between_sentences_with_little_padding(spark, path):
     rows = [(1, prose(1, 500)), (2, (prose(2, 10_000) + ".\n") * 70), (3, prose(3, 9000))]
     pieces = pack_documents(corpus(spark, rows), path).collect()
