@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from loanflow.cli import applications, calls, messages, reports, streams
+from loanflow.cli import applications, calls, customers, messages, reports, streams
 from loanflow.cli.arguments import Command
 from loanflow.errors import LoanflowError, MissingInputError
 from loanflow.session import build_session
@@ -19,7 +19,7 @@ _LOG = logging.getLogger("loanflow")
 
 def all_commands() -> list[Command]:
     """The commands of every subject."""
-    subjects = (applications, messages, calls, streams, reports)
+    subjects = (applications, messages, calls, customers, streams, reports)
     return [command for subject in subjects for command in subject.COMMANDS]
 
 

@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from loanflow.errors import ConfigurationError
 from loanflow.operators.comparison import changes_for_copy
 from loanflow.plans.calls import table as calls
 from loanflow.plans.calls.dashboard import run_dashboard
+from loanflow.plans.calls.history import CallHistory
 from loanflow.plans.calls.source import CallSource, run_source_flow
 from loanflow.sources.files import read_parquet, write_parquet
 
@@ -98,3 +100,15 @@ def _calls_reconcile(spark: SparkSession, args: Namespace) -> None:
     source = _chosen_source(args, args.source).read(spark, args.output)
     copy = calls.read_calls(spark, args.copy)
     write_parquet(changes_for_copy(source, copy, "call_id"), args.output)
+
+
+@COMMANDS.add(
+    "calls-history",
+    *_source("--source"),
+    option("--day", "day at whose end the table is read", type=date.fromisoformat, required=True),
+    output_path("--history", "folder of the daily changes"),
+)
+def _calls_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a day's inserted, edited and deleted calls to the history of the call table."""
+    source = _chosen_source(args, args.source).read(spark, args.history)
+    CallHistory(spark, args.history).record(source, args.day)

@@ -22,4 +22,4 @@ class ReconciliationError(LoanflowError):
 
 
 class LateInputError(LoanflowError):
-    """A stream got a row from a time that it has already forgotten."""
+    """A job got input for a time that it has already closed or forgotten."""

@@ -3,14 +3,19 @@
 Those that store something do so in a fresh working folder and return what they stored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.operators.comparison import changes_for_copy, copy_differences, difference_ranges
-from loanflow.plans.calls import activity, audits, dashboard, table
+from loanflow.plans.calls import activity, audits, dashboard, history, table
 from loanflow.sources.files import overwrite_parquet
 from loanflow.sources.tables import read_table, table_path
 from loanflow.sources.workspace import new_folder
 
+# The full copies of the call table in a data folder, and the days at whose end they were taken.
+DAILY_COPIES = {"campaign_calls": date(2026, 5, 29), "campaign_calls_later": date(2026, 5, 30)}
+
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_calls")
@@ -55,6 +60,14 @@ def call_copy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_parquet(changes, new_folder(spark, "call_copy_changes"))
 
 
+def call_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the daily copies of the call table, and list each version of each call."""
+    past = history.CallHistory(spark, new_folder(spark, "call_history"))
+    for name, day in DAILY_COPIES.items():
+        past.record(read_table(spark, data_dir, name), day)
+    return past.periods()
+
+
 def call_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data of all five charts from one state of the call table."""
     return dashboard.run_dashboard(_calls(spark, data_dir), new_folder(spark, "call_dashboard"))

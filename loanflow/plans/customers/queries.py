@@ -1,12 +1,16 @@
 """The customer and campaign reports over a data folder."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.plans.applications.cleaning import raw_texts, read_cleaned
-from loanflow.plans.customers import activity, campaigns, identity, reach
+from loanflow.plans.customers import activity, campaigns, identity, reach, retention
 from loanflow.sources.tables import read_log, read_table
 from loanflow.sources.workspace import new_folder
 
+RETENTION_CUTOFF = datetime(2026, 5, 8, tzinfo=timezone.utc)
+
 
 def top_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten customers with the largest approved amounts."""
@@ -67,6 +71,17 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.linked_groups(originals.unionByName(corrections))
 
 
+def person_retention_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four feeds without the people inactive since the cutoff, and list those people."""
+    tables = {
+        "applications": read_table(spark, data_dir, "loan_applications"),
+        "updates": read_table(spark, data_dir, "application_updates"),
+        "messages": read_log(spark, data_dir),
+        "calls": read_table(spark, data_dir, "campaign_calls"),
+    }
+    return retention.RetentionPurge(spark, new_folder(spark, "purge"), RETENTION_CUTOFF).run(tables)
+
+
 def call_to_application_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application credited to the last answered call to that person in the week before."""
     cleaned = read_cleaned(spark, data_dir, "application_id", "customer_id", "event_ts")

@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "message_outbox": schemas.OUTBOX,
     "loan_messages": schemas.MESSAGE_LOG,
     "campaign_calls": schemas.CALL,
+    "campaign_calls_later": schemas.CALL,
     "call_imports": schemas.CALL_IMPORT,
     "calls_export": schemas.CALL,
     "allowed_codes": schemas.ALLOWED_CODE,

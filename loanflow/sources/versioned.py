@@ -7,6 +7,7 @@ Each table takes one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -88,6 +89,16 @@ class VersionedFolder:
         self.mark_complete(folder, version)
         return stored
 
+    def add(self, rows: DataFrame, version: int, verify: Check | None = None) -> DataFrame:
+        """Like ``write`` for a new version, but in an unused folder, so nothing is replaced."""
+        folder = f"{self.root}/{version}-{uuid.uuid4().hex}"
+        rows.write.options(**self.options or {}).parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        if verify:
+            verify(stored)
+        self.mark_complete(folder, version)
+        return stored
+
     def bases(self, version: int) -> list[int]:
         """The versions that one was written ``on_top_of``, in ascending order."""
         markers = filesystem.find(self.spark, f"{self.folders()[version]}/{_ON_TOP_OF}*")

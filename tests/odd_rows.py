@@ -177,7 +177,7 @@ class _Draws(random.Random):
 
 def odd_tables(seed=1):
     """All input tables as lists of records."""
-    draw = _Draws(seed)
+    draw, draw_later = _Draws(seed), _Draws(seed + 1)
     applications = [draw.application() for _ in range(500)]
     calls = [draw.call(f"call_{number}") for number in range(500)]
     contents = [draw.file_content() for _ in range(50)]
@@ -196,6 +196,7 @@ def odd_tables(seed=1):
         "message_outbox": [draw.outbox_row(number) for number in (*range(60), 123456789012)],
         "loan_messages": draw.messages(700),
         "campaign_calls": calls,
+        "campaign_calls_later": [*calls[40:300], *changed[300:480], draw_later.call("new")],
         "call_imports": [
             {"import_seq": seq, "imported_at": draw.instant(), **draw.call_line(calls)}
             for seq in draw.sample(range(1000), 400)
