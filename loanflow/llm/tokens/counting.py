@@ -9,6 +9,7 @@ boundary is torn. Only the two chunks beside it are encoded again, with wider ov
 chunk if even the widest overlap fails.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Encoding
 
 from loanflow.errors import ConfigurationError
-from loanflow.llm.core.arrays import run_bounds, text_groups
+from loanflow.llm.core.arrays import text_groups
 from loanflow.llm.core.workers import Batches, map_batches, map_columns, utf8
 from loanflow.llm.tokens.fragments import Fragments
 from loanflow.llm.tokens.tokenizer import CachingTokenizer, share_tokenizer
@@ -157,20 +159,15 @@ def _encode_chunks(
     special = [token.content for token in library.get_added_tokens_decoder().values()]
     safe_reach = overlap - _LOOKAHEAD - max(map(len, special), default=0)
 
-    def around(seam: int, places: np.ndarray, counts: np.ndarray) -> dict[int, int]:
-        near = np.abs(places - seam) < safe_reach
-        return dict(zip(places[near].tolist(), counts[near].tolist()))
-
     for batch in batches:
         totals, before, after = [], [], []
         starts, stops = batch["start"].to_pylist(), batch["stop"].to_pylist()
         for start, stop, text in zip(starts, stops, batch["text"]):
             encoding = library.encode(text.as_py(), add_special_tokens=False)
-            places, tokens = _word_starts(encoding.word_ids, encoding.offsets)
-            places += max(start - overlap, 0)
+            near = partial(_word_starts, encoding, max(start - overlap, 0), safe_reach)
             totals.append(len(encoding))
-            before.append(around(start, places, tokens))
-            after.append(around(stop, places, len(encoding) - tokens))
+            before.append(near(start))
+            after.append({place: len(encoding) - token for place, token in near(stop).items()})
         yield (
             batch.drop_columns("text")
             .append_column("n_tokens", pa.array(totals, pa.int64()))
@@ -179,8 +176,21 @@ def _encode_chunks(
         )
 
 
-def _word_starts(words: list[int], offsets: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The characters at which a word begins and no earlier token goes on, and the tokens so far."""
-    tokens = run_bounds(np.array(words))[:-1].tolist()
-    tokens = [token for token in tokens if not token or offsets[token - 1][1] <= offsets[token][0]]
-    return np.array([offsets[token][0] for token in tokens], np.int64), np.array(tokens, np.int64)
+def _word_starts(encoding: Encoding, origin: int, reach: int, seam: int) -> dict[int, int]:
+    """The tokens before each place near a seam where a word begins and no earlier token goes on.
+
+    Places count from the start of the text, in which the encoded chunk begins at ``origin``.
+    """
+
+    def begins(token: int) -> int:
+        return origin + encoding.token_to_chars(token)[0]
+
+    def opens_word(token: int) -> bool:
+        return not token or (
+            encoding.token_to_word(token - 1) != encoding.token_to_word(token)
+            and origin + encoding.token_to_chars(token - 1)[1] <= begins(token)
+        )
+
+    tokens = range(len(encoding))
+    first, stop = (bisect_left(tokens, seam + shift, key=begins) for shift in (1 - reach, reach))
+    return {begins(token): token for token in filter(opens_word, tokens[first:stop])}
