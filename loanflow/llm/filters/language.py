@@ -83,7 +83,7 @@ class LanguageModel:
         They are drawn by ``doc_id``, about equally many per language. Rows with a null id or
         language, or without a letter, teach nothing. Of several texts under one id and language
         the greatest counts. Other columns are ignored. With nothing to learn from, the model knows
-        no language.
+        no language. More than 400 values of ``lang`` are refused, to bound the model's size.
         """
         context = documents.sparkSession.sparkContext
         with scratch(documents.sparkSession, "languages") as store:
