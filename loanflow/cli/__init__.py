@@ -23,12 +23,17 @@ def all_commands() -> list[Command]:
     return [command for subject in subjects for command in subject.COMMANDS]
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
-    """Read a command line; exits with a usage message if it is wrong."""
-    parser = ArgumentParser(prog="loanflow", description=__doc__)
+def parse_arguments(
+    argv: Sequence[str] | None = None, program: str = "loanflow", offered: Sequence[Command] = ()
+) -> Namespace:
+    """Read a command line; exits with a usage message if it is wrong.
+
+    Another ``program`` passes the commands that it has ``offered`` in place of ``all_commands``.
+    """
+    parser = ArgumentParser(prog=program, description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, handler, options in all_commands():
+    for name, handler, options in offered or all_commands():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler, reads=[], writes=[])
         for add_to in options:
@@ -50,12 +55,14 @@ def run_command(spark: SparkSession, args: Namespace) -> None:
         raise MissingInputError(f"{error.getMessageParameters()['path']} does not exist") from error
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, program: str = "loanflow", offered: Sequence[Command] = ()
+) -> int:
     """Run one command in a session of its own and return the exit code."""
-    args = parse_arguments(argv)
+    args = parse_arguments(argv, program, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _LOG.setLevel(logging.INFO)
-    with build_session(f"loanflow {args.command}", args.master) as spark:
+    with build_session(f"{program} {args.command}", args.master) as spark:
         try:
             run_command(spark, args)
         except LoanflowError as error:
