@@ -5,15 +5,19 @@ that they were given. They accept nulls, repeated rows, further columns and empt
 operators that they call describe.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.llm.core.stages import resume_stages
 from loanflow.llm.dedup.repeats import remove_repeats
 from loanflow.llm.dedup.simhash import Nearness, drop_near_duplicates
 from loanflow.llm.filters.language import LanguageModel
 from loanflow.llm.filters.toxicity import ToxicityModel
 from loanflow.llm.tables import PACKING_TOKENIZER, read_table, tokenizer_file
 from loanflow.llm.tokens.packing import pack_documents
+from loanflow.session import build_session
 from loanflow.sources.workspace import materialize, scratch
 
 MAX_TOXICITY = 0.5
@@ -78,3 +82,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the stages that have no complete result yet, and print each stage's rows and folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that keeps every stage's result")
+    args = parser.parse_args()
+    with build_session("corpus pipeline", args.master) as spark:
+        for name, folder in resume_stages(spark, STAGES, args.data, args.output).items():
+            print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
