@@ -184,13 +184,12 @@ def _fold_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     """The spans of all later copies, as rows without anchor or text, and the earliest pieces."""
     order = _corpus_order(pieces)
     place, text_hash, span = (pieces[name].to_numpy()[order] for name in (*_DOCUMENT, "span"))
-    opens_document = np.ones(len(order), bool)
-    opens_document[1:] = (place[1:] != place[:-1]) | (text_hash[1:] != text_hash[:-1])
+    opens_document = _opens_document(place, text_hash)
     document = np.cumsum(opens_document) - 1
 
     codes = pieces["piece"].dictionary_encode().indices.to_numpy()[order]
     _, earliest = np.unique(codes, return_index=True)
-    # A repeated row brings the very same piece twice, which is no copy.
+    # A repeated row can bring the very same piece twice, which is no copy.
     is_copy = (document != document[earliest][codes]) | (span != span[earliest][codes])
     owner, first, stop = merge_spans(document[is_copy], *_unpack(span[is_copy]))
     copies = _spans_of(pieces, order[opens_document][owner], first, stop)
@@ -233,13 +232,26 @@ def _search(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
     shard = shard.take(_corpus_order(shard))
     content, bounds = arrays.flat_bytes(shard["piece"])
     may_start = np.zeros(len(content), bool)
-    may_start[arrays.ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
+    covered = _covered_windows(shard)
+    may_start[arrays.ranges(bounds[:-1] + covered, np.diff(bounds) - length + 1 - covered)] = True
     found = later_occurrences(content, may_start, length)
     piece = arrays.row_at(bounds, found)
     start = found - bounds[piece] + (shard["span"].to_numpy()[piece] >> 32)
     return _spans_of(shard, *merge_spans(piece, start, start + 1))
 
 
+def _covered_windows(pieces: pa.RecordBatch) -> np.ndarray:
+    """Per piece in corpus order, how many of its first windows lie in an earlier piece as well.
+
+    Copies of a row may be cut at different places, so their pieces overlap. A window that was
+    searched in both would pass for a repeat of itself.
+    """
+    document = np.cumsum(_opens_document(*(pieces[name].to_numpy() for name in _DOCUMENT)))
+    first, stop = (document << 32 | edge for edge in _unpack(pieces["span"].to_numpy()))
+    reached = np.append(0, np.maximum.accumulate(stop)[:-1])
+    return np.clip(reached, first, stop) - first
+
+
 def _cut_spans(length: int, whole_characters: bool, texts: pa.Array, spans: pa.Array) -> pa.Array:
     text, first, stop = _listed_spans(spans)
     text, start, end = merge_spans(text, first, stop + length - 1)
@@ -265,6 +277,12 @@ def _corpus_order(pieces: pa.RecordBatch) -> np.ndarray:
     return np.lexsort([pieces[name].to_numpy() for name in ("span", "text_hash", "place")])
 
 
+def _opens_document(place: np.ndarray, text_hash: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(place), bool)
+    opens[1:] = (place[1:] != place[:-1]) | (text_hash[1:] != text_hash[:-1])
+    return opens
+
+
 def _spans_of(
     rows: pa.RecordBatch, owner: np.ndarray, first: np.ndarray, stop: np.ndarray
 ) -> pa.RecordBatch:

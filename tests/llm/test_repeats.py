@@ -78,5 +78,20 @@ def test_repeated_rows_are_one_document_and_cut_characters_go_whole(spark):
     }
 
 
+@pytest.mark.parametrize("limit", [4096, 1])
+def test_a_row_repeated_many_times_loses_only_what_it_would_lose_alone(spark, limit):
+    draw = random.Random(7)
+    unique, other = ("".join(map(chr, draw.choices(range(33, 127), k=2500))) for _ in range(2))
+    rows = [(1, unique), (2, other + unique[500:800] + "abc" * 200 + other[:150])]
+    expected = brute_force(rows, 100)
+    assert expected[1] == ([], unique.encode())
+
+    documents = corpus(spark, rows * 300).coalesce(1)
+    result = remove_repeats(documents, max_pieces_per_anchor=limit).collect()
+    assert len(result) == 600
+    for row in result:
+        assert (list(map(tuple, row.removed)), row.kept) == expected[row.doc_id]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
