@@ -1,76 +1,122 @@
 """Removal effects in a first-order Markov chain of journeys that end in conversion or loss.
 
 The chance of converting from a state is the mean of that chance over the steps that leave it. For
-each removed state this is a sparse linear system, solved by iterating over the chain's edges. The
-removals are dealt out to tasks. Each holds the counted edges, never a table of all pairs of states.
+each removed state this is a sparse linear system. Its vectors are rows of (removed, state), and a
+pass joins them to the chain's edges, so no task has to hold the chain. The passes follow conjugate
+residuals, which stay quick where a few very long journeys mix slowly.
 """
 
-from collections import deque
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanflow.errors import ConfigurationError
-from loanflow.sources.workspace import materialize
+from loanflow.operators.keyed import join_null_safe
+from loanflow.sources.files import overwrite_parquet
+from loanflow.sources.workspace import materialize, temporary_folder
 
-MAX_EDGES = 5_000_000
-
-_REMOVALS_PER_TASK = 32
+# Removals are solved in blocks, so that a pass joins and stores about this many numbers.
+_VALUES_PER_PASS = 2**28
 _TOLERANCE = 1e-14
 _REMEMBERED_DIRECTIONS = 30
-_SCHEMA = "state STRING, steps BIGINT, base_probability DOUBLE, probability_without DOUBLE"
 
 
-def removal_probabilities(steps: DataFrame, max_edges: int = MAX_EDGES) -> DataFrame:
+def removal_probabilities(steps: DataFrame) -> DataFrame:
     """Per ``state``: its ``steps``, the chain's ``base_probability`` of converting, and the
     ``probability_without`` it, when entering the state means loss.
 
     ``steps`` has one row per ``state`` and ``next_state`` (null where journeys end) and counts
     these ``steps``, the ``starts`` of journeys among them, and the ``conversions`` among them.
-    A chain with more than ``max_edges`` such rows, too many for a task's memory, is refused.
     """
-    steps = materialize(steps, "journey-steps")
-    state_count, edge_count = steps.agg(F.count_distinct("state"), F.count("*")).first()
-    if edge_count > max_edges:
-        raise ConfigurationError(f"the chain has {edge_count} edges; the limit is {max_edges}")
-    tasks = state_count // _REMOVALS_PER_TASK + 1
-
-    # Defined here so that they travel with the task and executors need not install the library.
-    def solve(apply, target: np.ndarray) -> np.ndarray:
-        """Conjugate residuals, which stay quick where a few very long journeys mix slowly."""
-        solution, residual = np.zeros(len(target)), target.copy()
-        directions = deque(maxlen=_REMEMBERED_DIRECTIONS)
-        while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(target):
-            pair = np.array([residual, apply(residual)])
-            for earlier in directions:
-                pair -= (pair[1] @ earlier[1]) * earlier
-            directions.append(pair / np.linalg.norm(pair[1]))
-            move, effect = (residual @ directions[-1][1]) * directions[-1]
-            solution, residual = solution + move, residual - effect
-        return solution
-
-    def remove_in_turn(edges: pd.DataFrame) -> pd.DataFrame:
-        states = edges.groupby("state")[["steps", "starts", "conversions"]].sum()
-        moves = edges.dropna(subset="next_state")
-        origin, target = (states.index.get_indexer(moves[end]) for end in ("state", "next_state"))
-        # Scaled by the visits, the system is positive definite, so the iteration converges.
-        scale = states.steps.to_numpy() ** -0.5
-        weight = moves.steps.to_numpy() * scale[origin] * scale[target]
-
-        def chance(removed: int) -> float:
-            is_open = np.arange(len(states)) != removed
-            converts = solve(
-                lambda own: own - is_open * np.bincount(origin, weight * own[target], len(own)),
-                is_open * scale * states.conversions.to_numpy(),
-            )
-            return max(np.average(scale * converts, weights=states.starts), 0.0)
-
-        own = list(range(edges.task.iloc[0], len(states), tasks))
-        counts = states.iloc[own].reset_index()[["state", "steps"]]
-        return counts.assign(base_probability=chance(-1), probability_without=[*map(chance, own)])
-
-    copies = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    spread = copies.repartitionById(tasks, "task")
-    return spread.groupBy("task").applyInPandas(remove_in_turn, _SCHEMA)
+    spark, steps = steps.sparkSession, materialize(steps, "journey-steps")
+    sizes = steps.agg(F.count_distinct("state"), F.count("*"), F.sum("starts"))
+    state_count, edge_count, journeys = sizes.first()
+    totals = (F.sum(name).alias(name) for name in ("steps", "starts", "conversions"))
+    states = steps.groupBy("state").agg(*totals)
+    # Null stands for the chain with nothing removed.
+    removals = states.select(F.col("state").alias("removed")).union(spark.sql("SELECT NULL"))
+    values = state_count * (edge_count + 2 * _REMEMBERED_DIRECTIONS * state_count)
+    blocks = min(values // _VALUES_PER_PASS, state_count) + 1
+
+    folder = temporary_folder(spark, "removals")
+    chance = F.greatest(F.sum(F.col("starts") * F.col("probability")) / journeys, F.lit(0.0))
+    for block in range(blocks):
+        own = removals.where(F.pmod(F.xxhash64("removed"), F.lit(blocks)) == block)
+        remaining = own.join(states, ~F.col("removed").eqNullSafe(F.col("state")))
+        solved = _solve(remaining, steps, folder).groupBy("removed").agg(chance.alias("chance"))
+        solved.write.mode("append").parquet(f"{folder}/chances")
+
+    chances = spark.read.schema(solved.schema).parquet(f"{folder}/chances")
+    base = chances.where(F.isnull("removed")).select("chance").scalar()
+    return states.join(chances, F.col("state") == F.col("removed"), "left").select(
+        "state",
+        "steps",
+        base.alias("base_probability"),
+        F.zeroifnull("chance").alias("probability_without"),
+    )
+
+
+def _solve(remaining: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
+    """Add the ``probability`` of converting to the states that remain after each removal."""
+    vectors = remaining.withColumns(
+        {
+            "probability": F.lit(0.0),
+            "residual": F.col("conversions") / F.col("steps"),
+            "directions": F.array().cast("array<struct<move: double, effect: double>>"),
+        }
+    ).withColumn("allowed_error", _TOLERANCE**2 * _dot("residual", "residual"))
+    is_open = _dot("residual", "residual") > F.col("allowed_error")
+    for passes in count():
+        judged = vectors.withColumn("is_open", is_open)
+        vectors = overwrite_parquet(judged, f"{folder}/{passes % 2}")
+        if vectors.where("is_open").isEmpty():
+            return vectors
+        vectors = _advance(_with_effect(vectors, edges), min(passes, _REMEMBERED_DIRECTIONS))
+
+
+def _with_effect(vectors: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the residual's ``effect``: itself, less its mean over the steps that leave the state."""
+    ahead = (
+        vectors.where("is_open")
+        .select("removed", F.col("state").alias("next_state"), "residual")
+        .join(edges, "next_state")
+        .groupBy("removed", "state")
+        .agg(F.sum(F.col("steps") * F.col("residual")).alias("ahead"))
+    )
+    effect = F.col("residual") - F.zeroifnull("ahead") / F.col("steps")
+    joined = join_null_safe(vectors, ahead, ["removed", "state"], "left")
+    return joined.withColumn("effect", effect).drop("ahead")
+
+
+def _advance(vectors: DataFrame, remembered: int) -> DataFrame:
+    """Take the best step whose effect is orthogonal to those of the remembered directions."""
+    directions = F.col("directions")
+    overlaps = F.array(*(_dot("effect", directions[n]["effect"]) for n in range(remembered)))
+
+    def new_part(name: str, field: str) -> Column:
+        known = F.zip_with("overlaps", directions, lambda overlap, old: overlap * old[field])
+        return F.aggregate(known, F.col(name), lambda rest, part: rest - part)
+
+    def step(name: str) -> Column:
+        return F.when(F.col("is_open"), F.col("reach") * F.col(name) / F.col("square")).otherwise(0)
+
+    unit = F.struct(*(F.try_divide(n, F.sqrt("square")).alias(n) for n in ("move", "effect")))
+    return (
+        vectors.withColumn("overlaps", overlaps.cast("array<double>"))
+        .withColumns({"move": new_part("residual", "move"), "effect": new_part("effect", "effect")})
+        .withColumns({"square": _dot("effect", "effect"), "reach": _dot("effect", "residual")})
+        .withColumns(
+            {
+                "probability": F.col("probability") + step("move"),
+                "residual": F.col("residual") - step("effect"),
+                "directions": F.slice(F.array_prepend(directions, unit), 1, _REMEMBERED_DIRECTIONS),
+            }
+        )
+        .drop("overlaps", "move", "effect", "square", "reach")
+    )
+
+
+def _dot(name: str, other: Column | str) -> Column:
+    """Weighted by the visits, a removal's system is positive definite, so the passes converge."""
+    other = F.col(other) if isinstance(other, str) else other
+    return F.sum(F.col("steps") * F.col(name) * other).over(Window.partitionBy("removed"))

@@ -165,6 +165,25 @@ def test_removal_probabilities_equal_walking_the_chain(spark, more_states):
     assert_same_rows(rows(result), sorted(expected))
 
 
+def test_a_slowly_mixing_chain_is_solved_in_blocks_and_never_as_one_group(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandas", None)
+    monkeypatch.setattr("loanflow.operators.markov._VALUES_PER_PASS", 100, raising=False)
+    # Three journeys: a million laps of a and b that convert, a lost a, and a converting b.
+    laps = 10**6
+    steps = frame(
+        spark,
+        state=["a", "a", "b", "b"],
+        next_state=["b", None, "a", None],
+        steps=[laps, 1, laps - 1, 2],
+        starts=[1, 1, 0, 1],
+        conversions=[0, 0, 0, 2],
+    )
+    a, b = rows(removal_probabilities(steps))
+    assert (a[:2], b[:2]) == (("a", laps + 1), ("b", laps + 1))
+    assert a[2:] == pytest.approx((2 / 3, 2 / (laps + 1) / 3), rel=1e-8)
+    assert b[2:] == pytest.approx((2 / 3, 0), rel=1e-8)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
 def test_lookup_broadcasts_only_a_table_that_fits(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
