@@ -13,13 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanflow.functions.lending import APPROVED, status_flag
 from loanflow.functions.parsing import parse_iso_time
-from loanflow.functions.times import HOUR, add_seconds, period_number
+from loanflow.functions.times import HOUR, add_seconds
 from loanflow.operators.projection import with_column_once
 from loanflow.operators.rules import Rule, first_broken
 from loanflow.plans.messages.codec import document_count, parse_messages, readable_messages
 from loanflow.schemas import MESSAGE_LOG
 from loanflow.sources.versioned import KeyedTable
-from loanflow.sources.workspace import cached
 from loanflow.streaming.job import StreamJob, each_batch
 
 MAX_DELAY = 2 * HOUR
@@ -36,44 +35,37 @@ _HEALTH_SCHEMA = """
 
 
 class HourlySubmissions(StreamJob):
-    """Count on-time messages per region and hour of submission, and set the others aside."""
+    """Count on-time messages per region and hour of submission, and set the others aside.
+
+    A streaming aggregation cannot pass single rows on, so each output is a query of its own.
+    """
 
     def writers(self, log: DataFrame) -> Mapping[str, DataStreamWriter]:
-        fields = ("region_code", "decision_status", "amount")
-        untimely = F.when(F.isnotnull("reason"), F.struct(*MESSAGE_LOG.names, "reason"))
-        timed = _with_timeliness(log, *fields)
-        sorted_out = timed.select(*fields, "submitted_ts", untimely.alias("untimely"))
-        return {"hours": each_batch(sorted_out, self._step)}
+        hours = (
+            _with_timeliness(log, "region_code", "decision_status", "amount")
+            .where(F.isnull("reason"))
+            .groupBy(F.window("submitted_ts", "1 hour"), "region_code")
+            .agg(
+                F.count("*").alias("message_count"),
+                F.sum(status_flag(F.col("decision_status"), APPROVED)).alias("approved_count"),
+                F.sum("amount").alias("total_amount"),
+            )
+        )
+        untimely = _with_timeliness(log).dropna(subset="reason")
+        return {
+            "windows": each_batch(_by_window_start(hours), self._table().upsert, "update"),
+            "untimely": self._append_to("untimely", untimely.select(*MESSAGE_LOG.names, "reason")),
+        }
 
     def read(self) -> DataFrame:
         return self._table().read()
 
     def read_set_aside(self) -> DataFrame:
         """The undated, future-dated and late messages, with their bytes and that ``reason``."""
-        return self._set_aside().read()
-
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's counts to the stored hours that it touches."""
-        with cached(batch):
-            untimely = batch.dropna(subset="untimely").select("untimely.*")
-            self._set_aside().upsert(untimely, batch_id)
-            hour = F.timestamp_seconds(period_number("submitted_ts", HOUR) * HOUR)
-            counts = batch.where(F.isnull("untimely")).select(
-                hour.alias("window_start"),
-                "region_code",
-                F.lit(1).alias("message_count"),
-                status_flag(F.col("decision_status"), APPROVED).alias("approved_count"),
-                F.col("amount").alias("total_amount"),
-            )
-            counts = _per_hour(counts)
-            stored = self._table().read(before=batch_id, only=counts)
-            self._table().upsert(_per_hour(counts.unionByName(stored)), batch_id)
-
-    def _set_aside(self) -> KeyedTable:
-        return self._keyed("set_aside", f"{MESSAGE_LOG.toDDL()}, reason STRING")
+        return self._appended("untimely", f"{MESSAGE_LOG.toDDL()}, reason STRING")
 
     def _table(self) -> KeyedTable:
-        return self._keyed("hours", _HOUR_SCHEMA, "window_start", "region_code")
+        return self._keyed("windows", _HOUR_SCHEMA, "window_start", "region_code")
 
 
 class TopicHealth(StreamJob):
@@ -118,11 +110,5 @@ def _with_timeliness(log: DataFrame, *fields: str) -> DataFrame:
     return timed.withColumn("reason", first_broken(rules))
 
 
-def _per_hour(counts: DataFrame) -> DataFrame:
-    measures = ("message_count", "approved_count", "total_amount")
-    totals = (F.sum(name).alias(name) for name in measures)
-    return counts.groupBy("window_start", "region_code").agg(*totals)
-
-
 def _by_window_start(windows: DataFrame) -> DataFrame:
     return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")

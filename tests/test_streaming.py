@@ -163,6 +163,16 @@ def test_untimely_messages_are_set_aside_with_the_reason(spark, tmp_path):
     assert aside == [(0, "future_dated"), (3, "late"), (4, "undated")]
 
 
+def test_hours_are_streaming_state_and_untimely_messages_are_plain_parquet(spark, tmp_path):
+    feed = Feed(spark, tmp_path, HourlySubmissions)
+    feed.run([message(0, body(), at()), message(1, body(), at(hours=3))])
+    feed.forget_last_commit()
+    counted = feed.run([message(2, body(), at(1)), message(3, body(), at(hours=4))])
+    assert rows(counted, "message_count") == [(2,)]
+    assert list((tmp_path / "job" / "checkpoints").glob("*/state"))
+    assert rows(spark.read.parquet(feed.job.folder("untimely")), "log_offset") == [(1,), (3,)]
+
+
 @pytest.mark.parametrize(("job", "windows"), [(TopicHealth, 4), (HourlySubmissions, 1)])
 def test_windows_count_a_message_that_is_days_out_of_order(spark, tmp_path, job, windows):
     feed = Feed(spark, tmp_path, job)
