@@ -1,6 +1,6 @@
 """Marts over the cleaned layer. Codes are grouped as they are, and null is a group of its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.measures import rate_percent, rounded_mean
@@ -19,7 +19,9 @@ _MEASURES = {
     "rejection_rate_percent": (rate_percent, "is_rejected"),
 }
 _VOLUME = ("applications_count", "total_requested_amount", "total_approved_amount")
-_CUBE_DIMENSIONS = ("region_code", "product_type", "channel")
+# Each dimension of the cube and what leaving it out adds to the rollup level.
+_CUBE_DIMENSIONS = {"region_code": 4, "product_type": 2, "channel": 1}
+_CUBE_LEVELS = range(8)
 
 
 def _measures(*names: str) -> list[Column]:
@@ -50,34 +52,54 @@ def by_channel_and_decision(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _flag_first_cells(customer_cells: DataFrame) -> DataFrame:
+    """Add ``first_0`` to ``first_7``: true for one row per customer and group of that level.
+
+    Every subset of the three dimensions begins one of their three rotations. So in one of three
+    sort orders a group's rows are adjacent, and its first differs from the row before.
+    """
+    names = list(_CUBE_DIMENSIONS)
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        level, is_first = max(_CUBE_LEVELS), F.lag("customer_id").over(window).isNull()
+        flags = {f"first_{level}": is_first}
+        for name in order:
+            level -= _CUBE_DIMENSIONS[name]
+            is_first = is_first | ~F.lag(name).over(window).eqNullSafe(F.col(name))
+            flags[f"first_{level}"] = is_first
+        customer_cells = customer_cells.withColumns(flags)
+    return customer_cells
+
+
 def cube(cleaned: DataFrame) -> DataFrame:
     """Totals and distinct customers for every subset of region, product and channel.
 
     ``rollup_level`` adds 4, 2 and 1 for each of the three that is left out, which tells
     subtotals from null codes. ``DataFrame.cube`` would copy the rows eightfold and then shuffle
-    them to count customers. Here the rows shrink to one per customer and cell and are placed by
-    customer first, so the copies are merged in the task that makes them.
+    them to count customers. Here the rows shrink to one per customer and cell, and a customer is
+    counted in just one cell of each subtotal. Such counts add up like the amounts do, so only
+    the cells' totals are copied to the eight levels.
     """
     amounts = ("applications_count", "approved_count", "total_requested_amount")
     sums = [F.sum(name).alias(name) for name in amounts]
+    customers = [F.count(F.when(F.col(f"first_{n}"), F.col("customer_id"))) for n in _CUBE_LEVELS]
     level = F.col("rollup_level")
-    per_customer = (
-        cleaned.groupBy("customer_id", *_CUBE_DIMENSIONS)
-        .agg(
-            *_measures("applications_count", "total_requested_amount"),
-            F.sum("is_approved").alias("approved_count"),
-        )
-        .repartition("customer_id")
-        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
+    customer_cells = cleaned.groupBy("customer_id", *_CUBE_DIMENSIONS).agg(
+        *_measures("applications_count", "total_requested_amount"),
+        F.sum("is_approved").alias("approved_count"),
+    )
+    return (
+        _flag_first_cells(customer_cells)
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*sums, F.array(*customers).alias("customers"))
+        .select("*", F.posexplode("customers").alias("rollup_level", "customers_count"))
         .withColumns(
             {
                 name: F.when(level.bitwiseAND(bit) == 0, F.col(name))
-                for name, bit in zip(_CUBE_DIMENSIONS, (4, 2, 1))
+                for name, bit in _CUBE_DIMENSIONS.items()
             }
         )
-        .groupBy("customer_id", level, *_CUBE_DIMENSIONS)
-        .agg(*sums)
-    )
-    return per_customer.groupBy(level, *_CUBE_DIMENSIONS).agg(
-        sums[0], F.count("customer_id").alias("customers_count"), *sums[1:]
+        .groupBy(level, *_CUBE_DIMENSIONS)
+        .agg(sums[0], F.sum("customers_count").alias("customers_count"), *sums[1:])
     )

@@ -75,6 +75,13 @@ def test_ordered_work_scans_once_and_shuffles_once_per_level(
     assert (count_nodes(plan, "Scan"), count_nodes(plan, "Exchange")) == (1, shuffles)
 
 
+def test_the_cube_sums_customers_up_before_it_copies_rows_to_its_levels(spark, sample_dir, plan_of):
+    plan = plan_of(all_queries()["application_cube"](spark, sample_dir))
+    copied = re.findall(r"^\(\d+\) (?:Generate|Expand).*\nInput (.*)", plan, flags=re.MULTILINE)
+    assert len(copied) == 1 and "customer_id" not in copied[0]
+    assert count_nodes(plan, "Scan") == 1
+
+
 def test_a_chart_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["calls_by_region"](spark, sample_dir))
     assert "ReadSchema: struct<call_id:string,region_code:string>" in plan

@@ -1,11 +1,14 @@
 """Reports on a few made-up rows whose right answers can be worked out by hand."""
 
+from itertools import product
+
 import pytest
 
 from loanflow.operators.comparison import copy_differences, difference_ranges
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.plans.applications.distributions import score_discrimination
 from loanflow.plans.applications.hotspots import fault_hotspots
+from loanflow.plans.applications.marts import cube
 from loanflow.plans.calls.audits import contact_breaches
 from loanflow.plans.customers.activity import band_migration
 from loanflow.plans.customers.campaigns import uplift
@@ -17,6 +20,21 @@ def cleaned(spark, records):
     return clean_applications(table(spark, "loan_applications", records))
 
 
+def test_a_customer_counts_once_in_every_subtotal_of_the_cube(spark):
+    records = [
+        application(customer_id=customer, region_code=region, product_type=kind, channel=channel)
+        for customer in ("cust_1", "cust_1", "cust_2", None, "")
+        for region, kind, channel in product(("a", "A", None), repeat=3)
+    ]
+    result = cube(cleaned(spark, records))
+    cells_per_group = (1, 3, 3, 9, 3, 9, 9, 27)
+    assert rows(result, "rollup_level", "applications_count", "customers_count") == [
+        (level, 5 * cells, 2)
+        for level, cells in enumerate(cells_per_group)
+        for _ in range(27 // cells)
+    ]
+
+
 def test_a_broken_day_of_one_channel_is_the_largest_hotspot(spark):
     records = [
         application(
