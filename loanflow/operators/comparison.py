call_source_flow_job: compare in detail only calls that may differ

Symptom: The flow shuffled 464 MB for a 9 MB table of 1,000,000 calls, although its copies were faithful.
Evidence: Each of the two comparisons shuffled 232 MB: all 2,000,000 source and copy rows, with a minimum, maximum and count per column.
Fix: Compare row counts and 64-bit checksums per key bucket and look for repeated keys first; only the buckets in doubt go on to copy_differences. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 566 s, shuffle 4.71 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 4251 -> 1975 s, shuffle 28.67 -> 1.38 GB, spill 0.57 -> 0.00 GB, read 4.96 -> 5.57 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 1007 -> 504 MB; with hot keys, at 1 GB of input CPU 953 -> 569 s, shuffle 4.76 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.91 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.measures import varies
-from loanflow.operators.keyed import Lookup
+from loanflow.operators.keyed import SALT_BUCKETS, Lookup
 from loanflow.operators.ordered import even_blocks, find_runs
 from loanflow.sources.workspace import materialize
 
@@ -66,6 +66,41 @@ def reconcile_keys(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     return per_key.agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()))
 
 
+def possible_differences(
+    source: DataFrame, copy: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table and of its copy among which their ``copy_differences`` lie.
+
+    Keys fall into a fixed number of buckets. A bucket is left out if the copy repeats none of its
+    keys and both sides agree in their row counts and the sums of their rows' hashes. Only these
+    sums and the copy's key hashes are shuffled. As in ``have_same_keys``, a bucket with other rows
+    goes unnoticed only with a chance of about one in 2**64.
+    """
+
+    def bucket(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(SALT_BUCKETS))
+
+    key_hash, sign = F.xxhash64(key), F.when(F.col("_is_copy"), -1).otherwise(1)
+    # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    row_hash = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).cast("decimal(20, 0)")
+    unequal = (
+        _both_sides(source, copy)
+        .groupBy(bucket(key_hash).alias("bucket"))
+        .agg(F.sum(sign).alias("rows"), F.sum(sign * row_hash).alias("hashes"))
+        .where((F.col("rows") != 0) | (F.col("hashes") != 0))
+        .select("bucket")
+    )
+    repeating = (
+        copy.groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > 1)
+        .select(bucket(F.col("key_hash")))
+    )
+    in_doubt = [row.bucket for row in unequal.union(repeating).distinct().collect()]
+    is_in_doubt = bucket(key_hash).isin(in_doubt)
+    return source.where(is_in_doubt), copy.where(is_in_doubt)
+
+
 def copy_differences(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """One row per key that a copy lacks, adds, repeats or holds with other values.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.errors import ConfigurationError, ReconciliationError
-from loanflow.operators.comparison import copy_differences
+from loanflow.operators.comparison import copy_differences, possible_differences
 from loanflow.plans.calls.dashboard import read_charts, run_dashboard
 from loanflow.plans.calls.table import copy_calls, read_calls
 from loanflow.schemas import CALL, CALL_COLUMNS
@@ -54,7 +54,7 @@ def run_source_flow(spark: SparkSession, source: CallSource, output_path: str) -
     """
     calls = source.read(spark, output_path)
     copy = copy_calls(calls, f"{output_path}/copy")
-    differences = copy_differences(calls, copy, "call_id")
+    differences = copy_differences(*possible_differences(calls, copy, "call_id"), "call_id")
     differences = overwrite_parquet(differences, f"{output_path}/differences")
     if not differences.isEmpty():
         raise ReconciliationError(f"the copy is not faithful; see {output_path}/differences")

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import uuid
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -211,6 +212,23 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark):
+    """Gives a counter that holds, after the block, its ``rows_read`` and ``bytes_shuffled``."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = engine.statusStore().lastStageAttempt(number)
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 @contextmanager
 def stopping_at(monkeypatch, owner, name, call_no=1):
     """Expect the block to fail, because the given call of a function or method is made to."""

@@ -1,9 +1,12 @@
 """Loading, upserting, copying and charting the call table."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from loanflow.errors import ConfigurationError, MissingInputError, ReconciliationError
-from loanflow.plans.calls import activity, dashboard, queries
+from loanflow.operators.comparison import copy_differences
+from loanflow.plans.calls import activity, dashboard, queries, source
 from loanflow.plans.calls import table as call_table
 from loanflow.sources.tables import read_table
 from loanflow.sources.versioned import VersionedFolder
@@ -15,6 +18,7 @@ from tests.support import (
     settings,
     stopping_at,
     table,
+    work_done,
     write_csv,
     write_table,
 )
@@ -146,3 +150,51 @@ def test_the_dashboard_job_replaces_five_datasets(spark, tmp_path, odd_dir):
     }
     for name, query in charts.items():
         assert_matches_sql(stored[name], query, odd_dir)
+
+
+def test_the_flow_does_not_shuffle_the_calls_of_a_faithful_copy(spark, tmp_path):
+    records = [call(f"call_{n}", client_id=f"client_{n}", duration_sec=n) for n in range(50_000)]
+    path = write_table(tmp_path / "calls" / "0.parquet", "campaign_calls", records)
+    with work_done(spark) as work:
+        summary = source.run_source_flow(spark, source.CallSource(path), str(tmp_path / "out"))
+    counts = dict(rows(summary, "output_name", "row_count"))
+    assert (counts["copy"], counts["differences"]) == (len(records), 0)
+    assert 0 < work["bytes_shuffled"] < 25 * len(records)
+
+
+# Made-up calls, and what a deliberately damaged copy holds in their place.
+ODD_CALLS = [call(None), call("", client_id=""), {"call_id": "blank"}]
+REPEATED_CALLS = [call("a"), call("a"), call("b"), call("b", duration_sec=1), {}, {}]
+DAMAGED_CALLS = [
+    (call("lost"), call("added")),
+    (call(None), call(None, duration_sec=None)),
+    (call("emptied", client_id=None), call("emptied", client_id="")),
+    (call("moved", client_id=None), call("moved", client_id="north", region_code=None)),
+    (call("swap_1", duration_sec=1), call("swap_1", duration_sec=2)),
+    (call("swap_2", duration_sec=2), call("swap_2", duration_sec=1)),
+    (call("kept"), call("kept")),
+]
+
+
+@pytest.mark.parametrize(
+    ("held", "copied", "faults"),
+    [
+        ([], [], 0),
+        (ODD_CALLS, ODD_CALLS, 0),
+        (ODD_CALLS, [], 3),
+        (ODD_CALLS * 2, ODD_CALLS, 0),
+        (REPEATED_CALLS, REPEATED_CALLS, 3),
+        (*zip(*DAMAGED_CALLS), 7),
+    ],
+)
+def test_the_flow_lists_what_comparing_all_calls_finds(
+    spark, tmp_path, monkeypatch, held, copied, faults
+):
+    path = write_table(tmp_path / "calls" / "0.parquet", "campaign_calls", held)
+    copy = table(spark, "campaign_calls", copied)
+    monkeypatch.setattr(source, "copy_calls", lambda calls, target_path: copy)
+    with pytest.raises(ReconciliationError) if faults else nullcontext():
+        source.run_source_flow(spark, source.CallSource(path), str(tmp_path / "out"))
+    listed = rows(spark.read.parquet(str(tmp_path / "out" / "differences")))
+    assert listed == rows(copy_differences(spark.read.parquet(path), copy, "call_id"))
+    assert len(listed) == faults
