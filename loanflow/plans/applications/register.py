@@ -1,8 +1,8 @@
 """One register of all applications, each in its newest state, from all four ways they arrive."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanflow.errors import ReconciliationError
@@ -13,7 +13,7 @@ from loanflow.plans.customers.identity import match_applications
 from loanflow.plans.deliveries.reading import accepted_rows
 from loanflow.plans.messages.codec import readable_messages
 from loanflow.sources.files import overwrite_parquet
-from loanflow.sources.workspace import scratch
+from loanflow.sources.workspace import Store, scratch
 
 # Of two versions received at the same time, that from the later source wins.
 SOURCES = ("feed", "file", "message", "update")
@@ -37,31 +37,44 @@ def run_register(
 
     An application in the topic joins its counterpart in the feed, if it has one. The version
     received last wins wholly. Returns the register, after checking that no version is lost.
+
+    All versions are typed and stored first. Matching takes the feed from there, and the lookup of
+    their ids the messages, so that neither is parsed again for it.
     """
-    feed = clean_applications(feed)
-    own_id = F.col("message_application_id")
-    message_ids = match_applications(log, feed).select(
-        own_id, F.coalesce("csv_application_id", own_id).alias("application_id")
-    )
-    message_ids = overwrite_parquet(message_ids, f"{output_path}/message_ids")
     deliveries = Lookup(files.select("file_name", "delivered_at"), ["file_name"])
     lines, delivered_at = deliveries.join(accepted_rows(files), "inner"), F.col("delivered_at")
     sources = (
-        _versions(feed, "feed", F.lit(None)),
+        _versions(clean_applications(feed), "feed", F.lit(None)),
         _versions(clean_applications(lines), "file", delivered_at),
-        _message_versions(log, message_ids),
+        _message_versions(log),
         _versions(clean_applications(updates), "update", delivered_at, "update_seq"),
     )
+
+    def output(name: str) -> Store:
+        return partial(overwrite_parquet, path=f"{output_path}/{name}")
+
+    has_id, own_id = F.isnotnull("application_id"), F.col("message_application_id")
     with scratch(feed.sparkSession, "versions") as store:
-        versions, has_id = store(reduce(DataFrame.union, sources)), F.isnotnull("application_id")
-        set_aside = overwrite_parquet(versions.where(~has_id), f"{output_path}/without_id").count()
-        register = overwrite_parquet(_newest(versions.where(has_id)), f"{output_path}/register")
-        counted, total = register.agg(F.sum("version_count")).first()[0] or 0, versions.count()
+        versions, total = _write_counting(store, reduce(DataFrame.union, sources), F.count("*"))
+        message_ids = match_applications(log, versions.where(F.col("source") == "feed")).select(
+            own_id, F.coalesce("csv_application_id", own_id).alias("application_id")
+        )
+        message_ids = output("message_ids")(message_ids)
+        _, set_aside = _write_counting(output("without_id"), versions.where(~has_id), F.count("*"))
+        newest = _newest(_under_register_ids(versions.where(has_id), message_ids, store))
+        register, counted = _write_counting(output("register"), newest, F.sum("version_count"))
     if counted + set_aside != total:
         raise ReconciliationError(f"of {total} versions, {counted} count and {set_aside} lie aside")
     return register
 
 
+def _write_counting(write: Store, rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+    """The rows as stored, and a count that is taken while they are written, to spare a scan."""
+    written = Observation()
+    stored = write(rows.observe(written, F.zeroifnull(count).alias("count")))
+    return stored, written.get["count"]
+
+
 def _versions(rows: DataFrame, source: str, received_at: Column, *order: str) -> DataFrame:
     return rows.select(
         "application_id",
@@ -72,16 +85,26 @@ def _versions(rows: DataFrame, source: str, received_at: Column, *order: str) ->
     )
 
 
-def _message_versions(log: DataFrame, message_ids: DataFrame) -> DataFrame:
+def _message_versions(log: DataFrame) -> DataFrame:
     alike = ("customer_id", "region_code", "term_months", "risk_level", "decision_status")
     messages = (
         readable_messages(log, "application_id", "submitted_at", "amount", "score", *alike)
-        .withColumnsRenamed({"application_id": "message_application_id", "score": "credit_score"})
+        .withColumnRenamed("score", "credit_score")
         .withColumn("event_ts", parse_iso_time(F.col("submitted_at")))
         .withColumn("requested_amount", F.col("amount").cast("double"))
     )
-    identified = Lookup(message_ids, ["message_application_id"]).join(messages)
-    return _versions(identified, "message", F.col("broker_ts"), "topic_partition", "log_offset")
+    return _versions(messages, "message", F.col("broker_ts"), "topic_partition", "log_offset")
+
+
+def _under_register_ids(versions: DataFrame, message_ids: DataFrame, store: Store) -> DataFrame:
+    """The versions, each message under the id that its application has in the register."""
+    is_message, own_id = F.col("source") == "message", "message_application_id"
+    messages = versions.where(is_message).withColumnRenamed("application_id", own_id)
+    identified = Lookup(message_ids, [own_id]).join(messages)
+    # A message that left the topic before it was matched keeps its own id.
+    identified = identified.withColumn("application_id", F.coalesce("application_id", own_id))
+    # Stored, so that no task holds the join's table and the next aggregation's sort at once.
+    return versions.where(~is_message).unionByName(store(identified.drop(own_id)))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -2,15 +2,33 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from loanflow.errors import ReconciliationError
+from loanflow.operators import keyed
+from loanflow.plans.applications import register as register_job
 from loanflow.plans.applications.cleaning import clean_applications
 from loanflow.plans.applications.register import run_register
 from loanflow.plans.applications.repairs import run_repair
 from loanflow.plans.applications.warehouse import DIMENSIONS, Warehouse
 from loanflow.plans.messages.audits import dead_letters
 from loanflow.plans.messages.replay import run_replay
+from loanflow.sources.tables import read_table
 from loanflow.sources.topics import FolderTopic
 from loanflow.sources.versioned import VersionedFolder
-from tests.support import application, at, body, message, rows, stopping_at, table, update
+from tests.support import (
+    application,
+    at,
+    body,
+    message,
+    rows,
+    stopping_at,
+    table,
+    update,
+    work_done,
+    write_tables,
+)
 
 
 def test_repairs_follow_each_other_and_are_all_logged(spark, tmp_path):
@@ -81,6 +99,70 @@ def test_the_version_received_last_wins_in_the_register(spark, tmp_path):
     assert rows(aside, "source") == [("feed",), ("message",)]
 
 
+def register_inputs(spark, folder, **tables):
+    names = ("loan_applications", "application_files", "loan_messages", "application_updates")
+    data_dir = write_tables(folder / "tables", **tables)
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_lookup(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", -1)
+
+
+def test_the_register_types_the_feed_once_and_counts_without_scans(spark, tmp_path):
+    records = [application(f"app_{n}") for n in range(1000)]
+    feed, *others = register_inputs(
+        spark, tmp_path, loan_applications=records, loan_messages=[message(0, body())]
+    )
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    with work_done(spark) as work:
+        run_register(feed.where(noted()), *others, str(tmp_path / "out"))
+    assert reads.value == len(records)
+    assert len(records) < work["rows_read"] < 4 * len(records)
+
+
+def test_the_register_counts_repeats_and_sets_null_ids_aside(spark, tmp_path, either_lookup):
+    on_time = {"event_time": "2026-05-01 00:00:00"}
+    feed = [application("a", **on_time)] * 2 + [application("", **on_time), {}]
+    sent = [body(), body(), body("loan_2"), body("", loan=None), body(None), {}, None]
+    # Only the feed offers counterparts, and only messages move to one.
+    updates = [update(1, "0", **on_time), update(2, "loan_1"), update(3, None)]
+    inputs = register_inputs(
+        spark,
+        tmp_path,
+        loan_applications=feed,
+        loan_messages=[message(offset, value) for offset, value in enumerate(sent)],
+        application_updates=updates,
+    )
+    register = run_register(*inputs, str(tmp_path))
+    assert rows(register, "application_id", "source", "version_count", "source_count") == [
+        ("", "message", 1, 1),
+        ("0", "update", 1, 1),
+        ("a", "message", 5, 2),
+        ("loan_1", "update", 1, 1),
+    ]
+    ids, aside = (spark.read.parquet(f"{tmp_path}/{own}") for own in ("message_ids", "without_id"))
+    assert rows(ids) == [("", ""), ("loan_1", "a"), ("loan_2", "a")]
+    assert rows(aside, "source") == [("feed",)] * 2 + [("message",)] * 2 + [("update",)]
+
+
+def test_empty_inputs_give_an_empty_register(spark, tmp_path):
+    inputs = register_inputs(spark, tmp_path)
+    assert run_register(*inputs, str(tmp_path)).isEmpty()
+    assert run_register(*(own.limit(0) for own in inputs), str(tmp_path)).isEmpty()
+
+
+def test_the_register_fails_if_versions_are_lost(spark, tmp_path, monkeypatch):
+    newest = register_job._newest
+    monkeypatch.setattr(register_job, "_newest", lambda versions: newest(versions.distinct()))
+    inputs = register_inputs(spark, tmp_path, loan_applications=[application()] * 2 + [{}])
+    with pytest.raises(ReconciliationError, match="of 3 versions, 1 count and 1 lie aside"):
+        run_register(*inputs, str(tmp_path))
+
+
 def test_keys_survive_later_stopped_and_repeated_loads(spark, tmp_path, monkeypatch):
     def applications(*customers):
         return table(spark, "loan_applications", [application(customer_id=c) for c in customers])
