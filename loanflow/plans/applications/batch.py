@@ -13,6 +13,7 @@ from loanflow.plans.applications.quality import quality_report
 from loanflow.schemas import APPLICATION_COLUMNS
 from loanflow.sources.files import overwrite_parquet, overwrite_report, read_csv
 from loanflow.sources.filesystem import require_apart
+from loanflow.sources.workspace import scratch, write_counting
 
 CLEANED = "cleaned"
 MARTS = {
@@ -28,30 +29,50 @@ def run_batch(
 ) -> DataFrame:
     """Replace the five output folders under ``output_path`` and return a summary of them.
 
-    The CSV is scanned once, for the cleaned layer; the other outputs read only the Parquet
-    columns they need. Every output is rebuilt in full, so after a stop the job is simply rerun.
+    The CSV is scanned once, for the cleaned layer. That is scanned once for the three marts and
+    once for the report. Every output is rebuilt in full, so after a stop the job is simply rerun.
     """
     paths = {name: f"{output_path}/{name}" for name in (CLEANED, *MARTS, REPORT)}
     for path in paths.values():
         require_apart(spark, input_path, path)
 
     raw = read_csv(spark, input_path, APPLICATION_COLUMNS, multiline=multiline)
-    cleaned = overwrite_parquet(clean_applications(raw), paths[CLEANED])
+    write_cleaned = partial(overwrite_parquet, path=paths[CLEANED])
+    cleaned, cleaned_rows = write_counting(write_cleaned, clean_applications(raw), F.count("*"))
     writes = {
-        name: partial(overwrite_parquet, mart(cleaned), paths[name]) for name, mart in MARTS.items()
+        "marts": partial(_write_marts, cleaned, paths),
+        REPORT: partial(overwrite_report, quality_report(cleaned), paths[REPORT]),
     }
-    writes[REPORT] = partial(overwrite_report, quality_report(cleaned), paths[REPORT])
-    return _summarize({CLEANED: cleaned, **run_together(spark, writes)})
+    stored_marts, report = run_together(spark, writes).values()
+    return _summarize(spark, cleaned_rows, {**stored_marts, REPORT: report})
 
 
-def _summarize(outputs: Mapping[str, DataFrame]) -> DataFrame:
+def _write_marts(cleaned: DataFrame, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Replace the marts from one scan of the cleaned layer and return them as stored."""
+    with scratch(cleaned.sparkSession, "mart-groups") as store:
+        groups = store(marts.all_groups(cleaned))
+        writes = {
+            name: partial(overwrite_parquet, mart(groups), paths[name])
+            for name, mart in MARTS.items()
+        }
+        return run_together(cleaned.sparkSession, writes)
+
+
+def _summarize(
+    spark: SparkSession, cleaned_rows: int, outputs: Mapping[str, DataFrame]
+) -> DataFrame:
     """Each stored output's rows and the applications it accounts for, which must all agree."""
     is_input_rows = F.col("metric_name") == "input_rows"
     applications_per_row = {
-        CLEANED: F.lit(1),
         **dict.fromkeys(MARTS, F.col("applications_count")),
         REPORT: F.when(is_input_rows, F.col("metric_value").cast("long")),
     }
+    written = F.lit(cleaned_rows).cast("long")
+    cleaned_line = spark.range(1, numPartitions=1).select(
+        F.lit(CLEANED).alias("output_name"),
+        written.alias("row_count"),
+        written.alias("applications_count"),
+    )
     lines = (
         stored.agg(
             F.lit(name).alias("output_name"),
@@ -60,4 +81,4 @@ def _summarize(outputs: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, stored in outputs.items()
     )
-    return reduce(DataFrame.unionByName, lines)
+    return reduce(DataFrame.unionByName, lines, cleaned_line)

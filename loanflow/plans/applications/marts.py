@@ -1,5 +1,7 @@
 """Marts over the cleaned layer. Codes are grouped as they are, and null is a group of its own."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ _MEASURES = {
     "rejection_rate_percent": (rate_percent, "is_rejected"),
 }
 _VOLUME = ("applications_count", "total_requested_amount", "total_approved_amount")
+_MART_DIMENSIONS = {
+    "region": ["region_code"],
+    "product_and_risk": ["product_type", "risk_level"],
+    "channel_and_decision": ["channel", "decision_status"],
+}
 # Each dimension of the cube and what leaving it out adds to the rollup level.
 _CUBE_DIMENSIONS = {"region_code": 4, "product_type": 2, "channel": 1}
 _CUBE_LEVELS = range(8)
@@ -29,27 +36,43 @@ def _measures(*names: str) -> list[Column]:
     return [aggregate(column).alias(name) for name, aggregate, column in definitions]
 
 
+def all_groups(cleaned: DataFrame) -> DataFrame:
+    """The measured groups of all three marts, from one scan.
+
+    Once stored, they can be given to each mart in place of the cleaned layer.
+    """
+    groupings = list(_MART_DIMENSIONS.values())
+    names = (F.when(F.grouping(own[0]) == 0, name) for name, own in _MART_DIMENSIONS.items())
+    return cleaned.groupingSets(groupings, *chain(*groupings)).agg(
+        F.coalesce(*names).alias("_mart"), *_measures(*_MEASURES)
+    )
+
+
+def _mart(rows: DataFrame, name: str, *measures: str) -> DataFrame:
+    """One mart, computed from the cleaned layer or picked from its ``all_groups``."""
+    dimensions = _MART_DIMENSIONS[name]
+    if "_mart" in rows.columns:
+        return rows.where(F.col("_mart") == name).select(*dimensions, *measures)
+    return rows.groupBy(*dimensions).agg(*_measures(*measures))
+
+
 def by_region(cleaned: DataFrame) -> DataFrame:
     """Volume, mean score and processing time, and approval and review rates per region."""
-    return cleaned.groupBy("region_code").agg(
-        *_measures(*_VOLUME, "avg_credit_score", "avg_processing_time_sec"),
-        *_measures("approval_rate_percent", "manual_review_rate_percent"),
-    )
+    means = ("avg_credit_score", "avg_processing_time_sec")
+    rates = ("approval_rate_percent", "manual_review_rate_percent")
+    return _mart(cleaned, "region", *_VOLUME, *means, *rates)
 
 
 def by_product_and_risk(cleaned: DataFrame) -> DataFrame:
     """Volume, mean score, and approval and rejection rates per product and stated risk level."""
-    return cleaned.groupBy("product_type", "risk_level").agg(
-        *_measures(*_VOLUME, "avg_credit_score", "approval_rate_percent", "rejection_rate_percent")
-    )
+    rates = ("approval_rate_percent", "rejection_rate_percent")
+    return _mart(cleaned, "product_and_risk", *_VOLUME, "avg_credit_score", *rates)
 
 
 def by_channel_and_decision(cleaned: DataFrame) -> DataFrame:
     """Count, mean amounts and mean processing time per channel and decision."""
     means = ("avg_requested_amount", "avg_approved_amount", "avg_processing_time_sec")
-    return cleaned.groupBy("channel", "decision_status").agg(
-        *_measures("applications_count", *means)
-    )
+    return _mart(cleaned, "channel_and_decision", "applications_count", *means)
 
 
 def _flag_first_cells(customer_cells: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.errors import ReconciliationError
@@ -13,7 +13,7 @@ from loanflow.plans.customers.identity import match_applications
 from loanflow.plans.deliveries.reading import accepted_rows
 from loanflow.plans.messages.codec import readable_messages
 from loanflow.sources.files import overwrite_parquet
-from loanflow.sources.workspace import Store, scratch
+from loanflow.sources.workspace import Store, scratch, write_counting
 
 # Of two versions received at the same time, that from the later source wins.
 SOURCES = ("feed", "file", "message", "update")
@@ -55,26 +55,19 @@ def run_register(
 
     has_id, own_id = F.isnotnull("application_id"), F.col("message_application_id")
     with scratch(feed.sparkSession, "versions") as store:
-        versions, total = _write_counting(store, reduce(DataFrame.union, sources), F.count("*"))
+        versions, total = write_counting(store, reduce(DataFrame.union, sources), F.count("*"))
         message_ids = match_applications(log, versions.where(F.col("source") == "feed")).select(
             own_id, F.coalesce("csv_application_id", own_id).alias("application_id")
         )
         message_ids = output("message_ids")(message_ids)
-        _, set_aside = _write_counting(output("without_id"), versions.where(~has_id), F.count("*"))
+        _, set_aside = write_counting(output("without_id"), versions.where(~has_id), F.count("*"))
         newest = _newest(_under_register_ids(versions.where(has_id), message_ids, store))
-        register, counted = _write_counting(output("register"), newest, F.sum("version_count"))
+        register, counted = write_counting(output("register"), newest, F.sum("version_count"))
     if counted + set_aside != total:
         raise ReconciliationError(f"of {total} versions, {counted} count and {set_aside} lie aside")
     return register
 
 
-def _write_counting(write: Store, rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
-    """The rows as stored, and a count that is taken while they are written, to spare a scan."""
-    written = Observation()
-    stored = write(rows.observe(written, F.zeroifnull(count).alias("count")))
-    return stored, written.get["count"]
-
-
 def _versions(rows: DataFrame, source: str, received_at: Column, *order: str) -> DataFrame:
     return rows.select(
         "application_id",

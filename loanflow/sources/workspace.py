@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from functools import cache
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loanflow.errors import ConfigurationError
 from loanflow.sources.files import overwrite_parquet
@@ -80,6 +81,13 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def write_counting(write: Store, rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+    """The rows as stored, and a count that is taken while they are written, to spare a scan."""
+    written = Observation()
+    stored = write(rows.observe(written, F.zeroifnull(count).alias("count")))
+    return stored, written.get["count"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few uses. They keep their lineage, to be recomputed."""

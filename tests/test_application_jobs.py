@@ -23,6 +23,7 @@ from tests.support import (
     stopping_at,
     table,
     update,
+    work_done,
     write_csv,
 )
 
@@ -61,6 +62,36 @@ def test_the_batch_job_replaces_all_outputs_after_a_stop(spark, tmp_path, odd_di
     assert_matches_sql(report, queries.applications_quality_report, odd_dir)
 
 
+def test_the_batch_job_scans_the_feed_once_and_the_cleaned_layer_twice(spark, tmp_path):
+    records = [application(f"app_{n}") for n in range(1000)]
+    feed = write_csv(tmp_path / "feed.csv", records)
+    with work_done(spark) as work:
+        counts = rows(batch.run_batch(spark, feed, str(tmp_path / "out")), "applications_count")
+    assert counts == [(len(records),)] * 5
+    assert work["rows_read"] // len(records) == 3
+
+
+def test_marts_from_one_scan_keep_their_null_groups_apart(spark, tmp_path):
+    codes = ("region_code", "product_type", "risk_level", "channel", "decision_status")
+    records = [application(requested_amount="0.1")] * 3 + [{}] * 2
+    records += [application(None, requested_amount="0.7", **{name: ""}) for name in codes]
+    records += [application(credit_score="x", **dict.fromkeys(codes, code)) for code in ("", " ")]
+    feed = write_csv(tmp_path / "feed.csv", records)
+
+    summary = batch.run_batch(spark, feed, str(tmp_path / "out"))
+
+    assert rows(summary) == [
+        ("cleaned", 12, 12),
+        ("dm_decision_channel", 5, 12),
+        ("dm_product_risk", 5, 12),
+        ("dm_region", 3, 12),
+        ("quality_report", 9, 12),
+    ]
+    for name, mart in batch.MARTS.items():
+        stored, alone = spark.read.parquet(f"{tmp_path}/out/{name}"), mart(cleaned(spark, records))
+        assert (stored.dtypes, rows(stored)) == (alone.dtypes, rows(alone))
+
+
 def test_a_header_only_feed_gives_zeros_and_a_full_report(spark, tmp_path):
     feed = write_csv(tmp_path / "feed.csv", [], APPLICATION_COLUMNS)
     summary = batch.run_batch(spark, feed, str(tmp_path / "out"))
